@@ -38,3 +38,44 @@ def write_key_value(df: DataFrame, key: str, value: str, path: str) -> None:
     """Write ``key<TAB>value`` text lines, replacing earlier output in ``path``."""
     (df.select(F.concat_ws("\t", F.col(key).cast("string"), F.col(value).cast("string")).alias("value"))
        .write.mode("overwrite").text(path))
+
+
+def table_exists(spark, name: str) -> bool:
+    return spark.catalog.tableExists(name)
+
+
+def latest_by_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """One row per key: the row with the greatest ``order`` values.
+
+    A ``max_by`` aggregation, which combines partially before the shuffle.
+    """
+    values = [c for c in df.columns if c not in keys]
+    best = F.max_by(F.struct(*values), F.struct(*order)).alias("_best")
+    return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in values])
+
+
+def merge_into(df: DataFrame, name: str, keys: list[str], order: list[str], location_root: str) -> DataFrame:
+    """Merge rows into a keyed table: matching keys are updated, new keys inserted.
+
+    Per key the row with the greatest ``order`` wins, among the table's row
+    and the incoming ones, so merging the same rows again, or any split of
+    them in any order, gives the same table. The merged rows are written to
+    a new folder below ``location_root`` and the table is then pointed at it,
+    so readers see either the old or the new version, never a partial one.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    target = f"{location_root.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
+    columns = df.columns
+    if table_exists(spark, name):
+        current = spark.table(name).select(*columns)
+        merged = latest_by_key(current.unionByName(df), keys, order)
+        merged.write.parquet(target)
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{target}'")
+        spark.catalog.refreshTable(name)
+    else:
+        latest_by_key(df, keys, order).write.parquet(target)
+        schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.select(*columns).schema.fields)
+        spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet LOCATION '{target}'")
+    return spark.table(name)
