@@ -38,7 +38,7 @@ def _strip(c: Column) -> Column:
 
 def parse_date_form(c, pattern: str, regex: str) -> Column:
     c = _col(c)
-    return F.when(c.rlike(regex), F.try_to_date(c, F.lit(pattern)))
+    return F.when(c.rlike(regex), F.try_to_date(c, pattern))
 
 
 def is_date_text(c) -> Column:

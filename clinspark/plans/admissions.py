@@ -190,3 +190,60 @@ SELECT gender, count(*) AS patients,
        avg(floor((epoch(dod) - epoch(dob)) / 86400) / 365.2425) AS average_age
 FROM p WHERE dob IS NOT NULL AND dod IS NOT NULL GROUP BY gender
 """
+
+
+def mortality_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    """Deaths, admissions and rate per stored gender and birth year (not stored as a table)."""
+    pat, adm = tables(spark, folder, "patients", "admissions")
+    return reports.mortality_by_cohort(pat, adm)
+
+
+MORTALITY_BY_COHORT_SQL = f"""
+WITH j AS (SELECT p.gender, CAST(year({sql_time('p.dob')}) AS INTEGER) AS birth_year, a.hospital_expire_flag AS flag
+           FROM patients p JOIN admissions a ON p.subject_id = a.subject_id),
+g AS (SELECT gender, birth_year, count(*) FILTER (WHERE flag = 1) AS mortality_count, count(*) AS total_admissions
+      FROM j GROUP BY gender, birth_year)
+SELECT gender, birth_year, mortality_count, total_admissions,
+       {sql_round_ratio('mortality_count', 'total_admissions', 100)} AS mortality_rate_percentage FROM g
+"""
+
+ADMISSIONS_TYPED_TABLE_SQL = f"""
+SELECT row_id, subject_id, hadm_id, {sql_time('admittime')} AS admittime, {sql_time('dischtime')} AS dischtime,
+       {sql_time('deathtime')} AS deathtime, admission_type, admission_location, discharge_location, insurance,
+       language, religion, marital_status, ethnicity, {sql_time('edregtime')} AS edregtime,
+       {sql_time('edouttime')} AS edouttime, diagnosis, hospital_expire_flag, has_chartevents_data
+FROM admissions
+"""
+
+PATIENTS_TYPED_TABLE_SQL = f"""
+SELECT row_id, subject_id, gender, {sql_time('dob')} AS dob, {sql_time('dod')} AS dod,
+       {sql_time('dod_hosp')} AS dod_hosp, {sql_time('dod_ssn')} AS dod_ssn, expire_flag
+FROM patients
+"""
+
+ADMISSIONS_UPSERT_SQL = f"""
+SELECT hadm_id, row_id, subject_id, {sql_time('admittime')} AS admittime, {sql_time('dischtime')} AS dischtime,
+       admission_type, hospital_expire_flag
+FROM (SELECT *, row_number() OVER (PARTITION BY hadm_id ORDER BY row_id DESC) AS rn
+      FROM admissions WHERE hadm_id IS NOT NULL) WHERE rn = 1
+"""
+
+
+def _failures(table: str, column: str) -> str:
+    return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, count({column}) AS non_null_count, "
+            f"count(*) FILTER (WHERE {column} IS NOT NULL AND {sql_time(column)} IS NULL) AS failed_count "
+            f"FROM {table}")
+
+
+TIME_PARSE_FAILURES_SQL = " UNION ALL ".join(
+    [_failures("patients", c) for c in ("dob", "dod", "dod_hosp", "dod_ssn")]
+    + [_failures("admissions", c) for c in ("admittime", "dischtime", "deathtime", "edregtime", "edouttime")])
+
+BUCKETED_WAREHOUSE_COPIES_SQL = """
+SELECT 'admissions' AS table_name, count(*) AS row_count FROM admissions
+UNION ALL SELECT 'diagnoses_icd', count(*) FROM diagnoses_icd
+UNION ALL SELECT 'icustays', count(*) FROM icustays
+UNION ALL SELECT 'patients', count(*) FROM patients
+"""
+
+CHARTEVENTS_DEDUP_SQL = "SELECT DISTINCT ON (row_id) * FROM chartevents"

@@ -75,3 +75,45 @@ def read_key_value(spark: SparkSession, path: str, key: str, value: str) -> Data
 def top_words(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     (lines,) = tables(spark, folder, "extract_lines")
     return text.top_words(text.word_count(note_lines(lines)), n)
+
+
+# Portable SQL for the line jobs: a 1-2 digit M/d/yyyy H:m time, zero-padded before parsing.
+_LINE_TIME = ("(CASE WHEN regexp_full_match({c}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}} [0-9]{{1,2}}:[0-9]{{1,2}}') "
+              "THEN try_strptime(lpad(split_part({c}, '/', 1), 2, '0') || '/' || lpad(split_part({c}, '/', 2), 2, '0')"
+              " || '/' || split_part(split_part({c}, '/', 3), ' ', 1) || ' ' "
+              "|| lpad(split_part(split_part({c}, ' ', 2), ':', 1), 2, '0') || ':' "
+              "|| lpad(split_part(split_part({c}, ' ', 2), ':', 2), 2, '0'), '%m/%d/%Y %H:%M') END)")
+
+PARSE_PATIENT_LINES_SQL = f"""
+WITH l AS (SELECT line_id, string_split(line, ',') AS f FROM extract_lines
+           WHERE file_path LIKE '%/PATIENTS.csv' OR file_path = 'PATIENTS.csv'),
+t AS (SELECT line_id, f[1] AS f0, len(f) AS n,
+             {_LINE_TIME.format(c="trim(f[4], ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))")} AS dob,
+             {_LINE_TIME.format(c="trim(f[5], ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))")} AS dod
+      FROM l)
+SELECT line_id, dob, dod FROM t WHERE f0 <> 'ROW_ID' AND n >= 5 AND dob IS NOT NULL AND dod IS NOT NULL
+"""
+
+AVERAGE_AGE_AT_DEATH_JOB_SQL = f"""
+WITH p AS ({PARSE_PATIENT_LINES_SQL}),
+a AS (SELECT avg(floor((epoch(dod) - epoch(dob)) / 86400) / 365.2425) AS average_age FROM p)
+SELECT average_age FROM a WHERE average_age IS NOT NULL
+"""
+
+AVG_AGE_BY_YEAR_SQL = f"""
+WITH p AS ({PARSE_PATIENT_LINES_SQL}),
+a AS (SELECT avg(year(dod) - year(dob)) AS average_age FROM p)
+SELECT CAST(average_age AS DOUBLE) AS average_age FROM a WHERE average_age IS NOT NULL
+"""
+
+WORD_COUNT_JOB_SQL = """
+WITH w AS (SELECT unnest(regexp_split_to_array(line, '[ \t\n\r\f]+')) AS word FROM extract_lines
+           WHERE file_path LIKE '%.txt')
+SELECT word, count(*) AS count FROM w WHERE word <> '' GROUP BY word
+"""
+
+TOP_WORDS_SQL = f"""
+WITH c AS ({WORD_COUNT_JOB_SQL})
+SELECT CAST(row_number() OVER (ORDER BY count DESC, word) AS INTEGER) AS rank, word, count
+FROM c ORDER BY rank LIMIT 20
+"""
