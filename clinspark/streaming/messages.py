@@ -38,9 +38,9 @@ def encode_messages(df: DataFrame, key_col: str | None = "row_id") -> DataFrame:
     return df.select(F.col(key_col), value) if key_col else df.select(value)
 
 
-def json_object_or_null(value: Column) -> Column:
-    """True when the text is one JSON object (possibly empty)."""
-    return F.json_object_keys(value).isNotNull()
+def is_json_object(text: Column) -> Column:
+    """True when the text is one JSON object (NaN and Infinity numbers allowed)."""
+    return F.from_json(text, "map<string,string>").isNotNull()
 
 
 def decode_vitals(messages: DataFrame, value_col: str = "value", keep=("msg_offset",)) -> DataFrame:
@@ -52,8 +52,9 @@ def decode_vitals(messages: DataFrame, value_col: str = "value", keep=("msg_offs
     Adds ``readable`` (whether the value was a JSON object).
     """
     text = F.col(value_col).cast("string")
+    # Typed parse: a field that does not fit its type is NULL on its own.
     parsed = F.from_json(text, MESSAGE_SCHEMA)
-    readable = F.coalesce(json_object_or_null(text), F.lit(False))
+    readable = F.coalesce(is_json_object(text), F.lit(False))
     kept = [F.col(k) for k in keep if k in messages.columns]
     out = messages.select(*kept, readable.alias("readable"), parsed.alias("_m"))
     fields = {f: F.when(F.col("readable"), F.col(f"_m.{f}")) for f in MESSAGE_FIELDS}
