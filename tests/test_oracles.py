@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from clinspark.plans import admissions, diagnoses, icu, readmission, vitals
+from clinspark.plans import admissions, diagnoses, extracts, icu, ingest, readmission, vitals, warehouse
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -42,16 +42,49 @@ CASES = [
     (readmission, "readmission_rate_by_diagnosis", "READMISSION_RATE_BY_DIAGNOSIS_SQL"),
     (readmission, "readmission_dataset", "READMISSION_DATASET_SQL"),
     (readmission, "category_indexes", "CATEGORY_INDEXES_SQL"),
+    (admissions, "mortality_by_cohort", "MORTALITY_BY_COHORT_SQL"),
+    (vitals, "time_parse_failures", None),
+    (extracts, "parse_patient_lines", "PARSE_PATIENT_LINES_SQL"),
+    (extracts, "average_age_at_death_job", "AVERAGE_AGE_AT_DEATH_JOB_SQL"),
+    (extracts, "avg_age_by_year", "AVG_AGE_BY_YEAR_SQL"),
+    (extracts, "word_count_job", "WORD_COUNT_JOB_SQL"),
+    (extracts, "top_words", "TOP_WORDS_SQL"),
+    (ingest, "csv_folder_ingest", "CSV_FOLDER_INGEST_SQL"),
+    (warehouse, "admissions_typed_table", None),
+    (warehouse, "patients_typed_table", None),
+    (warehouse, "admissions_upsert", None),
+    (warehouse, "chartevents_dedup", None),
+    (warehouse, "bucketed_warehouse_copies", None),
+    (warehouse, "los_by_diagnosis_report", None),
+    (warehouse, "mortality_by_cohort_bucketed", None),
 ]
 
+# Jobs whose statement lives with another job of the same result.
+SHARED_SQL = {
+    "time_parse_failures": (admissions, "TIME_PARSE_FAILURES_SQL"),
+    "admissions_typed_table": (admissions, "ADMISSIONS_TYPED_TABLE_SQL"),
+    "patients_typed_table": (admissions, "PATIENTS_TYPED_TABLE_SQL"),
+    "admissions_upsert": (admissions, "ADMISSIONS_UPSERT_SQL"),
+    "chartevents_dedup": (admissions, "CHARTEVENTS_DEDUP_SQL"),
+    "bucketed_warehouse_copies": (admissions, "BUCKETED_WAREHOUSE_COPIES_SQL"),
+    "los_by_diagnosis_report": (diagnoses, "LOS_BY_DIAGNOSIS_SQL"),
+    "mortality_by_cohort_bucketed": (admissions, "MORTALITY_BY_COHORT_SQL"),
+}
+
+
+def _sql(module, name, const):
+    if const is None:
+        module, const = SHARED_SQL[name]
+    return getattr(module, const)
+
 
 @pytest.mark.parametrize("module,name,sql", CASES, ids=[c[1] for c in CASES])
 def test_matches_sql(spark, sf001, module, name, sql):
     df = getattr(module, name)(spark, sf001)
-    assert_same_rows(df, sf001, getattr(module, sql))
+    assert_same_rows(df, sf001, _sql(module, name, sql))
 
 
 @pytest.mark.parametrize("module,name,sql", CASES, ids=[c[1] for c in CASES])
 def test_matches_sql_on_odd_rows(spark, odd, module, name, sql):
     df = getattr(module, name)(spark, odd)
-    assert_same_rows(df, odd, getattr(module, sql))
+    assert_same_rows(df, odd, _sql(module, name, sql))
