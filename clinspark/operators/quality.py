@@ -33,11 +33,12 @@ def chartevents_flag_check(adm: DataFrame, chart: DataFrame) -> DataFrame:
 
 def late_chart_rows(chart: DataFrame, hours: int = 24) -> DataFrame:
     """Measurements stored more than ``hours`` after they were charted."""
-    c = distinct_rows(chart.select("row_id", "icustay_id", "charttime", "storetime"))
     delay = seconds_between("charttime", "storetime")
-    return (c.filter(F.col("charttime").isNotNull() & F.col("storetime").isNotNull()
-                     & (delay > hours * 3600))
-             .withColumn("delay_hours", delay / F.lit(3600.0)))
+    # Copies are whole-row duplicates, so filtering before removing them is
+    # equivalent and shrinks the de-duplication shuffle to the late rows.
+    late = chart.select("row_id", "icustay_id", "charttime", "storetime").filter(
+        F.col("charttime").isNotNull() & F.col("storetime").isNotNull() & (delay > hours * 3600))
+    return distinct_rows(late).withColumn("delay_hours", delay / F.lit(3600.0))
 
 
 def time_parse_failures(tables: dict[str, DataFrame]) -> DataFrame:

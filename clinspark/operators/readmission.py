@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from clinspark.functions.numeric import rounded_percentage
 from clinspark.functions.text import trimmed_code
 from clinspark.functions.times import days_between, parse_extract_time
 from clinspark.operators.cohorts import distinct_rows
+from clinspark.operators.sequences import next_in_sequence
 
 READMISSION_DAYS = 30
 
@@ -18,12 +18,12 @@ def next_admission(adm: DataFrame) -> DataFrame:
     """Add ``next_admission_time``: the patient's following admit time, NULL on the last.
 
     Admissions of a patient are ordered by admit time (NULL first), then
-    hadm_id, then row_id.
+    hadm_id, then row_id. The ordering runs per (patient, year of admission)
+    and is stitched across years, so a patient with very many admissions is
+    spread over many tasks.
     """
-    w = Window.partitionBy("subject_id").orderBy(
-        F.col("admittime").asc_nulls_first(), F.col("hadm_id").asc_nulls_first(),
-        F.col("row_id").asc_nulls_first())
-    return adm.withColumn("next_admission_time", F.lead("admittime").over(w))
+    return next_in_sequence(adm, ["subject_id"], ["admittime", "hadm_id", "row_id"], "admittime",
+                            "admittime", "next_admission_time")
 
 
 def readmission_labels(adm: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:

@@ -255,9 +255,9 @@ def average_age_by_year(parsed_lines: DataFrame) -> DataFrame:
 
 def clean_codes(dx: DataFrame) -> DataFrame:
     """Distinct diagnosis rows with codes trimmed; NULL or empty codes left out."""
-    d = distinct_rows(dx.select("row_id", "subject_id", "hadm_id", "icd9_code"))
-    return (d.withColumn("icd9_code", trimmed_code("icd9_code"))
-             .filter(F.col("icd9_code").isNotNull()))
+    d = (dx.select("row_id", "subject_id", "hadm_id", trimmed_code("icd9_code").alias("icd9_code"))
+           .filter(F.col("icd9_code").isNotNull()))
+    return distinct_rows(d)
 
 
 def diagnosis_code_frequency(dx: DataFrame) -> DataFrame:

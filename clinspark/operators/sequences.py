@@ -53,3 +53,32 @@ def gap_episodes(df: DataFrame, keys: list[str], time_col: str, value_col: str,
                           F.sum("_n").alias("readings"),
                           F.min("_min").alias("min_value"), F.max("_max").alias("max_value"))
                      .drop("_episode"))
+
+
+def next_in_sequence(df: DataFrame, keys: list[str], order: list, time_col: str, value_col: str,
+                     out_col: str, bucket_seconds: int = 365 * 86400) -> DataFrame:
+    """Add ``out_col``: ``value_col`` of the next row of the same key in ``order``.
+
+    ``order`` is a list of ascending sort columns whose first entry is
+    ``time_col`` (NULL times sort first). Rows are split into (key, time
+    bucket) groups; the next row is found inside the bucket by a window, and
+    for the last row of a bucket it is the first row of the key's next
+    non-empty bucket, found by a window over one summary row per bucket.
+    """
+    t = F.unix_seconds(F.col(time_col))
+    bucket = F.coalesce(F.floor(t / F.lit(bucket_seconds)), F.lit(-(2 ** 62))).alias("_bucket")
+    rows = df.withColumn("_bucket", bucket)
+    sort_cols = [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order]
+    w1 = Window.partitionBy(*keys, "_bucket").orderBy(*sort_cols)
+    rows = (rows.withColumn(out_col, F.lead(value_col).over(w1))
+                .withColumn("_last", F.lead(F.lit(1)).over(w1).isNull()))
+    names = [c if isinstance(c, str) else None for c in order]
+    if any(n is None for n in names):
+        raise ValueError("order must be column names")
+    head = F.min(F.struct(*[F.col(n) for n in names], F.col(value_col).alias("_value"))).alias("_head")
+    heads = rows.groupBy(*keys, "_bucket").agg(head)
+    w2 = Window.partitionBy(*keys).orderBy("_bucket")
+    following = heads.select(*keys, "_bucket", F.lead("_head._value").over(w2).alias("_next_head"))
+    return (rows.join(following, [*keys, "_bucket"], "left")
+                .withColumn(out_col, F.when(F.col("_last"), F.col("_next_head")).otherwise(F.col(out_col)))
+                .drop("_bucket", "_last", "_next_head"))

@@ -67,8 +67,9 @@ def alert_points(alerts: DataFrame, time_col: str = "charttime") -> DataFrame:
 
 def vital_readings(chart: DataFrame) -> DataFrame:
     """Distinct heart rate and systolic pressure rows with a numeric value."""
-    c = distinct_rows(chart.select("row_id", "subject_id", "icustay_id", "itemid", "valuenum"))
-    return c.filter(F.col("itemid").isin(VITAL_ITEMS) & is_number("valuenum"))
+    c = chart.select("row_id", "subject_id", "icustay_id", "itemid", "valuenum")
+    # Filtering first is equivalent (copies are identical) and de-duplicates fewer rows.
+    return distinct_rows(c.filter(F.col("itemid").isin(VITAL_ITEMS) & is_number("valuenum")))
 
 
 def vital_alert_counts_by_patient(chart: DataFrame) -> DataFrame:
@@ -98,8 +99,8 @@ def alert_rate_by_careunit(chart: DataFrame, icu: DataFrame) -> DataFrame:
 
 def stay_vital_summary(chart: DataFrame) -> DataFrame:
     """Per ICU stay and item: rows, numeric readings, and min/max/mean of the readings."""
-    c = distinct_rows(chart.select("row_id", "icustay_id", "itemid", "valuenum"))
-    c = c.filter(F.col("icustay_id").isNotNull() & F.col("itemid").isNotNull())
+    c = chart.select("row_id", "icustay_id", "itemid", "valuenum")
+    c = distinct_rows(c.filter(F.col("icustay_id").isNotNull() & F.col("itemid").isNotNull()))
     v = F.when(is_number("valuenum"), F.col("valuenum"))
     return (c.groupBy("icustay_id", "itemid")
              .agg(F.count(F.lit(1)).alias("rows"), F.count(v).alias("readings"),
@@ -126,8 +127,9 @@ def alert_episodes(chart: DataFrame, gap_minutes: int = 60) -> DataFrame:
     An episode is a maximal run of a stay's alert readings of one item in
     which each reading is at most ``gap_minutes`` after the previous one.
     """
-    c = distinct_rows(chart.select("row_id", "icustay_id", "itemid", "charttime", "valuenum"))
-    alerts = c.filter(F.col("icustay_id").isNotNull() & F.col("charttime").isNotNull() & is_alert())
+    c = chart.select("row_id", "icustay_id", "itemid", "charttime", "valuenum")
+    alerts = distinct_rows(c.filter(F.col("icustay_id").isNotNull() & F.col("charttime").isNotNull()
+                                    & is_alert()))
     return gap_episodes(alerts, ["icustay_id", "itemid"], "charttime", "valuenum",
                         gap_seconds=gap_minutes * 60).select(
         "icustay_id", "itemid", "episode_start", "episode_end", "readings", "min_value", "max_value")

@@ -7,6 +7,7 @@ database is created below the session's shared folder for the run, so a
 
 from __future__ import annotations
 
+import hashlib
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,29 +86,50 @@ def _bucketed(spark: SparkSession, database: str, *names: str) -> list[DataFrame
 
 
 def _ensure_copies(spark: SparkSession, folder: str, database: str | None) -> str:
-    if database is None:
-        database = fresh_database(spark)
+    """Database holding bucketed copies of ``folder``'s tables.
+
+    Without a database, the copies are written once per Spark application and
+    folder and then reused: paying the bucketing shuffle once for many
+    co-bucketed reports is the point of the layout.
+    """
+    if database is not None:
+        return database
+    digest = hashlib.sha1(f"{spark.sparkContext.applicationId}|{folder}".encode()).hexdigest()[:12]
+    database = f"clinspark_bucketed_{digest}"
+    done = spark.catalog.databaseExists(database) and all(
+        spark.catalog.tableExists(f"{database}.{n}{BUCKETED_SUFFIX}") for n in BUCKETED_TABLES)
+    if not done:
+        location = f"{run_dir(spark, 'bucketed')}/{database}.db"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
         write_bucketed_copies(spark, folder, database)
     return database
 
 
+def _result_db(spark: SparkSession, database: str | None) -> str:
+    """Where a bucketed report is stored: the given database, else a new one per run."""
+    return database or fresh_database(spark)
+
+
 def los_by_diagnosis_bucketed(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
     """The mean stay report over the bucketed copies (co-bucketed join, no shuffle before it)."""
     db = _ensure_copies(spark, folder, database)
     adm, dx = _bucketed(spark, db, "admissions", "diagnoses_icd")
-    return materialize(_los_report(adm, dx), f"{db}.diagnosis_avg_length_of_stays_bucketed")
+    target = f"{_result_db(spark, database)}.diagnosis_avg_length_of_stays_bucketed"
+    return materialize(_los_report(adm, dx), target)
 
 
 def icu_readmissions_bucketed(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
     db = _ensure_copies(spark, folder, database)
     adm, icu = _bucketed(spark, db, "admissions", "icustays")
-    return materialize(_icu_report(adm, icu), f"{db}.readmissions_summary_bucketed")
+    target = f"{_result_db(spark, database)}.readmissions_summary_bucketed"
+    return materialize(_icu_report(adm, icu), target)
 
 
 def mortality_by_cohort_bucketed(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
     db = _ensure_copies(spark, folder, database)
     pat, adm = _bucketed(spark, db, "patients", "admissions")
-    return materialize(_mortality_report(pat, adm), f"{db}.mortality_rate_summary_bucketed")
+    target = f"{_result_db(spark, database)}.mortality_rate_summary_bucketed"
+    return materialize(_mortality_report(pat, adm), target)
 
 
 def _typed_table(spark: SparkSession, typed: DataFrame, name: str, table: str, database: str | None) -> DataFrame:

@@ -73,3 +73,25 @@ def test_gap_episodes_equal_brute_force(spark):
         got = sorted(tuple(r) for r in gap_episodes(df, ["k"], "t", "v", gap_seconds=3600,
                                                     bucket_seconds=bucket).collect())
         assert got == _brute_episodes(rows, 3600)
+
+
+def test_next_in_sequence_equals_sorted_lead(spark):
+    from clinspark.operators.sequences import next_in_sequence
+    rnd = random.Random(9)
+    start = dt.datetime(2101, 1, 1)
+    rows = []
+    for i in range(600):
+        key = rnd.choice([1, 1, 1, 2, 3])
+        t = None if rnd.random() < 0.05 else start + dt.timedelta(days=rnd.randint(0, 2000), minutes=rnd.choice([0, 1]))
+        rows.append((i, key, t, rnd.randint(0, 3)))
+    df = spark.createDataFrame(rows, "row_id long, k long, t timestamp, h long")
+    for bucket in (86400, 30 * 86400, 10 ** 9):
+        got = {r["row_id"]: r["nxt"] for r in
+               next_in_sequence(df, ["k"], ["t", "h", "row_id"], "t", "t", "nxt", bucket).collect()}
+        want = {}
+        for k in {r[1] for r in rows}:
+            seq = sorted([r for r in rows if r[1] == k],
+                         key=lambda r: (r[2] is not None, r[2] or dt.datetime.min, r[3], r[0]))
+            for a, b in zip(seq, seq[1:] + [None]):
+                want[a[0]] = b[2] if b else None
+        assert got == want
