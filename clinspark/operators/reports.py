@@ -47,11 +47,16 @@ def avg_los_by_diagnosis(adm: DataFrame, dx: DataFrame) -> DataFrame:
     stays kept. The mean is rounded half away from zero to 2 decimals; NULL
     codes form one group.
     """
-    pairs = _stay_per_admission_row(adm).join(_codes_per_admission(dx), "hadm_id", "inner")
-    weight = F.col("adm_rows") * F.col("dx_rows")
+    # The mean over pairs only needs, per admission, the sum and number of its
+    # rows' known stays; each diagnosis row of the admission repeats them.
+    stays = (adm.filter(F.col("hadm_id").isNotNull())
+                .select("hadm_id", length_of_stay(parse_extract_time("admittime"),
+                                                  parse_extract_time("dischtime")).alias("stay"))
+                .groupBy("hadm_id").agg(F.sum("stay").alias("stay_sum"), F.count("stay").alias("stay_n")))
+    pairs = stays.join(_codes_per_admission(dx), "hadm_id", "inner")
     return (pairs.groupBy("diagnosis_code")
-                 .agg(F.sum(F.when(F.col("stay").isNotNull(), F.col("stay") * weight)).alias("_total"),
-                      F.sum(F.when(F.col("stay").isNotNull(), weight)).alias("_n"))
+                 .agg(F.sum(F.col("stay_sum") * F.col("dx_rows")).alias("_total"),
+                      F.sum(F.col("stay_n") * F.col("dx_rows")).alias("_n"))
                  .select("diagnosis_code", rounded_mean("_total", "_n").alias("avg_length_of_stay")))
 
 
