@@ -42,7 +42,10 @@ def ingest_folder(spark: SparkSession, path: str, database: str | None = None) -
     paths = sorted(r["path"] for r in files.collect())
     parts = []
     for p in paths:
-        text = spark.read.text(p).withColumn("line_no", F.monotonically_increasing_id())
+        # Ids grow with the position in the file and partition 0 starts at the
+        # file's first line, so id + 1 is 1 for the header, up to 11 for the
+        # first ten data lines and larger for every later line.
+        text = spark.read.text(p).withColumn("line_no", F.monotonically_increasing_id() + 1)
         parts.append(text.select(F.lit(p).alias("file_path"), "line_no", F.col("value").alias("line")))
     if not parts:
         return spark.createDataFrame([], "table_name string, files bigint, row_count bigint, column_count int")
