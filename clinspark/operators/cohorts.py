@@ -58,6 +58,19 @@ def admission_stays(adm: DataFrame) -> DataFrame:
              .withColumn("length_of_stay", length_of_stay("admittime", "dischtime")))
 
 
+def normalize_admissions(adm: DataFrame, prefix_subject: bool = False) -> DataFrame:
+    """Rename the stay times to ``admission_admittime``/``admission_dischtime`` and parse them.
+
+    With ``prefix_subject`` the patient id becomes ``admission_subject_id``,
+    which keeps it apart from the patient table's column after a join.
+    """
+    renames = {"admittime": "admission_admittime", "dischtime": "admission_dischtime"}
+    if prefix_subject:
+        renames["subject_id"] = "admission_subject_id"
+    out = adm.withColumnsRenamed(renames)
+    return out.withColumns({c: parse_extract_time(c) for c in ("admission_admittime", "admission_dischtime")})
+
+
 def valid_stays(df: DataFrame, col: str = "length_of_stay") -> DataFrame:
     """Rows whose stay is known and not negative."""
     return df.filter(F.col(col) >= 0)

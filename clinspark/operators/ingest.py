@@ -206,6 +206,33 @@ def infer_dataframe_types(df: DataFrame, sample_rows: int | None = 10, order_by=
     return one.select(F.explode(F.array(*parts)).alias("r")).select("r.*")
 
 
+def create_inferred_table(df: DataFrame, name: str, types: dict[str, str]) -> None:
+    """Create table ``name`` from a DataFrame's columns and guessed types, if absent."""
+    columns = [(c, types.get(c, "TEXT")) for c in df.columns]
+    df.sparkSession.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(columns)}) USING parquet")
+
+
+def add_missing_columns(df: DataFrame, name: str, types: dict[str, str]) -> list[str]:
+    """Add, with guessed types, the columns the table lacks; never drops or retypes."""
+    spark = df.sparkSession
+    existing = {c.lower() for c in spark.table(name).columns}
+    missing = [(c, types.get(c, "TEXT")) for c in df.columns if c.lower() not in existing]
+    if missing:
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({_ddl(missing)})")
+    return [c for c, _ in missing]
+
+
+def append_rows(df: DataFrame, name: str, types: dict[str, str]) -> None:
+    """Append text rows by column name, converted to the guessed types; absent columns are NULL."""
+    spark = df.sparkSession
+    typed = df.select(*[cast_text(F.col(c), types.get(c, "TEXT")).cast(SPARK_TYPES[types.get(c, "TEXT")]).alias(c)
+                        for c in df.columns])
+    lookup = {c.lower(): c for c in typed.columns}
+    target = spark.table(name).columns
+    typed.select(*[F.col(lookup[c.lower()]) if c.lower() in lookup else F.lit(None).alias(c)
+                   for c in target]).write.insertInto(name)
+
+
 def bulk_load_csv(spark: SparkSession, path: str, table: str, rule: str = "all",
                   sample_rows: int | None = None) -> DataFrame:
     """Create a table from a CSV file if absent (types guessed) and append all its rows.
@@ -215,16 +242,9 @@ def bulk_load_csv(spark: SparkSession, path: str, table: str, rule: str = "all",
     lacks are added; loading twice appends the rows twice.
     """
     raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    types = {r["column_name"]: r["inferred_type"] for r in infer_dataframe_types(raw, sample_rows, rule=rule).collect()}
-    columns = [(c, types[c]) for c in raw.columns]
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({_ddl(columns)}) USING parquet")
-    existing = {c.lower() for c in spark.table(table).columns}
-    missing = [(c, t) for c, t in columns if c.lower() not in existing]
-    if missing:
-        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({_ddl(missing)})")
-    typed = raw.select(*[cast_text(F.col(c), t).cast(SPARK_TYPES[t]).alias(c) for c, t in columns])
-    lookup = {c.lower(): c for c in typed.columns}
-    target = spark.table(table).columns
-    typed.select(*[F.col(lookup[c.lower()]) if c.lower() in lookup else F.lit(None).alias(c)
-                   for c in target]).write.insertInto(table)
+    types = {r["column_name"]: r["inferred_type"]
+             for r in infer_dataframe_types(raw, sample_rows, rule=rule).collect()}
+    create_inferred_table(raw, table, types)
+    add_missing_columns(raw, table, types)
+    append_rows(raw, table, types)
     return spark.table(table)

@@ -31,3 +31,12 @@ def join_patients(adm: DataFrame, pat: DataFrame) -> DataFrame:
 def join_icustays(adm: DataFrame, icu: DataFrame) -> DataFrame:
     """One row per ICU stay of an admission."""
     return join_prefixed(adm, icu, "hadm_id", "icu_")
+
+
+def join_bucketed(spark, left: str, right: str, key: str, prefix: str = "r_") -> DataFrame:
+    """Join two catalog tables on ``key``.
+
+    When both tables are bucketed on ``key`` with the same bucket count, the
+    sort-merge join reads them bucket by bucket without any exchange.
+    """
+    return join_prefixed(spark.table(left), spark.table(right), key, prefix)

@@ -60,6 +60,16 @@ def avg_los_by_diagnosis(adm: DataFrame, dx: DataFrame) -> DataFrame:
                  .select("diagnosis_code", rounded_mean("_total", "_n").alias("avg_length_of_stay")))
 
 
+def sort_report(df: DataFrame, metric: str, keys) -> DataFrame:
+    """Global sort on one metric, highest first (NULL last), ties broken by ``keys``."""
+    return df.orderBy(F.col(metric).desc_nulls_last(), *[F.col(k).asc_nulls_last() for k in keys])
+
+
+def first_rows(df: DataFrame, n: int, order_by=None) -> DataFrame:
+    """The first ``n`` rows; repeatable only with an explicit ``order_by``."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)
+
+
 def top_by(df: DataFrame, n: int, order, rank_col: str = "rank") -> DataFrame:
     """The first ``n`` rows in ``order`` with their 1-based rank.
 

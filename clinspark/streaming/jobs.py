@@ -169,3 +169,19 @@ def latest_vitals_per_stay(messages: DataFrame, sink: str, checkpoint: str,
     writer = (agg.writeStream.outputMode("update").foreachBatch(_merge_updates(sink))
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, trigger, available_now).start()
+
+
+def write_alert_points(messages: DataFrame, writer, checkpoint: str,
+                       trigger: str | None = DEFAULT_TRIGGER, available_now: bool = False,
+                       rules=ALERT_RULES) -> StreamingQuery:
+    """Send alert points to a caller's writer, one call per partition of each micro-batch.
+
+    ``writer(rows)`` receives an iterator of Rows; it runs on the executors and
+    should open its own connection (batching as it likes). Delivery is at
+    least once: a micro-batch replayed after a failure is sent again.
+    """
+    def send(batch: DataFrame, batch_id: int) -> None:
+        alert_points_from_messages(decode_vitals(batch), rules).foreachPartition(writer)
+
+    out = messages.writeStream.foreachBatch(send).option("checkpointLocation", checkpoint)
+    return _trigger(out, trigger, available_now).start()
