@@ -19,9 +19,15 @@ SQL_TIME = ("(CASE WHEN regexp_full_match({c}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{
 
 
 def sql_time(c: str) -> str:
+    """Parsed time as a plain (UTC wall-clock) timestamp, for date arithmetic."""
     return SQL_TIME.format(c=c)
 
 
+def sql_instant(c: str) -> str:
+    """Parsed time as an instant (timestamp with time zone), for output columns."""
+    return f"timezone('UTC', {sql_time(c)})"
+
+
 def sql_round_ratio(num: str, den: str, factor: int = 1) -> str:
     """Exact half-away-from-zero rounding of factor*num/den to 2 decimals."""
     return (f"(CASE WHEN {den} <> 0 THEN CAST(sign({num}) * ((200 * {factor} * abs({num}) + {den}) "
@@ -59,7 +65,7 @@ def admission_length_of_stay(spark: SparkSession, folder: str) -> DataFrame:
 ADMISSION_LENGTH_OF_STAY_SQL = f"""
 WITH a AS (SELECT DISTINCT ON (row_id) row_id, subject_id, hadm_id,
              {sql_time('admittime')} AS admittime, {sql_time('dischtime')} AS dischtime FROM admissions)
-SELECT row_id, subject_id, hadm_id, admittime, dischtime,
+SELECT row_id, subject_id, hadm_id, timezone('UTC', admittime) AS admittime, timezone('UTC', dischtime) AS dischtime,
        CAST(date_diff('day', CAST(admittime AS DATE), CAST(dischtime AS DATE)) AS INTEGER) AS length_of_stay
 FROM a
 """
@@ -124,8 +130,8 @@ def patient_admission_summary(spark: SparkSession, folder: str) -> DataFrame:
 PATIENT_ADMISSION_SUMMARY_SQL = f"""
 WITH a AS (SELECT DISTINCT ON (row_id) row_id, subject_id, hospital_expire_flag,
              {sql_time('admittime')} AS admittime, {sql_time('dischtime')} AS dischtime FROM admissions)
-SELECT subject_id, count(*) AS admissions, min(admittime) AS first_admittime,
-       max(dischtime) AS last_dischtime,
+SELECT subject_id, count(*) AS admissions, timezone('UTC', min(admittime)) AS first_admittime,
+       timezone('UTC', max(dischtime)) AS last_dischtime,
        CAST(sum(date_diff('day', CAST(admittime AS DATE), CAST(dischtime AS DATE))) AS BIGINT) AS total_los_days,
        CAST(max(CASE WHEN hospital_expire_flag = 1 THEN 1 ELSE 0 END) AS INTEGER) AS died_in_hospital
 FROM a GROUP BY subject_id
@@ -208,21 +214,21 @@ SELECT gender, birth_year, mortality_count, total_admissions,
 """
 
 ADMISSIONS_TYPED_TABLE_SQL = f"""
-SELECT row_id, subject_id, hadm_id, {sql_time('admittime')} AS admittime, {sql_time('dischtime')} AS dischtime,
-       {sql_time('deathtime')} AS deathtime, admission_type, admission_location, discharge_location, insurance,
-       language, religion, marital_status, ethnicity, {sql_time('edregtime')} AS edregtime,
-       {sql_time('edouttime')} AS edouttime, diagnosis, hospital_expire_flag, has_chartevents_data
+SELECT row_id, subject_id, hadm_id, {sql_instant('admittime')} AS admittime, {sql_instant('dischtime')} AS dischtime,
+       {sql_instant('deathtime')} AS deathtime, admission_type, admission_location, discharge_location, insurance,
+       language, religion, marital_status, ethnicity, {sql_instant('edregtime')} AS edregtime,
+       {sql_instant('edouttime')} AS edouttime, diagnosis, hospital_expire_flag, has_chartevents_data
 FROM admissions
 """
 
 PATIENTS_TYPED_TABLE_SQL = f"""
-SELECT row_id, subject_id, gender, {sql_time('dob')} AS dob, {sql_time('dod')} AS dod,
-       {sql_time('dod_hosp')} AS dod_hosp, {sql_time('dod_ssn')} AS dod_ssn, expire_flag
+SELECT row_id, subject_id, gender, {sql_instant('dob')} AS dob, {sql_instant('dod')} AS dod,
+       {sql_instant('dod_hosp')} AS dod_hosp, {sql_instant('dod_ssn')} AS dod_ssn, expire_flag
 FROM patients
 """
 
 ADMISSIONS_UPSERT_SQL = f"""
-SELECT hadm_id, row_id, subject_id, {sql_time('admittime')} AS admittime, {sql_time('dischtime')} AS dischtime,
+SELECT hadm_id, row_id, subject_id, {sql_instant('admittime')} AS admittime, {sql_instant('dischtime')} AS dischtime,
        admission_type, hospital_expire_flag
 FROM (SELECT *, row_number() OVER (PARTITION BY hadm_id ORDER BY row_id DESC) AS rn
       FROM admissions WHERE hadm_id IS NOT NULL) WHERE rn = 1

@@ -91,7 +91,8 @@ t AS (SELECT line_id, f[1] AS f0, len(f) AS n,
              {_LINE_TIME.format(c="trim(f[4], ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))")} AS dob,
              {_LINE_TIME.format(c="trim(f[5], ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))")} AS dod
       FROM l)
-SELECT line_id, dob, dod FROM t WHERE f0 <> 'ROW_ID' AND n >= 5 AND dob IS NOT NULL AND dod IS NOT NULL
+SELECT line_id, timezone('UTC', dob) AS dob, timezone('UTC', dod) AS dod FROM t
+WHERE f0 <> 'ROW_ID' AND n >= 5 AND dob IS NOT NULL AND dod IS NOT NULL
 """
 
 AVERAGE_AGE_AT_DEATH_JOB_SQL = f"""

@@ -22,7 +22,7 @@ n AS (SELECT *, lead(admittime) OVER (PARTITION BY subject_id
                                      ORDER BY admittime ASC NULLS FIRST, hadm_id ASC NULLS FIRST, row_id)
                 AS next_admission_time FROM a),
 d AS (SELECT *, (epoch(next_admission_time) - epoch(dischtime)) / 86400.0 AS days_to_next_admit FROM n)
-SELECT row_id, subject_id, hadm_id, next_admission_time, days_to_next_admit,
+SELECT row_id, subject_id, hadm_id, timezone('UTC', next_admission_time) AS next_admission_time, days_to_next_admit,
        CASE WHEN days_to_next_admit BETWEEN 0 AND 30 THEN 1 ELSE 0 END AS readmission_label
 FROM d
 """
