@@ -67,3 +67,39 @@ SELECT t.table_name, count(DISTINCT t.file_path) AS files, coalesce(any_value(r.
        CAST((SELECT count(DISTINCT lower(column_name)) FROM h WHERE h.table_name = t.table_name) AS INTEGER) AS column_count
 FROM t LEFT JOIN r ON t.table_name = r.table_name GROUP BY t.table_name
 """
+
+
+def service_transfers(spark: SparkSession, folder: str) -> DataFrame:
+    """Moves between hospital services, counted per (previous, current) service pair.
+
+    Reads every SERVICES.csv extract: the header names the columns, so files
+    with other column orders work; rows without a current service are left out.
+    """
+    (lines,) = tables(spark, folder, "extract_lines")
+    services = ingest.csv_lines(lines).filter(F.col("file_name") == "SERVICES.csv")
+    header = (services.filter(F.col("line_no") == 1)
+              .select("file_path", F.transform(F.split("line", ",", -1), lambda x: F.lower(F.trim(x))).alias("h")))
+    data = services.filter(F.col("line_no") > 1).join(header, "file_path", "inner")
+    fields = ingest.csv_fields(F.col("line"), 16)
+
+    def field(name):
+        pos = F.array_position("h", F.lit(name))
+        return F.when(pos > 0, F.get(fields, (pos - 1).cast("int")))
+
+    moves = data.select(field("prev_service").alias("prev_service"), field("curr_service").alias("curr_service"))
+    return (moves.filter(F.col("curr_service").isNotNull())
+                 .groupBy("prev_service", "curr_service").agg(F.count(F.lit(1)).alias("transfers")))
+
+
+SERVICE_TRANSFERS_SQL = """
+WITH s AS (SELECT l.line, h.cols FROM extract_lines l
+           JOIN (SELECT file_path, list_transform(string_split(line, ','), lambda x: lower(trim(x))) AS cols
+                 FROM extract_lines WHERE line_no = 1 AND file_path LIKE '%/SERVICES.csv') h
+             ON l.file_path = h.file_path
+           WHERE l.line_no > 1),
+f AS (SELECT string_split(line, ',') AS v, cols FROM s),
+m AS (SELECT nullif(v[list_position(cols, 'prev_service')], '') AS prev_service,
+             nullif(v[list_position(cols, 'curr_service')], '') AS curr_service FROM f)
+SELECT prev_service, curr_service, count(*) AS transfers FROM m
+WHERE curr_service IS NOT NULL GROUP BY 1, 2
+"""

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinspark.operators import model, readmission
+from clinspark.functions.numeric import rounded_percentage
+from clinspark.operators import cohorts, model, readmission
 from clinspark.plans._io import tables
 from clinspark.plans.admissions import sql_round_ratio, sql_time
 
@@ -129,3 +130,22 @@ def readmission_model_patient_split(spark: SparkSession, folder: str) -> DataFra
 def readmission_auc(spark: SparkSession, folder: str) -> DataFrame:
     """Area under the ROC curve of the model on held-out patients (one row)."""
     return model.roc_auc(readmission_model_patient_split(spark, folder))
+
+
+def readmission_rate_by_age_band(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of 30-day readmissions per ten-year band of age at admission."""
+    adm, pat = tables(spark, folder, "admissions", "patients")
+    rows = cohorts.age_bands(model.readmission_dataset(adm, pat))
+    return (rows.groupBy("age_band")
+                .agg(F.count(F.lit(1)).alias("admissions"),
+                     F.sum("readmission_label").cast("bigint").alias("readmissions"))
+                .withColumn("readmission_rate_percentage", rounded_percentage("readmissions", "admissions")))
+
+
+READMISSION_RATE_BY_AGE_BAND_SQL = f"""
+WITH d AS ({READMISSION_DATASET_SQL}),
+g AS (SELECT CAST(10 * floor(approx_age / 10) AS INTEGER) AS age_band, count(*) AS admissions,
+             CAST(sum(readmission_label) AS BIGINT) AS readmissions FROM d GROUP BY 1)
+SELECT age_band, admissions, readmissions,
+       {sql_round_ratio('readmissions', 'admissions', 100)} AS readmission_rate_percentage FROM g
+"""

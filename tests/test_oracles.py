@@ -57,6 +57,8 @@ CASES = [
     (warehouse, "bucketed_warehouse_copies", None),
     (warehouse, "los_by_diagnosis_report", None),
     (warehouse, "mortality_by_cohort_bucketed", None),
+    (readmission, "readmission_rate_by_age_band", "READMISSION_RATE_BY_AGE_BAND_SQL"),
+    (ingest, "service_transfers", "SERVICE_TRANSFERS_SQL"),
 ]
 
 # Jobs whose statement lives with another job of the same result.
