@@ -21,6 +21,7 @@ from clinspark.operators.cohorts import distinct_rows
 from clinspark.operators.model import patient_split
 from clinspark.operators.vitals import (ALERT_RULES, HEART_RATE_ITEM, OK_LABEL, SYSTOLIC_BP_ITEM,
                                         VITAL_ITEMS, is_alert)
+from clinspark.session import shared_dir
 
 SECONDS_PER_HOUR = 3600
 
@@ -135,14 +136,13 @@ def risk_scores(features: DataFrame, outcomes: DataFrame, seed: int = 42, max_it
     features with ``side``, ``died`` (NULL when unknown), ``risk_probability``
     and ``risk_level``.
     """
-    data = patient_split(features.join(outcomes, "hadm_id", "left"), seed=seed)
+    shared_dir(features.sparkSession)
+    # One row per stay: written once so fitting and scoring do not recompute it.
+    data = patient_split(features.join(outcomes, "hadm_id", "left"), seed=seed).checkpoint(eager=True)
     assembler = VectorAssembler(inputCols=RISK_FEATURES, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="died", maxIter=max_iter, regParam=0.01)
-    train = data.filter((F.col("side") == "train") & F.col("died").isNotNull()).persist()
-    try:
-        model = Pipeline(stages=[assembler, lr]).fit(train)
-    finally:
-        train.unpersist()
+    train = data.filter((F.col("side") == "train") & F.col("died").isNotNull())
+    model = Pipeline(stages=[assembler, lr]).fit(train)
     scored = model.transform(data).withColumn("risk_probability", vector_to_array("probability")[1])
     level = None
     for bound, name in RISK_LEVELS:

@@ -9,6 +9,7 @@ from clinspark.functions.numeric import rounded_percentage
 from clinspark.operators import cohorts, model, readmission
 from clinspark.plans._io import tables
 from clinspark.plans.admissions import sql_round_ratio, sql_time
+from clinspark.session import shared_dir
 
 
 def readmission_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,25 +112,35 @@ def readmission_model_job(spark: SparkSession, folder: str) -> DataFrame:
     adm, pat = tables(spark, folder, "admissions", "patients")
     rows = model.usable_rows(model.readmission_dataset(adm, pat))
     train, test = model.random_split(rows)
-    predictions = model.train_and_score(train, test)
+    predictions = _materialized(model.train_and_score(train, test))
     model.report(predictions)
     return predictions
 
 
-def readmission_model_patient_split(spark: SparkSession, folder: str) -> DataFrame:
-    """The model fitted on train-side patients and scored on held-out patients."""
+def _materialized(df: DataFrame) -> DataFrame:
+    """Write scored rows once to the checkpoint folder so the report and the caller reuse them."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def _patient_split_predictions(spark: SparkSession, folder: str) -> DataFrame:
     adm, pat = tables(spark, folder, "admissions", "patients")
     rows = model.patient_split(model.usable_rows(model.readmission_dataset(adm, pat)))
     train = rows.filter(F.col("side") == "train")
     test = rows.filter(F.col("side") == "test")
-    predictions = model.train_and_score(train, test)
+    return _materialized(model.train_and_score(train, test))
+
+
+def readmission_model_patient_split(spark: SparkSession, folder: str) -> DataFrame:
+    """The model fitted on train-side patients and scored on held-out patients."""
+    predictions = _patient_split_predictions(spark, folder)
     model.report(predictions)
     return predictions
 
 
 def readmission_auc(spark: SparkSession, folder: str) -> DataFrame:
     """Area under the ROC curve of the model on held-out patients (one row)."""
-    return model.roc_auc(readmission_model_patient_split(spark, folder))
+    return model.roc_auc(_patient_split_predictions(spark, folder))
 
 
 def readmission_rate_by_age_band(spark: SparkSession, folder: str) -> DataFrame:
