@@ -11,6 +11,7 @@ through the driver.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 
 from clinspark.functions.types import SPARK_TYPES, cast_text, guessed_type, value_type_flags
 
+log = logging.getLogger(__name__)
+
 CSV_SUFFIX = ".csv"
 
 
@@ -162,6 +165,8 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, database: str, sample_ro
     width = max(width, _max_width(header_columns(lines)))
     for plan in plans.values():
         load_table(spark, lines, plan, database, width)
+        for f in spark.table(f"{database}.{plan.name}").schema.fields:
+            log.info("table %s.%s: %s %s", database, plan.name, f.name, f.dataType.simpleString())
     counts = (csv_lines(lines).filter(F.col("line_no") > 1).groupBy("table_name")
                               .agg(F.count(F.lit(1)).alias("row_count")))
     meta = spark.createDataFrame([(p.name, len(p.files), len(p.columns)) for p in plans.values()],

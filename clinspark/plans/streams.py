@@ -8,6 +8,8 @@ below the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from clinspark.sources.changelog import read_current
 from clinspark.streaming import jobs
 from clinspark.streaming.messages import decode_vitals, read_message_stream
 
+log = logging.getLogger(__name__)
+
 MESSAGE_FILE = "vital_messages.parquet"
 
 
@@ -79,5 +83,6 @@ def vital_message_publish(spark: SparkSession, folder: str, record_limit: int |
     from clinspark.streaming.messages import publish_messages, read_message_folder
     chart = spark.read.parquet(f"{folder.rstrip('/')}/chartevents.parquet")
     target = run_dir(spark, "vital-messages")
-    publish_messages(chart, target, record_limit)
+    sent = publish_messages(chart, target, record_limit)
+    log.info("published %s vital-sign messages to %s", sent, target)
     return read_message_folder(spark, target)

@@ -127,16 +127,23 @@ def vital_message_dedup_stream(messages: DataFrame, sink: str, checkpoint: str,
 
 def vital_alerts_hourly_stream(messages: DataFrame, sink: str, checkpoint: str,
                                trigger: str | None = DEFAULT_TRIGGER, available_now: bool = False,
-                               rules=ALERT_RULES) -> StreamingQuery:
+                               rules=ALERT_RULES, resend_horizon: str | None = None) -> StreamingQuery:
     """Hourly heart rate and blood pressure readings and alerts per ICU stay, by event time.
 
     Resent messages are removed by row_id (first arrival) and every message
     counts regardless of lateness: windows stay open, so the state keeps one
-    row per (stay, item, hour) and one per seen row_id.
+    row per (stay, item, hour) and, by default, one per seen row_id. When
+    resends are known to arrive within ``resend_horizon`` (e.g. "6 hours")
+    of the first copy, de-duplication state older than that on the arrival
+    clock (``msg_ts``) is dropped instead.
     """
     _use_disk_state(messages.sparkSession)
-    decoded = decode_vitals(messages)
-    kept = (decoded.filter(F.col("row_id").isNotNull()).dropDuplicates(["row_id"])
+    decoded = decode_vitals(messages, keep=("msg_offset", "msg_ts")).filter(F.col("row_id").isNotNull())
+    if resend_horizon:
+        unique = decoded.withWatermark("msg_ts", resend_horizon).dropDuplicatesWithinWatermark(["row_id"])
+    else:
+        unique = decoded.dropDuplicates(["row_id"])
+    kept = (unique
             .filter(F.col("icustay_id").isNotNull() & F.col("charttime").isNotNull()
                     & F.col("itemid").isin([r[0] for r in rules])))
     v = F.col("valuenum")

@@ -154,6 +154,22 @@ def test_hourly_stream_equals_batch_across_restart(spark, messages):
     assert got == want
 
 
+def test_hourly_stream_with_resend_horizon(spark, messages):
+    base = tempfile.mkdtemp(prefix="stream-horizon-")
+    stream = read_message_stream(spark, os.path.dirname(messages.inputFiles()[0].replace("file://", "")),
+                                 kind="parquet", file_name="vital_messages.parquet")
+    q = jobs.vital_alerts_hourly_stream(stream, f"{base}/sink", f"{base}/ck", available_now=True,
+                                        resend_horizon="7 days")
+    q.awaitTermination()
+    assert q.exception() is None
+    keys = ["icustay_id", "itemid", "window_start"]
+    with_horizon = _sorted(read_current(spark, f"{base}/sink", keys))
+    base2 = tempfile.mkdtemp(prefix="stream-plain-")
+    q = jobs.vital_alerts_hourly_stream(stream, f"{base2}/sink", f"{base2}/ck", available_now=True)
+    q.awaitTermination()
+    assert with_horizon == _sorted(read_current(spark, f"{base2}/sink", keys))
+
+
 def test_quarantine_stream_equals_batch(spark, messages):
     got = _run_in_two_parts(
         spark, messages,
