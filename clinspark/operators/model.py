@@ -84,7 +84,7 @@ def category_indexes(df: DataFrame, cols=CATEGORY_COLUMNS) -> DataFrame:
         "column_name", "category", "frequency", "category_index")
 
 
-def readmission_pipeline(max_iter: int = 10) -> Pipeline:
+def readmission_estimator(max_iter: int = 10) -> Pipeline:
     """Category indexing, feature assembly and logistic regression.
 
     Defaults of the regression apply: intercept, standardized features and
@@ -106,10 +106,10 @@ def usable_rows(df: DataFrame) -> DataFrame:
 
 
 def fit_readmission_model(train: DataFrame, max_iter: int = 10) -> PipelineModel:
-    """Fit the pipeline on training rows, cached for the iterations and released after."""
+    """Fit the estimator on training rows, cached for the iterations and released after."""
     cached = train.persist()
     try:
-        return readmission_pipeline(max_iter).fit(cached)
+        return readmission_estimator(max_iter).fit(cached)
     finally:
         cached.unpersist()
 

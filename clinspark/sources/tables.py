@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinspark.sources.schemas import TABLE_DDL, schema_of
+from clinspark.sources.schemas import TABLE_DDL
 
 
 def table_path(folder: str, name: str) -> str:
@@ -54,7 +54,3 @@ def external_table(spark: SparkSession, name: str, path: str, table: str | None
         f"OPTIONS (header '{str(header).lower()}', mode 'PERMISSIVE') LOCATION '{path}'"
     )
     return spark.table(table)
-
-
-def declared_schema(name: str):
-    return schema_of(name)
