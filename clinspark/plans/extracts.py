@@ -50,7 +50,11 @@ def avg_age_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def word_count_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Word counts of note lines, written as ``word<TAB>count`` lines (replacing earlier output)."""
+    """Word counts of note lines, written as ``word<TAB>count`` lines.
+
+    Each run writes a new output folder (by default a fresh run folder);
+    earlier output is left untouched.
+    """
     (lines,) = tables(spark, folder, "extract_lines")
     counts = text.word_count(note_lines(lines))
     target = output or run_dir(spark, "word-count")
@@ -59,7 +63,7 @@ def word_count_job(spark: SparkSession, folder: str, output: str | None = None)
 
 
 def word_count_from_files(spark: SparkSession, path: str, output: str) -> DataFrame:
-    """The same job over note text files."""
+    """The same job over note text files; ``output`` must not exist yet."""
     counts = text.word_count(scan_lines(spark, path), "value")
     write_key_value(counts, "word", "count", output)
     return read_key_value(spark, output, "word", "count")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinspark.session import run_dir
-from clinspark.sources.changelog import read_current
+from clinspark.sources.changelog import read_committed, read_current
 from clinspark.streaming import jobs
 from clinspark.streaming.messages import decode_vitals, read_message_stream
 
@@ -43,7 +43,7 @@ def vital_alert_stream(spark: SparkSession, folder: str) -> DataFrame:
     run = run_dir(spark, "vital-alert-stream")
     _drain(jobs.vital_alert_stream(message_stream(spark, folder), f"{run}/points", f"{run}/checkpoint",
                                    available_now=True))
-    return spark.read.parquet(f"{run}/points").select(
+    return read_committed(spark, f"{run}/points").select(
         "msg_offset", "measurement", "subject_id", "itemid", "valuenum", "alert", "time")
 
 

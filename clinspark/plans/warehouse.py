@@ -17,7 +17,7 @@ from clinspark.operators import cohorts, reports
 from clinspark.plans._io import tables
 from clinspark.session import fresh_database, run_dir
 from clinspark.sources.schemas import TYPED_DDL
-from clinspark.sources.warehouse import bucketed_table, materialize, merge_into
+from clinspark.sources.warehouse import bucketed_table, materialize, merge_into, replace_table_rows
 
 BUCKETS = 10
 # Bucketed copies: source table -> bucket column.
@@ -134,10 +134,12 @@ def mortality_by_cohort_bucketed(spark: SparkSession, folder: str, database: str
 
 def _typed_table(spark: SparkSession, typed: DataFrame, name: str, table: str, database: str | None) -> DataFrame:
     full = f"{_db(spark, database)}.{table}"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {full} ({TYPED_DDL[name]}) USING parquet")
-    columns = [f.name for f in spark.table(full).schema.fields]
-    typed.select(*columns).write.insertInto(full, overwrite=True)
-    return spark.table(full)
+    if not spark.catalog.tableExists(full):
+        spark.sql(f"CREATE TABLE {full} ({TYPED_DDL[name]}) USING parquet")
+        columns = [f.name for f in spark.table(full).schema.fields]
+        typed.select(*columns).write.insertInto(full)
+        return spark.table(full)
+    return replace_table_rows(typed, full)
 
 
 def admissions_typed_table(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
@@ -172,5 +174,5 @@ def chartevents_dedup(spark: SparkSession, folder: str, output: str | None = Non
     """Write chartevents with stored copies removed (one row per row_id) and return it."""
     (chart,) = tables(spark, folder, "chartevents")
     target = output or run_dir(spark, "chartevents-dedup")
-    cohorts.distinct_rows(chart).write.mode("overwrite").parquet(target)
+    cohorts.distinct_rows(chart).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)

@@ -1,38 +1,76 @@
-"""Keyed tables maintained by merging micro-batch updates.
-
-A stateful streaming aggregation in ``update`` mode emits, per micro-batch,
-the new value of every key that changed. ``merge_batch`` stores those rows
-under the batch id (overwriting that batch's folder, so a replayed batch
-after a failure writes the same rows again and nothing twice). The current
-table is the newest row per key: ``read_current`` resolves it with one
-aggregation that combines partially before the shuffle. ``compact`` writes
-the current table as a plain snapshot.
+"""Append-only tables written by micro-batches, exactly once and without deleting files.
+
+``merge_batch`` writes a micro-batch's rows under ``batch_id=<n>/attempt=<id>``
+and then records the attempt in a small commit log (``_commits``). A batch
+that is already committed is skipped, so a micro-batch replayed after a
+restart adds nothing; an attempt that failed before its commit stays on disk
+but is never read. Readers join the data with the commit log.
+
+For a stateful streaming aggregation in ``update`` mode, each batch holds the
+new value of every key that changed; ``read_current`` returns the newest row
+per key, which is the table after merging every batch. ``compact`` writes the
+current table as a plain snapshot.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COLUMN = "batch_id"
+ATTEMPT_COLUMN = "attempt"
+COMMITS = "_commits"
+
+
+def _commits(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(f"{path}/{COMMITS}")
+    except AnalysisException:
+        return None
+
+
+def is_committed(spark: SparkSession, path: str, batch_id: int) -> bool:
+    commits = _commits(spark, path)
+    return commits is not None and commits.filter(F.col(BATCH_COLUMN) == batch_id).limit(1).count() > 0
 
 
 def merge_batch(updates: DataFrame, path: str, batch_id: int) -> None:
-    """Store a micro-batch's updated rows as batch ``batch_id`` of the table at ``path``."""
-    (updates.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH_COLUMN).parquet(path))
+    """Write a micro-batch's rows to the table at ``path`` once (replays are skipped)."""
+    spark = updates.sparkSession
+    if is_committed(spark, path, batch_id):
+        return
+    attempt = "a" + uuid.uuid4().hex
+    (updates.write.mode("append")
+            .parquet(f"{path}/{BATCH_COLUMN}={batch_id}/{ATTEMPT_COLUMN}={attempt}"))
+    (spark.createDataFrame([(batch_id, attempt)], f"{BATCH_COLUMN} bigint, {ATTEMPT_COLUMN} string")
+          .coalesce(1).write.mode("append").parquet(f"{path}/{COMMITS}"))
+
+
+def read_committed(spark: SparkSession, path: str) -> DataFrame:
+    """All committed rows, with their batch id."""
+    data = spark.read.option("basePath", path).parquet(f"{path}/{BATCH_COLUMN}=*")
+    commits = _commits(spark, path)
+    if commits is None:
+        return data.limit(0).drop(ATTEMPT_COLUMN)
+    # A replay never commits twice, but keep the first commit of a batch if one did.
+    first = commits.groupBy(BATCH_COLUMN).agg(F.min(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN))
+    data = data.withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("bigint")) \
+               .withColumn(ATTEMPT_COLUMN, F.col(ATTEMPT_COLUMN).cast("string"))
+    return data.join(first, [BATCH_COLUMN, ATTEMPT_COLUMN], "left_semi").drop(ATTEMPT_COLUMN)
 
 
 def read_current(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The current table: for each key, the row of the latest batch."""
-    log = spark.read.parquet(path)
+    """The current table: for each key, the row of the latest committed batch."""
+    log = read_committed(spark, path)
     values = [c for c in log.columns if c not in keys and c != BATCH_COLUMN]
     latest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row")
     return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
 def compact(spark: SparkSession, path: str, keys: list[str], target: str) -> DataFrame:
-    """Write the current table to ``target`` as a snapshot and return it."""
-    read_current(spark, path, keys).write.mode("overwrite").parquet(target)
+    """Write the current table to a new folder ``target`` and return it."""
+    read_current(spark, path, keys).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)

@@ -12,32 +12,71 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
+def table_layout(spark, name: str) -> dict:
+    """Format, location and bucketing of a catalog table."""
+    info = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+    buckets = info.get("Num Buckets")
+    columns = info.get("Bucket Columns", "")
+    return {
+        "provider": info.get("Provider", "parquet"),
+        "location": info.get("Location"),
+        "buckets": int(buckets) if buckets else None,
+        "bucket_columns": [c.strip(" `") for c in columns.strip("[]").split(",") if c.strip(" `")],
+    }
+
+
+def replace_table_rows(df: DataFrame, name: str, location_root: str | None = None) -> DataFrame:
+    """Replace all rows of an existing table, keeping its format and bucketing.
+
+    The rows are written to a new folder (next to the table's current one
+    unless ``location_root`` is given) with the table's layout, and the table
+    is then pointed at it; earlier files are left in place, so readers see
+    either the old or the new rows and nothing is deleted.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    layout = table_layout(spark, name)
+    root = (location_root or layout["location"].rstrip("/").rsplit("/", 1)[0]).rstrip("/")
+    target = f"{root}/{name.split('.')[-1]}-v{uuid.uuid4().hex[:12]}"
+    columns = [f.name for f in spark.table(name).schema.fields]
+    writer = df.select(*columns).write.format(layout["provider"]).option("path", target)
+    if layout["buckets"]:
+        writer = writer.bucketBy(layout["buckets"], *layout["bucket_columns"])
+    staging = f"{name}__staging_{uuid.uuid4().hex[:8]}"
+    writer.saveAsTable(staging)
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{target}'")
+    spark.sql(f"DROP TABLE {staging}")
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
 def bucketed_table(df: DataFrame, name: str, key: str, buckets: int = 10,
                    file_format: str = "orc") -> DataFrame:
-    """Create (or replace) a columnar table bucketed by ``key``.
+    """Create a columnar table bucketed by ``key``, or replace the rows of an existing one.
 
     Not partitioned and not sorted. Two tables bucketed the same way on a
     join key are joined without an exchange on either side. Each write task
     writes its rows into per-bucket files, so no extra shuffle is added and
-    the number of write tasks scales with the input.
+    the number of write tasks scales with the input. Rewriting an existing
+    table keeps its layout (see ``replace_table_rows``).
     """
-    (df.write.format(file_format).mode("overwrite")
-       .bucketBy(buckets, key).saveAsTable(name))
-    return df.sparkSession.table(name)
+    spark = df.sparkSession
+    if spark.catalog.tableExists(name):
+        return replace_table_rows(df, name)
+    df.write.format(file_format).bucketBy(buckets, key).saveAsTable(name)
+    return spark.table(name)
 
 
 def overwrite_table(df: DataFrame, name: str) -> DataFrame:
     """Replace all rows of an existing table, keeping its layout (bucketing, format)."""
-    spark = df.sparkSession
-    columns = [f.name for f in spark.table(name).schema.fields]
-    df.select(*columns).write.insertInto(name, overwrite=True)
-    return spark.table(name)
+    return replace_table_rows(df, name)
 
 
-def write_key_value(df: DataFrame, key: str, value: str, path: str) -> None:
-    """Write ``key<TAB>value`` text lines, replacing earlier output in ``path``."""
+def write_key_value(df: DataFrame, key: str, value: str, path: str, mode: str = "errorifexists") -> None:
+    """Write ``key<TAB>value`` text lines to a new folder ``path``."""
     (df.select(F.concat_ws("\t", F.col(key).cast("string"), F.col(value).cast("string")).alias("value"))
-       .write.mode("overwrite").text(path))
+       .write.mode(mode).text(path))
 
 
 def table_exists(spark, name: str) -> bool:

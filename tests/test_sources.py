@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from clinspark.operators import ingest
@@ -55,8 +56,9 @@ def test_word_count_from_files_and_key_value_output(spark, sf001):
     got = extracts.word_count_from_files(spark, src, out)
     want = extracts.word_count_job(spark, sf001)
     assert sorted(spark_rows(got)) == sorted(spark_rows(want))
-    # A rerun replaces earlier output instead of adding to it.
-    extracts.word_count_from_files(spark, src, out)
+    # Earlier output is never removed: writing into the same folder again fails.
+    with pytest.raises(Exception):
+        extracts.word_count_from_files(spark, src, out)
     assert scan_lines(spark, out).count() == want.count()
     assert all("\t" in r[0] for r in scan_lines(spark, out).collect())
 

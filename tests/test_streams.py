@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from clinspark.sources.changelog import read_current
+from clinspark.sources.changelog import read_committed, read_current
 from clinspark.streaming import jobs
 from clinspark.streaming.messages import (decode_vitals, encode_messages, publish_messages,
                                           read_message_folder, read_message_stream)
@@ -103,7 +103,7 @@ def test_alert_stream_equals_batch_across_restart(spark, messages):
     got = _run_in_two_parts(
         spark, messages,
         lambda s, sink, ck: jobs.vital_alert_stream(s, sink, ck, available_now=True),
-        lambda sink: spark.read.parquet(sink).drop("batch_id"))
+        lambda sink: read_committed(spark, sink).drop("batch_id"))
     want = _sorted(jobs.alert_points_from_messages(decode_vitals(messages)))
     assert got == want
 
@@ -177,3 +177,16 @@ def test_quarantine_stream_equals_batch(spark, messages):
         lambda sink: spark.read.parquet(sink).select("msg_offset", "reason"))
     want = _sorted(jobs.quarantine_reasons(decode_vitals(messages)).select("msg_offset", "reason"))
     assert got == want
+
+
+def test_batch_writes_are_exactly_once(spark):
+    from clinspark.sources.changelog import merge_batch
+    path = tempfile.mkdtemp(prefix="changelog-") + "/t"
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
+    merge_batch(rows, path, 0)
+    merge_batch(rows, path, 0)                      # a replayed batch adds nothing
+    # An attempt that failed before committing is left on disk but never read.
+    rows.write.parquet(f"{path}/batch_id=1/attempt=afailed")
+    merge_batch(spark.createDataFrame([(1, "c")], "k long, v string"), path, 2)
+    assert sorted(spark_rows(read_committed(spark, path))) == [(1, "a", 0), (1, "c", 2), (2, "b", 0)]
+    assert sorted(spark_rows(read_current(spark, path, ["k"]))) == [(1, "c"), (2, "b")]
