@@ -59,7 +59,8 @@ def read_committed(spark: SparkSession, path: str) -> DataFrame:
     first = commits.groupBy(BATCH_COLUMN).agg(F.min(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN))
     data = data.withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("bigint")) \
                .withColumn(ATTEMPT_COLUMN, F.col(ATTEMPT_COLUMN).cast("string"))
-    return data.join(first, [BATCH_COLUMN, ATTEMPT_COLUMN], "left_semi").drop(ATTEMPT_COLUMN)
+    columns = [c for c in data.columns if c != ATTEMPT_COLUMN]
+    return data.join(first, [BATCH_COLUMN, ATTEMPT_COLUMN], "left_semi").select(*columns)
 
 
 def read_current(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
