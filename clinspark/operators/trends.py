@@ -114,27 +114,38 @@ RISK_FEATURES = ["hr_mean", "hr_min", "hr_max", "sbp_mean", "sbp_min", "sbp_max"
 RISK_LEVELS = [(0.5, "high"), (0.2, "medium"), (0.0, "low")]
 
 
-def stay_vital_features(readings: DataFrame) -> DataFrame:
-    """Per ICU stay: its patient and admission, reading count, alert share and HR/SBP statistics."""
-    r = readings.filter(F.col("icustay_id").isNotNull() & F.col("itemid").isin(VITAL_ITEMS)
-                        & is_number("valuenum"))
+def stay_feature_aggregates():
+    """Aggregate columns of the per-stay features (usable in batch and streaming aggregations)."""
     hr = F.when(F.col("itemid") == HEART_RATE_ITEM, F.col("valuenum"))
     sbp = F.when(F.col("itemid") == SYSTOLIC_BP_ITEM, F.col("valuenum"))
-    feats = (r.groupBy("icustay_id")
-              .agg(F.max("subject_id").alias("subject_id"), F.max("hadm_id").alias("hadm_id"),
-                   F.count(F.lit(1)).alias("readings"),
-                   (F.count_if(is_alert()) / F.count(F.lit(1))).alias("alert_share"),
-                   F.avg(hr).alias("hr_mean"), F.min(hr).alias("hr_min"), F.max(hr).alias("hr_max"),
-                   F.avg(sbp).alias("sbp_mean"), F.min(sbp).alias("sbp_min"), F.max(sbp).alias("sbp_max")))
-    return feats.fillna(TYPICAL_VALUES)
+    return [F.max("subject_id").alias("subject_id"), F.max("hadm_id").alias("hadm_id"),
+            F.count(F.lit(1)).alias("readings"), F.count_if(is_alert()).alias("alerts"),
+            F.avg(hr).alias("hr_mean"), F.min(hr).alias("hr_min"), F.max(hr).alias("hr_max"),
+            F.avg(sbp).alias("sbp_mean"), F.min(sbp).alias("sbp_min"), F.max(sbp).alias("sbp_max")]
 
 
-def risk_scores(features: DataFrame, outcomes: DataFrame, seed: int = 42, max_iter: int = 50) -> DataFrame:
-    """Fit in-hospital death on train-side patients' stays and score every stay.
+def vital_rows(readings: DataFrame) -> DataFrame:
+    """Heart rate and systolic pressure readings with a numeric value and an ICU stay."""
+    return readings.filter(F.col("icustay_id").isNotNull() & F.col("itemid").isin(VITAL_ITEMS)
+                           & is_number("valuenum"))
+
+
+def finish_features(feats: DataFrame) -> DataFrame:
+    """Alert share and typical values for a stay without readings of an item."""
+    return (feats.withColumn("alert_share", F.col("alerts") / F.col("readings"))
+                 .drop("alerts").fillna(TYPICAL_VALUES))
+
+
+def stay_vital_features(readings: DataFrame) -> DataFrame:
+    """Per ICU stay: its patient and admission, reading count, alert share and HR/SBP statistics."""
+    return finish_features(vital_rows(readings).groupBy("icustay_id").agg(*stay_feature_aggregates()))
+
+
+def fit_risk_model(features: DataFrame, outcomes: DataFrame, seed: int = 42, max_iter: int = 50):
+    """Fit in-hospital death on train-side patients' stays.
 
     ``outcomes``: (hadm_id, died) with one row per admission. Returns the
-    features with ``side``, ``died`` (NULL when unknown), ``risk_probability``
-    and ``risk_level``.
+    fitted model and the labelled stays with their ``side``.
     """
     shared_dir(features.sparkSession)
     # One row per stay: written once so fitting and scoring do not recompute it.
@@ -142,11 +153,21 @@ def risk_scores(features: DataFrame, outcomes: DataFrame, seed: int = 42, max_it
     assembler = VectorAssembler(inputCols=RISK_FEATURES, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="died", maxIter=max_iter, regParam=0.01)
     train = data.filter((F.col("side") == "train") & F.col("died").isNotNull())
-    model = Pipeline(stages=[assembler, lr]).fit(train)
-    scored = model.transform(data).withColumn("risk_probability", vector_to_array("probability")[1])
+    return Pipeline(stages=[assembler, lr]).fit(train), data
+
+
+def score_risk(model, features: DataFrame) -> DataFrame:
+    """Add ``risk_probability`` and ``risk_level`` to per-stay features."""
+    scored = model.transform(features).withColumn("risk_probability", vector_to_array("probability")[1])
     level = None
     for bound, name in RISK_LEVELS:
         cond = F.col("risk_probability") >= bound
         level = F.when(cond, name) if level is None else level.when(cond, name)
     return scored.withColumn("risk_level", level).drop("features", "rawPrediction", "probability",
                                                         "prediction")
+
+
+def risk_scores(features: DataFrame, outcomes: DataFrame, seed: int = 42, max_iter: int = 50) -> DataFrame:
+    """Fit on train-side patients and score every stay (``side``, ``died``, risk columns)."""
+    model, data = fit_risk_model(features, outcomes, seed, max_iter)
+    return score_risk(model, data)

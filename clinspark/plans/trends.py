@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from clinspark.operators import trends
 from clinspark.operators.cohorts import distinct_rows
 from clinspark.plans._io import tables
+from clinspark.plans import streams
+from clinspark.session import run_dir
+from clinspark.sources.changelog import read_current
+from clinspark.streaming import jobs
 from clinspark.streaming.messages import decode_vitals
 
 
@@ -26,16 +30,26 @@ def vitals_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def vitals_risk_prediction(spark: SparkSession, folder: str) -> DataFrame:
     """Risk level of each ICU stay from its streamed vital signs.
 
-    Messages are decoded, resent copies removed by row_id, features built
-    per stay, and a logistic regression of in-hospital death (from the
-    admissions extract) is fitted on train-side patients and applied to all.
+    A logistic regression of in-hospital death (from the admissions extract)
+    is fitted on train-side patients' stay features; the message table is
+    then read as a stream, and every stay's features are aggregated and
+    scored as its messages arrive. Returns the final risk table with each
+    stay's side of the patient split and known outcome.
     """
     msgs, adm = tables(spark, folder, "vital_messages", "admissions")
     decoded = decode_vitals(msgs).filter(F.col("row_id").isNotNull()).dropDuplicates(["row_id"])
-    features = trends.stay_vital_features(decoded)
     outcomes = (distinct_rows(adm.select("row_id", "hadm_id", "hospital_expire_flag"))
                 .filter(F.col("hadm_id").isNotNull())
                 .groupBy("hadm_id").agg(F.max((F.col("hospital_expire_flag") == 1).cast("double")).alias("died")))
-    scored = trends.risk_scores(features, outcomes)
-    return scored.select("icustay_id", "subject_id", "hadm_id", "readings", "alert_share", "hr_mean",
-                         "sbp_mean", "died", "side", "risk_probability", "risk_level")
+    model, labelled = trends.fit_risk_model(trends.stay_vital_features(decoded), outcomes)
+    run = run_dir(spark, "vital-risk")
+    query = jobs.vital_risk_stream(streams.message_stream(spark, folder), model, f"{run}/table",
+                                   f"{run}/checkpoint", available_now=True)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    current = read_current(spark, f"{run}/table", ["icustay_id"])
+    known = labelled.select("icustay_id", "died", "side")
+    return current.join(known, "icustay_id", "left").select(
+        "icustay_id", "subject_id", "hadm_id", "readings", "alert_share", "hr_mean", "sbp_mean", "died",
+        "side", "risk_probability", "risk_level")

@@ -192,3 +192,26 @@ def write_alert_points(messages: DataFrame, writer, checkpoint: str,
 
     out = messages.writeStream.foreachBatch(send).option("checkpointLocation", checkpoint)
     return _trigger(out, trigger, available_now).start()
+
+
+def vital_risk_stream(messages: DataFrame, model, sink: str, checkpoint: str,
+                      trigger: str | None = DEFAULT_TRIGGER, available_now: bool = False) -> StreamingQuery:
+    """Keep a current risk level per ICU stay from streamed vital signs.
+
+    Resent messages are removed by row_id; per-stay features are maintained
+    by a streaming aggregation, and each micro-batch scores the stays whose
+    features changed with ``model`` (from ``trends.fit_risk_model``) and
+    merges them into the keyed table at ``sink``.
+    """
+    from clinspark.operators import trends
+
+    _use_disk_state(messages.sparkSession)
+    decoded = decode_vitals(messages).filter(F.col("row_id").isNotNull()).dropDuplicates(["row_id"])
+    feats = trends.vital_rows(decoded).groupBy("icustay_id").agg(*trends.stay_feature_aggregates())
+
+    def score_batch(batch: DataFrame, batch_id: int) -> None:
+        merge_batch(trends.score_risk(model, trends.finish_features(batch)), sink, batch_id)
+
+    writer = (feats.writeStream.outputMode("update").foreachBatch(score_batch)
+              .option("checkpointLocation", checkpoint))
+    return _trigger(writer, trigger, available_now).start()

@@ -71,3 +71,21 @@ def test_stream_queries_give_one_row_per_key(spark, odd):
     assert latest.count() == latest.select("icustay_id", "itemid").distinct().count()
     points = streams.vital_alert_stream(spark, odd)
     assert points.count() == points.select("msg_offset").distinct().count()
+
+
+def test_streamed_risk_equals_batch_scoring(spark, sf001):
+    from clinspark.plans import trends as trend_jobs
+    from clinspark.streaming.messages import decode_vitals
+    got = {r["icustay_id"]: r for r in trend_jobs.vitals_risk_prediction(spark, sf001).collect()}
+    msgs = spark.read.parquet(os.path.join(sf001, "vital_messages.parquet"))
+    adm = spark.read.parquet(os.path.join(sf001, "admissions.parquet"))
+    decoded = decode_vitals(msgs).filter(F.col("row_id").isNotNull()).dropDuplicates(["row_id"])
+    feats = trends.stay_vital_features(decoded)
+    outcomes = (adm.dropDuplicates(["row_id"]).filter(F.col("hadm_id").isNotNull()).groupBy("hadm_id")
+                .agg(F.max((F.col("hospital_expire_flag") == 1).cast("double")).alias("died")))
+    model, labelled = trends.fit_risk_model(feats, outcomes)
+    want = {r["icustay_id"]: r for r in trends.score_risk(model, labelled).collect()}
+    assert set(got) == set(want)
+    for k, w in want.items():
+        assert abs(got[k]["risk_probability"] - w["risk_probability"]) < 1e-6
+        assert got[k]["readings"] == w["readings"] and got[k]["side"] == w["side"]
