@@ -39,8 +39,12 @@ def encode_messages(df: DataFrame, key_col: str | None = "row_id") -> DataFrame:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is one JSON object (NaN and Infinity numbers allowed)."""
-    return F.from_json(text, "map<string,string>").isNotNull()
+    """True when the whole text is one JSON object (NaN and Infinity numbers allowed).
+
+    The parser stops after the first object, so the text must also start
+    with ``{`` and end with ``}`` (white space around is allowed).
+    """
+    return text.rlike(r"(?s)^\s*\{.*\}\s*$") & F.from_json(text, "map<string,string>").isNotNull()
 
 
 def decode_vitals(messages: DataFrame, value_col: str = "value", keep=("msg_offset",)) -> DataFrame:

@@ -64,6 +64,7 @@ def test_decode_edge_messages(spark):
         '{"row_id": 4, "itemid": 220045, "valuen',
         '[1, 2]',
         '{}',
+        '{"row_id": 9, "itemid": 220045, "valuenum": 70.0} trailing',
     ]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "msg_offset long, value string")
     rows = {r["msg_offset"]: r for r in decode_vitals(df).collect()}
@@ -73,10 +74,11 @@ def test_decode_edge_messages(spark):
     assert rows[2]["row_id"] is None and rows[2]["itemid"] == 220179 and rows[2]["valuenum"] == 98.6
     assert all(rows[3][f] is None for f in ("row_id", "itemid")) and rows[3]["readable"] is False
     assert rows[4]["readable"] is False and rows[5]["readable"] is True
+    assert rows[6]["readable"] is False and rows[6]["row_id"] is None
     reasons = {r["msg_offset"]: r["reason"] for r in jobs.quarantine_reasons(decode_vitals(df)).collect()}
     assert reasons == {0: "no_item_or_value", 1: "no_item_or_value", 2: "bad_charttime", 3: "unreadable",
                        4: "unreadable",
-                       5: "no_item_or_value"}
+                       5: "no_item_or_value", 6: "unreadable"}
 
 
 def test_encode_then_decode_gives_back_the_rows(spark, sf0001):
