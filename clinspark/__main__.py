@@ -17,6 +17,7 @@ from clinspark.session import build_session
 
 
 def main(argv=None) -> None:
+    """Parse the command line, run the job and write or show its result."""
     parser = argparse.ArgumentParser(prog="clinspark", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", help="<module>.<function> in clinspark.plans, e.g. vitals.alert_episodes")

@@ -37,6 +37,7 @@ def _strip(c: Column) -> Column:
 
 
 def parse_date_form(c, pattern: str, regex: str) -> Column:
+    """Date from text in one form (regex for the whole text, then the pattern); else NULL."""
     c = _col(c)
     return F.when(c.rlike(regex), F.try_to_date(c, pattern))
 
@@ -51,14 +52,17 @@ def is_date_text(c) -> Column:
 
 
 def is_boolean_text(c) -> Column:
+    """True when the lower-cased text is a boolean word."""
     return F.coalesce(F.lower(_col(c)).isin(BOOLEAN_WORDS), F.lit(False))
 
 
 def is_integer_text(c) -> Column:
+    """True when the text is a signed whole number, blanks around it allowed."""
     return F.coalesce(_col(c).rlike(INTEGER_REGEX), F.lit(False))
 
 
 def is_real_text(c) -> Column:
+    """True when the text is a decimal or exponent number, blanks around it allowed."""
     return F.coalesce(_col(c).rlike(REAL_REGEX), F.lit(False))
 
 

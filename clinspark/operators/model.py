@@ -142,6 +142,7 @@ def roc_auc(scored: DataFrame, score_col: str = "probability", label_col: str =
 
 
 def train_and_score(train: DataFrame, test: DataFrame, max_iter: int = 10) -> DataFrame:
+    """Fit on ``train`` and score ``test`` (rows with unseen categories are skipped)."""
     model = fit_readmission_model(train, max_iter)
     return predict_readmission(model, test)
 

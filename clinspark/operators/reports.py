@@ -82,6 +82,7 @@ def top_by(df: DataFrame, n: int, order, rank_col: str = "rank") -> DataFrame:
 
 
 def top_diagnoses_by_los(report: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` codes with the longest mean stay, ranked (NULL means last, ties by code)."""
     order = [F.col("avg_length_of_stay").desc_nulls_last(), F.col("diagnosis_code").asc_nulls_last()]
     return top_by(report, n, order).select("rank", "diagnosis_code", "avg_length_of_stay")
 
@@ -133,6 +134,7 @@ def los_quantiles_by_admission_type(adm: DataFrame) -> DataFrame:
 
 
 def admission_stays_with_type(adm: DataFrame) -> DataFrame:
+    """Distinct admission rows with stored type and calendar-day stay."""
     a = distinct_rows(adm.select("row_id", "admittime", "dischtime", "admission_type"))
     return a.withColumn("length_of_stay", length_of_stay(parse_extract_time("admittime"),
                                                          parse_extract_time("dischtime")))

@@ -20,5 +20,6 @@ def word_count(df: DataFrame, col: str = "line") -> DataFrame:
 
 
 def top_words(counts: DataFrame, n: int = 20) -> DataFrame:
+    """The ``n`` most frequent words, ranked (ties by word in code-point order)."""
     order = [F.col("count").desc(), F.col("word").asc()]
     return top_by(counts, n, order).select("rank", "word", "count")

@@ -41,6 +41,7 @@ def hourly_vitals(readings: DataFrame, items=VITAL_ITEMS) -> DataFrame:
 
 
 def chart_readings(chart: DataFrame) -> DataFrame:
+    """Distinct charted rows with the columns the trend jobs use."""
     return distinct_rows(chart.select("row_id", "icustay_id", "itemid", "charttime", "valuenum"))
 
 

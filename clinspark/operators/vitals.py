@@ -24,6 +24,7 @@ POINT_MEASUREMENT = "vital_signs_alerts"
 
 
 def rule_fires(item_col, value_col, rule) -> "F.Column":
+    """True when the row is the rule's item and its value is strictly outside the limits."""
     itemid, low, high, _ = rule
     v = F.col(value_col)
     return ((F.col(item_col) == itemid) & is_number(value_col) & ((v < low) | (v > high)))
@@ -73,6 +74,7 @@ def vital_readings(chart: DataFrame) -> DataFrame:
 
 
 def vital_alert_counts_by_patient(chart: DataFrame) -> DataFrame:
+    """Per patient: vital readings, heart-rate alerts and blood-pressure alerts."""
     r = vital_readings(chart)
     hr, bp = ALERT_RULES
     return (r.groupBy("subject_id")

@@ -109,6 +109,7 @@ FROM c GROUP BY admission_type
 
 
 def mortality_by_admission_type(spark: SparkSession, folder: str) -> DataFrame:
+    """In-hospital deaths, admissions and death rate per stored admission type."""
     (adm,) = tables(spark, folder, "admissions")
     return reports.mortality_by_admission_type(adm)
 
@@ -123,6 +124,7 @@ SELECT admission_type, admissions, deaths,
 
 
 def patient_admission_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per patient: admissions, first admit, last discharge, total stay days, in-hospital death."""
     (adm,) = tables(spark, folder, "admissions")
     return reports.patient_admission_summary(adm)
 
@@ -154,6 +156,7 @@ FROM a JOIN p ON a.subject_id = p.subject_id
 
 
 def age_band_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Admissions per ten-year band of age at admission."""
     adm, pat = tables(spark, folder, "admissions", "patients")
     bands = cohorts.age_bands(cohorts.admission_ages(adm, pat))
     return bands.groupBy("age_band").agg(F.count(F.lit(1)).alias("admissions"))
@@ -167,6 +170,7 @@ FROM x WHERE approx_age IS NOT NULL GROUP BY 1
 
 
 def mortality_by_age_band(spark: SparkSession, folder: str) -> DataFrame:
+    """In-hospital death rate per ten-year band of age at admission."""
     adm, pat = tables(spark, folder, "admissions", "patients")
     bands = cohorts.age_bands(cohorts.admission_ages(adm, pat, extra=("hospital_expire_flag",)))
     return reports.mortality_by_age_band(bands)
@@ -186,6 +190,7 @@ SELECT age_band, admissions, deaths, {sql_round_ratio('deaths', 'admissions', 10
 
 
 def age_at_death_by_gender(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean age at death per stored gender over the patients table."""
     (pat,) = tables(spark, folder, "patients")
     return reports.age_at_death_by_gender(pat)
 

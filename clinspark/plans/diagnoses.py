@@ -38,6 +38,7 @@ FROM r ORDER BY rank LIMIT 10
 
 
 def diagnosis_code_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, admissions and patients per trimmed diagnosis code."""
     (dx,) = tables(spark, folder, "diagnoses_icd")
     return reports.diagnosis_code_frequency(dx)
 
@@ -51,6 +52,7 @@ FROM d WHERE icd9_code IS NOT NULL AND icd9_code <> '' GROUP BY icd9_code
 
 
 def approx_patients_per_code(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct patients per trimmed code from mergeable sketches."""
     (dx,) = tables(spark, folder, "diagnoses_icd")
     return reports.approx_patients_per_code(dx)
 
@@ -73,6 +75,7 @@ FROM p ORDER BY rank LIMIT 100
 
 
 def orphan_diagnoses(spark: SparkSession, folder: str) -> DataFrame:
+    """Diagnosis rows whose admission is missing from the admissions extract."""
     dx, adm = tables(spark, folder, "diagnoses_icd", "admissions")
     return quality.orphan_diagnoses(dx, adm)
 

@@ -23,6 +23,7 @@ def note_lines(lines: DataFrame) -> DataFrame:
 
 
 def parse_patient_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Birth and death times of raw patient lines; headers, short lines, bad dates and living patients dropped."""
     (lines,) = tables(spark, folder, "extract_lines")
     return cohorts.parse_patient_lines(patient_lines(lines)).select("line_id", "dob", "dod")
 
@@ -45,6 +46,7 @@ def average_age_at_death_from_files(spark: SparkSession, path: str, output: str)
 
 
 def avg_age_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean of death year minus birth year over raw patient lines."""
     (lines,) = tables(spark, folder, "extract_lines")
     return reports.average_age_by_year(cohorts.parse_patient_lines(patient_lines(lines)))
 
@@ -77,6 +79,7 @@ def read_key_value(spark: SparkSession, path: str, key: str, value: str) -> Data
 
 
 def top_words(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
+    """The 20 most frequent words of the note files, ranked."""
     (lines,) = tables(spark, folder, "extract_lines")
     return text.top_words(text.word_count(note_lines(lines)), n)
 

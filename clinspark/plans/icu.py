@@ -22,6 +22,7 @@ GROUP BY a.subject_id HAVING count(i.icustay_id) > 1
 
 
 def icu_stays_per_admission(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of admissions with zero, one, two or more distinct ICU stays."""
     adm, icu = tables(spark, folder, "admissions", "icustays")
     return reports.icu_stays_per_admission(adm, icu)
 
@@ -35,6 +36,7 @@ SELECT CAST(stays AS BIGINT) AS stays, count(*) AS admissions FROM s GROUP BY st
 
 
 def icu_los_by_careunit(spark: SparkSession, folder: str) -> DataFrame:
+    """ICU stays and mean stored ICU length of stay per first care unit."""
     (icu,) = tables(spark, folder, "icustays")
     return reports.icu_los_by_careunit(icu)
 
@@ -50,6 +52,7 @@ FROM g
 
 
 def careunit_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """ICU stays that ended in another care unit than they began, per pair of units."""
     (icu,) = tables(spark, folder, "icustays")
     return reports.careunit_changes(icu)
 

@@ -13,6 +13,7 @@ from clinspark.session import shared_dir
 
 
 def readmission_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Thirty-day readmission label of each distinct admission row."""
     (adm,) = tables(spark, folder, "admissions")
     return readmission.readmission_labels(adm)
 
@@ -31,6 +32,7 @@ FROM d
 
 
 def readmission_rate_by_admission_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Admissions, readmissions and rate per stored admission type."""
     (adm,) = tables(spark, folder, "admissions")
     return readmission.readmission_rate_by_admission_type(readmission.readmission_labels(adm), adm)
 
@@ -46,6 +48,7 @@ SELECT admission_type, admissions, readmissions,
 
 
 def readmission_rate_by_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
+    """Admissions, readmissions and rate per trimmed diagnosis code."""
     adm, dx = tables(spark, folder, "admissions", "diagnoses_icd")
     return readmission.readmission_rate_by_diagnosis(readmission.readmission_labels(adm), dx)
 

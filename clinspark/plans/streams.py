@@ -24,6 +24,7 @@ MESSAGE_FILE = "vital_messages.parquet"
 
 
 def message_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The message table's files as a streaming DataFrame."""
     return read_message_stream(spark, folder, kind="parquet", file_name=MESSAGE_FILE)
 
 
@@ -40,6 +41,7 @@ def decode_vital_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vital_alert_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Alert points of every message with item and value, appended per micro-batch."""
     run = run_dir(spark, "vital-alert-stream")
     _drain(jobs.vital_alert_stream(message_stream(spark, folder), f"{run}/points", f"{run}/checkpoint",
                                    available_now=True))
@@ -48,6 +50,7 @@ def vital_alert_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vital_message_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages that cannot become alert points, with the first failing reason."""
     run = run_dir(spark, "vital-quarantine")
     _drain(jobs.vital_message_quarantine(message_stream(spark, folder), f"{run}/quarantine",
                                          f"{run}/checkpoint", available_now=True))
@@ -55,6 +58,7 @@ def vital_message_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vital_message_dedup_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Smallest offset and number of copies per decoded row_id."""
     run = run_dir(spark, "vital-dedup")
     _drain(jobs.vital_message_dedup_stream(message_stream(spark, folder), f"{run}/table",
                                            f"{run}/checkpoint", available_now=True))
@@ -62,6 +66,7 @@ def vital_message_dedup_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vital_alerts_hourly_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly heart rate and blood pressure readings and alerts per ICU stay."""
     run = run_dir(spark, "vital-hourly")
     _drain(jobs.vital_alerts_hourly_stream(message_stream(spark, folder), f"{run}/table",
                                            f"{run}/checkpoint", available_now=True))
@@ -71,6 +76,7 @@ def vital_alerts_hourly_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_vitals_per_stay(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ICU stay's latest reading per item, merged per micro-batch."""
     run = run_dir(spark, "latest-vitals")
     _drain(jobs.latest_vitals_per_stay(message_stream(spark, folder), f"{run}/table",
                                        f"{run}/checkpoint", available_now=True))

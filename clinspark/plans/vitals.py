@@ -38,6 +38,7 @@ FROM chartevents WHERE itemid IS NOT NULL AND valuenum IS NOT NULL AND NOT isnan
 
 
 def vital_alert_counts_by_patient(spark: SparkSession, folder: str) -> DataFrame:
+    """Per patient: heart rate and blood pressure readings and how many were alerts."""
     (chart,) = tables(spark, folder, "chartevents")
     return vitals.vital_alert_counts_by_patient(chart)
 
@@ -55,6 +56,7 @@ GROUP BY subject_id
 
 
 def alert_rate_by_careunit(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of vital readings that were alerts per first ICU care unit."""
     chart, icu = tables(spark, folder, "chartevents", "icustays")
     return vitals.alert_rate_by_careunit(chart, icu)
 
@@ -71,6 +73,7 @@ SELECT first_careunit, readings, alerts, {sql_round_ratio('alerts', 'readings',
 
 
 def stay_vital_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ICU stay and item: rows, numeric readings, and min/max/mean of the readings."""
     (chart,) = tables(spark, folder, "chartevents")
     return vitals.stay_vital_summary(chart)
 
@@ -85,6 +88,7 @@ FROM c GROUP BY icustay_id, itemid
 
 
 def readings_per_item(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, numeric readings and patients per charted dictionary item, with its label."""
     chart, items = tables(spark, folder, "chartevents", "d_items")
     return vitals.readings_per_item(chart, items)
 
@@ -99,6 +103,7 @@ FROM {_READINGS_SQL} c JOIN l ON c.itemid = l.itemid GROUP BY c.itemid, l.label
 
 
 def alert_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ICU stay's out-of-range readings grouped into episodes split by gaps over an hour."""
     (chart,) = tables(spark, folder, "chartevents")
     return vitals.alert_episodes(chart)
 
@@ -118,6 +123,7 @@ FROM e GROUP BY icustay_id, itemid, ep
 
 
 def late_chart_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Charted measurements stored more than a day after they were taken."""
     (chart,) = tables(spark, folder, "chartevents")
     return quality.late_chart_rows(chart)
 
@@ -130,6 +136,7 @@ FROM c WHERE charttime IS NOT NULL AND storetime IS NOT NULL AND epoch(storetime
 
 
 def chartevents_flag_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Admissions whose has-chart-data flag disagrees with the charted rows present."""
     adm, chart = tables(spark, folder, "admissions", "chartevents")
     return quality.chartevents_flag_check(adm, chart)
 
@@ -144,5 +151,6 @@ SELECT * FROM j WHERE (has_chartevents_data = 1 AND chart_rows = 0) OR (has_char
 
 
 def time_parse_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Per text time column of the extracts: non-NULL values and values that do not parse."""
     pat, adm = tables(spark, folder, "patients", "admissions")
     return quality.time_parse_failures({"patients": pat, "admissions": adm})

@@ -78,6 +78,7 @@ def write_bucketed_copies(spark: SparkSession, folder: str, database: str, bucke
 
 
 def bucketed_warehouse_copies(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """Write bucketed ORC copies of the core tables; one (table_name, row_count) row each."""
     return write_bucketed_copies(spark, folder, _db(spark, database))
 
 
@@ -119,6 +120,7 @@ def los_by_diagnosis_bucketed(spark: SparkSession, folder: str, database: str |
 
 
 def icu_readmissions_bucketed(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """The repeat ICU stay report over the bucketed copies, stored under its own name."""
     db = _ensure_copies(spark, folder, database)
     adm, icu = _bucketed(spark, db, "admissions", "icustays")
     target = f"{_result_db(spark, database)}.readmissions_summary_bucketed"
@@ -126,6 +128,7 @@ def icu_readmissions_bucketed(spark: SparkSession, folder: str, database: str |
 
 
 def mortality_by_cohort_bucketed(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """The mortality per gender and birth year report over the bucketed copies."""
     db = _ensure_copies(spark, folder, database)
     pat, adm = _bucketed(spark, db, "patients", "admissions")
     target = f"{_result_db(spark, database)}.mortality_rate_summary_bucketed"
@@ -149,6 +152,7 @@ def admissions_typed_table(spark: SparkSession, folder: str, database: str | Non
 
 
 def patients_typed_table(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """Patients declared with its fixed schema; text dates parsed (unreadable -> NULL)."""
     (pat,) = tables(spark, folder, "patients")
     return _typed_table(spark, cohorts.typed_patients(pat), "patients", "patients_typed", database)
 
@@ -165,6 +169,7 @@ def upsert_admissions(adm: DataFrame, table: str, location_root: str) -> DataFra
 
 
 def admissions_upsert(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """Merge the admissions extract into a typed table keyed by hadm_id."""
     (adm,) = tables(spark, folder, "admissions")
     db = _db(spark, database)
     return upsert_admissions(adm, f"{db}.admissions_current", run_dir(spark, "admissions-current"))

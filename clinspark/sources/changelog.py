@@ -33,6 +33,7 @@ def _commits(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def is_committed(spark: SparkSession, path: str, batch_id: int) -> bool:
+    """True when batch ``batch_id`` is recorded in the table's commit log."""
     commits = _commits(spark, path)
     return commits is not None and commits.filter(F.col(BATCH_COLUMN) == batch_id).limit(1).count() > 0
 

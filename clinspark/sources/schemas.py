@@ -81,4 +81,5 @@ def schema_of(name: str) -> StructType:
 
 
 def typed_schema_of(name: str) -> StructType:
+    """The typed schema of an extract table whose times are text in the files."""
     return StructType.fromDDL(TYPED_DDL[name])

@@ -8,6 +8,7 @@ from clinspark.sources.schemas import TABLE_DDL
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of table ``name`` in ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 

@@ -80,6 +80,7 @@ def write_key_value(df: DataFrame, key: str, value: str, path: str, mode: str =
 
 
 def table_exists(spark, name: str) -> bool:
+    """True when the catalog has the table."""
     return spark.catalog.tableExists(name)
 
 
