@@ -307,3 +307,35 @@ def approx_patients_per_code(dx: DataFrame, lg_config_k: int = 12) -> DataFrame:
     return (d.groupBy("icd9_code")
              .agg(F.hll_sketch_estimate(F.hll_sketch_agg("subject_id", lg_config_k))
                   .cast("bigint").alias("patients_estimate")))
+
+
+def smallest_rows(df: DataFrame, col: str, n: int, buckets: int = 4096) -> DataFrame:
+    """The ``n`` rows with the smallest integer ``col`` (NULLs last), without a single-task top-n.
+
+    ``orderBy(col).limit(n)`` funnels up to n rows through one task. Here the
+    cut-off value is found instead with a few histogram passes (each an
+    aggregation into at most ``buckets`` rows, narrowing the range by that
+    factor), and the rows below it are selected by a plain filter that runs
+    in parallel. Rows equal to the cut-off fill the remainder.
+    """
+    stats = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi"), F.count(col).alias("known"),
+                   F.count(F.lit(1)).alias("total")).first()
+    if n <= 0:
+        return df.limit(0)
+    if stats["known"] <= n:
+        rest = n - stats["known"]
+        known = df.filter(F.col(col).isNotNull())
+        return known if rest == 0 else known.unionByName(df.filter(F.col(col).isNull()).limit(rest))
+    lo, hi, below = int(stats["lo"]), int(stats["hi"]), 0
+    while lo < hi:
+        width = -(-(hi - lo + 1) // buckets)
+        part = df.filter(F.col(col).between(lo, hi))
+        hist = (part.groupBy(F.floor((F.col(col) - F.lit(lo)) / F.lit(width)).alias("b"))
+                    .agg(F.count(F.lit(1)).alias("n")).collect())
+        for row in sorted(hist, key=lambda r: r["b"]):
+            if below + row["n"] >= n:
+                lo, hi = lo + int(row["b"]) * width, min(hi, lo + (int(row["b"]) + 1) * width - 1)
+                break
+            below += row["n"]
+    need = n - below
+    return df.filter(F.col(col) < lo).unionByName(df.filter(F.col(col) == lo).limit(need))

@@ -78,7 +78,8 @@ def publish_messages(df: DataFrame, target: str, record_limit: int | None = None
     """
     rows = df
     if record_limit is not None:
-        rows = rows.orderBy(F.col("row_id").asc_nulls_last()).limit(record_limit)
+        from clinspark.operators.reports import smallest_rows
+        rows = smallest_rows(df, "row_id", record_limit)
     messages = encode_messages(rows)
     if kind == "kafka":
         writer = (messages.select(F.col("row_id").cast("string").alias("key"), "value")

@@ -21,7 +21,7 @@ def duckdb_rows(folder: str, sql: str):
         path = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    table = con.execute(sql).to_arrow_table()
+    table = con.sql(sql).to_arrow_table()
     return table.column_names, [tuple(r.values()) for r in table.to_pylist()]
 
 

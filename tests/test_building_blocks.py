@@ -79,3 +79,15 @@ def test_caller_writer_receives_every_point(spark, sf0001):
     msgs = spark.read.parquet(os.path.join(folder, "vital_messages.parquet"))
     from clinspark.streaming.messages import decode_vitals
     assert counter.value == jobs.alert_points_from_messages(decode_vitals(msgs)).count()
+
+
+def test_smallest_rows_equals_sorted_limit(spark):
+    import random
+    rnd = random.Random(4)
+    ids = [rnd.randint(0, 10 ** 9) for _ in range(3000)] + [5, 5, 5, 77, 77] + [None, None]
+    df = spark.createDataFrame([(i, f"v{i}") for i in ids], "row_id long, v string")
+    key = lambda r: (r[0] is None, r[0] or 0, r[1])
+    ordered = sorted([tuple(r) for r in df.collect()], key=key)
+    for n in (0, 1, 3, 4, 6, 500, 2999, 3005, 3006, 3007, 5000):
+        got = sorted([tuple(r) for r in reports.smallest_rows(df, "row_id", n, buckets=16).collect()], key=key)
+        assert got == ordered[:n], n
