@@ -22,6 +22,17 @@ def nan_to_null(c) -> Column:
     return F.when(~F.isnan(c), c)
 
 
+def floor_div(a, b) -> Column:
+    """Integer division rounded down (exact for 64-bit integers, negative values included)."""
+    a, b = _col(a), _col(b)
+    return ((a - F.pmod(a, b)) / b).cast("bigint")
+
+
+def ceil_div(a, b) -> Column:
+    """Integer division rounded up (exact for 64-bit integers)."""
+    return -floor_div(-_col(a), b)
+
+
 def rounded_ratio(num, den, factor: int = 1, scale: int = 0) -> Column:
     """``factor * num / den`` rounded half away from zero to 2 decimals, exactly.
 

@@ -61,3 +61,20 @@ CAREUNIT_CHANGES_SQL = """
 SELECT first_careunit, last_careunit, count(*) AS stays FROM icustays
 WHERE first_careunit <> last_careunit GROUP BY 1, 2
 """
+
+
+def careunit_occupancy_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """ICU stays present per first care unit and hour."""
+    (icu,) = tables(spark, folder, "icustays")
+    return reports.careunit_occupancy_hourly(icu)
+
+
+CAREUNIT_OCCUPANCY_HOURLY_SQL = """
+WITH s AS (SELECT first_careunit,
+                  CAST(floor(epoch_us(intime) / 3600000000) AS BIGINT) AS a,
+                  CAST(ceil(epoch_us(outtime) / 3600000000) AS BIGINT) AS b
+           FROM icustays WHERE intime IS NOT NULL AND outtime IS NOT NULL AND outtime > intime),
+h AS (SELECT first_careunit, unnest(range(a, b)) AS h FROM s)
+SELECT first_careunit, to_timestamp(h * 3600) AS hour_start, count(*) AS stays_present
+FROM h GROUP BY first_careunit, h
+"""

@@ -123,3 +123,12 @@ def test_alert_labels_limits_nan_and_null(spark):
     got = [r[0] for r in df.select(alert_label()).collect()]
     assert got == ["Heart Rate Alert", "OK", "OK", "Heart Rate Alert", "Systolic BP Alert", "OK",
                    "Systolic BP Alert", "OK", "OK", "OK", "OK"]
+
+
+def test_floor_and_ceil_division_are_exact(spark):
+    from clinspark.functions.numeric import ceil_div, floor_div
+    big = 4_100_000_000_000_000
+    rows = [(7, 2), (-7, 2), (6, 3), (-6, 3), (big + 1, 3_600_000_000), (big, 3_600_000_000)]
+    df = spark.createDataFrame(rows, "a long, b long")
+    got = [(r[0], r[1]) for r in df.select(floor_div("a", "b"), ceil_div("a", "b")).collect()]
+    assert got == [(a // b, -((-a) // b)) for a, b in rows]

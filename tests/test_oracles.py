@@ -59,6 +59,7 @@ CASES = [
     (warehouse, "mortality_by_cohort_bucketed", None),
     (readmission, "readmission_rate_by_age_band", "READMISSION_RATE_BY_AGE_BAND_SQL"),
     (ingest, "service_transfers", "SERVICE_TRANSFERS_SQL"),
+    (icu, "careunit_occupancy_hourly", "CAREUNIT_OCCUPANCY_HOURLY_SQL"),
 ]
 
 # Jobs whose statement lives with another job of the same result.
