@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from clinspark.functions.numeric import floor_div
+
 # Text forms of times.
 EXTRACT_TIME_PATTERN = "M/d/yyyy H:mm"          # batch extracts, 2-digit minute
 EXTRACT_TIME_REGEX = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$"
@@ -59,7 +61,7 @@ def parse_message_time(c) -> Column:
 
 def utc_day_number(c) -> Column:
     """Days since 1970-01-01 of a timestamp's UTC calendar date."""
-    return F.floor(F.unix_seconds(_col(c)) / F.lit(SECONDS_PER_DAY))
+    return floor_div(F.unix_seconds(_col(c)), F.lit(SECONDS_PER_DAY))
 
 
 def utc_date(c) -> Column:
@@ -92,7 +94,7 @@ def age_at_admission(dob, admit) -> Column:
 
 def whole_days_between(start, end) -> Column:
     """Elapsed whole days, rounded down (a minute short of a day is 0; -1 minute is -1)."""
-    return F.floor(seconds_between(start, end) / F.lit(SECONDS_PER_DAY))
+    return floor_div(seconds_between(start, end), F.lit(SECONDS_PER_DAY))
 
 
 def age_at_death(dob, dod) -> Column:
@@ -112,4 +114,4 @@ def birth_year(dob) -> Column:
 
 def utc_hour_start(c) -> Column:
     """Timestamp truncated to the start of its UTC hour."""
-    return F.timestamp_seconds(F.floor(F.unix_seconds(_col(c)) / 3600) * 3600)
+    return F.timestamp_seconds(floor_div(F.unix_seconds(_col(c)), F.lit(3600)) * 3600)

@@ -361,7 +361,7 @@ def smallest_rows(df: DataFrame, col: str, n: int, buckets: int = 4096) -> DataF
     while lo < hi:
         width = -(-(hi - lo + 1) // buckets)
         part = df.filter(F.col(col).between(lo, hi))
-        hist = (part.groupBy(F.floor((F.col(col) - F.lit(lo)) / F.lit(width)).alias("b"))
+        hist = (part.groupBy(floor_div(F.col(col) - F.lit(lo), F.lit(width)).alias("b"))
                     .agg(F.count(F.lit(1)).alias("n")).collect())
         for row in sorted(hist, key=lambda r: r["b"]):
             if below + row["n"] >= n:

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from clinspark.functions.numeric import floor_div
+
 
 def gap_episodes(df: DataFrame, keys: list[str], time_col: str, value_col: str,
                  gap_seconds: int = 3600, bucket_seconds: int = 86400) -> DataFrame:
@@ -31,7 +33,7 @@ def gap_episodes(df: DataFrame, keys: list[str], time_col: str, value_col: str,
     t = F.unix_seconds(F.col(time_col))
     rows = df.select(*keys, F.col(time_col).alias("_t"), t.alias("_ts"),
                      F.col(value_col).alias("_v"),
-                     F.floor(t / F.lit(bucket_seconds)).alias("_bucket"))
+                     floor_div(t, F.lit(bucket_seconds)).alias("_bucket"))
     w1 = Window.partitionBy(*keys, "_bucket").orderBy("_ts")
     rows = rows.withColumn(
         "_new", F.when(F.lag("_ts").over(w1).isNull()
@@ -66,7 +68,7 @@ def next_in_sequence(df: DataFrame, keys: list[str], order: list, time_col: str,
     non-empty bucket, found by a window over one summary row per bucket.
     """
     t = F.unix_seconds(F.col(time_col))
-    bucket = F.coalesce(F.floor(t / F.lit(bucket_seconds)), F.lit(-(2 ** 62))).alias("_bucket")
+    bucket = F.coalesce(floor_div(t, F.lit(bucket_seconds)), F.lit(-(2 ** 62))).alias("_bucket")
     rows = df.withColumn("_bucket", bucket)
     sort_cols = [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order]
     w1 = Window.partitionBy(*keys, "_bucket").orderBy(*sort_cols)

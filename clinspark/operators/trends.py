@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from clinspark.functions.numeric import is_number
+from clinspark.functions.numeric import floor_div, is_number
 from clinspark.operators.cohorts import distinct_rows
 from clinspark.operators.model import patient_split
 from clinspark.operators.vitals import (ALERT_RULES, HEART_RATE_ITEM, OK_LABEL, SYSTOLIC_BP_ITEM,
@@ -34,7 +34,7 @@ def hourly_vitals(readings: DataFrame, items=VITAL_ITEMS) -> DataFrame:
     """
     r = readings.filter(F.col("icustay_id").isNotNull() & F.col("charttime").isNotNull()
                         & F.col("itemid").isin(items) & is_number("valuenum"))
-    hour = F.floor(F.unix_seconds("charttime") / SECONDS_PER_HOUR)
+    hour = floor_div(F.unix_seconds("charttime"), F.lit(SECONDS_PER_HOUR))
     return (r.groupBy("icustay_id", "itemid", hour.alias("hour"))
              .agg(F.avg("valuenum").alias("hourly_mean"), F.count(F.lit(1)).alias("readings"))
              .withColumn("hour_start", F.timestamp_seconds(F.col("hour") * SECONDS_PER_HOUR)))
