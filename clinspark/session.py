@@ -44,9 +44,12 @@ def shared_dir(spark: SparkSession) -> str:
     folder is created and installed as the checkpoint folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.sparkContext.getCheckpointDir()
     if configured:
+        if not current:
+            # Make DataFrame.checkpoint() use the configured folder too.
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
     local = tempfile.mkdtemp(prefix="clinspark-")
