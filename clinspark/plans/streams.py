@@ -11,7 +11,6 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clinspark.session import run_dir
 from clinspark.sources.changelog import read_committed, read_current

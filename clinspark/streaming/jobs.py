@@ -3,8 +3,8 @@
 Every job takes a streaming DataFrame of raw messages (``msg_offset``,
 ``value``, ...), a sink path and a checkpoint folder, and returns the
 started ``StreamingQuery``. Exactly-once output comes from the checkpoint
-plus sinks that are idempotent per micro-batch: file sinks, or
-``foreachBatch`` writes keyed by the batch id.
+plus sinks that ignore a replayed micro-batch: file sinks, or
+``foreachBatch`` writes recorded in a commit log (``sources.changelog``).
 
 Stateful jobs keep their state in the state store (RocksDB unless the
 session chose a provider), so the state of many keys lives on executor disks
@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clinspark.functions.times import utc_hour_start
-from clinspark.operators.vitals import (ALERT_RULES, POINT_MEASUREMENT, VITAL_ITEMS, alert_label,
-                                        is_alert)
+from clinspark.operators.vitals import ALERT_RULES, POINT_MEASUREMENT, alert_label, is_alert
 from clinspark.sources.changelog import merge_batch
 from clinspark.streaming.messages import decode_vitals
 
@@ -29,7 +28,7 @@ log = logging.getLogger(__name__)
 
 DEFAULT_TRIGGER = "10 seconds"
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_PROVIDER = ("org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _use_disk_state(spark: SparkSession) -> None:
@@ -61,10 +60,10 @@ def vital_alert_stream(messages: DataFrame, sink: str, checkpoint: str,
                        rules=ALERT_RULES) -> StreamingQuery:
     """Decode messages, label alerts and append alert points to ``sink``.
 
-    Every micro-batch (default every 10 seconds) is written under its batch
-    id, so a batch replayed after a restart replaces its own output: no
-    point is lost or repeated. Messages without item or value are counted in
-    the log and dropped.
+    Every micro-batch (default every 10 seconds) is written once under its
+    batch id and committed; a batch replayed after a restart is skipped, so
+    no point is lost or repeated. Messages without item or value are counted
+    in the log and dropped.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_vitals(batch).persist()
@@ -178,17 +177,34 @@ def latest_vitals_per_stay(messages: DataFrame, sink: str, checkpoint: str,
     return _trigger(writer, trigger, available_now).start()
 
 
+def buffered(rows, size: int):
+    """Group an iterator of rows into lists of at most ``size``."""
+    chunk = []
+    for row in rows:
+        chunk.append(row)
+        if len(chunk) >= size:
+            yield chunk
+            chunk = []
+    if chunk:
+        yield chunk
+
+
 def write_alert_points(messages: DataFrame, writer, checkpoint: str,
                        trigger: str | None = DEFAULT_TRIGGER, available_now: bool = False,
-                       rules=ALERT_RULES) -> StreamingQuery:
-    """Send alert points to a caller's writer, one call per partition of each micro-batch.
+                       rules=ALERT_RULES, buffer_size: int = 500) -> StreamingQuery:
+    """Send alert points to a caller's writer in buffers of ``buffer_size`` points.
 
-    ``writer(rows)`` receives an iterator of Rows; it runs on the executors and
-    should open its own connection (batching as it likes). Delivery is at
-    least once: a micro-batch replayed after a failure is sent again.
+    ``writer(points)`` receives a list of Rows; it runs on the executors, once
+    per buffer of each partition of each micro-batch, and should use a
+    connection opened on the executor. Delivery is at least once: a
+    micro-batch replayed after a failure is sent again.
     """
+    def send_partition(rows):
+        for chunk in buffered(rows, buffer_size):
+            writer(chunk)
+
     def send(batch: DataFrame, batch_id: int) -> None:
-        alert_points_from_messages(decode_vitals(batch), rules).foreachPartition(writer)
+        alert_points_from_messages(decode_vitals(batch), rules).foreachPartition(send_partition)
 
     out = messages.writeStream.foreachBatch(send).option("checkpointLocation", checkpoint)
     return _trigger(out, trigger, available_now).start()

@@ -68,11 +68,13 @@ def decode_vitals(messages: DataFrame, value_col: str = "value", keep=("msg_offs
 
 
 def publish_messages(df: DataFrame, target: str, record_limit: int | None = None,
-                     kind: str = "folder", options: dict | None = None) -> int:
+                     kind: str = "folder", options: dict | None = None,
+                     chunk_size: int | None = None) -> int:
     """Send rows as JSON messages to a message folder or a Kafka topic; return the count sent.
 
     With ``record_limit`` only the rows with the smallest row_id are sent.
-    A folder receives text files with one JSON message per line; ``kind="kafka"``
+    A folder receives text files with one JSON message per line, at most
+    ``chunk_size`` messages per file when given; ``kind="kafka"``
     writes records (key = row_id) to topic ``target`` and needs the Kafka
     connector on the classpath and ``kafka.bootstrap.servers`` in ``options``.
     """
@@ -89,7 +91,10 @@ def publish_messages(df: DataFrame, target: str, record_limit: int | None = None
         writer.save()
         return rows.count()
     sent = rows.count()
-    messages.select("value").write.mode("append").text(target)
+    writer = messages.select("value").write.mode("append")
+    if chunk_size:
+        writer = writer.option("maxRecordsPerFile", chunk_size)
+    writer.text(target)
     return sent
 
 

@@ -66,15 +66,14 @@ def test_sort_report_and_first_rows(spark):
 def test_caller_writer_receives_every_point(spark, sf0001):
     counter = spark.sparkContext.accumulator(0)
 
-    def writer(rows):
-        n = 0
-        for _ in rows:
-            n += 1
-        counter.add(n)
+    def writer(points):
+        assert 0 < len(points) <= 7
+        counter.add(len(points))
 
     folder = sf0001
     stream = read_message_stream(spark, folder, kind="parquet", file_name="vital_messages.parquet")
-    q = jobs.write_alert_points(stream, writer, tempfile.mkdtemp(prefix="writer-ck-"), available_now=True)
+    q = jobs.write_alert_points(stream, writer, tempfile.mkdtemp(prefix="writer-ck-"), available_now=True,
+                                buffer_size=7)
     q.awaitTermination()
     msgs = spark.read.parquet(os.path.join(folder, "vital_messages.parquet"))
     from clinspark.streaming.messages import decode_vitals

@@ -4,10 +4,8 @@ from __future__ import annotations
 
 import os
 import tempfile
-import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from clinspark.operators import ingest
 from clinspark.plans import diagnoses, icu, warehouse
