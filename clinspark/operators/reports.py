@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from clinspark.functions.numeric import ceil_div, floor_div, rounded_mean, rounded_percentage
 from clinspark.functions.text import trimmed_code
-from clinspark.functions.times import (age_at_death, birth_year, length_of_stay,
-                                       parse_extract_time, utc_year)
+from clinspark.functions.times import (DAYS_PER_GREGORIAN_YEAR, birth_year, length_of_stay,
+                                       parse_extract_time, utc_year, whole_days_between)
 from clinspark.operators.cohorts import distinct_rows, valid_stays
 
 
@@ -280,21 +280,32 @@ def patient_admission_summary(adm: DataFrame) -> DataFrame:
 def age_at_death_by_gender(pat: DataFrame) -> DataFrame:
     """Mean age at death (whole days / 365.2425) per stored gender; copies once."""
     p = distinct_rows(pat.select("row_id", "gender", "dob", "dod"))
-    p = p.withColumn("age", age_at_death(parse_extract_time("dob"), parse_extract_time("dod")))
-    return (p.filter(F.col("age").isNotNull())
+    p = p.withColumn("days", whole_days_between(parse_extract_time("dob"), parse_extract_time("dod")))
+    return (p.filter(F.col("days").isNotNull())
              .groupBy("gender").agg(F.count(F.lit(1)).alias("patients"),
-                                    F.avg("age").alias("average_age")))
+                                    _mean_years(F.sum("days"), F.count(F.lit(1))).alias("average_age")))
+
+
+def _mean_years(total_days, n):
+    """Mean age in 365.2425-day years from an exact sum of whole days.
+
+    Equal to averaging the per-row ages, but computed from integers, so the
+    result does not depend on the order in which rows are added.
+    """
+    return total_days.cast("double") / n / F.lit(DAYS_PER_GREGORIAN_YEAR)
 
 
 def average_age_at_death(parsed_lines: DataFrame) -> DataFrame:
     """Mean age at death over parsed patient lines; no row when none is kept."""
-    return (parsed_lines.agg(F.avg(age_at_death("dob", "dod")).alias("average_age"))
+    days = whole_days_between("dob", "dod")
+    return (parsed_lines.agg(_mean_years(F.sum(days), F.count(days)).alias("average_age"))
                         .filter(F.col("average_age").isNotNull()))
 
 
 def average_age_by_year(parsed_lines: DataFrame) -> DataFrame:
     """Mean of death year minus birth year over parsed patient lines."""
-    return (parsed_lines.agg(F.avg(utc_year("dod") - utc_year("dob")).alias("average_age"))
+    years = utc_year("dod") - utc_year("dob")
+    return (parsed_lines.agg((F.sum(years).cast("double") / F.count(years)).alias("average_age"))
                         .filter(F.col("average_age").isNotNull()))
 
 

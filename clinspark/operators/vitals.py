@@ -104,10 +104,13 @@ def stay_vital_summary(chart: DataFrame) -> DataFrame:
     c = chart.select("row_id", "icustay_id", "itemid", "valuenum")
     c = distinct_rows(c.filter(F.col("icustay_id").isNotNull() & F.col("itemid").isNotNull()))
     v = F.when(is_number("valuenum"), F.col("valuenum"))
+    # The mean is an exact decimal sum over the count, so it does not depend
+    # on the order of addition (charted values have few decimals).
+    exact = v.cast("decimal(38,10)")
     return (c.groupBy("icustay_id", "itemid")
              .agg(F.count(F.lit(1)).alias("rows"), F.count(v).alias("readings"),
                   F.min(v).alias("min_value"), F.max(v).alias("max_value"),
-                  F.avg(v).alias("mean_value")))
+                  (F.sum(exact).cast("double") / F.count(v)).alias("mean_value")))
 
 
 def readings_per_item(chart: DataFrame, items: DataFrame) -> DataFrame:

@@ -198,7 +198,7 @@ def age_at_death_by_gender(spark: SparkSession, folder: str) -> DataFrame:
 AGE_AT_DEATH_BY_GENDER_SQL = f"""
 WITH p AS (SELECT DISTINCT ON (row_id) row_id, gender, {sql_time('dob')} AS dob, {sql_time('dod')} AS dod FROM patients)
 SELECT gender, count(*) AS patients,
-       avg(floor((epoch(dod) - epoch(dob)) / 86400) / 365.2425) AS average_age
+       CAST(sum(CAST(floor((epoch(dod) - epoch(dob)) / 86400) AS BIGINT)) AS DOUBLE) / count(*) / 365.2425 AS average_age
 FROM p WHERE dob IS NOT NULL AND dod IS NOT NULL GROUP BY gender
 """
 

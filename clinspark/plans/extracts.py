@@ -104,13 +104,14 @@ WHERE f0 <> 'ROW_ID' AND n >= 5 AND dob IS NOT NULL AND dod IS NOT NULL
 
 AVERAGE_AGE_AT_DEATH_JOB_SQL = f"""
 WITH p AS ({PARSE_PATIENT_LINES_SQL}),
-a AS (SELECT avg(floor((epoch(dod) - epoch(dob)) / 86400) / 365.2425) AS average_age FROM p)
+a AS (SELECT CAST(sum(CAST(floor((epoch(dod) - epoch(dob)) / 86400) AS BIGINT)) AS DOUBLE) / count(*) / 365.2425
+             AS average_age FROM p)
 SELECT average_age FROM a WHERE average_age IS NOT NULL
 """
 
 AVG_AGE_BY_YEAR_SQL = f"""
 WITH p AS ({PARSE_PATIENT_LINES_SQL}),
-a AS (SELECT avg(year(dod) - year(dob)) AS average_age FROM p)
+a AS (SELECT CAST(sum(year(dod) - year(dob)) AS DOUBLE) / count(*) AS average_age FROM p)
 SELECT CAST(average_age AS DOUBLE) AS average_age FROM a WHERE average_age IS NOT NULL
 """
 

@@ -82,7 +82,7 @@ STAY_VITAL_SUMMARY_SQL = f"""
 WITH c AS (SELECT icustay_id, itemid, CASE WHEN NOT isnan(valuenum) THEN valuenum END AS v
            FROM {_READINGS_SQL} x WHERE icustay_id IS NOT NULL AND itemid IS NOT NULL)
 SELECT icustay_id, itemid, count(*) AS rows, count(v) AS readings, min(v) AS min_value,
-       max(v) AS max_value, avg(v) AS mean_value
+       max(v) AS max_value, CAST(sum(CAST(v AS DECIMAL(38,10))) AS DOUBLE) / count(v) AS mean_value
 FROM c GROUP BY icustay_id, itemid
 """
 
