@@ -10,6 +10,8 @@ from clinspark.operators import cohorts, model, readmission
 from clinspark.plans._io import tables
 from clinspark.plans.admissions import sql_round_ratio, sql_time
 from clinspark.session import shared_dir
+from clinspark.sources.schemas import schema_of
+from clinspark.sources.tables import scan_csv
 
 
 def readmission_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,6 +136,22 @@ def _patient_split_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return _materialized(model.train_and_score(train, test))
 
 
+def readmission_model_from_extracts(spark: SparkSession, admissions_csv: str, patients_csv: str) -> DataFrame:
+    """The end-to-end model job over CSV extract files (header, quoted multi-line fields).
+
+    Reads both extracts with their fixed schemas, labels 30-day
+    readmissions, splits 80/20 at random (seed 42), fits on the train rows,
+    logs the AUC and a preview, and returns the scored test rows.
+    """
+    adm = scan_csv(spark, admissions_csv, schema=schema_of("admissions"), multi_line=True)
+    pat = scan_csv(spark, patients_csv, schema=schema_of("patients"), multi_line=True)
+    rows = model.usable_rows(model.readmission_dataset(adm, pat))
+    train, test = model.random_split(rows)
+    predictions = _materialized(model.train_and_score(train, test))
+    model.report(predictions)
+    return predictions
+
+
 def readmission_model_patient_split(spark: SparkSession, folder: str) -> DataFrame:
     """The model fitted on train-side patients and scored on held-out patients."""
     predictions = _patient_split_predictions(spark, folder)

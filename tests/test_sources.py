@@ -19,7 +19,8 @@ from tests.oracle import spark_rows
 
 
 def _write_csv(df, path):
-    df.coalesce(1).write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    (df.coalesce(1).write.mode("errorifexists").option("header", True).option("escape", '"')
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def test_scan_csv_round_trip_with_line_breaks(spark, sf0001):
@@ -104,3 +105,19 @@ def test_bulk_load_guesses_types_over_all_rows(spark):
     assert dict(table.dtypes) == {"ID": "bigint", "CODE": "string", "WHEN": "date"}
     ingest.bulk_load_csv(spark, path, f"{db}.t")
     assert table.count() == 4
+
+
+def test_model_job_over_csv_extracts(spark, sf001):
+    from clinspark.operators import model
+    from clinspark.plans import readmission
+    base = tempfile.mkdtemp(prefix="model-csv-")
+    adm = spark.read.parquet(os.path.join(sf001, "admissions.parquet"))
+    pat = spark.read.parquet(os.path.join(sf001, "patients.parquet"))
+    _write_csv(adm, f"{base}/admissions")
+    _write_csv(pat, f"{base}/patients")
+    scored = readmission.readmission_model_from_extracts(spark, f"{base}/admissions", f"{base}/patients")
+    assert scored.count() > 0
+    assert scored.filter("probability < 0 or probability > 1").count() == 0
+    from_csv = model.readmission_dataset(scan_csv(spark, f"{base}/admissions", schema_of("admissions")),
+                                         scan_csv(spark, f"{base}/patients", schema_of("patients")))
+    assert sorted(spark_rows(from_csv)) == sorted(spark_rows(model.readmission_dataset(adm, pat)))
