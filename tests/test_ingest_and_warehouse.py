@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from clinspark.operators import ingest
 from clinspark.plans import diagnoses, icu, warehouse
@@ -124,3 +125,12 @@ def test_typed_table_keeps_every_row(spark, odd):
     raw = spark.read.parquet(os.path.join(odd, "admissions.parquet"))
     assert typed.count() == raw.count()
     assert dict(typed.dtypes)["admittime"] == "timestamp"
+
+
+def test_infer_dataframe_types_sample_and_whole_table(spark):
+    rows = [("1", "x", "2101-01-05"), ("2", "10", "7"), ("3", "", "")] + [(str(i), "y", "z") for i in range(4, 30)]
+    df = spark.createDataFrame(rows, "a string, b string, c string")
+    first = {r[0]: r[1] for r in ingest.infer_dataframe_types(df, 2, order_by=[F.col("a").cast("int")]).collect()}
+    assert first == {"a": "BOOLEAN", "b": "INTEGER", "c": "DATE"}
+    every = {r[0]: r[1] for r in ingest.infer_dataframe_types(df, None, rule="all").collect()}
+    assert every == {"a": "INTEGER", "b": "TEXT", "c": "TEXT"}

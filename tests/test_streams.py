@@ -192,3 +192,17 @@ def test_batch_writes_are_exactly_once(spark):
     merge_batch(spark.createDataFrame([(1, "c")], "k long, v string"), path, 2)
     assert sorted(spark_rows(read_committed(spark, path))) == [(1, "a", 0), (1, "c", 2), (2, "b", 0)]
     assert sorted(spark_rows(read_current(spark, path, ["k"]))) == [(1, "c"), (2, "b")]
+
+
+def test_published_folder_streams_back_to_the_same_points(spark, sf0001):
+    chart = spark.read.parquet(os.path.join(sf0001, "chartevents.parquet"))
+    base = tempfile.mkdtemp(prefix="publish-stream-")
+    publish_messages(chart, f"{base}/msgs", chunk_size=500)
+    stream = read_message_stream(spark, f"{base}/msgs", kind="text").withColumn(
+        "msg_offset", F.get_json_object("value", "$.row_id").cast("bigint"))
+    q = jobs.vital_alert_stream(stream, f"{base}/points", f"{base}/ck", available_now=True)
+    q.awaitTermination()
+    got = _sorted(read_committed(spark, f"{base}/points").drop("batch_id", "msg_offset"))
+    from clinspark.operators.vitals import alert_points, vital_alerts
+    want = alert_points(vital_alerts(chart.withColumn("charttime", F.date_trunc("second", "charttime"))))
+    assert got == _sorted(want.drop("row_id"))
