@@ -44,7 +44,9 @@ def vital_alert_stream(spark: SparkSession, folder: str) -> DataFrame:
     run = run_dir(spark, "vital-alert-stream")
     _drain(jobs.vital_alert_stream(message_stream(spark, folder), f"{run}/points", f"{run}/checkpoint",
                                    available_now=True))
-    return read_committed(spark, f"{run}/points").select(
+    schema = ("msg_offset bigint, measurement string, subject_id bigint, itemid int, valuenum double, "
+              "alert string, time timestamp")
+    return read_committed(spark, f"{run}/points", schema).select(
         "msg_offset", "measurement", "subject_id", "itemid", "valuenum", "alert", "time")
 
 
@@ -53,7 +55,8 @@ def vital_message_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     run = run_dir(spark, "vital-quarantine")
     _drain(jobs.vital_message_quarantine(message_stream(spark, folder), f"{run}/quarantine",
                                          f"{run}/checkpoint", available_now=True))
-    return spark.read.parquet(f"{run}/quarantine").select("msg_offset", "reason")
+    return (spark.read.schema("msg_offset bigint, reason string, raw_value string")
+            .parquet(f"{run}/quarantine").select("msg_offset", "reason"))
 
 
 def vital_message_dedup_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +64,8 @@ def vital_message_dedup_stream(spark: SparkSession, folder: str) -> DataFrame:
     run = run_dir(spark, "vital-dedup")
     _drain(jobs.vital_message_dedup_stream(message_stream(spark, folder), f"{run}/table",
                                            f"{run}/checkpoint", available_now=True))
-    return read_current(spark, f"{run}/table", ["row_id"]).select("row_id", "msg_offset", "copies")
+    schema = "row_id bigint, msg_offset bigint, copies bigint"
+    return read_current(spark, f"{run}/table", ["row_id"], schema).select("row_id", "msg_offset", "copies")
 
 
 def vital_alerts_hourly_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,7 +74,9 @@ def vital_alerts_hourly_stream(spark: SparkSession, folder: str) -> DataFrame:
     _drain(jobs.vital_alerts_hourly_stream(message_stream(spark, folder), f"{run}/table",
                                            f"{run}/checkpoint", available_now=True))
     keys = ["icustay_id", "itemid", "window_start"]
-    return read_current(spark, f"{run}/table", keys).select(
+    schema = ("icustay_id bigint, itemid int, window_start timestamp, readings bigint, alerts bigint, "
+              "min_value double, max_value double")
+    return read_current(spark, f"{run}/table", keys, schema).select(
         *keys, "readings", "alerts", "min_value", "max_value")
 
 
@@ -79,7 +85,8 @@ def latest_vitals_per_stay(spark: SparkSession, folder: str) -> DataFrame:
     run = run_dir(spark, "latest-vitals")
     _drain(jobs.latest_vitals_per_stay(message_stream(spark, folder), f"{run}/table",
                                        f"{run}/checkpoint", available_now=True))
-    return read_current(spark, f"{run}/table", ["icustay_id", "itemid"]).select(
+    schema = "icustay_id bigint, itemid int, charttime timestamp, valuenum double, row_id bigint"
+    return read_current(spark, f"{run}/table", ["icustay_id", "itemid"], schema).select(
         "icustay_id", "itemid", "charttime", "valuenum", "row_id")
 
 

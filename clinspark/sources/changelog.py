@@ -50,12 +50,18 @@ def merge_batch(updates: DataFrame, path: str, batch_id: int) -> None:
           .coalesce(1).write.mode("append").parquet(f"{path}/{COMMITS}"))
 
 
-def read_committed(spark: SparkSession, path: str) -> DataFrame:
-    """All committed rows, with their batch id."""
-    data = spark.read.option("basePath", path).parquet(f"{path}/{BATCH_COLUMN}=*")
+def read_committed(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """All committed rows, with their batch id.
+
+    ``schema`` (DDL of the row columns) gives the empty result when no batch
+    has been written yet.
+    """
     commits = _commits(spark, path)
     if commits is None:
-        return data.limit(0).drop(ATTEMPT_COLUMN)
+        if schema is None:
+            raise FileNotFoundError(f"no committed batch under {path}")
+        return spark.createDataFrame([], f"{schema}, {BATCH_COLUMN} bigint")
+    data = spark.read.option("basePath", path).parquet(f"{path}/{BATCH_COLUMN}=*")
     # A replay never commits twice, but keep the first commit of a batch if one did.
     first = commits.groupBy(BATCH_COLUMN).agg(F.min(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN))
     data = data.withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("bigint")) \
@@ -64,9 +70,9 @@ def read_committed(spark: SparkSession, path: str) -> DataFrame:
     return data.join(first, [BATCH_COLUMN, ATTEMPT_COLUMN], "left_semi").select(*columns)
 
 
-def read_current(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+def read_current(spark: SparkSession, path: str, keys: list[str], schema: str | None = None) -> DataFrame:
     """The current table: for each key, the row of the latest committed batch."""
-    log = read_committed(spark, path)
+    log = read_committed(spark, path, schema)
     values = [c for c in log.columns if c not in keys and c != BATCH_COLUMN]
     latest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row")
     return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])

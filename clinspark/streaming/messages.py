@@ -128,8 +128,11 @@ def read_message_stream(spark: SparkSession, source: str, kind: str = "parquet",
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    path = source
     if file_name:
-        reader = reader.option("pathGlobFilter", file_name)
+        # A one-character class makes the name a glob, which matches the table
+        # whether it is stored as a single file or as a folder of part files.
+        path = f"{source.rstrip('/')}/{file_name[:-1]}[{file_name[-1]}]"
     if kind == "text":
-        return reader.text(source)
-    return reader.schema(RAW_MESSAGE_SCHEMA).parquet(source)
+        return reader.text(path)
+    return reader.schema(RAW_MESSAGE_SCHEMA).parquet(path)

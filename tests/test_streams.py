@@ -206,3 +206,22 @@ def test_published_folder_streams_back_to_the_same_points(spark, sf0001):
     from clinspark.operators.vitals import alert_points, vital_alerts
     want = alert_points(vital_alerts(chart.withColumn("charttime", F.date_trunc("second", "charttime"))))
     assert got == _sorted(want.drop("row_id"))
+
+
+def test_stream_jobs_on_an_empty_message_table(spark, sf0001):
+    from clinspark.plans import streams
+    folder = tempfile.mkdtemp(prefix="empty-msgs-")
+    msgs = spark.read.parquet(os.path.join(sf0001, "vital_messages.parquet"))
+    msgs.limit(0).write.parquet(os.path.join(folder, "vital_messages.parquet"))
+    for job in (streams.vital_alert_stream, streams.vital_message_quarantine, streams.vital_message_dedup_stream,
+                streams.vital_alerts_hourly_stream, streams.latest_vitals_per_stay):
+        assert job(spark, folder).count() == 0
+
+
+def test_stream_jobs_read_a_table_stored_as_a_folder(spark, sf0001):
+    from clinspark.plans import streams
+    folder = tempfile.mkdtemp(prefix="folder-msgs-")
+    msgs = spark.read.parquet(os.path.join(sf0001, "vital_messages.parquet"))
+    msgs.repartition(3).write.parquet(os.path.join(folder, "vital_messages.parquet"))
+    got = streams.vital_alert_stream(spark, folder).count()
+    assert got == streams.vital_alert_stream(spark, sf0001).count() > 0
