@@ -64,6 +64,19 @@ def random_split(df: DataFrame, weights=(0.8, 0.2), seed: int = SPLIT_SEED):
     return train, test
 
 
+def train_test_split(df: DataFrame, weights=(0.8, 0.2), seed: int = SPLIT_SEED, key: str | None = None):
+    """(train, test) by row at random, or, with ``key``, by a seeded hash of the key.
+
+    The keyed split keeps all rows of one key on one side and does not
+    depend on partitioning or row order.
+    """
+    if key is None:
+        return random_split(df, weights, seed)
+    sided = patient_split(df, seed=seed, test_fraction=weights[1] / sum(weights), key=key)
+    return (sided.filter(F.col("side") == "train").drop("side"),
+            sided.filter(F.col("side") == "test").drop("side"))
+
+
 def category_indexes(df: DataFrame, cols=CATEGORY_COLUMNS) -> DataFrame:
     """Index of each non-NULL category value by falling frequency, ties by value.
 
@@ -84,15 +97,16 @@ def category_indexes(df: DataFrame, cols=CATEGORY_COLUMNS) -> DataFrame:
         "column_name", "category", "frequency", "category_index")
 
 
-def readmission_estimator(max_iter: int = 10) -> Pipeline:
+def readmission_estimator(max_iter: int = 10, handle_invalid: str = "skip") -> Pipeline:
     """Category indexing, feature assembly and logistic regression.
 
     Defaults of the regression apply: intercept, standardized features and
-    no penalty. Rows with a category unseen in training are skipped.
+    no penalty. Rows with a category unseen in training are skipped
+    (``handle_invalid="error"`` fails instead, ``"keep"`` gives them an extra index).
     """
     indexer = StringIndexer(inputCols=CATEGORY_COLUMNS,
                             outputCols=[f"{c}_index" for c in CATEGORY_COLUMNS],
-                            stringOrderType="frequencyDesc", handleInvalid="skip")
+                            stringOrderType="frequencyDesc", handleInvalid=handle_invalid)
     assembler = VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol=LABEL, maxIter=max_iter,
                             fitIntercept=True, standardization=True, regParam=0.0)

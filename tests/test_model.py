@@ -83,3 +83,13 @@ def test_auc_matches_rank_sum_with_ties(spark):
     assert abs(got["auc"] - _rank_sum_auc(pairs)) < 1e-9
     one_class = spark.createDataFrame([(0.3, 1), (0.6, 1)], "probability double, readmission_label int")
     assert model.roc_auc(one_class).first()["auc"] is None
+
+
+def test_train_test_split_keyed_and_random(spark):
+    df = spark.createDataFrame([(i, i // 4) for i in range(4000)], "row_id long, subject_id long")
+    train, test = model.train_test_split(df, key="subject_id")
+    assert train.count() + test.count() == 4000
+    assert train.join(test, "subject_id").count() == 0
+    r_train, r_test = model.train_test_split(df)
+    assert r_train.count() + r_test.count() == 4000
+    assert r_train.join(r_test, "row_id").count() == 0
