@@ -1,0 +1 @@
+"""Column expressions: time parsing, durations, exact rounding, tokens and type guessing."""

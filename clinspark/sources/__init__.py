@@ -1,0 +1 @@
+"""Readers, fixed schemas, warehouse tables and commit-logged batch tables."""

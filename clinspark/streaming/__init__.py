@@ -1,0 +1 @@
+"""Vital-sign message codec and Structured Streaming jobs."""
