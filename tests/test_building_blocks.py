@@ -16,6 +16,7 @@ from clinspark.streaming.messages import read_message_stream
 
 
 def test_normalize_admissions(spark):
+    # An admission row made up for the test.
     df = spark.createDataFrame([(1, 10, "1/2/2101 3:04", "1/3/2101 0:00")],
                                "row_id long, subject_id long, admittime string, dischtime string")
     out = cohorts.normalize_admissions(df, prefix_subject=True)

@@ -23,6 +23,7 @@ def _lines(spark, files):
     return spark.createDataFrame(rows, "line_id long, file_path string, line_no long, line string")
 
 
+# Extract files made up for the test, with odd lines (short, quoted, blank fields).
 FILES = {
     "x/b1/PATIENTS.csv": ["ROW_ID,SUBJECT_ID,GENDER,DOB,FLAG,SCORE", "1,10,M,2101-01-05,1,",
                           "2,11,F,,0,2.5", "3,12,f", '4,13,"M,X",2101-2-3,yes,1e3'],

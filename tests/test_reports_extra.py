@@ -23,6 +23,7 @@ def test_approx_patients_within_ten_percent_and_exact_when_small(spark, sf001):
 
 
 def test_parse_patient_lines_rules(spark):
+    # Patient lines made up for the test: a header, padded fields, an empty death, month 13.
     lines = ["ROW_ID,SUBJECT_ID,GENDER,DOB,DOD", "1,10,M,1/2/2001 3:04, 5/6/2071 7:8 ", "2,11,F,1/2/2001 3:04,",
              "3,12,F,13/2/2001 3:04,1/1/2070 0:00", "4,13", "5,14,M,2/29/2000 0:00,3/1/2000 0:00,extra"]
     df = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")

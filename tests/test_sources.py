@@ -38,6 +38,7 @@ def test_scan_csv_round_trip_with_line_breaks(spark, sf0001):
 
 def test_external_table_binds_by_position_and_nulls_bad_cells(spark):
     path = tempfile.mkdtemp(prefix="ext-") + "/dx"
+    # Diagnosis lines made up for the test, one with unparsable cells.
     lines = ["row_id,subject_id,hadm_id,seq_num,icd9_code", "1,10,100,1,4019", "2,x,101,abc,V3001"]
     spark.createDataFrame([(line,) for line in lines], "v string").coalesce(1).write.text(path)
     db = fresh_database(spark)
@@ -99,6 +100,7 @@ def test_ingest_folder_of_files_equals_line_ingest(spark, sf001):
 def test_bulk_load_guesses_types_over_all_rows(spark):
     path = tempfile.mkdtemp(prefix="bulk-") + "/f.csv"
     with open(path, "w") as handle:
+        # A small extract made up for the test.
         handle.write("ID,CODE,WHEN\n1,0101,2101-01-05\n2,V30,2101-02-05\n")
     db = fresh_database(spark)
     table = ingest.bulk_load_csv(spark, path, f"{db}.t")
