@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 import pytest
@@ -135,3 +136,64 @@ def test_infer_dataframe_types_sample_and_whole_table(spark):
     assert first == {"a": "BOOLEAN", "b": "INTEGER", "c": "DATE"}
     every = {r[0]: r[1] for r in ingest.infer_dataframe_types(df, None, rule="all").collect()}
     assert every == {"a": "INTEGER", "b": "TEXT", "c": "TEXT"}
+
+
+def _python_type(values):
+    """Guessed type by the stated rules, in plain Python (first type any value fits)."""
+    import datetime as _dt
+
+    def is_date(v):
+        for fmt in ("%Y-%m-%d", "%m/%d/%Y", "%d/%m/%Y"):
+            try:
+                _dt.datetime.strptime(v, fmt)
+                if fmt == "%Y-%m-%d" and not re.fullmatch(r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}", v):
+                    continue
+                if fmt != "%Y-%m-%d" and not re.fullmatch(r"[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}", v):
+                    continue
+                return True
+            except ValueError:
+                continue
+        return False
+
+    def is_int(v):
+        return re.fullmatch(r"\s*[+-]?[0-9]+\s*", v) is not None
+
+    def is_real(v):
+        return re.fullmatch(r"\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*", v) is not None
+
+    if any(is_date(v) for v in values):
+        return "DATE"
+    if any(v.lower() in {"true", "false", "1", "0", "yes", "no"} for v in values):
+        return "BOOLEAN"
+    if any(is_int(v) for v in values):
+        return "INTEGER"
+    if any(is_real(v) for v in values):
+        return "REAL"
+    return "TEXT"
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_infer_column_types_equals_plain_python(spark, folder_name):
+    import csv
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], folder_name)
+    if not os.path.isdir(folder):
+        pytest.skip("no such folder")
+    lines = spark.read.parquet(os.path.join(folder, "extract_lines.parquet"))
+    sample = (lines.filter(F.col("file_path").endswith(".csv") & (F.col("line_no") <= 11))
+              .select("file_path", "line_no", "line").collect())
+    files = {}
+    for r in sample:
+        files.setdefault(r["file_path"], {})[r["line_no"]] = r["line"]
+    want = {}
+    for path, by_no in files.items():
+        if 1 not in by_no:
+            continue
+        header = by_no[1].split(",")
+        rows = [next(csv.reader([by_no[n]])) if by_no[n] else [] for n in sorted(by_no) if n >= 2]
+        for i, name in enumerate(header):
+            values = [row[i] for row in rows if i < len(row) and row[i] != ""]
+            want[(path, i + 1)] = (name, _python_type(values))
+    got = {(r["file_path"], r["column_position"]): (r["column_name"], r["inferred_type"])
+           for r in ingest.infer_column_types(lines).collect()}
+    assert got == want
