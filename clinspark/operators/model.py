@@ -59,7 +59,12 @@ def patient_split(df: DataFrame, seed: int = SPLIT_SEED, test_fraction: float =
 
 
 def random_split(df: DataFrame, weights=(0.8, 0.2), seed: int = SPLIT_SEED):
-    """Seeded random split by row (train, test)."""
+    """Seeded random split by row (train, test).
+
+    Each partition is sampled on its own, so the input should be
+    materialised (checkpointed or cached) for the two sides to stay disjoint
+    and complete when stages are recomputed.
+    """
     train, test = df.randomSplit(list(weights), seed=seed)
     return train, test
 

@@ -115,7 +115,9 @@ def readmission_model_job(spark: SparkSession, folder: str) -> DataFrame:
     Logs the area under the ROC curve and a preview; returns the scored rows.
     """
     adm, pat = tables(spark, folder, "admissions", "patients")
-    rows = model.usable_rows(model.readmission_dataset(adm, pat))
+    # A random split samples each partition; materialising the rows first keeps
+    # train and test disjoint and complete even if a stage is recomputed.
+    rows = _materialized(model.usable_rows(model.readmission_dataset(adm, pat)))
     train, test = model.random_split(rows)
     predictions = _materialized(model.train_and_score(train, test))
     model.report(predictions)
@@ -123,7 +125,7 @@ def readmission_model_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _materialized(df: DataFrame) -> DataFrame:
-    """Write scored rows once to the checkpoint folder so the report and the caller reuse them."""
+    """Write rows once to the checkpoint folder so later steps and the caller reuse them."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
@@ -145,7 +147,7 @@ def readmission_model_from_extracts(spark: SparkSession, admissions_csv: str, pa
     """
     adm = scan_csv(spark, admissions_csv, schema=schema_of("admissions"), multi_line=True)
     pat = scan_csv(spark, patients_csv, schema=schema_of("patients"), multi_line=True)
-    rows = model.usable_rows(model.readmission_dataset(adm, pat))
+    rows = _materialized(model.usable_rows(model.readmission_dataset(adm, pat)))
     train, test = model.random_split(rows)
     predictions = _materialized(model.train_and_score(train, test))
     model.report(predictions)

@@ -93,3 +93,13 @@ def test_train_test_split_keyed_and_random(spark):
     r_train, r_test = model.train_test_split(df)
     assert r_train.count() + r_test.count() == 4000
     assert r_train.join(r_test, "row_id").count() == 0
+
+
+def test_model_job_scores_a_fifth_of_rows_once(spark, sf001):
+    from clinspark.plans import readmission
+    scored = readmission.readmission_model_job(spark, sf001)
+    n = scored.count()
+    assert n == scored.select("row_id", "hadm_id").distinct().count()
+    usable = model.usable_rows(readmission.readmission_dataset(spark, sf001)).count()
+    assert 0.1 < n / usable < 0.3
+    assert scored.filter((F.col("probability") > 0.5) != (F.col("prediction") == 1.0)).count() == 0
