@@ -197,3 +197,75 @@ def test_infer_column_types_equals_plain_python(spark, folder_name):
     got = {(r["file_path"], r["column_position"]): (r["column_name"], r["inferred_type"])
            for r in ingest.infer_column_types(lines).collect()}
     assert got == want
+
+
+def _python_cast(value, kind):
+    """A text cell converted by the stated rules, in plain Python (unreadable -> None)."""
+    import datetime as _dt
+    if value is None or value == "":
+        return None
+    if kind == "INTEGER":
+        return int(value.strip()) if re.fullmatch(r"\s*[+-]?[0-9]+\s*", value) else None
+    if kind == "REAL":
+        ok = re.fullmatch(r"\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*", value)
+        return float(value.strip()) if ok else None
+    if kind == "BOOLEAN":
+        low = value.strip().lower()
+        return True if low in {"true", "1", "yes"} else False if low in {"false", "0", "no"} else None
+    if kind == "DATE":
+        forms = [(r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}", "%Y-%m-%d"), (r"[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}", "%m/%d/%Y"),
+                 (r"[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}", "%d/%m/%Y")]
+        for pattern, fmt in forms:
+            if re.fullmatch(pattern, value):
+                try:
+                    return _dt.datetime.strptime(value, fmt).date()
+                except ValueError:
+                    continue
+        return None
+    return value
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_ingested_rows_equal_plain_python_parsing(spark, folder_name):
+    import csv
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], folder_name)
+    if not os.path.isdir(folder):
+        pytest.skip("no such folder")
+    lines = spark.read.parquet(os.path.join(folder, "extract_lines.parquet"))
+    db = fresh_database(spark)
+    ingest.ingest_lines(spark, lines, db)
+    types = {}
+    for r in ingest.infer_column_types(lines).collect():
+        types.setdefault(r["file_path"], {})[r["column_name"].lower()] = r["inferred_type"]
+    rows = lines.filter(F.col("file_path").endswith(".csv")).select("file_path", "line_no", "line").collect()
+    files = {}
+    for r in rows:
+        files.setdefault(r["file_path"], {})[r["line_no"]] = r["line"]
+    tables = {}
+    for path in sorted(files):
+        name = path.rsplit("/", 1)[-1][:-4]
+        tables.setdefault(name, []).append(path)
+    for name, paths in tables.items():
+        table = spark.table(f"{db}.{name}")
+        columns = table.columns
+        added_by = {}
+        for path in paths:
+            for c in files[path][1].split(","):
+                added_by.setdefault(c.lower(), path)
+        want = []
+        for path in paths:
+            header = [c.lower() for c in files[path][1].split(",")]
+            for n in sorted(k for k in files[path] if k > 1):
+                text = files[path][n]
+                fields = next(csv.reader([text])) if text else []
+                row = []
+                for c in columns:
+                    key = c.lower()
+                    kind = types[added_by[key]][key]
+                    pos = header.index(key) if key in header else None
+                    cell = fields[pos] if pos is not None and pos < len(fields) else None
+                    row.append(_python_cast(cell, kind))
+                want.append(tuple(row))
+        got = [tuple(r) for r in table.collect()]
+        assert sorted(got, key=str) == sorted(want, key=str), name
