@@ -225,3 +225,48 @@ def test_stream_jobs_read_a_table_stored_as_a_folder(spark, sf0001):
     msgs.repartition(3).write.parquet(os.path.join(folder, "vital_messages.parquet"))
     got = streams.vital_alert_stream(spark, folder).count()
     assert got == streams.vital_alert_stream(spark, sf0001).count() > 0
+
+
+def _python_decode(value):
+    """One message decoded by the stated rules in plain Python (json accepts NaN)."""
+    import datetime as dt
+    import json
+    import math
+    import re
+
+    empty = dict.fromkeys(["row_id", "subject_id", "hadm_id", "icustay_id", "itemid", "charttime",
+                           "valuenum", "valueuom"])
+    try:
+        obj = json.loads(value)
+    except ValueError:
+        return empty
+    if not isinstance(obj, dict):
+        return empty
+    out = dict(empty)
+    for k in ["row_id", "subject_id", "hadm_id", "icustay_id", "itemid"]:
+        v = obj.get(k)
+        out[k] = v if isinstance(v, int) and not isinstance(v, bool) else None
+    v = obj.get("valuenum")
+    out["valuenum"] = float(v) if isinstance(v, (int, float)) and not isinstance(v, bool) and not math.isnan(v) else None
+    t = obj.get("charttime")
+    if isinstance(t, str) and re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", t):
+        try:
+            out["charttime"] = dt.datetime.strptime(t, "%Y-%m-%d %H:%M:%S")
+        except ValueError:
+            out["charttime"] = None
+    u = obj.get("valueuom")
+    out["valueuom"] = u if isinstance(u, str) else None
+    return out
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_decode_equals_plain_python_on_the_message_table(spark, folder_name):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], folder_name)
+    if not os.path.isdir(folder):
+        pytest.skip("no such folder")
+    msgs = spark.read.parquet(os.path.join(folder, "vital_messages.parquet"))
+    got = {r["msg_offset"]: r.asDict() for r in decode_vitals(msgs).drop("readable").collect()}
+    for r in msgs.select("msg_offset", "value").collect():
+        want = _python_decode(r["value"])
+        have = {k: v for k, v in got[r["msg_offset"]].items() if k != "msg_offset"}
+        assert have == want, (r["value"], have)
