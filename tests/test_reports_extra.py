@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clinspark.operators import cohorts, reports, trends
 from clinspark.plans import diagnoses, readmission, streams, warehouse
+from clinspark.plans import trends as trend_jobs
 
 
 def test_approx_patients_within_ten_percent_and_exact_when_small(spark, sf001):
@@ -90,3 +91,50 @@ def test_streamed_risk_equals_batch_scoring(spark, sf001):
     for k, w in want.items():
         assert abs(got[k]["risk_probability"] - w["risk_probability"]) < 1e-6
         assert got[k]["readings"] == w["readings"] and got[k]["side"] == w["side"]
+
+
+def _hourly_means(spark, folder):
+    import math
+    chart = spark.read.parquet(os.path.join(folder, "chartevents.parquet")).dropDuplicates(["row_id"]).toPandas()
+    chart = chart[chart.icustay_id.notna() & chart.charttime.notna() & chart.itemid.isin([220045, 220179])]
+    chart = chart[chart.valuenum.notna() & ~chart.valuenum.apply(lambda v: isinstance(v, float) and math.isnan(v))]
+    secs = chart.charttime.apply(lambda t: int(t.timestamp()))
+    chart = chart.assign(hour=secs // 3600)
+    return chart.groupby(["icustay_id", "itemid", "hour"]).valuenum.mean()
+
+
+def test_trend_anomalies_equal_plain_python(spark, sf001):
+    import statistics
+    means = _hourly_means(spark, sf001)
+    want = {}
+    for (stay, item), series in means.groupby(level=[0, 1]):
+        by_hour = {h: m for (_, _, h), m in series.items()}
+        for h, m in by_hour.items():
+            base = [by_hour[b] for b in range(h - 6, h) if b in by_hour]
+            if len(base) >= 3 and statistics.stdev(base) > 0:
+                z = (m - statistics.fmean(base)) / statistics.stdev(base)
+                if abs(z) >= 3:
+                    want[(int(stay), int(item), int(h))] = z
+    got = {(r["icustay_id"], r["itemid"], int(r["hour_start"].replace(tzinfo=dt.timezone.utc).timestamp()) // 3600):
+           r["z_score"] for r in trend_jobs.icu_trend_anomalies(spark, sf001).collect()}
+    assert set(got) == set(want)
+    assert all(abs(got[k] - want[k]) < 1e-6 for k in want)
+
+
+def test_forecast_equals_plain_python(spark, sf001):
+    means = _hourly_means(spark, sf001)
+    want = {}
+    for (stay, item), series in means.groupby(level=[0, 1]):
+        by_hour = {h: m for (_, _, h), m in series.items()}
+        last = max(by_hour)
+        pts = [(h - last, m) for h, m in by_hour.items() if h > last - 24]
+        n = len(pts)
+        sx, sy = sum(x for x, _ in pts), sum(y for _, y in pts)
+        sxx, sxy = sum(x * x for x, _ in pts), sum(x * y for x, y in pts)
+        den = n * sxx - sx * sx
+        if n >= 3 and den != 0:
+            slope = (n * sxy - sx * sy) / den
+            want[(int(stay), int(item))] = (sy - slope * sx) / n + slope * 6
+    got = {(r["icustay_id"], r["itemid"]): r["forecast_value"] for r in trend_jobs.vitals_forecast(spark, sf001).collect()}
+    assert set(got) == set(want)
+    assert all(abs(got[k] - want[k]) < 1e-6 for k in want)
