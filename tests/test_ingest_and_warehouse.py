@@ -269,3 +269,26 @@ def test_ingested_rows_equal_plain_python_parsing(spark, folder_name):
                 want.append(tuple(row))
         got = [tuple(r) for r in table.collect()]
         assert sorted(got, key=str) == sorted(want, key=str), name
+
+
+def test_described_schema_follows_first_file_then_new_columns(spark, sf001):
+    from clinspark.plans import ingest as ingest_jobs
+    spark_types = {"DATE": "date", "BOOLEAN": "boolean", "INTEGER": "bigint", "REAL": "double", "TEXT": "string"}
+    lines = spark.read.parquet(os.path.join(sf001, "extract_lines.parquet"))
+    by_file = {}
+    for r in ingest.infer_column_types(lines).collect():
+        by_file.setdefault(r["file_path"], []).append((r["column_position"], r["column_name"], r["inferred_type"]))
+    want = {}
+    for path in sorted(by_file):
+        name = path.rsplit("/", 1)[-1][:-4]
+        cols = want.setdefault(name, [])
+        seen = {c.lower() for c, _ in cols}
+        for _, col, kind in sorted(by_file[path]):
+            if col.lower() not in seen:
+                cols.append((col, spark_types[kind]))
+                seen.add(col.lower())
+    got = {}
+    for r in ingest_jobs.describe_ingested_schema(spark, sf001).orderBy("table_name", "position").collect():
+        assert r["nullable"] is True
+        got.setdefault(r["table_name"], []).append((r["column_name"], r["data_type"]))
+    assert got == want
