@@ -38,6 +38,9 @@ def encode_messages(df: DataFrame, key_col: str | None = "row_id") -> DataFrame:
     return df.select(F.col(key_col), value) if key_col else df.select(value)
 
 
+CORRUPT_COLUMN = "_corrupt_record"
+
+
 def is_json_object(text: Column) -> Column:
     """True when the whole text is one JSON object (NaN and Infinity numbers allowed).
 
@@ -56,9 +59,15 @@ def decode_vitals(messages: DataFrame, value_col: str = "value", keep=("msg_offs
     Adds ``readable`` (whether the value was a JSON object).
     """
     text = F.col(value_col).cast("string")
-    # Typed parse: a field that does not fit its type is NULL on its own.
-    parsed = F.from_json(text, MESSAGE_SCHEMA)
-    readable = F.coalesce(is_json_object(text), F.lit(False))
+    # Typed parse: a field that does not fit its type is NULL on its own, and
+    # the record's text is kept aside whenever anything failed to parse. Only
+    # those few messages need a second, untyped parse to tell a whole JSON
+    # object (with odd values) from text that is not one.
+    parsed = F.from_json(text, f"{MESSAGE_SCHEMA}, {CORRUPT_COLUMN} string",
+                         {"columnNameOfCorruptRecord": CORRUPT_COLUMN})
+    clean = parsed.isNotNull() & parsed[CORRUPT_COLUMN].isNull()
+    braces = text.rlike(r"(?s)^\s*\{.*\}\s*$")
+    readable = F.coalesce(braces & (clean | is_json_object(text)), F.lit(False))
     kept = [F.col(k) for k in keep if k in messages.columns]
     out = messages.select(*kept, readable.alias("readable"), parsed.alias("_m"))
     fields = {f: F.when(F.col("readable"), F.col(f"_m.{f}")) for f in MESSAGE_FIELDS}
