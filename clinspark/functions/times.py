@@ -77,9 +77,14 @@ def length_of_stay(admit, disch) -> Column:
     return (utc_day_number(disch) - utc_day_number(admit)).cast("int")
 
 
+def micros_between(start, end) -> Column:
+    """Signed microseconds from ``start`` to ``end`` (exact)."""
+    return F.unix_micros(_col(end)) - F.unix_micros(_col(start))
+
+
 def seconds_between(start, end) -> Column:
-    """Signed seconds from ``start`` to ``end``."""
-    return F.unix_seconds(_col(end)) - F.unix_seconds(_col(start))
+    """Signed seconds from ``start`` to ``end``, fractions of a second included."""
+    return micros_between(start, end) / F.lit(1000000.0)
 
 
 def days_between(start, end) -> Column:
@@ -94,7 +99,7 @@ def age_at_admission(dob, admit) -> Column:
 
 def whole_days_between(start, end) -> Column:
     """Elapsed whole days, rounded down (a minute short of a day is 0; -1 minute is -1)."""
-    return floor_div(seconds_between(start, end), F.lit(SECONDS_PER_DAY))
+    return floor_div(micros_between(start, end), F.lit(SECONDS_PER_DAY * 1000000))
 
 
 def age_at_death(dob, dod) -> Column:

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinspark.functions.times import parse_extract_time, seconds_between
+from clinspark.functions.times import micros_between, parse_extract_time, seconds_between
 from clinspark.operators.cohorts import distinct_rows
 from clinspark.sources.schemas import TEXT_TIME_COLUMNS
 
@@ -37,7 +37,8 @@ def late_chart_rows(chart: DataFrame, hours: int = 24) -> DataFrame:
     # Copies are whole-row duplicates, so filtering before removing them is
     # equivalent and shrinks the de-duplication shuffle to the late rows.
     late = chart.select("row_id", "icustay_id", "charttime", "storetime").filter(
-        F.col("charttime").isNotNull() & F.col("storetime").isNotNull() & (delay > hours * 3600))
+        F.col("charttime").isNotNull() & F.col("storetime").isNotNull()
+        & (micros_between("charttime", "storetime") > hours * 3600 * 1000000))
     return distinct_rows(late).withColumn("delay_hours", delay / F.lit(3600.0))
 
 

@@ -132,3 +132,12 @@ def test_floor_and_ceil_division_are_exact(spark):
     df = spark.createDataFrame(rows, "a long, b long")
     got = [(r[0], r[1]) for r in df.select(floor_div("a", "b"), ceil_div("a", "b")).collect()]
     assert got == [(a // b, -((-a) // b)) for a, b in rows]
+
+
+def test_durations_keep_fractions_of_a_second(spark):
+    from clinspark.functions.times import seconds_between, whole_days_between
+    df = spark.createDataFrame([(dt.datetime(2101, 1, 1, 0, 0, 0), dt.datetime(2101, 1, 2, 0, 0, 0, 500000)),
+                                (dt.datetime(2101, 1, 2, 0, 0, 0, 1), dt.datetime(2101, 1, 1))],
+                               "a timestamp, b timestamp")
+    got = df.select(seconds_between("a", "b"), whole_days_between("a", "b")).collect()
+    assert [tuple(r) for r in got] == [(86400.5, 1), (-86400.000001, -2)]
