@@ -91,3 +91,11 @@ def test_smallest_rows_equals_sorted_limit(spark):
     for n in (0, 1, 3, 4, 6, 500, 2999, 3005, 3006, 3007, 5000):
         got = sorted([tuple(r) for r in reports.smallest_rows(df, "row_id", n, buckets=16).collect()], key=key)
         assert got == ordered[:n], n
+
+
+def test_command_line_runner_writes_a_job_result(spark, sf0001):
+    from clinspark.__main__ import main
+    out = tempfile.mkdtemp(prefix="cli-") + "/out"
+    main(["icu.careunit_changes", sf0001, "--output", out])
+    from clinspark.plans import icu
+    assert spark.read.parquet(out).count() == icu.careunit_changes(spark, sf0001).count()
