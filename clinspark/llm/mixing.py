@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from clinspark.llm.common import materialise, split_words
 
-ROWS_PER_RANGE = 20_000
+ROWS_PER_RANGE = 2_000
 
 
 def source_targets(sizes: dict[str | None, int], weights: dict[str | None, float], most_passes: int = 3) -> dict[str | None, float]:
