@@ -13,40 +13,26 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from clinspark.llm.common import by_size
+from clinspark.llm.common import materialise
 
 LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*+")
 JAVA_LETTERS = r"\p{L}[\p{L}\p{M}]*+"
 LONGEST_GRAM = 4
-HELD_WORDS = 500_000
+HELD_WORDS = 200_000
 UNDETERMINED = "und"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Languages in order, and for each known word or n-gram its log frequency in each."""
+    """Languages in order; known words and n-grams, each with its row of log frequencies per language."""
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
-
-
-def _log_frequencies(counts: DataFrame, languages: list[str], most: int) -> dict[str, np.ndarray]:
-    """Smoothed log frequencies per language of the ``most`` frequent units of each."""
-    totals = {r["lang"]: (r["n"], r["units"]) for r in counts.groupBy("lang").agg(F.sum("n").alias("n"), F.count("*").alias("units")).collect()}
-    per_lang = F.row_number().over(_by_frequency())
-    kept = counts.withColumn("place", per_lang).where(F.col("place") <= most).select("unit").distinct()
-    rows = counts.join(kept, "unit").groupBy("unit").agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("n")).collect()
-    size = np.array([sum(totals.get(lang, (0, 0))) + 1 for lang in languages], dtype=float)
-    return {r["unit"]: np.log((np.array([r["n"].get(lang, 0) for lang in languages]) + 1) / size).astype(np.float32) for r in rows}
-
-
-def _by_frequency():
-    from pyspark.sql import Window
-
-    return Window.partitionBy("lang").orderBy(F.desc("n"), "unit")
+    words: list[str]
+    word_scores: np.ndarray
+    grams: list[str]
+    gram_scores: np.ndarray
 
 
 def fit(labelled: DataFrame, docs_per_language: int = 10_000, known_words: int = 50_000, known_grams: int = 20_000,
@@ -60,33 +46,48 @@ def fit(labelled: DataFrame, docs_per_language: int = 10_000, known_words: int =
     """
     labelled = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    if not sizes:
+        return LanguageModel([], [], np.zeros((0, 0)), [], np.zeros((0, 0)))
     languages = sorted(sizes)
-    share = F.element_at(F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, docs_per_language / sizes[lang]))]), F.col("lang")) if sizes else F.lit(1.0)
+    share = F.element_at(F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, docs_per_language / sizes[lang]))]), F.col("lang"))
     chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
-    words = (chosen.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(JAVA_LETTERS), F.lit(0))).alias("unit"))
-             .groupBy("lang", "unit").agg(F.count("*").alias("n")).persist())
-    padded = F.concat(F.lit(" "), F.col("unit"), F.lit(" "))
-    grams = {}
-    for size in range(1, LONGEST_GRAM + 1):
-        starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.length(padded) - size + 1))
-        pieces = words.select("lang", "n", F.explode(F.transform(starts, lambda at: F.substring(padded, at, F.lit(size)))).alias("unit"))
-        grams |= _log_frequencies(pieces.groupBy("lang", "unit").agg(F.sum("n").alias("n")), languages, known_grams)
-    known = _log_frequencies(words, languages, known_words)
-    words.unpersist()
-    return LanguageModel(languages, known, grams)
+    words = (chosen.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(JAVA_LETTERS), F.lit(0))).alias("word"))
+             .groupBy("lang", "word").agg(F.count("*").alias("n")))
+
+    # Size 0 stands for whole words; blanks mark where a word begins and ends.
+    padded = F.concat(F.lit(" "), F.col("word"), F.lit(" "))
+    grams = lambda size: F.transform(F.sequence(F.lit(1), F.length(padded) - size + 1), lambda at: F.struct(
+        F.lit(size).alias("size"), F.substring(padded, at, F.lit(size)).alias("unit")))
+    # A padded word has three characters at least.
+    longest = F.when(F.length(padded) >= LONGEST_GRAM, grams(LONGEST_GRAM)).otherwise(F.array().cast("array<struct<size:int,unit:string>>"))
+    units = F.concat(F.array(F.struct(F.lit(0).alias("size"), F.col("word").alias("unit"))), *[grams(n) for n in range(1, LONGEST_GRAM)], longest)
+    counts = materialise(words.select("lang", "n", F.explode(units).alias("u")).groupBy("u.size", "u.unit", "lang").agg(F.sum("n").alias("n")))
+
+    totals = {(r["size"], r["lang"]): r["total"] for r in counts.groupBy("size", "lang").agg((F.sum("n") + F.count("*") + 1).alias("total")).collect()}
+    by_frequency = Window.partitionBy("size", "lang").orderBy(F.desc("n"), "unit")
+    kept = (counts.withColumn("place", F.row_number().over(by_frequency)).groupBy("size", "unit")
+            .agg(F.min("place").alias("place"), *[F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).alias(f"n{i}") for i, lang in enumerate(languages)])
+            .where(F.col("place") <= F.when(F.col("size") == 0, known_words).otherwise(known_grams)).orderBy("size", "unit").toArrow())
+    size = kept["size"].to_numpy()
+    seen = np.column_stack([kept[f"n{i}"].to_numpy() for i in range(len(languages))])
+    total = np.array([[totals.get((n, lang), 1) for lang in languages] for n in range(LONGEST_GRAM + 1)], dtype=float)
+    scores, names, first = np.log((seen + 1) / total[size]).astype(np.float32), kept["unit"].to_pylist(), int(np.searchsorted(size, 1))
+    return LanguageModel(languages, names[:first], scores[:first], names[first:], scores[first:])
 
 
 class Predictor:
     """Scores texts with a fitted model; keeps the scores of words it has met."""
 
     def __init__(self, model: LanguageModel):
-        self.model = model
+        self.languages = model.languages
+        self.words, self.word_scores = dict(zip(model.words, range(len(model.words)))), model.word_scores
+        self.grams, self.gram_scores = dict(zip(model.grams, range(len(model.grams)))), model.gram_scores
         self.places: dict[str, int] = {}
         self.scores = np.zeros((1 << 12, len(model.languages)), dtype=np.float32)
 
     def _backed_off(self, word: str) -> np.ndarray:
         """Mean score of the n-grams that cover an unseen word, each as long as is known."""
-        padded, grams, found, at = f" {word} ", self.model.grams, [], 0
+        padded, grams, found, at = f" {word} ", self.grams, [], 0
         while at < len(padded):
             for size in range(min(LONGEST_GRAM, len(padded) - at), 0, -1):
                 known = grams.get(padded[at:at + size])
@@ -95,21 +96,21 @@ class Predictor:
                     break
             # A longer n-gram has covered the characters up to its last one.
             at += max(1, size - 1)
-        return np.mean(found, axis=0) if found else np.zeros(len(self.model.languages), dtype=np.float32)
+        return self.gram_scores[found].mean(axis=0) if found else np.zeros(len(self.languages), dtype=np.float32)
 
     def _place(self, word: str) -> int:
         place = len(self.places)
         if place == len(self.scores):
             self.scores = np.concatenate([self.scores, np.zeros_like(self.scores)])
-        known = self.model.words.get(word)
-        self.scores[place] = self._backed_off(word) if known is None else known
+        known = self.words.get(word)
+        self.scores[place] = self._backed_off(word) if known is None else self.word_scores[known]
         self.places[word] = place
         return place
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability against the others, per word."""
         words = LETTERS.findall((text or "").lower())
-        if not words or not self.model.languages:
+        if not words or not self.languages:
             return UNDETERMINED, 0.0
         if len(self.places) > HELD_WORDS:
             self.places.clear()
@@ -117,7 +118,7 @@ class Predictor:
         at = [p if (p := get(w)) is not None else place(w) for w in words]
         mean = self.scores[at].mean(axis=0, dtype=np.float64)
         odds = np.exp(mean - mean.max())
-        return self.model.languages[int(mean.argmax())], float(odds.max() / odds.sum())
+        return self.languages[int(mean.argmax())], float(odds.max() / odds.sum())
 
 
 def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
