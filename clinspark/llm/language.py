@@ -137,7 +137,8 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text", keep
             yield pd.DataFrame([predictor.predict(t) for t in texts], columns=["lang_pred", "score"])
 
     kept = [c for c in (keep or docs.columns) if c not in ("lang_pred", "score")]
-    found = docs.withColumn("predicted_language", predicted(F.col(text_col)))
+    # Declared nondeterministic, or a later filter on the result would run the prediction twice.
+    found = docs.withColumn("predicted_language", predicted.asNondeterministic()(F.col(text_col)))
     return found.select(*kept, "predicted_language.lang_pred", "predicted_language.score")
 
 
