@@ -138,8 +138,8 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text", keep
 
     kept = [c for c in (keep or docs.columns) if c not in ("lang_pred", "score")]
     # Declared nondeterministic, or a later filter on the result would run the prediction twice.
-    found = docs.withColumn("predicted_language", predicted.asNondeterministic()(F.col(text_col)))
-    return found.select(*kept, "predicted_language.lang_pred", "predicted_language.score")
+    found = docs.withColumn("_predicted", predicted.asNondeterministic()(F.col(text_col)))
+    return found.select(*kept, "_predicted.lang_pred", "_predicted.score")
 
 
 def is_held_out(id_col: Column) -> Column:

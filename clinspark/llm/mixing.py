@@ -89,10 +89,10 @@ def apply_mixture(docs: DataFrame, weights: dict[str | None, float] | None = Non
              .where("taken > 0"))
     left = F.col("taken") - (F.col("copy") - 1) * F.col("size")
     copies = (words.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.ceil(F.col("taken") / F.col("size")))))
-              .select(F.col("id").alias("mixed_id"), F.when(left < F.col("size"), F.ceil(left / F.col("rows"))).alias("cut_to")))
-    cut = F.array_join(F.slice(split_words(F.col("text")), F.lit(1), F.col("cut_to").cast("int")), " ")
-    joined = (docs.join(copies, F.col("doc_id") == F.col("mixed_id"))
-              .withColumn("text", F.when(F.col("cut_to").isNull(), F.col("text")).otherwise(cut)))
+              .select(F.col("id").alias("_mixed_id"), F.when(left < F.col("size"), F.ceil(left / F.col("rows"))).alias("_cut_to")))
+    cut = F.array_join(F.slice(split_words(F.col("text")), F.lit(1), F.col("_cut_to").cast("int")), " ")
+    joined = (docs.join(copies, F.col("doc_id") == F.col("_mixed_id"))
+              .withColumn("text", F.when(F.col("_cut_to").isNull(), F.col("text")).otherwise(cut)))
     if "n_chars" in docs.columns:
-        joined = joined.withColumn("n_chars", F.when(F.col("cut_to").isNull(), F.col("n_chars")).otherwise(F.length("text")))
+        joined = joined.withColumn("n_chars", F.when(F.col("_cut_to").isNull(), F.col("n_chars")).otherwise(F.length("text")))
     return joined.select(*docs.columns)

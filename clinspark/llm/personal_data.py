@@ -144,13 +144,15 @@ def classifier(spans: DataFrame) -> Column:
     for r in counted:
         patterns[r["kind"], *(r[v] for v in LABELERS)] += r["count"]
     likely, _ = reliabilities(patterns)
-    sums: dict[tuple, list[float]] = defaultdict(lambda: [1.0, 1.0])
+    sums: dict[tuple, list[float]] = defaultdict(lambda: [0.0, 0.0])
     for r in counted:
         true = likely[r["kind"], *(r[v] for v in LABELERS)]
         for key in [(r["kind"],), *((r["kind"], f, r[f]) for f in features)]:
             sums[key][0] += r["count"] * true
             sums[key][1] += r["count"] * (1 - true)
-    odds = {key: math.log(true / false) for key, (true, false) in sums.items()}
+    # A feature met in few spans changes little: two imagined spans are as likely personal as the kind is.
+    share = {key[0]: (true + 1) / (true + false + 2) for key, (true, false) in sums.items() if len(key) == 1}
+    odds = {key: math.log((true + 2 * share[key[0]]) / (false + 2 * (1 - share[key[0]]))) for key, (true, false) in sums.items()}
     value = F.lit(0.0)
     for key, of_kind in odds.items():
         if len(key) == 1:
@@ -183,14 +185,14 @@ def redact(docs: DataFrame) -> DataFrame:
 
     Overlapping spans become one, named after the first. ``n_chars`` follows the text.
     """
-    found = (find_personal_data(docs).where(F.size("spans") > 0).groupBy(F.col("id").alias("span_id")).agg(F.first("spans").alias("spans")))
+    found = (find_personal_data(docs).where(F.size("spans") > 0).groupBy(F.col("id").alias("_span_id")).agg(F.first("spans").alias("_spans")))
     between = lambda s: F.substring(F.col("text"), (s["covered"] + 1).cast("int"), (s["start"] - s["covered"]).cast("int"))
-    pieces = F.transform("spans", lambda s: F.when(s["start"] < s["covered"], "").otherwise(
+    pieces = F.transform("_spans", lambda s: F.when(s["start"] < s["covered"], "").otherwise(
         F.concat(between(s), F.lit("["), F.upper(s["kind"]), F.lit("]"))))
-    rest = F.substring(F.col("text"), (F.array_max(F.transform("spans", lambda s: s["end"])) + 1).cast("int"), F.length("text"))
-    joined = docs.join(found, F.col("doc_id") == F.col("span_id"), "left")
-    clean = F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.concat(F.array_join(pieces, ""), rest))
+    rest = F.substring(F.col("text"), (F.array_max(F.transform("_spans", lambda s: s["end"])) + 1).cast("int"), F.length("text"))
+    joined = docs.join(found, F.col("doc_id") == F.col("_span_id"), "left")
+    clean = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.concat(F.array_join(pieces, ""), rest))
     joined = joined.withColumn("text", clean)
     if "n_chars" in docs.columns:
-        joined = joined.withColumn("n_chars", F.when(F.col("spans").isNull(), F.col("n_chars")).otherwise(F.length("text")))
+        joined = joined.withColumn("n_chars", F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(F.length("text")))
     return joined.select(*docs.columns)

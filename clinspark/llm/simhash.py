@@ -162,8 +162,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """``docs`` with only the smallest ``doc_id`` of each group of near duplicates."""
     found = near_duplicates(docs, shingle_words, max_bits)
-    kept = found.where("id <=> component").groupBy("id").count().withColumnRenamed("id", "kept_id")
+    kept = found.where("id <=> component").groupBy("id").count().withColumnRenamed("id", "_kept_id")
     kept = materialise(kept)
-    out = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    out = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept_id")), "left_semi")
     # A repeated id means a row stored twice; one of its copies stays.
     return out if kept.where("count > 1").isEmpty() else out.dropDuplicates(["doc_id"])
