@@ -25,7 +25,7 @@ def nan_to_null(c) -> Column:
 def floor_div(a, b) -> Column:
     """Integer division rounded down (exact for 64-bit integers, negative values included)."""
     a, b = _col(a), _col(b)
-    return ((a - F.pmod(a, b)) / b).cast("bigint")
+    return F.call_function("div", a - F.pmod(a, b), b)
 
 
 def ceil_div(a, b) -> Column:

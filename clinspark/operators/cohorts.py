@@ -52,9 +52,8 @@ def typed_patients(pat: DataFrame) -> DataFrame:
 
 def admission_stays(adm: DataFrame) -> DataFrame:
     """One row per distinct admission row with parsed times and calendar-day stay."""
-    a = distinct_rows(adm.select("row_id", "subject_id", "hadm_id", "admittime", "dischtime"))
-    return (a.withColumns({"admittime": parse_extract_time("admittime"),
-                           "dischtime": parse_extract_time("dischtime")})
+    return (distinct_rows(adm.select("row_id", "subject_id", "hadm_id", parse_extract_time("admittime").alias("admittime"),
+                                     parse_extract_time("dischtime").alias("dischtime")))
              .withColumn("length_of_stay", length_of_stay("admittime", "dischtime")))
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinspark.functions.types import SPARK_TYPES, cast_text, guessed_type, value_type_flags
@@ -24,6 +24,9 @@ log = logging.getLogger(__name__)
 CSV_SUFFIX = ".csv"
 
 
+REJECTED_CELLS = "rejected_cells"
+
+
 def csv_lines(lines: DataFrame) -> DataFrame:
     """Lines of .csv files with their folder, file name and table name."""
     name = F.regexp_extract("file_path", r"([^/]*)$", 1)
@@ -120,24 +123,43 @@ def _ddl(columns: list[tuple[str, str]]) -> str:
     return ", ".join(f"`{c}` {SPARK_TYPES[t]}" for c, t in columns)
 
 
-def table_rows(lines: DataFrame, plan: TablePlan, width: int) -> DataFrame:
-    """Typed rows of all data lines of a table's files, matched to columns by header name."""
-    csv = csv_lines(lines).filter(F.col("file_path").isin(plan.files))
+def with_headers(csv: DataFrame, spread: int = 16) -> DataFrame:
+    """Data lines of CSV files, each with its file's lower-case column names in ``_header``.
+
+    The lines of one file are dealt to ``spread`` groups, as one file may hold most of them.
+    """
     headers = (csv.filter(F.col("line_no") == 1)
-               .select("file_path", F.transform(F.split("line", ",", -1), lambda x: F.lower(x)).alias("_header")))
-    data = (csv.filter(F.col("line_no") > 1)
-               .join(headers, "file_path", "inner")
-               .select("_header", csv_fields(F.col("line"), width).alias("_fields")))
-    cols = []
-    for name, kind in plan.columns:
-        pos = F.array_position("_header", F.lit(name.lower()))
-        text = F.when(pos > 0, F.get("_fields", (pos - 1).cast("int")))
-        cols.append(cast_text(text, kind).cast(SPARK_TYPES[kind]).alias(name))
-    return data.select(*cols)
+               .select("file_path", F.transform(F.split("line", ",", -1), lambda x: F.lower(F.trim(x))).alias("_header"))
+               .withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(spread - 1)))))
+    return csv.filter(F.col("line_no") > 1).withColumn("_part", (F.col("line_no") % spread).cast("int")).join(headers, ["file_path", "_part"])
+
+
+def named_field(name: str, fields: Column | str = "_fields") -> Column:
+    """The text of the column ``name`` in a line's fields, wherever its file has it."""
+    place = F.array_position("_header", F.lit(name.lower()))
+    return F.when(place > 0, F.get(fields, (place - 1).cast("int")))
+
+
+def table_rows(lines: DataFrame, plan: TablePlan, width: int) -> DataFrame:
+    """Typed rows of all data lines of a table's files, matched to columns by header name.
+
+    ``_rejected`` lists the cells (column and text) that their column's type can't hold.
+    """
+    data = (with_headers(csv_lines(lines).filter(F.col("table_name") == plan.name))
+            .select("file_path", "line_no", "_header", csv_fields(F.col("line"), width).alias("_fields")))
+    typed = {name: cast_text(named_field(name), kind).cast(SPARK_TYPES[kind]) for name, kind in plan.columns}
+    unfit = [F.when(typed[name].isNull() & (named_field(name) != ""), F.struct(F.lit(name).alias("column_name"), named_field(name).alias("value")))
+             for name in typed]
+    return data.select("file_path", "line_no", *[c.alias(name) for name, c in typed.items()],
+                       F.array_compact(F.array(*unfit)).alias("_rejected"))
 
 
 def load_table(spark: SparkSession, lines: DataFrame, plan: TablePlan, database: str, width: int) -> None:
-    """Create the table if absent, add the columns its files bring, append the rows by name."""
+    """Create the table if absent, add the columns its files bring, append the rows by name.
+
+    Cells that their column's type can't hold are NULL in the table and kept, as text, in
+    the table ``rejected_cells`` of the same database.
+    """
     full = f"{database}.{plan.name}"
     first = plan.adds[plan.files[0]]
     spark.sql(f"CREATE TABLE IF NOT EXISTS {full} ({_ddl(first)}) USING parquet")
@@ -151,6 +173,11 @@ def load_table(spark: SparkSession, lines: DataFrame, plan: TablePlan, database:
     aligned = rows.select(*[F.col(lookup[c.lower()]) if c.lower() in lookup
                             else F.lit(None).alias(c) for c in target_cols])
     aligned.write.insertInto(full)
+    rejected = (rows.select(F.lit(plan.name).alias("table_name"), "file_path", F.col("line_no").cast("bigint").alias("line_no"),
+                            F.explode("_rejected").alias("cell")).select("table_name", "file_path", "line_no", "cell.*"))
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{REJECTED_CELLS} "
+              "(table_name string, file_path string, line_no bigint, column_name string, value string) USING parquet")
+    rejected.write.insertInto(f"{database}.{REJECTED_CELLS}")
 
 
 def ingest_lines(spark: SparkSession, lines: DataFrame, database: str, sample_rows: int = 10) -> DataFrame:

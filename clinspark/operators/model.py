@@ -32,11 +32,9 @@ def readmission_dataset(adm: DataFrame, pat: DataFrame, days: int = READMISSION_
     Copies count once in each table. Columns: row_id, hadm_id, subject_id,
     readmission_label, gender, admission_type, approx_age.
     """
-    a = distinct_rows(adm.select("row_id", "subject_id", "hadm_id", "admittime", "dischtime",
-                                 "admission_type"))
-    a = a.withColumns({"admittime": parse_extract_time("admittime"),
-                       "dischtime": parse_extract_time("dischtime")})
-    a = next_admission(a)
+    a = next_admission(distinct_rows(adm.select(
+        "row_id", "subject_id", "hadm_id", parse_extract_time("admittime").alias("admittime"),
+        parse_extract_time("dischtime").alias("dischtime"), "admission_type")))
     gap = days_between("dischtime", "next_admission_time")
     a = a.withColumn(LABEL, F.when(gap.between(0, days), 1).otherwise(0))
     p = distinct_rows(pat.select(F.col("row_id").alias("patient_row_id"), "subject_id", "gender", "dob"),
@@ -88,15 +86,9 @@ def category_indexes(df: DataFrame, cols=CATEGORY_COLUMNS) -> DataFrame:
     This is the order ``StringIndexer(stringOrderType='frequencyDesc')`` uses.
     The window runs over the distinct values of a categorical column.
     """
-    parts = []
-    for c in cols:
-        counts = (df.filter(F.col(c).isNotNull()).groupBy(F.col(c).alias("category"))
-                    .agg(F.count(F.lit(1)).alias("frequency"))
-                    .withColumn("column_name", F.lit(c)))
-        parts.append(counts)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    values = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("category")) for c in cols])
+    out = (df.select(F.explode(values).alias("v")).select("v.*").filter(F.col("category").isNotNull())
+             .groupBy("column_name", "category").agg(F.count(F.lit(1)).alias("frequency")))
     w = Window.partitionBy("column_name").orderBy(F.col("frequency").desc(), F.col("category").asc())
     return out.withColumn("category_index", (F.row_number().over(w) - 1).cast("double")).select(
         "column_name", "category", "frequency", "category_index")

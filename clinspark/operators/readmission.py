@@ -26,29 +26,27 @@ def next_admission(adm: DataFrame) -> DataFrame:
                             "admittime", "next_admission_time")
 
 
-def readmission_labels(adm: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
+def readmission_labels(adm: DataFrame, days: int = READMISSION_DAYS, keep: tuple[str, ...] = ()) -> DataFrame:
     """Label each distinct admission row 1 when the next admission starts 0..days after discharge.
 
     ``days_to_next_admit`` is signed and fractional; NULL gaps, overlapping
-    stays and last admissions are labelled 0.
+    stays and last admissions are labelled 0. Columns named in ``keep`` are carried along.
     """
-    a = distinct_rows(adm.select("row_id", "subject_id", "hadm_id", "admittime", "dischtime"))
-    a = a.withColumns({"admittime": parse_extract_time("admittime"),
-                       "dischtime": parse_extract_time("dischtime")})
-    a = next_admission(a)
+    # Times are parsed before copies are removed: rows of numbers and times need no sorting for that.
+    a = next_admission(distinct_rows(adm.select(
+        "row_id", "subject_id", "hadm_id", parse_extract_time("admittime").alias("admittime"),
+        parse_extract_time("dischtime").alias("dischtime"), *keep)))
     gap = days_between("dischtime", "next_admission_time")
     return (a.withColumn("days_to_next_admit", gap)
              .withColumn("readmission_label",
                          F.when(F.col("days_to_next_admit").between(0, days), 1).otherwise(0))
              .select("row_id", "subject_id", "hadm_id", "next_admission_time", "days_to_next_admit",
-                     "readmission_label"))
+                     "readmission_label", *keep))
 
 
-def readmission_rate_by_admission_type(labels: DataFrame, adm: DataFrame) -> DataFrame:
-    """Admissions, readmissions and rate per stored admission type."""
-    types = distinct_rows(adm.select("row_id", "admission_type"))
-    return (labels.select("row_id", "readmission_label").join(types, "row_id", "inner")
-                  .groupBy("admission_type")
+def readmission_rate_by_admission_type(labels: DataFrame) -> DataFrame:
+    """Admissions, readmissions and rate per stored admission type, which ``labels`` must carry."""
+    return (labels.groupBy("admission_type")
                   .agg(F.count(F.lit(1)).alias("admissions"),
                        F.sum("readmission_label").cast("bigint").alias("readmissions"))
                   .withColumn("readmission_rate_percentage",

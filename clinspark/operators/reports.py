@@ -320,21 +320,12 @@ def clean_codes(dx: DataFrame) -> DataFrame:
 
 
 def diagnosis_code_frequency(dx: DataFrame) -> DataFrame:
-    """Rows, distinct admissions and distinct patients per trimmed code.
-
-    Distinct counts run as two-level aggregations (by code and id, then by
-    code), which keep partial aggregation and spread a frequent code.
-    """
-    d = clean_codes(dx)
-    rows = d.groupBy("icd9_code").agg(F.count(F.lit(1)).alias("diagnosis_rows"))
-    adms = (d.filter(F.col("hadm_id").isNotNull()).select("icd9_code", "hadm_id").distinct()
-             .groupBy("icd9_code").agg(F.count(F.lit(1)).alias("admissions")))
-    pats = (d.filter(F.col("subject_id").isNotNull()).select("icd9_code", "subject_id").distinct()
-             .groupBy("icd9_code").agg(F.count(F.lit(1)).alias("patients")))
-    return (rows.join(adms, "icd9_code", "left").join(pats, "icd9_code", "left")
-                .select("icd9_code", "diagnosis_rows",
-                        F.coalesce("admissions", F.lit(0)).cast("bigint").alias("admissions"),
-                        F.coalesce("patients", F.lit(0)).cast("bigint").alias("patients")))
+    """Rows, distinct admissions and distinct patients per trimmed code; stored copies count once."""
+    codes = (dx.select("row_id", "hadm_id", "subject_id", trimmed_code("icd9_code").alias("icd9_code"))
+               .filter(F.col("icd9_code").isNotNull()))
+    return codes.groupBy("icd9_code").agg(F.count_distinct("row_id").alias("diagnosis_rows"),
+                                          F.count_distinct("hadm_id").alias("admissions"),
+                                          F.count_distinct("subject_id").alias("patients"))
 
 
 def approx_patients_per_code(dx: DataFrame, lg_config_k: int = 12) -> DataFrame:
@@ -381,3 +372,16 @@ def smallest_rows(df: DataFrame, col: str, n: int, buckets: int = 4096) -> DataF
             below += row["n"]
     need = n - below
     return df.filter(F.col(col) < lo).unionByName(df.filter(F.col(col) == lo).limit(need))
+
+
+def careunit_transfer_flow(icu: DataFrame) -> DataFrame:
+    """ICU stays that moved to another care unit, per day (UTC) and pair of units.
+
+    The day is that of ``outtime``, the first recorded time at which a stay is known to be
+    in its last unit; moves without it have no day.
+    """
+    day = F.date_from_unix_date(floor_div(F.unix_seconds("outtime"), F.lit(86400).cast("bigint")).cast("int"))
+    return (icu.filter(F.col("first_careunit") != F.col("last_careunit"))
+               .groupBy(day.alias("flow_date"), F.col("first_careunit").alias("from_careunit"),
+                        F.col("last_careunit").alias("to_careunit"))
+               .agg(F.count(F.lit(1)).alias("stays")))

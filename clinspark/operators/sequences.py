@@ -30,14 +30,14 @@ def gap_episodes(df: DataFrame, keys: list[str], time_col: str, value_col: str,
     most the gap. Both steps are windows plus aggregations; neither puts all
     rows of one key into a single task.
     """
-    t = F.unix_seconds(F.col(time_col))
+    t = F.unix_micros(F.col(time_col))
     rows = df.select(*keys, F.col(time_col).alias("_t"), t.alias("_ts"),
                      F.col(value_col).alias("_v"),
-                     floor_div(t, F.lit(bucket_seconds)).alias("_bucket"))
+                     floor_div(t, F.lit(bucket_seconds * 1_000_000).cast("bigint")).alias("_bucket"))
     w1 = Window.partitionBy(*keys, "_bucket").orderBy("_ts")
     rows = rows.withColumn(
         "_new", F.when(F.lag("_ts").over(w1).isNull()
-                       | (F.col("_ts") - F.lag("_ts").over(w1) > gap_seconds), 1).otherwise(0))
+                       | (F.col("_ts") - F.lag("_ts").over(w1) > gap_seconds * 1_000_000), 1).otherwise(0))
     rows = rows.withColumn("_local", F.sum("_new").over(w1.rowsBetween(Window.unboundedPreceding, 0)))
     fragments = (rows.groupBy(*keys, "_bucket", "_local")
                      .agg(F.min("_ts").alias("_first"), F.max("_ts").alias("_last"),
@@ -46,12 +46,12 @@ def gap_episodes(df: DataFrame, keys: list[str], time_col: str, value_col: str,
     w2 = Window.partitionBy(*keys).orderBy("_first")
     fragments = fragments.withColumn(
         "_new", F.when(F.lag("_last").over(w2).isNull()
-                       | (F.col("_first") - F.lag("_last").over(w2) > gap_seconds), 1).otherwise(0))
+                       | (F.col("_first") - F.lag("_last").over(w2) > gap_seconds * 1_000_000), 1).otherwise(0))
     fragments = fragments.withColumn(
         "_episode", F.sum("_new").over(w2.rowsBetween(Window.unboundedPreceding, 0)))
     return (fragments.groupBy(*keys, "_episode")
-                     .agg(F.timestamp_seconds(F.min("_first")).alias("episode_start"),
-                          F.timestamp_seconds(F.max("_last")).alias("episode_end"),
+                     .agg(F.timestamp_micros(F.min("_first")).alias("episode_start"),
+                          F.timestamp_micros(F.max("_last")).alias("episode_end"),
                           F.sum("_n").alias("readings"),
                           F.min("_min").alias("min_value"), F.max("_max").alias("max_value"))
                      .drop("_episode"))
@@ -65,22 +65,16 @@ def next_in_sequence(df: DataFrame, keys: list[str], order: list, time_col: str,
     ``time_col`` (NULL times sort first). Rows are split into (key, time
     bucket) groups; the next row is found inside the bucket by a window, and
     for the last row of a bucket it is the first row of the key's next
-    non-empty bucket, found by a window over one summary row per bucket.
+    non-empty bucket, found by a window over those last rows alone.
     """
     t = F.unix_seconds(F.col(time_col))
-    bucket = F.coalesce(floor_div(t, F.lit(bucket_seconds)), F.lit(-(2 ** 62))).alias("_bucket")
-    rows = df.withColumn("_bucket", bucket)
-    sort_cols = [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order]
-    w1 = Window.partitionBy(*keys, "_bucket").orderBy(*sort_cols)
-    rows = (rows.withColumn(out_col, F.lead(value_col).over(w1))
-                .withColumn("_last", F.lead(F.lit(1)).over(w1).isNull()))
-    names = [c if isinstance(c, str) else None for c in order]
-    if any(n is None for n in names):
-        raise ValueError("order must be column names")
-    head = F.min(F.struct(*[F.col(n) for n in names], F.col(value_col).alias("_value"))).alias("_head")
-    heads = rows.groupBy(*keys, "_bucket").agg(head)
-    w2 = Window.partitionBy(*keys).orderBy("_bucket")
-    following = heads.select(*keys, "_bucket", F.lead("_head._value").over(w2).alias("_next_head"))
-    return (rows.join(following, [*keys, "_bucket"], "left")
-                .withColumn(out_col, F.when(F.col("_last"), F.col("_next_head")).otherwise(F.col(out_col)))
-                .drop("_bucket", "_last", "_next_head"))
+    bucket = F.coalesce(floor_div(t, F.lit(bucket_seconds).cast("bigint")), F.lit(-(2 ** 62)))
+    inside = Window.partitionBy(*keys, "_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    rows = (df.withColumn("_bucket", bucket)
+              .withColumn(out_col, F.lead(value_col).over(inside))
+              .withColumn("_last", F.lead(F.lit(1)).over(inside).isNull())
+              .withColumn("_first_value", F.first(value_col).over(inside)))
+    # One row per bucket, its last, still lacks its successor: the first row of the next bucket.
+    across = Window.partitionBy(*keys).orderBy("_bucket")
+    last = rows.filter("_last").withColumn(out_col, F.lead("_first_value").over(across))
+    return rows.filter("NOT _last").unionByName(last).drop("_bucket", "_last", "_first_value")

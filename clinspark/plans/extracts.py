@@ -14,7 +14,7 @@ from clinspark.sources.warehouse import write_key_value
 
 def patient_lines(lines: DataFrame) -> DataFrame:
     """Lines of PATIENTS.csv files (any batch folder)."""
-    return lines.filter(F.col("file_path").endswith("/PATIENTS.csv") | (F.col("file_path") == "PATIENTS.csv"))
+    return lines.filter(F.col("file_path").endswith("/PATIENTS.csv"))
 
 
 def note_lines(lines: DataFrame) -> DataFrame:

@@ -78,3 +78,15 @@ h AS (SELECT first_careunit, unnest(range(a, b)) AS h FROM s)
 SELECT first_careunit, to_timestamp(h * 3600) AS hour_start, count(*) AS stays_present
 FROM h GROUP BY first_careunit, h
 """
+
+
+def careunit_transfer_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """ICU stays moving between care units per day."""
+    (icu,) = tables(spark, folder, "icustays")
+    return reports.careunit_transfer_flow(icu)
+
+
+CAREUNIT_TRANSFER_FLOW_SQL = """
+SELECT CAST(outtime AT TIME ZONE 'UTC' AS DATE) AS flow_date, first_careunit AS from_careunit, last_careunit AS to_careunit, count(*) AS stays
+FROM icustays WHERE first_careunit <> last_careunit GROUP BY ALL
+"""

@@ -37,21 +37,14 @@ def ingest_folder(spark: SparkSession, path: str, database: str | None = None) -
     Each file is read as text lines numbered within the file, then loaded
     like ``csv_folder_ingest``.
     """
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.csv")
-             .option("recursiveFileLookup", "false").load(path).select("path"))
-    paths = sorted(r["path"] for r in files.collect())
-    parts = []
-    for p in paths:
-        # Ids grow with the position in the file and partition 0 starts at the
-        # file's first line, so id + 1 is 1 for the header, up to 11 for the
-        # first ten data lines and larger for every later line.
-        text = spark.read.text(p).withColumn("line_no", F.monotonically_increasing_id() + 1)
-        parts.append(text.select(F.lit(p).alias("file_path"), "line_no", F.col("value").alias("line")))
-    if not parts:
-        return spark.createDataFrame([], "table_name string, files bigint, row_count bigint, column_count int")
-    lines = parts[0]
-    for part in parts[1:]:
-        lines = lines.unionByName(part)
+    text = (spark.read.option("pathGlobFilter", "*.csv").text(path)
+            .select(F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("_block"),
+                    F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line")))
+    # Ids grow by one from line to line of a file's first block, which holds the header and
+    # the sampled lines; all that matters of later lines is that their numbers are larger.
+    starts = text.filter(F.col("_block") == 0).groupBy("file_path").agg(F.min("_id").alias("_start"))
+    number = F.when(F.col("_block") == 0, F.col("_id") - F.col("_start") + 1).otherwise(F.col("_id") + (1 << 40))
+    lines = text.join(starts, "file_path").select("file_path", number.alias("line_no"), "line")
     return ingest.ingest_lines(spark, lines, database or fresh_database(spark))
 
 
@@ -77,16 +70,9 @@ def service_transfers(spark: SparkSession, folder: str) -> DataFrame:
     """
     (lines,) = tables(spark, folder, "extract_lines")
     services = ingest.csv_lines(lines).filter(F.col("file_name") == "SERVICES.csv")
-    header = (services.filter(F.col("line_no") == 1)
-              .select("file_path", F.transform(F.split("line", ",", -1), lambda x: F.lower(F.trim(x))).alias("h")))
-    data = services.filter(F.col("line_no") > 1).join(header, "file_path", "inner")
-    fields = ingest.csv_fields(F.col("line"), 16)
-
-    def field(name):
-        pos = F.array_position("h", F.lit(name))
-        return F.when(pos > 0, F.get(fields, (pos - 1).cast("int")))
-
-    moves = data.select(field("prev_service").alias("prev_service"), field("curr_service").alias("curr_service"))
+    width = services.filter(F.col("line_no") == 1).agg(F.max(F.size(F.split("line", ",", -1)))).first()[0] or 1
+    data = ingest.with_headers(services).withColumn("_fields", ingest.csv_fields(F.col("line"), width))
+    moves = data.select(*[ingest.named_field(name).alias(name) for name in ("prev_service", "curr_service")])
     return (moves.filter(F.col("curr_service").isNotNull())
                  .groupBy("prev_service", "curr_service").agg(F.count(F.lit(1)).alias("transfers")))
 

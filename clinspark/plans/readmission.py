@@ -36,7 +36,7 @@ FROM d
 def readmission_rate_by_admission_type(spark: SparkSession, folder: str) -> DataFrame:
     """Admissions, readmissions and rate per stored admission type."""
     (adm,) = tables(spark, folder, "admissions")
-    return readmission.readmission_rate_by_admission_type(readmission.readmission_labels(adm), adm)
+    return readmission.readmission_rate_by_admission_type(readmission.readmission_labels(adm, keep=("admission_type",)))
 
 
 READMISSION_RATE_BY_ADMISSION_TYPE_SQL = f"""

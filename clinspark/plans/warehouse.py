@@ -7,7 +7,6 @@ database is created below the session's shared folder for the run, so a
 
 from __future__ import annotations
 
-import hashlib
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,19 +88,11 @@ def _bucketed(spark: SparkSession, database: str, *names: str) -> list[DataFrame
 def _ensure_copies(spark: SparkSession, folder: str, database: str | None) -> str:
     """Database holding bucketed copies of ``folder``'s tables.
 
-    Without a database, the copies are written once per Spark application and
-    folder and then reused: paying the bucketing shuffle once for many
-    co-bucketed reports is the point of the layout.
+    A database that the caller names is used as it stands, so that many reports can
+    share its copies; without one, new copies are written, as the tables may have changed.
     """
-    if database is not None:
-        return database
-    digest = hashlib.sha1(f"{spark.sparkContext.applicationId}|{folder}".encode()).hexdigest()[:12]
-    database = f"clinspark_bucketed_{digest}"
-    done = spark.catalog.databaseExists(database) and all(
-        spark.catalog.tableExists(f"{database}.{n}{BUCKETED_SUFFIX}") for n in BUCKETED_TABLES)
-    if not done:
-        location = f"{run_dir(spark, 'bucketed')}/{database}.db"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
+    if database is None:
+        database = fresh_database(spark, "clinspark_bucketed")
         write_bucketed_copies(spark, folder, database)
     return database
 

@@ -2,9 +2,9 @@
 
 Extract files are comma-separated text with a header. Each table is declared
 with a fixed schema; values bind to columns by position and an unparsable
-cell reads as NULL. Identifiers are 64-bit integers. Times are declared as
-strings here because extracts write them as ``M/d/yyyy H:mm`` text; the typed
-views in ``clinspark.operators.cohorts`` parse them.
+cell reads as NULL. Identifiers are 64-bit integers. Times of patients and
+admissions are declared as strings because their extracts write them in several
+forms; the typed views in ``clinspark.operators.cohorts`` parse them.
 """
 
 from __future__ import annotations
@@ -19,19 +19,19 @@ TABLE_DDL = {
     "d_items": "row_id bigint, itemid int, label string, abbreviation string, dbsource string, "
                "linksto string, category string, unitname string, param_type string, conceptid int",
     "cptevents": "row_id bigint, subject_id bigint, hadm_id bigint, costcenter string, "
-                 "chartdate string, cpt_cd string, cpt_number int, cpt_suffix string, "
+                 "chartdate timestamp, cpt_cd string, cpt_number int, cpt_suffix string, "
                  "ticket_id_seq int, sectionheader string, subsectionheader string, description string",
     "drgcodes": "row_id bigint, subject_id bigint, hadm_id bigint, drg_type string, drg_code string, "
                 "description string, drg_severity smallint, drg_mortality smallint",
     "transfers": "row_id bigint, subject_id bigint, hadm_id bigint, icustay_id bigint, dbsource string, "
                  "eventtype string, prev_careunit string, curr_careunit string, prev_wardid int, "
-                 "curr_wardid int, intime string, outtime string, los double",
-    "services": "row_id bigint, subject_id bigint, hadm_id bigint, transfertime string, "
+                 "curr_wardid int, intime timestamp, outtime timestamp, los double",
+    "services": "row_id bigint, subject_id bigint, hadm_id bigint, transfertime timestamp, "
                 "prev_service string, curr_service string",
     "outputevents": "row_id bigint, subject_id bigint, hadm_id bigint, icustay_id bigint, "
-                    "charttime string, itemid int, value double, valueuom string, storetime string, "
+                    "charttime timestamp, itemid int, value double, valueuom string, storetime timestamp, "
                     "cgid int, stopped string, newbottle string, iserror string",
-    "labevents": "row_id bigint, subject_id bigint, hadm_id bigint, itemid int, charttime string, "
+    "labevents": "row_id bigint, subject_id bigint, hadm_id bigint, itemid int, charttime timestamp, "
                  "value string, valuenum double, valueuom string, flag string",
     "chartevents": "row_id bigint, subject_id bigint, hadm_id bigint, icustay_id bigint, itemid int, "
                    "charttime timestamp, storetime timestamp, cgid int, value string, valuenum double, "
@@ -45,9 +45,9 @@ TABLE_DDL = {
                "submit_careunit string, curr_wardid int, curr_careunit string, callout_wardid int, "
                "callout_service string, request_tele int, request_resp int, request_cdiff int, "
                "request_mrsa int, request_vre int, callout_status string, callout_outcome string, "
-               "discharge_wardid int, acknowledge_status string, createtime string, updatetime string, "
-               "acknowledgetime string, outcometime string, firstreservationtime string, "
-               "currentreservationtime string",
+               "discharge_wardid int, acknowledge_status string, createtime timestamp, updatetime timestamp, "
+               "acknowledgetime timestamp, outcometime timestamp, firstreservationtime timestamp, "
+               "currentreservationtime timestamp",
     "admissions": "row_id bigint, subject_id bigint, hadm_id bigint, admittime string, dischtime string, "
                   "deathtime string, admission_type string, admission_location string, "
                   "discharge_location string, insurance string, language string, religion string, "

@@ -43,15 +43,17 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def external_table(spark: SparkSession, name: str, path: str, table: str | None = None,
-                   header: bool = True) -> DataFrame:
+                   header: bool = True, time_format: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
     """Declare a CSV-backed table with its fixed schema, if absent, and return it.
 
     Values bind to the declared columns by position; a cell that does not
-    parse as its column's type reads as NULL.
+    parse as its column's type reads as NULL. Quoted fields may span lines;
+    ``time_format`` is how the files write times.
     """
     table = table or name
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({TABLE_DDL[name]}) USING csv "
-        f"OPTIONS (header '{str(header).lower()}', mode 'PERMISSIVE') LOCATION '{path}'"
+        f"OPTIONS (header '{str(header).lower()}', mode 'PERMISSIVE', multiLine 'true', escape '\"', "
+        f"timestampFormat '{time_format}') LOCATION '{path}'"
     )
     return spark.table(table)

@@ -137,11 +137,13 @@ def vital_alerts_hourly_stream(messages: DataFrame, sink: str, checkpoint: str,
     clock (``msg_ts``) is dropped instead.
     """
     _use_disk_state(messages.sparkSession)
-    decoded = decode_vitals(messages, keep=("msg_offset", "msg_ts")).filter(F.col("row_id").isNotNull())
+    # A message without row_id can't be matched with a resent one; its offset keeps it apart.
+    decoded = (decode_vitals(messages, keep=("msg_offset", "msg_ts"))
+               .withColumn("unnamed", F.when(F.col("row_id").isNull(), F.col("msg_offset"))))
     if resend_horizon:
-        unique = decoded.withWatermark("msg_ts", resend_horizon).dropDuplicatesWithinWatermark(["row_id"])
+        unique = decoded.withWatermark("msg_ts", resend_horizon).dropDuplicatesWithinWatermark(["row_id", "unnamed"])
     else:
-        unique = decoded.dropDuplicates(["row_id"])
+        unique = decoded.dropDuplicates(["row_id", "unnamed"])
     kept = (unique
             .filter(F.col("icustay_id").isNotNull() & F.col("charttime").isNotNull()
                     & F.col("itemid").isin([r[0] for r in rules])))

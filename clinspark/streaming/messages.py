@@ -44,10 +44,11 @@ CORRUPT_COLUMN = "_corrupt_record"
 def is_json_object(text: Column) -> Column:
     """True when the whole text is one JSON object (NaN and Infinity numbers allowed).
 
-    The parser stops after the first object, so the text must also start
-    with ``{`` and end with ``}`` (white space around is allowed).
+    Read as the content of an array, such a text gives exactly one element;
+    two objects, trailing text and single quotes give another number or none.
     """
-    return text.rlike(r"(?s)^\s*\{.*\}\s*$") & F.from_json(text, "map<string,string>").isNotNull()
+    held = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    return (F.size(held) == 1) & F.get(held, F.lit(0)).isNotNull()
 
 
 def decode_vitals(messages: DataFrame, value_col: str = "value", keep=("msg_offset",)) -> DataFrame:
@@ -59,15 +60,11 @@ def decode_vitals(messages: DataFrame, value_col: str = "value", keep=("msg_offs
     Adds ``readable`` (whether the value was a JSON object).
     """
     text = F.col(value_col).cast("string")
-    # Typed parse: a field that does not fit its type is NULL on its own, and
-    # the record's text is kept aside whenever anything failed to parse. Only
-    # those few messages need a second, untyped parse to tell a whole JSON
-    # object (with odd values) from text that is not one.
+    # A field that does not fit its type is NULL on its own. The typed parse stops after the
+    # first object, so a second one tells whether the text is one whole object.
     parsed = F.from_json(text, f"{MESSAGE_SCHEMA}, {CORRUPT_COLUMN} string",
-                         {"columnNameOfCorruptRecord": CORRUPT_COLUMN})
-    clean = parsed.isNotNull() & parsed[CORRUPT_COLUMN].isNull()
-    braces = text.rlike(r"(?s)^\s*\{.*\}\s*$")
-    readable = F.coalesce(braces & (clean | is_json_object(text)), F.lit(False))
+                         {"columnNameOfCorruptRecord": CORRUPT_COLUMN, "allowSingleQuotes": "false"})
+    readable = F.coalesce(is_json_object(text), F.lit(False))
     kept = [F.col(k) for k in keep if k in messages.columns]
     out = messages.select(*kept, readable.alias("readable"), parsed.alias("_m"))
     fields = {f: F.when(F.col("readable"), F.col(f"_m.{f}")) for f in MESSAGE_FIELDS}
