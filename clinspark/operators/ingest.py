@@ -12,7 +12,7 @@ through the driver.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,37 +85,34 @@ def infer_column_types(lines: DataFrame, sample_rows: int = 10, rule: str = "any
 
 @dataclass
 class TablePlan:
-    """How one table is built from its files (driver-side metadata)."""
+    """How one table is built from its files."""
     name: str
-    files: list[str] = field(default_factory=list)
-    columns: list[tuple[str, str]] = field(default_factory=list)  # (name, guessed type)
-    adds: dict[str, list[tuple[str, str]]] = field(default_factory=dict)  # file -> added columns
+    files: int
+    first: list[tuple[str, str]]  # (name, guessed type) of the first file's columns
+    added: list[tuple[str, str]]  # of those that later files bring
+
+    @property
+    def columns(self) -> list[tuple[str, str]]:
+        """All columns of the table, in order."""
+        return self.first + self.added
 
 
 def plan_tables(types: DataFrame) -> dict[str, TablePlan]:
-    """Group files by table, in ascending path order, and derive each table's columns.
+    """The columns of each table, from the headers of its files in ascending path order.
 
-    The first file's header gives the initial columns; a later file adds the
-    names not seen yet (compared case-insensitively, as Spark does), in its
-    header order, typed from that file.
+    A column takes its name and type from the first file that has it (names are
+    compared case-insensitively, as Spark does). The driver receives one row per
+    table and column, however many files there are.
     """
-    rows = types.select("file_path", "column_position", "column_name", "inferred_type").collect()
-    by_file: dict[str, list] = {}
-    for r in rows:
-        by_file.setdefault(r["file_path"], []).append(r)
+    named = types.withColumn("table_name", F.regexp_extract("file_path", r"([^/]*)\.csv$", 1))
+    met = F.struct("file_path", "column_position", "column_name", "inferred_type")
+    columns = named.groupBy("table_name", F.lower("column_name").alias("_key")).agg(F.min(met).alias("c"))
+    files = named.groupBy("table_name").agg(F.count_distinct("file_path").alias("files"), F.min("file_path").alias("first_file"))
     plans: dict[str, TablePlan] = {}
-    for path in sorted(by_file):
-        name = path.rsplit("/", 1)[-1][: -len(CSV_SUFFIX)]
-        plan = plans.setdefault(name, TablePlan(name))
-        plan.files.append(path)
-        seen = {c.lower() for c, _ in plan.columns}
-        added = []
-        for r in sorted(by_file[path], key=lambda x: x["column_position"]):
-            if r["column_name"].lower() not in seen:
-                seen.add(r["column_name"].lower())
-                added.append((r["column_name"], r["inferred_type"]))
-        plan.columns.extend(added)
-        plan.adds[path] = added
+    for r in columns.join(files, "table_name").orderBy("table_name", "c").collect():
+        plan = plans.setdefault(r["table_name"], TablePlan(r["table_name"], r["files"], [], []))
+        part = plan.first if r["c"]["file_path"] == r["first_file"] else plan.added
+        part.append((r["c"]["column_name"], r["c"]["inferred_type"]))
     return plans
 
 
@@ -161,8 +158,7 @@ def load_table(spark: SparkSession, lines: DataFrame, plan: TablePlan, database:
     the table ``rejected_cells`` of the same database.
     """
     full = f"{database}.{plan.name}"
-    first = plan.adds[plan.files[0]]
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {full} ({_ddl(first)}) USING parquet")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {full} ({_ddl(plan.first)}) USING parquet")
     existing = {c.lower() for c in spark.table(full).columns}
     missing = [(c, t) for c, t in plan.columns if c.lower() not in existing]
     if missing:
@@ -196,7 +192,7 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, database: str, sample_ro
             log.info("table %s.%s: %s %s", database, plan.name, f.name, f.dataType.simpleString())
     counts = (csv_lines(lines).filter(F.col("line_no") > 1).groupBy("table_name")
                               .agg(F.count(F.lit(1)).alias("row_count")))
-    meta = spark.createDataFrame([(p.name, len(p.files), len(p.columns)) for p in plans.values()],
+    meta = spark.createDataFrame([(p.name, p.files, len(p.columns)) for p in plans.values()],
                                  "table_name string, files bigint, column_count int")
     return (meta.join(counts, "table_name", "left")
                 .select("table_name", "files", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
