@@ -24,7 +24,7 @@ def materialise(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def by_size(batch: pd.DataFrame, text_col: str, chars: int = 4_000_000) -> Iterator[pd.DataFrame]:
+def by_size(batch: pd.DataFrame, text_col: str, chars: int = 2_000_000) -> Iterator[pd.DataFrame]:
     """Cut a batch into runs of rows of about ``chars`` characters, so memory does not follow its row count."""
     if len(batch):
         ends = batch[text_col].str.len().fillna(0).cumsum().to_numpy(dtype=np.int64)

@@ -20,7 +20,7 @@ from clinspark.llm.common import materialise
 LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*+")
 JAVA_LETTERS = r"\p{L}[\p{L}\p{M}]*+"
 LONGEST_GRAM = 4
-HELD_WORDS = 200_000
+HELD_WORDS = 150_000
 UNDETERMINED = "und"
 
 

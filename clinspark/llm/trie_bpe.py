@@ -25,7 +25,7 @@ from clinspark.llm.common import by_size
 # The byte-level split pattern of the published vocabulary, with white space as Unicode defines it.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                       r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-HELD_WORDS = 400_000
+HELD_WORDS = 250_000
 HELD_PAIRS = 300_000
 
 
