@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinspark.functions.times import micros_between, parse_extract_time, seconds_between
+from clinspark.functions.times import micros_between, parse_extract_time, seconds_between, utc_day_number
 from clinspark.operators.cohorts import distinct_rows
 from clinspark.sources.schemas import TEXT_TIME_COLUMNS
 
@@ -63,3 +63,29 @@ def time_parse_failures(tables: dict[str, DataFrame]) -> DataFrame:
             for c in cols])).alias("r")).select("r.*")
         parts.append(stacked)
     return reduce(DataFrame.unionByName, parts)
+
+
+def record_consistency_checks(adm: DataFrame, pat: DataFrame, icu: DataFrame, chart: DataFrame) -> DataFrame:
+    """One row per rule and record whose times contradict those of another record or its own.
+
+    Where several records could contradict one, only their extreme times are kept, so
+    large tables meet one row per admission, patient or stay. Only overlapping
+    admissions are compared with each other, patient by patient.
+    """
+    a = distinct_rows(adm.select("row_id", "subject_id", "hadm_id", parse_extract_time("admittime").alias("admittime"),
+                                 parse_extract_time("dischtime").alias("dischtime")))
+    other = a.select(F.col("subject_id").alias("_subject"), F.col("hadm_id").alias("_hadm"),
+                     F.col("admittime").alias("_from"), F.col("dischtime").alias("_to")).filter("_from < _to")
+    overlaps = a.join(other, (F.col("subject_id") == F.col("_subject")) & (F.col("hadm_id") != F.col("_hadm"))
+                      & (F.col("admittime") >= F.col("_from")) & (F.col("admittime") < F.col("_to")), "left_semi")
+    deaths = pat.groupBy("subject_id").agg(F.min(utc_day_number(parse_extract_time("dod"))).alias("_died"))
+    late = a.join(deaths, "subject_id").filter(utc_day_number("admittime") > F.col("_died"))
+    spans = a.groupBy("hadm_id").agg(F.max("admittime").alias("_from"), F.min("dischtime").alias("_to"))
+    stays = icu.join(spans, "hadm_id").filter("intime < _from OR intime > _to")
+    units = icu.groupBy("icustay_id").agg(F.max("intime").alias("_from"), F.min("outtime").alias("_to"))
+    readings = (chart.select("row_id", "subject_id", "icustay_id", "charttime").join(units, "icustay_id")
+                .filter("charttime < _from OR charttime > _to"))
+    found = {"discharged_before_admission": a.filter("dischtime < admittime"), "overlapping_admission": overlaps,
+             "admitted_after_death": late, "stay_outside_admission": stays, "reading_outside_stay": readings}
+    parts = [rows.select(F.lit(rule).alias("rule"), "row_id", "subject_id") for rule, rows in found.items()]
+    return reduce(DataFrame.unionByName, parts).dropDuplicates(["rule", "row_id"])

@@ -10,7 +10,7 @@ entity rather than by its number of rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -78,3 +78,22 @@ def next_in_sequence(df: DataFrame, keys: list[str], order: list, time_col: str,
     across = Window.partitionBy(*keys).orderBy("_bucket")
     last = rows.filter("_last").withColumn(out_col, F.lead("_first_value").over(across))
     return rows.filter("NOT _last").unionByName(last).drop("_bucket", "_last", "_first_value")
+
+
+def hourly_last_values(df: DataFrame, key: str, time_col: str, order_col: str, value_col: str,
+                       series: dict[str, Column]) -> DataFrame:
+    """A gap-free hourly series per key: the latest value known by the end of each UTC hour.
+
+    ``series`` names the output columns and which rows belong to each; a column's time goes to
+    ``<name>_time``. Of rows with equal times the one with the larger ``order_col`` counts.
+    Rows are reduced to one per key and hour before any window runs.
+    """
+    hour = floor_div(F.unix_seconds(F.col(time_col)), F.lit(3600).cast("bigint"))
+    reading = F.struct(F.col(time_col).alias("at"), F.col(order_col).alias("o"), F.col(value_col).alias("value"))
+    hours = df.groupBy(key, hour.alias("_hour")).agg(*[F.max(F.when(belongs, reading)).alias(name) for name, belongs in series.items()])
+    in_order = Window.partitionBy(key).orderBy("_hour")
+    known = hours.select(key, "_hour", *[F.last(name, ignorenulls=True).over(in_order).alias(name) for name in series],
+                         F.coalesce(F.lead("_hour").over(in_order) - 1, "_hour").alias("_until"))
+    filled = known.withColumn("_hour", F.explode(F.sequence("_hour", "_until")))
+    columns = [c for name in series for c in (F.col(f"{name}.value").alias(name), F.col(f"{name}.at").alias(f"{name}_time"))]
+    return filled.select(key, F.timestamp_seconds(F.col("_hour") * 3600).alias("hour_start"), *columns)

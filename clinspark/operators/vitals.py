@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clinspark.functions.numeric import is_number, rounded_percentage
 from clinspark.operators.cohorts import distinct_rows
-from clinspark.operators.sequences import gap_episodes
+from clinspark.operators.sequences import gap_episodes, hourly_last_values
 
 # Alert rules: (itemid, lower limit, upper limit, alert label). A reading
 # strictly below the lower or above the upper limit raises the alert; the
@@ -135,3 +135,11 @@ def alert_episodes(chart: DataFrame, gap_minutes: int = 60) -> DataFrame:
     return gap_episodes(alerts, ["icustay_id", "itemid"], "charttime", "valuenum",
                         gap_seconds=gap_minutes * 60).select(
         "icustay_id", "itemid", "episode_start", "episode_end", "readings", "min_value", "max_value")
+
+
+def icu_hourly_vitals(chart: DataFrame) -> DataFrame:
+    """Heart rate and systolic pressure of each ICU stay, hour by hour without gaps."""
+    readings = (chart.select("icustay_id", "itemid", "charttime", "row_id", "valuenum")
+                .filter(F.col("icustay_id").isNotNull() & F.col("itemid").isin(VITAL_ITEMS) & is_number("valuenum")))
+    return hourly_last_values(readings, "icustay_id", "charttime", "row_id", "valuenum",
+                              {"heart_rate": F.col("itemid") == HEART_RATE_ITEM, "systolic_bp": F.col("itemid") == SYSTOLIC_BP_ITEM})

@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from clinspark.session import run_dir
-from clinspark.sources.changelog import read_committed, read_current
+from clinspark.sources.changelog import read_current
 from clinspark.streaming import jobs
 from clinspark.streaming.messages import decode_vitals, read_message_stream
 
@@ -46,7 +46,7 @@ def vital_alert_stream(spark: SparkSession, folder: str) -> DataFrame:
                                    available_now=True))
     schema = ("msg_offset bigint, measurement string, subject_id bigint, itemid int, valuenum double, "
               "alert string, time timestamp")
-    return read_committed(spark, f"{run}/points", schema).select(
+    return spark.read.schema(schema).parquet(f"{run}/points").select(
         "msg_offset", "measurement", "subject_id", "itemid", "valuenum", "alert", "time")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clinspark.operators import quality, vitals
 from clinspark.plans._io import tables
+from clinspark.plans.admissions import sql_time
 from clinspark.plans.admissions import sql_round_ratio
 
 # SQL form of the alert rules, for the oracles.
@@ -154,3 +155,45 @@ def time_parse_failures(spark: SparkSession, folder: str) -> DataFrame:
     """Per text time column of the extracts: non-NULL values and values that do not parse."""
     pat, adm = tables(spark, folder, "patients", "admissions")
     return quality.time_parse_failures({"patients": pat, "admissions": adm})
+
+
+def icu_hourly_vitals(spark: SparkSession, folder: str) -> DataFrame:
+    """A gap-free hourly series of heart rate and systolic pressure per ICU stay."""
+    (chart,) = tables(spark, folder, "chartevents")
+    return vitals.icu_hourly_vitals(chart)
+
+
+ICU_HOURLY_VITALS_SQL = """
+WITH r AS (SELECT DISTINCT ON (icustay_id, itemid, charttime) icustay_id, itemid, charttime, valuenum FROM chartevents
+           WHERE icustay_id IS NOT NULL AND itemid IN (220045, 220179) AND NOT isnan(valuenum)
+           ORDER BY icustay_id, itemid, charttime, row_id DESC),
+h AS (SELECT icustay_id, unnest(generate_series(date_trunc('hour', min(charttime)), date_trunc('hour', max(charttime)),
+                                                INTERVAL 1 HOUR)) AS hour_start FROM r GROUP BY icustay_id),
+e AS (SELECT *, hour_start + INTERVAL 1 HOUR AS hour_end FROM h)
+SELECT e.icustay_id, e.hour_start, a.valuenum AS heart_rate, a.charttime AS heart_rate_time,
+       b.valuenum AS systolic_bp, b.charttime AS systolic_bp_time
+FROM e ASOF LEFT JOIN (SELECT * FROM r WHERE itemid = 220045) a ON e.icustay_id = a.icustay_id AND e.hour_end > a.charttime
+       ASOF LEFT JOIN (SELECT * FROM r WHERE itemid = 220179) b ON e.icustay_id = b.icustay_id AND e.hour_end > b.charttime
+"""
+
+
+def record_consistency_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Records whose times contradict those of another record or their own."""
+    return quality.record_consistency_checks(*tables(spark, folder, "admissions", "patients", "icustays", "chartevents"))
+
+
+RECORD_CONSISTENCY_CHECKS_SQL = f"""
+WITH a AS (SELECT DISTINCT ON (row_id) row_id, subject_id, hadm_id, {sql_time('admittime')} AS admittime,
+                  {sql_time('dischtime')} AS dischtime FROM admissions),
+p AS (SELECT subject_id, {sql_time('dod')} AS dod FROM patients)
+SELECT DISTINCT * FROM (
+  SELECT 'discharged_before_admission' AS rule, row_id, subject_id FROM a WHERE dischtime < admittime
+  UNION ALL SELECT 'overlapping_admission', a.row_id, a.subject_id FROM a JOIN a b ON a.subject_id = b.subject_id
+    AND a.hadm_id <> b.hadm_id AND a.admittime >= b.admittime AND a.admittime < b.dischtime
+  UNION ALL SELECT 'admitted_after_death', a.row_id, a.subject_id FROM a JOIN p ON a.subject_id = p.subject_id
+    AND CAST(a.admittime AS DATE) > CAST(p.dod AS DATE)
+  UNION ALL SELECT 'stay_outside_admission', i.row_id, i.subject_id FROM icustays i JOIN a ON i.hadm_id = a.hadm_id
+    AND (i.intime < a.admittime OR i.intime > a.dischtime)
+  UNION ALL SELECT 'reading_outside_stay', c.row_id, c.subject_id FROM chartevents c JOIN icustays i
+    ON c.icustay_id = i.icustay_id AND (c.charttime < i.intime OR c.charttime > i.outtime))
+"""

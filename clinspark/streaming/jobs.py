@@ -6,8 +6,8 @@ started ``StreamingQuery``. Exactly-once output comes from the checkpoint
 plus sinks that ignore a replayed micro-batch: file sinks, or
 ``foreachBatch`` writes recorded in a commit log (``sources.changelog``).
 
-Stateful jobs keep their state in the state store (RocksDB unless the
-session chose a provider), so the state of many keys lives on executor disks
+Stateful jobs keep their state in the session's state store. Sessions made by
+``build_session`` use RocksDB, which holds the state of many keys on executor disks
 rather than in memory.
 """
 
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,18 +27,6 @@ from clinspark.streaming.messages import decode_vitals
 log = logging.getLogger(__name__)
 
 DEFAULT_TRIGGER = "10 seconds"
-STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def _use_disk_state(spark: SparkSession) -> None:
-    """Prefer the RocksDB state store when the session has not chosen one."""
-    if not spark.conf.get(STATE_STORE_KEY, None) or \
-            spark.conf.get(STATE_STORE_KEY).endswith("HDFSBackedStateStoreProvider"):
-        try:
-            spark.conf.set(STATE_STORE_KEY, ROCKSDB_PROVIDER)
-        except Exception:  # a session that fixed the provider keeps it
-            log.info("keeping the session's state store provider")
 
 
 def _trigger(writer, trigger: str | None, available_now: bool):
@@ -60,23 +48,15 @@ def vital_alert_stream(messages: DataFrame, sink: str, checkpoint: str,
                        rules=ALERT_RULES) -> StreamingQuery:
     """Decode messages, label alerts and append alert points to ``sink``.
 
-    Every micro-batch (default every 10 seconds) is written once under its
-    batch id and committed; a batch replayed after a restart is skipped, so
-    no point is lost or repeated. Messages without item or value are counted
-    in the log and dropped.
+    Every micro-batch (default every 10 seconds) is written once by Spark's file sink, so
+    no point is lost or repeated after a restart. Messages without item or value are
+    dropped; each micro-batch's progress counts them under ``messages``.
     """
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_vitals(batch).persist()
-        try:
-            dropped = decoded.filter(F.col("itemid").isNull() | F.col("valuenum").isNull()).count()
-            if dropped:
-                log.warning("batch %s: dropped %s messages without item or value", batch_id, dropped)
-            merge_batch(alert_points_from_messages(decoded, rules), sink, batch_id)
-        finally:
-            decoded.unpersist()
-
-    writer = (messages.writeStream.foreachBatch(write_batch)
-              .option("checkpointLocation", checkpoint))
+    decoded = decode_vitals(messages)
+    lacking = F.col("itemid").isNull() | F.col("valuenum").isNull()
+    decoded = decoded.observe("messages", F.count(F.lit(1)).alias("read"), F.count_if(lacking).alias("dropped"))
+    writer = (alert_points_from_messages(decoded, rules).writeStream.format("parquet").option("path", sink)
+              .option("checkpointLocation", checkpoint).outputMode("append"))
     return _trigger(writer, trigger, available_now).start()
 
 
@@ -115,7 +95,6 @@ def vital_message_dedup_stream(messages: DataFrame, sink: str, checkpoint: str,
     merges the changed row_ids into the keyed table at ``sink`` (read it
     with ``clinspark.sources.changelog.read_current(spark, sink, ["row_id"])``).
     """
-    _use_disk_state(messages.sparkSession)
     decoded = decode_vitals(messages).filter(F.col("row_id").isNotNull())
     agg = decoded.groupBy("row_id").agg(F.min("msg_offset").alias("msg_offset"),
                                         F.count(F.lit(1)).alias("copies"))
@@ -136,7 +115,6 @@ def vital_alerts_hourly_stream(messages: DataFrame, sink: str, checkpoint: str,
     of the first copy, de-duplication state older than that on the arrival
     clock (``msg_ts``) is dropped instead.
     """
-    _use_disk_state(messages.sparkSession)
     # A message without row_id can't be matched with a resent one; its offset keeps it apart.
     decoded = (decode_vitals(messages, keep=("msg_offset", "msg_ts"))
                .withColumn("unnamed", F.when(F.col("row_id").isNull(), F.col("msg_offset"))))
@@ -165,7 +143,6 @@ def latest_vitals_per_stay(messages: DataFrame, sink: str, checkpoint: str,
     Latest = greatest charttime, then larger row_id, then smaller offset; a
     late message with an older charttime never replaces a newer reading.
     """
-    _use_disk_state(messages.sparkSession)
     decoded = decode_vitals(messages)
     kept = decoded.filter(F.col("icustay_id").isNotNull() & F.col("itemid").isNotNull()
                           & F.col("charttime").isNotNull() & F.col("valuenum").isNotNull())
@@ -223,7 +200,6 @@ def vital_risk_stream(messages: DataFrame, model, sink: str, checkpoint: str,
     """
     from clinspark.operators import trends
 
-    _use_disk_state(messages.sparkSession)
     decoded = decode_vitals(messages).filter(F.col("row_id").isNotNull()).dropDuplicates(["row_id"])
     feats = trends.vital_rows(decoded).groupBy("icustay_id").agg(*trends.stay_feature_aggregates())
 

@@ -37,6 +37,8 @@ CASES = [
     (vitals, "readings_per_item", "READINGS_PER_ITEM_SQL"),
     (vitals, "alert_episodes", "ALERT_EPISODES_SQL"),
     (vitals, "late_chart_rows", "LATE_CHART_ROWS_SQL"),
+    (vitals, "icu_hourly_vitals", "ICU_HOURLY_VITALS_SQL"),
+    (vitals, "record_consistency_checks", "RECORD_CONSISTENCY_CHECKS_SQL"),
     (vitals, "chartevents_flag_check", "CHARTEVENTS_FLAG_CHECK_SQL"),
     (readmission, "readmission_labels", "READMISSION_LABELS_SQL"),
     (readmission, "readmission_rate_by_admission_type", "READMISSION_RATE_BY_ADMISSION_TYPE_SQL"),

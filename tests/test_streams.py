@@ -105,7 +105,7 @@ def test_alert_stream_equals_batch_across_restart(spark, messages):
     got = _run_in_two_parts(
         spark, messages,
         lambda s, sink, ck: jobs.vital_alert_stream(s, sink, ck, available_now=True),
-        lambda sink: read_committed(spark, sink).drop("batch_id"))
+        lambda sink: spark.read.parquet(sink))
     want = _sorted(jobs.alert_points_from_messages(decode_vitals(messages)))
     assert got == want
 
@@ -202,7 +202,7 @@ def test_published_folder_streams_back_to_the_same_points(spark, sf0001):
         "msg_offset", F.get_json_object("value", "$.row_id").cast("bigint"))
     q = jobs.vital_alert_stream(stream, f"{base}/points", f"{base}/ck", available_now=True)
     q.awaitTermination()
-    got = _sorted(read_committed(spark, f"{base}/points").drop("batch_id", "msg_offset"))
+    got = _sorted(spark.read.parquet(f"{base}/points").drop("msg_offset"))
     from clinspark.operators.vitals import alert_points, vital_alerts
     want = alert_points(vital_alerts(chart.withColumn("charttime", F.date_trunc("second", "charttime"))))
     assert got == _sorted(want.drop("row_id"))
