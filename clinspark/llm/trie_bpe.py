@@ -148,9 +148,12 @@ class Encoder:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist())).decode("utf-8", "replace")
 
 
-def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text",
+                      with_decoded: bool = True) -> DataFrame:
     """``id``, ``n_tokens``, packed ``ids`` and the ``decoded`` text of every row of ``docs``.
 
+    Without ``with_decoded``, nothing is decoded and that column is left out.
+
     A NULL text counts as empty and has no tokens. A special token's string in a text
     becomes that token. Repeated rows give repeated results; other columns are not
     read; an empty table gives an empty result. Words of a batch are encoded
@@ -163,8 +166,8 @@ def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "do
         for batch in batches:
             for rows in by_size(batch, "text"):
                 ids = list(encoder.encode([t or "" for t in rows["text"]]))
-                yield pd.DataFrame({"id": rows["id"], "n_tokens": [len(i) // 4 for i in ids], "ids": ids,
-                                    "decoded": [encoder.decode(i) for i in ids]})
+                made = pd.DataFrame({"id": rows["id"], "n_tokens": [len(i) // 4 for i in ids], "ids": ids})
+                yield made.assign(decoded=[encoder.decode(i) for i in ids]) if with_decoded else made
 
     return (docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-            .mapInPandas(compute, "id bigint, n_tokens bigint, ids binary, decoded string"))
+            .mapInPandas(compute, "id bigint, n_tokens bigint, ids binary" + ", decoded string" * with_decoded))
