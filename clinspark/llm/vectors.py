@@ -37,15 +37,16 @@ class Index:
         rest = np.sqrt(np.maximum(self.length**2 - (vectors**2).sum(axis=1, keepdims=True), 0))
         return np.hstack([vectors, rest])
 
-    def nearest_lists(self, points: np.ndarray, ratio: float, most: int) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of point and list: up to ``most`` lists within ``ratio`` times the nearest list's distance.
+    def nearest_lists(self, points: np.ndarray, ratio: float, most: int, least: int = 1, beam: int = 64) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of point and list: ``least`` to ``most`` lists, those within ``ratio`` times the nearest list's distance.
 
         All points walk the graph together. In each step every point visits the
         neighbours of the nearest centroid that it has not left yet, until the nearest
-        ``most`` centroids it knows are all left behind.
+        ``beam`` centroids it knows are all left behind.
         """
         count, lists = len(points), len(self.centroids)
-        most = min(most, lists)
+        most, least = min(most, lists), min(least, lists)
+        beam = min(max(beam, most), lists)
         distance = np.full((count, lists), np.inf, dtype=np.float32)
         left = np.zeros((count, lists), dtype=bool)
         norms, rows = (self.centroids**2).sum(axis=1), np.arange(count)
@@ -56,19 +57,21 @@ class Index:
             left[rows, at] = True
             near = self.neighbours[at]
             distance[rows[:, None], near] = own[rows, None] + norms[near] - 2 * np.einsum("ij,ikj->ik", points[rows], self.centroids[near])
-            bound = np.partition(distance[rows], most - 1, axis=1)[:, most - 1]
+            bound = np.partition(distance[rows], beam - 1, axis=1)[:, beam - 1]
             rows = rows[np.where(left[rows], np.inf, distance[rows]).min(axis=1) < np.where(np.isinf(bound), np.finfo(np.float32).max, bound)]
         distance = np.maximum(distance, 0)
-        bound = np.minimum(np.partition(distance, most - 1, axis=1)[:, most - 1], ratio**2 * distance.min(axis=1) + 1e-9)
+        nearest = np.sort(distance, axis=1)
+        bound = np.clip(ratio**2 * nearest[:, 0] + 1e-9, nearest[:, least - 1], nearest[:, most - 1])
         return np.nonzero(distance <= bound[:, None])
 
 
 def fit_index(sample: np.ndarray, length: float, lists: int, graph_degree: int = 16) -> Index:
     """Halve the sample at the median of its widest direction until there are ``lists`` parts, a power of two."""
     index = Index(np.zeros((1, 1)), np.zeros((1, 1), dtype=int), length)
-    points = index.lengthened(sample)
+    # A vector that occurs again and again would fill many lists with the same centroid.
+    points = index.lengthened(np.unique(sample, axis=0))
     parts = [np.arange(len(points))]
-    while len(parts) < lists:
+    while len(parts) < lists and len(parts) * 2 <= len(points):
         halves = []
         for part in parts:
             centred = points[part] - points[part].mean(axis=0)
@@ -120,14 +123,15 @@ def _best_pairs(queries: pd.DataFrame, stored: pd.DataFrame, k: int) -> Iterator
         yield pd.DataFrame({"query_id": own[q[kept]], "id": ids[v[kept]], "score": score[kept]})
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 20, ratio: float = 1.12, copies: int = 4, border: float = 1.05,
+def nearest(vectors: DataFrame, is_query: Column, k: int = 20, ratio: float = 1.12, copies: int = 4, border: float = 1.05, fewest: int = 16,
             sample_rows: int = 16_384, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """The ``k`` rows with the largest inner product found for each row that ``is_query`` selects.
 
     Returns ``query_id``, ``rank`` from 1, ``id`` and ``score`` in double precision. The row itself
     is no candidate. Vectors that are NULL, all zero, of unusual length, or hold a
     NULL or non-finite component take no part. A row is stored in up to ``copies`` lists
-    within ``border`` times its nearest distance; queries read all lists within ``ratio``.
+    within ``border`` times its nearest distance; queries read all lists within ``ratio``, and
+    the ``fewest`` nearest ones in any case, as a dense group of vectors may be shared by several.
     About ``sample_rows`` rows shape the centroids; every row is indexed.
     An empty table gives an empty result.
     """
@@ -148,7 +152,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, ratio: float = 1.
                     part = batch.iloc[at:at + 2_000]
                     points = _matrix(part["vector"])
                     if of_queries:
-                        row, place = shared.value.nearest_lists(np.hstack([points, np.zeros((len(points), 1))]), ratio, len(shared.value.centroids))
+                        row, place = shared.value.nearest_lists(np.hstack([points, np.zeros((len(points), 1))]), ratio, len(shared.value.centroids), least=fewest)
                     else:
                         row, place = shared.value.nearest_lists(shared.value.lengthened(points), border, copies)
                     yield pd.DataFrame({"list": place, "id": part["id"].to_numpy()[row], "vector": part["vector"].to_numpy()[row]})
