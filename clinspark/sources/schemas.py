@@ -83,3 +83,8 @@ def schema_of(name: str) -> StructType:
 def typed_schema_of(name: str) -> StructType:
     """The typed schema of an extract table whose times are text in the files."""
     return StructType.fromDDL(TYPED_DDL[name])
+
+
+def declared_schema_of(name: str) -> StructType:
+    """The schema of a table with all its times as timestamps."""
+    return StructType.fromDDL(TYPED_DDL.get(name) or TABLE_DDL[name])

@@ -29,6 +29,7 @@ CASES = [
     (icu, "icu_los_by_careunit", "ICU_LOS_BY_CAREUNIT_SQL"),
     (icu, "careunit_changes", "CAREUNIT_CHANGES_SQL"),
     (icu, "careunit_transfer_flow", "CAREUNIT_TRANSFER_FLOW_SQL"),
+    (icu, "icu_first_day_features", "ICU_FIRST_DAY_FEATURES_SQL"),
     (vitals, "vital_alerts", "VITAL_ALERTS_SQL"),
     (vitals, "alert_points", "ALERT_POINTS_SQL"),
     (vitals, "vital_alert_counts_by_patient", "VITAL_ALERT_COUNTS_BY_PATIENT_SQL"),
