@@ -64,8 +64,7 @@ def vital_message_dedup_stream(spark: SparkSession, folder: str) -> DataFrame:
     run = run_dir(spark, "vital-dedup")
     _drain(jobs.vital_message_dedup_stream(message_stream(spark, folder), f"{run}/table",
                                            f"{run}/checkpoint", available_now=True))
-    schema = "row_id bigint, msg_offset bigint, copies bigint"
-    return read_current(spark, f"{run}/table", ["row_id"], schema).select("row_id", "msg_offset", "copies")
+    return read_current(spark, f"{run}/table", ["row_id"], jobs.DEDUP_SCHEMA)
 
 
 def vital_alerts_hourly_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,11 +72,7 @@ def vital_alerts_hourly_stream(spark: SparkSession, folder: str) -> DataFrame:
     run = run_dir(spark, "vital-hourly")
     _drain(jobs.vital_alerts_hourly_stream(message_stream(spark, folder), f"{run}/table",
                                            f"{run}/checkpoint", available_now=True))
-    keys = ["icustay_id", "itemid", "window_start"]
-    schema = ("icustay_id bigint, itemid int, window_start timestamp, readings bigint, alerts bigint, "
-              "min_value double, max_value double")
-    return read_current(spark, f"{run}/table", keys, schema).select(
-        *keys, "readings", "alerts", "min_value", "max_value")
+    return read_current(spark, f"{run}/table", ["icustay_id", "itemid", "window_start"], jobs.HOURLY_SCHEMA)
 
 
 def latest_vitals_per_stay(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,9 +80,7 @@ def latest_vitals_per_stay(spark: SparkSession, folder: str) -> DataFrame:
     run = run_dir(spark, "latest-vitals")
     _drain(jobs.latest_vitals_per_stay(message_stream(spark, folder), f"{run}/table",
                                        f"{run}/checkpoint", available_now=True))
-    schema = "icustay_id bigint, itemid int, charttime timestamp, valuenum double, row_id bigint"
-    return read_current(spark, f"{run}/table", ["icustay_id", "itemid"], schema).select(
-        "icustay_id", "itemid", "charttime", "valuenum", "row_id")
+    return read_current(spark, f"{run}/table", ["icustay_id", "itemid"], jobs.LATEST_SCHEMA)
 
 
 def vital_message_publish(spark: SparkSession, folder: str, record_limit: int | None = None) -> DataFrame:

@@ -48,7 +48,7 @@ def vitals_risk_prediction(spark: SparkSession, folder: str) -> DataFrame:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    current = read_current(spark, f"{run}/table", ["icustay_id"])
+    current = read_current(spark, f"{run}/table", ["icustay_id"], jobs.RISK_SCHEMA)
     known = labelled.select("icustay_id", "died", "side")
     return current.join(known, "icustay_id", "left").select(
         "icustay_id", "subject_id", "hadm_id", "readings", "alert_share", "hr_mean", "sbp_mean", "died",

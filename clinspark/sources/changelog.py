@@ -1,84 +1,35 @@
-"""Append-only tables written by micro-batches, exactly once and without deleting files.
+"""Keyed tables fed by micro-batches: batches are appended, and merged by key when read.
 
-``merge_batch`` writes a micro-batch's rows under ``batch_id=<n>/attempt=<id>``
-and then records the attempt in a small commit log (``_commits``). A batch
-that is already committed is skipped, so a micro-batch replayed after a
-restart adds nothing; an attempt that failed before its commit stays on disk
-but is never read. Readers join the data with the commit log.
-
-For a stateful streaming aggregation in ``update`` mode, each batch holds the
-new value of every key that changed; ``read_current`` returns the newest row
-per key, which is the table after merging every batch. ``compact`` writes the
-current table as a plain snapshot.
+A streaming aggregation in ``update`` mode gives, per micro-batch, the new row of every key
+that changed. Appending costs no more as the table grows. A micro-batch replayed after a
+failure gives the same rows under the same batch id, so storing it twice changes nothing.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-BATCH_COLUMN = "batch_id"
-ATTEMPT_COLUMN = "attempt"
-COMMITS = "_commits"
-
-
-def _commits(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{path}/{COMMITS}")
-    except AnalysisException:
-        return None
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from clinspark.sources.warehouse import latest_by_key
 
-def is_committed(spark: SparkSession, path: str, batch_id: int) -> bool:
-    """True when batch ``batch_id`` is recorded in the table's commit log."""
-    commits = _commits(spark, path)
-    return commits is not None and commits.filter(F.col(BATCH_COLUMN) == batch_id).limit(1).count() > 0
+BATCH_COLUMN = "batch_id"
 
 
 def merge_batch(updates: DataFrame, path: str, batch_id: int) -> None:
-    """Write a micro-batch's rows to the table at ``path`` once (replays are skipped)."""
-    spark = updates.sparkSession
-    if is_committed(spark, path, batch_id):
-        return
-    attempt = "a" + uuid.uuid4().hex
-    (updates.write.mode("append")
-            .parquet(f"{path}/{BATCH_COLUMN}={batch_id}/{ATTEMPT_COLUMN}={attempt}"))
-    (spark.createDataFrame([(batch_id, attempt)], f"{BATCH_COLUMN} bigint, {ATTEMPT_COLUMN} string")
-          .coalesce(1).write.mode("append").parquet(f"{path}/{COMMITS}"))
+    """Add a micro-batch's rows to the table at ``path``."""
+    updates.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
 
 
-def read_committed(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """All committed rows, with their batch id.
+def read_current(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
+    """The current table: for each key, its row in the latest batch that changed it.
 
-    ``schema`` (DDL of the row columns) gives the empty result when no batch
-    has been written yet.
+    ``schema`` (DDL of the row columns) also gives the empty table when no batch has been written yet.
     """
-    commits = _commits(spark, path)
-    if commits is None:
-        if schema is None:
-            raise FileNotFoundError(f"no committed batch under {path}")
-        return spark.createDataFrame([], f"{schema}, {BATCH_COLUMN} bigint")
-    data = spark.read.option("basePath", path).parquet(f"{path}/{BATCH_COLUMN}=*")
-    # A replay never commits twice, but keep the first commit of a batch if one did.
-    first = commits.groupBy(BATCH_COLUMN).agg(F.min(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN))
-    data = data.withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("bigint")) \
-               .withColumn(ATTEMPT_COLUMN, F.col(ATTEMPT_COLUMN).cast("string"))
-    columns = [c for c in data.columns if c != ATTEMPT_COLUMN]
-    return data.join(first, [BATCH_COLUMN, ATTEMPT_COLUMN], "left_semi").select(*columns)
-
-
-def read_current(spark: SparkSession, path: str, keys: list[str], schema: str | None = None) -> DataFrame:
-    """The current table: for each key, the row of the latest committed batch."""
-    log = read_committed(spark, path, schema)
-    values = [c for c in log.columns if c not in keys and c != BATCH_COLUMN]
-    latest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row")
-    return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
-
-
-def compact(spark: SparkSession, path: str, keys: list[str], target: str) -> DataFrame:
-    """Write the current table to a new folder ``target`` and return it."""
-    read_current(spark, path, keys).write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    columns = f"{schema}, {BATCH_COLUMN} bigint"
+    try:
+        log = spark.read.schema(columns).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        log = spark.createDataFrame([], columns)
+    return latest_by_key(log, keys, [BATCH_COLUMN]).drop(BATCH_COLUMN)

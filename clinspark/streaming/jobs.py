@@ -3,8 +3,8 @@
 Every job takes a streaming DataFrame of raw messages (``msg_offset``,
 ``value``, ...), a sink path and a checkpoint folder, and returns the
 started ``StreamingQuery``. Exactly-once output comes from the checkpoint
-plus sinks that ignore a replayed micro-batch: file sinks, or
-``foreachBatch`` writes recorded in a commit log (``sources.changelog``).
+plus sinks that a replayed micro-batch doesn't change: file sinks, or keyed tables
+(``sources.changelog``).
 
 Stateful jobs keep their state in the session's state store. Sessions made by
 ``build_session`` use RocksDB, which holds the state of many keys on executor disks
@@ -28,6 +28,15 @@ log = logging.getLogger(__name__)
 
 DEFAULT_TRIGGER = "10 seconds"
 
+# Columns of the keyed tables.
+DEDUP_SCHEMA = "row_id bigint, msg_offset bigint, copies bigint"
+HOURLY_SCHEMA = ("icustay_id bigint, itemid int, window_start timestamp, readings bigint, alerts bigint, "
+                 "min_value double, max_value double")
+LATEST_SCHEMA = "icustay_id bigint, itemid int, charttime timestamp, valuenum double, row_id bigint"
+RISK_SCHEMA = ("icustay_id bigint, subject_id bigint, hadm_id bigint, readings bigint, hr_mean double, hr_min double, "
+               "hr_max double, sbp_mean double, sbp_min double, sbp_max double, alert_share double, "
+               "risk_probability double, risk_level string")
+
 
 def _trigger(writer, trigger: str | None, available_now: bool):
     if available_now:
@@ -93,7 +102,7 @@ def vital_message_dedup_stream(messages: DataFrame, sink: str, checkpoint: str,
 
     A streaming aggregation keeps one state row per row_id; each micro-batch
     merges the changed row_ids into the keyed table at ``sink`` (read it
-    with ``clinspark.sources.changelog.read_current(spark, sink, ["row_id"])``).
+    with ``read_current(spark, sink, ["row_id"], DEDUP_SCHEMA)``).
     """
     decoded = decode_vitals(messages).filter(F.col("row_id").isNotNull())
     agg = decoded.groupBy("row_id").agg(F.min("msg_offset").alias("msg_offset"),

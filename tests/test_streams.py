@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from clinspark.sources.changelog import read_committed, read_current
+from clinspark.sources.changelog import merge_batch, read_current
 from clinspark.streaming import jobs
 from clinspark.streaming.messages import (decode_vitals, encode_messages, publish_messages,
                                           read_message_folder, read_message_stream)
@@ -114,7 +114,7 @@ def test_dedup_stream_equals_batch_across_restart(spark, messages):
     got = _run_in_two_parts(
         spark, messages,
         lambda s, sink, ck: jobs.vital_message_dedup_stream(s, sink, ck, available_now=True),
-        lambda sink: read_current(spark, sink, ["row_id"]).select("row_id", "msg_offset", "copies"))
+        lambda sink: read_current(spark, sink, ["row_id"], jobs.DEDUP_SCHEMA))
     d = decode_vitals(messages).filter(F.col("row_id").isNotNull())
     want = _sorted(d.groupBy("row_id").agg(F.min("msg_offset").alias("msg_offset"),
                                            F.count(F.lit(1)).alias("copies")))
@@ -125,8 +125,7 @@ def test_latest_vitals_equals_batch_across_restart(spark, messages):
     got = _run_in_two_parts(
         spark, messages,
         lambda s, sink, ck: jobs.latest_vitals_per_stay(s, sink, ck, available_now=True),
-        lambda sink: read_current(spark, sink, ["icustay_id", "itemid"]).select(
-            "icustay_id", "itemid", "charttime", "valuenum", "row_id"))
+        lambda sink: read_current(spark, sink, ["icustay_id", "itemid"], jobs.LATEST_SCHEMA))
     d = decode_vitals(messages).filter("icustay_id is not null and itemid is not null and charttime is not null "
                                        "and valuenum is not null")
     pdf = d.toPandas().sort_values(["charttime", "row_id", "msg_offset"], ascending=[False, False, True])
@@ -142,8 +141,7 @@ def test_hourly_stream_equals_batch_across_restart(spark, messages):
     got = _run_in_two_parts(
         spark, messages,
         lambda s, sink, ck: jobs.vital_alerts_hourly_stream(s, sink, ck, available_now=True),
-        lambda sink: read_current(spark, sink, ["icustay_id", "itemid", "window_start"]).select(
-            "icustay_id", "itemid", "window_start", "readings", "alerts", "min_value", "max_value"))
+        lambda sink: read_current(spark, sink, ["icustay_id", "itemid", "window_start"], jobs.HOURLY_SCHEMA))
     d = decode_vitals(messages).filter(F.col("row_id").isNotNull()).dropDuplicates(["row_id"])
     d = d.filter(F.col("icustay_id").isNotNull() & F.col("charttime").isNotNull()
                  & F.col("itemid").isin(220045, 220179))
@@ -165,11 +163,11 @@ def test_hourly_stream_with_resend_horizon(spark, messages):
     q.awaitTermination()
     assert q.exception() is None
     keys = ["icustay_id", "itemid", "window_start"]
-    with_horizon = _sorted(read_current(spark, f"{base}/sink", keys))
+    with_horizon = _sorted(read_current(spark, f"{base}/sink", keys, jobs.HOURLY_SCHEMA))
     base2 = tempfile.mkdtemp(prefix="stream-plain-")
     q = jobs.vital_alerts_hourly_stream(stream, f"{base2}/sink", f"{base2}/ck", available_now=True)
     q.awaitTermination()
-    assert with_horizon == _sorted(read_current(spark, f"{base2}/sink", keys))
+    assert with_horizon == _sorted(read_current(spark, f"{base2}/sink", keys, jobs.HOURLY_SCHEMA))
 
 
 def test_quarantine_stream_equals_batch(spark, messages):
@@ -181,17 +179,16 @@ def test_quarantine_stream_equals_batch(spark, messages):
     assert got == want
 
 
-def test_batch_writes_are_exactly_once(spark):
-    from clinspark.sources.changelog import merge_batch
+def test_replayed_batches_change_nothing(spark):
     path = tempfile.mkdtemp(prefix="changelog-") + "/t"
-    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
+    schema = "k long, v string"
+    assert read_current(spark, path, ["k"], schema).count() == 0
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], schema)
     merge_batch(rows, path, 0)
-    merge_batch(rows, path, 0)                      # a replayed batch adds nothing
-    # An attempt that failed before committing is left on disk but never read.
-    rows.write.parquet(f"{path}/batch_id=1/attempt=afailed")
-    merge_batch(spark.createDataFrame([(1, "c")], "k long, v string"), path, 2)
-    assert sorted(spark_rows(read_committed(spark, path))) == [(1, "a", 0), (1, "c", 2), (2, "b", 0)]
-    assert sorted(spark_rows(read_current(spark, path, ["k"]))) == [(1, "c"), (2, "b")]
+    merge_batch(rows.limit(1), path, 1)             # a write that was cut short
+    merge_batch(spark.createDataFrame([(1, "c")], schema), path, 2)
+    merge_batch(rows, path, 1)                      # a batch written again
+    assert sorted(spark_rows(read_current(spark, path, ["k"], schema))) == [(1, "c"), (2, "b")]
 
 
 def test_published_folder_streams_back_to_the_same_points(spark, sf0001):
