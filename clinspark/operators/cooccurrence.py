@@ -37,10 +37,9 @@ def _pair_counts(codes: DataFrame, candidates: DataFrame) -> DataFrame:
     """Admissions per unordered pair of candidate codes (code_a < code_b)."""
     kept = codes.join(candidates.select("code"), "code", "inner")
     sets = kept.groupBy("hadm_id").agg(F.array_sort(F.collect_list("code")).alias("codes"))
-    pairs = sets.select(F.explode(F.flatten(F.transform(
-        "codes", lambda x, i: F.transform(F.slice("codes", i + 2, F.size("codes")),
-                                          lambda y: F.struct(x.alias("code_a"), y.alias("code_b")))
-    ))).alias("p")).select("p.*")
+    # One code at a time meets the codes after it, so that no row holds all pairs of an admission.
+    pairs = (sets.select("codes", F.posexplode("codes").alias("at", "code_a"))
+             .select("code_a", F.explode(F.slice("codes", F.col("at") + 2, F.size("codes"))).alias("code_b")))
     return pairs.groupBy("code_a", "code_b").agg(F.count(F.lit(1)).alias("admissions"))
 
 

@@ -189,32 +189,23 @@ def careunit_changes(icu: DataFrame) -> DataFrame:
 def careunit_occupancy_hourly(icu: DataFrame) -> DataFrame:
     """ICU stays present per first care unit and hour (UTC), for every hour with one.
 
-    A stay is present in hour h when it overlaps [h, h + 1 hour). Each stay
-    contributes +1 at its first hour and -1 after its last; the per-hour
-    sums are accumulated over each unit's hour grid. Work therefore grows
-    with the number of stays plus the covered hours per unit, never with
-    stay length times stays. Stays without both times, or ending before they
-    start, are left out.
+    A stay is present in hour h when it overlaps [h, h + 1 hour). It counts from its first
+    hour until after its last; the changes are summed per unit and hour, and each sum holds
+    for all hours up to the next change. Work therefore grows with the number of stays plus
+    the covered hours per unit, never with stay length times stays. Stays without both
+    times, or ending before they start, are left out.
     """
-    hour = F.lit(3600)
-    stays = icu.filter(F.col("intime").isNotNull() & F.col("outtime").isNotNull()
-                       & (F.col("outtime") > F.col("intime")))
     micros_per_hour = F.lit(3600 * 1000000)
     first = floor_div(F.unix_micros("intime"), micros_per_hour)
     after = ceil_div(F.unix_micros("outtime"), micros_per_hour)
-    unit = F.col("first_careunit")
-    deltas = (stays.select(unit.alias("u"), first.alias("h"), F.lit(1).alias("d"))
-              .unionByName(stays.select(unit.alias("u"), after.alias("h"), F.lit(-1).alias("d")))
-              .groupBy("u", "h").agg(F.sum("d").alias("d")))
-    grid = (deltas.groupBy("u").agg(F.min("h").alias("lo"), F.max("h").alias("hi"))
-                  .select("u", F.explode(F.sequence("lo", "hi")).alias("h")))
-    w = Window.partitionBy("u").orderBy("h").rowsBetween(Window.unboundedPreceding, 0)
-    occupancy = (grid.join(deltas, ["u", "h"], "left")
-                     .withColumn("stays_present", F.sum(F.coalesce("d", F.lit(0))).over(w)))
-    return (occupancy.filter(F.col("stays_present") > 0)
-                     .select(F.col("u").alias("first_careunit"),
-                             F.timestamp_seconds(F.col("h") * hour).alias("hour_start"),
-                             F.col("stays_present").cast("bigint").alias("stays_present")))
+    changes = F.array(F.struct(first.alias("h"), F.lit(1).alias("d")), F.struct(after.alias("h"), F.lit(-1).alias("d")))
+    deltas = (icu.filter(F.col("outtime") > F.col("intime")).select("first_careunit", F.inline(changes))
+                 .groupBy("first_careunit", "h").agg(F.sum("d").alias("d")))
+    by_hour = Window.partitionBy("first_careunit").orderBy("h")
+    held = (deltas.withColumn("stays_present", F.sum("d").over(by_hour)).withColumn("next", F.lead("h").over(by_hour))
+                  .filter(F.col("stays_present") > 0))
+    return (held.withColumn("h", F.explode(F.sequence("h", F.col("next") - 1)))
+                .select("first_careunit", F.timestamp_seconds(F.col("h") * 3600).alias("hour_start"), "stays_present"))
 
 
 # ---------------------------------------------------------------------------

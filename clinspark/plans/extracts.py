@@ -32,17 +32,20 @@ def average_age_at_death_job(spark: SparkSession, folder: str, output: str | Non
     """Mean age at death over patient lines, written as one ``key<TAB>value`` line."""
     (lines,) = tables(spark, folder, "extract_lines")
     result = reports.average_age_at_death(cohorts.parse_patient_lines(patient_lines(lines)))
-    write_key_value(result.withColumn("key", F.lit("average_age")), "key", "average_age",
-                    output or run_dir(spark, "average-age"))
-    return result
+    return _stored_average(result, output or run_dir(spark, "average-age"))
 
 
 def average_age_at_death_from_files(spark: SparkSession, path: str, output: str) -> DataFrame:
     """The same job over patient extract text files (one row per line)."""
     lines = scan_lines(spark, path).withColumnRenamed("value", "line")
     result = reports.average_age_at_death(cohorts.parse_patient_lines(lines))
+    return _stored_average(result, output)
+
+
+def _stored_average(result: DataFrame, output: str) -> DataFrame:
+    """Write the average as a text line to a new folder and read it back, so it is computed once."""
     write_key_value(result.withColumn("key", F.lit("average_age")), "key", "average_age", output)
-    return result
+    return read_key_value(result.sparkSession, output, "key", "average_age", "double").select("average_age")
 
 
 def avg_age_by_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,11 +74,11 @@ def word_count_from_files(spark: SparkSession, path: str, output: str) -> DataFr
     return read_key_value(spark, output, "word", "count")
 
 
-def read_key_value(spark: SparkSession, path: str, key: str, value: str) -> DataFrame:
+def read_key_value(spark: SparkSession, path: str, key: str, value: str, kind: str = "bigint") -> DataFrame:
     """Read ``key<TAB>value`` lines back (the key holds no tab)."""
     parts = F.split(F.col("value"), "\t", 2)
     return spark.read.text(path).select(F.get(parts, 0).alias(key),
-                                        F.get(parts, 1).cast("bigint").alias(value))
+                                        F.get(parts, 1).cast(kind).alias(value))
 
 
 def top_words(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:

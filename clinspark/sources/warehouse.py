@@ -40,7 +40,10 @@ def replace_table_rows(df: DataFrame, name: str, location_root: str | None = Non
     root = (location_root or layout["location"].rstrip("/").rsplit("/", 1)[0]).rstrip("/")
     target = f"{root}/{name.split('.')[-1]}-v{uuid.uuid4().hex[:12]}"
     columns = [f.name for f in spark.table(name).schema.fields]
-    writer = df.select(*columns).write.format(layout["provider"]).option("path", target)
+    rows = df.select(*columns)
+    if layout["buckets"]:
+        rows = _gathered(rows, layout["bucket_columns"], layout["buckets"])
+    writer = rows.write.format(layout["provider"]).option("path", target)
     if layout["buckets"]:
         writer = writer.bucketBy(layout["buckets"], *layout["bucket_columns"])
     staging = f"{name}__staging_{uuid.uuid4().hex[:8]}"
@@ -51,20 +54,25 @@ def replace_table_rows(df: DataFrame, name: str, location_root: str | None = Non
     return spark.table(name)
 
 
+def _gathered(df: DataFrame, keys: list[str], buckets: int, files_per_bucket: int = 16) -> DataFrame:
+    """``df`` dealt so that each bucket is written by ``files_per_bucket`` tasks at most, not by every task."""
+    bucket = F.pmod(F.hash(*keys), F.lit(buckets))
+    return df.repartition(bucket, F.pmod(F.xxhash64(*df.columns), F.lit(files_per_bucket)))
+
+
 def bucketed_table(df: DataFrame, name: str, key: str, buckets: int = 10,
                    file_format: str = "orc") -> DataFrame:
     """Create a columnar table bucketed by ``key``, or replace the rows of an existing one.
 
     Not partitioned and not sorted. Two tables bucketed the same way on a
-    join key are joined without an exchange on either side. Each write task
-    writes its rows into per-bucket files, so no extra shuffle is added and
-    the number of write tasks scales with the input. Rewriting an existing
-    table keeps its layout (see ``replace_table_rows``).
+    join key are joined without an exchange on either side. One shuffle before
+    the write bounds the number of files per bucket, whatever the input's size.
+    Rewriting an existing table keeps its layout (see ``replace_table_rows``).
     """
     spark = df.sparkSession
     if spark.catalog.tableExists(name):
         return replace_table_rows(df, name)
-    df.write.format(file_format).bucketBy(buckets, key).saveAsTable(name)
+    _gathered(df, [key], buckets).write.format(file_format).bucketBy(buckets, key).saveAsTable(name)
     return spark.table(name)
 
 
