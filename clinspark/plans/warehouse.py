@@ -65,12 +65,13 @@ def mortality_by_cohort_report(spark: SparkSession, folder: str, database: str |
     return materialize(_mortality_report(pat, adm), f"{_db(spark, database)}.mortality_rate_summary")
 
 
-def write_bucketed_copies(spark: SparkSession, folder: str, database: str, buckets: int = BUCKETS) -> DataFrame:
-    """Write the four core tables as bucketed ORC tables; one (table_name, row_count) row each."""
+def write_bucketed_copies(spark: SparkSession, folder: str, database: str, names=tuple(BUCKETED_TABLES),
+                          buckets: int = BUCKETS) -> DataFrame:
+    """Write core tables (all four by default) as bucketed ORC tables; one (table_name, row_count) row each."""
     counts = []
-    for name, key in BUCKETED_TABLES.items():
+    for name in names:
         (src,) = tables(spark, folder, name)
-        copy = bucketed_table(src, f"{database}.{name}{BUCKETED_SUFFIX}", key, buckets)
+        copy = bucketed_table(src, f"{database}.{name}{BUCKETED_SUFFIX}", BUCKETED_TABLES[name], buckets)
         counts.append(copy.groupBy().agg(F.count(F.lit(1)).alias("row_count"))
                       .select(F.lit(name).alias("table_name"), "row_count"))
     return reduce(DataFrame.unionByName, counts)
@@ -85,15 +86,15 @@ def _bucketed(spark: SparkSession, database: str, *names: str) -> list[DataFrame
     return [spark.table(f"{database}.{n}{BUCKETED_SUFFIX}") for n in names]
 
 
-def _ensure_copies(spark: SparkSession, folder: str, database: str | None) -> str:
-    """Database holding bucketed copies of ``folder``'s tables.
+def _ensure_copies(spark: SparkSession, folder: str, database: str | None, *names: str) -> str:
+    """Database holding bucketed copies of the named tables of ``folder``.
 
     A database that the caller names is used as it stands, so that many reports can
     share its copies; without one, new copies are written, as the tables may have changed.
     """
     if database is None:
         database = fresh_database(spark, "clinspark_bucketed")
-        write_bucketed_copies(spark, folder, database)
+        write_bucketed_copies(spark, folder, database, names)
     return database
 
 
@@ -104,7 +105,7 @@ def _result_db(spark: SparkSession, database: str | None) -> str:
 
 def los_by_diagnosis_bucketed(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
     """The mean stay report over the bucketed copies (co-bucketed join, no shuffle before it)."""
-    db = _ensure_copies(spark, folder, database)
+    db = _ensure_copies(spark, folder, database, "admissions", "diagnoses_icd")
     adm, dx = _bucketed(spark, db, "admissions", "diagnoses_icd")
     target = f"{_result_db(spark, database)}.diagnosis_avg_length_of_stays_bucketed"
     return materialize(_los_report(adm, dx), target)
@@ -112,7 +113,7 @@ def los_by_diagnosis_bucketed(spark: SparkSession, folder: str, database: str |
 
 def icu_readmissions_bucketed(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
     """The repeat ICU stay report over the bucketed copies, stored under its own name."""
-    db = _ensure_copies(spark, folder, database)
+    db = _ensure_copies(spark, folder, database, "admissions", "icustays")
     adm, icu = _bucketed(spark, db, "admissions", "icustays")
     target = f"{_result_db(spark, database)}.readmissions_summary_bucketed"
     return materialize(_icu_report(adm, icu), target)
@@ -120,7 +121,7 @@ def icu_readmissions_bucketed(spark: SparkSession, folder: str, database: str |
 
 def mortality_by_cohort_bucketed(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
     """The mortality per gender and birth year report over the bucketed copies."""
-    db = _ensure_copies(spark, folder, database)
+    db = _ensure_copies(spark, folder, database, "patients", "admissions")
     pat, adm = _bucketed(spark, db, "patients", "admissions")
     target = f"{_result_db(spark, database)}.mortality_rate_summary_bucketed"
     return materialize(_mortality_report(pat, adm), target)
