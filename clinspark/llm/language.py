@@ -39,18 +39,22 @@ def fit(labelled: DataFrame, docs_per_language: int = 10_000, known_words: int =
         text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Learn word and n-gram frequencies from texts with a known language.
 
-    At most about ``docs_per_language`` documents of each language are read, chosen by a
-    hash of their text. The model holds at most ``known_words`` words and ``known_grams``
+    About ``docs_per_language`` different texts of each language are read at most, chosen by a
+    hash; copies count once. The model holds at most ``known_words`` words and ``known_grams``
     n-grams of each length for a language, which bounds its size. Rows without text or
-    language are left out. Without any labelled row the model knows no language.
+    language are left out, and so are languages whose texts have no letter. Without any
+    labelled row the model knows no language.
+
+    A unit never seen in a language has the same small frequency in all languages, or the
+    language with the least text would be the likeliest for every text with unseen units.
     """
     labelled = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    sizes = {r["lang"]: r["texts"] for r in labelled.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("texts")).collect()}
+    nothing = LanguageModel([], [], np.zeros((0, 0)), [], np.zeros((0, 0)))
     if not sizes:
-        return LanguageModel([], [], np.zeros((0, 0)), [], np.zeros((0, 0)))
-    languages = sorted(sizes)
-    share = F.element_at(F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, docs_per_language / sizes[lang]))]), F.col("lang"))
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+        return nothing
+    share = F.element_at(F.create_map(*[F.lit(x) for lang, texts in sizes.items() for x in (lang, min(1.0, docs_per_language / max(1, texts)))]), F.col("lang"))
+    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).distinct()
     words = (chosen.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(JAVA_LETTERS), F.lit(0))).alias("word"))
              .groupBy("lang", "word").agg(F.count("*").alias("n")))
 
@@ -63,15 +67,20 @@ def fit(labelled: DataFrame, docs_per_language: int = 10_000, known_words: int =
     units = F.concat(F.array(F.struct(F.lit(0).alias("size"), F.col("word").alias("unit"))), *[grams(n) for n in range(1, LONGEST_GRAM)], longest)
     counts = materialise(words.select("lang", "n", F.explode(units).alias("u")).groupBy("u.size", "u.unit", "lang").agg(F.sum("n").alias("n")))
 
-    totals = {(r["size"], r["lang"]): r["total"] for r in counts.groupBy("size", "lang").agg((F.sum("n") + F.count("*") + 1).alias("total")).collect()}
+    totals = {(r["size"], r["lang"]): r["total"] for r in counts.groupBy("size", "lang").agg(F.sum("n").alias("total")).collect()}
+    different = {r["size"]: r["units"] for r in counts.groupBy("size").agg(F.approx_count_distinct("unit").alias("units")).collect()}
+    languages = sorted({lang for _, lang in totals})
+    if not languages:
+        return nothing
     by_frequency = Window.partitionBy("size", "lang").orderBy(F.desc("n"), "unit")
     kept = (counts.withColumn("place", F.row_number().over(by_frequency)).groupBy("size", "unit")
             .agg(F.min("place").alias("place"), *[F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).alias(f"n{i}") for i, lang in enumerate(languages)])
             .where(F.col("place") <= F.when(F.col("size") == 0, known_words).otherwise(known_grams)).orderBy("size", "unit").toArrow())
     size = kept["size"].to_numpy()
     seen = np.column_stack([kept[f"n{i}"].to_numpy() for i in range(len(languages))])
-    total = np.array([[totals.get((n, lang), 1) for lang in languages] for n in range(LONGEST_GRAM + 1)], dtype=float)
-    scores, names, first = np.log((seen + 1) / total[size]).astype(np.float32), kept["unit"].to_pylist(), int(np.searchsorted(size, 1))
+    total = np.array([[totals.get((n, lang), 0) + different.get(n, 0) + 1 for lang in languages] for n in range(LONGEST_GRAM + 1)], dtype=float)
+    frequency = np.where(seen > 0, (seen + 1) / total[size], 1 / total.max(axis=1)[size, None])
+    scores, names, first = np.log(frequency).astype(np.float32), kept["unit"].to_pylist(), int(np.searchsorted(size, 1))
     return LanguageModel(languages, names[:first], scores[:first], names[first:], scores[first:])
 
 

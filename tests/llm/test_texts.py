@@ -90,6 +90,21 @@ def test_languages_are_told_apart_on_unseen_texts(table):
     assert language.identify(docs, language.fit(docs.where("false"))).where("lang_pred != 'und'").isEmpty()
 
 
+def test_a_language_with_little_text_takes_over_no_others(table):
+    # Invented words; "rare" has one short document, "none" one without a letter, "few" many copies of one text.
+    pick = random.Random(5)
+    words = {lang: ["".join(pick.choice(letters) for _ in range(pick.randint(2, 7))) for _ in range(3000)]
+             for lang, letters in {"aa": "abcdefgh", "bb": "efghijkl", "rare": "ghmnopqr", "few": "stuvwx"}.items()}
+    text = lambda lang, size: " ".join(pick.choice(words[lang]) for _ in range(size))
+    known = [(text(lang, 60), lang) for lang in ("aa", "bb") for _ in range(60)] + [(text("rare", 20), "rare"), ("123 !!", "none")] + [(text("few", 60), "few")] * 400
+    unseen = [(text(lang, 40), lang) for lang in ("aa", "bb", "rare", "few") for _ in range(25)]
+    # So few documents a language are read that the copies' text would be left out if copies counted.
+    model = language.fit(table(*map(list, zip(*known))), docs_per_language=60)
+    assert model.languages == ["aa", "bb", "few", "rare"]
+    rows = language.identify(table(*map(list, zip(*unseen))), model).collect()
+    assert [r["lang_pred"] for r in rows] == [lang for _, lang in unseen]
+
+
 def test_fitting_words_score_higher_than_shuffled_ones(table):
     pick = random.Random(1)
     # Each invented word is always followed by the same one.
