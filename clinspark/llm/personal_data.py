@@ -19,6 +19,9 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from clinspark.llm.common import materialise
 
 _LOCAL = "[A-Za-z0-9._%+-]"
+#: What a secret value is assigned to, and the value: between quotes, or up to the next blank.
+_SECRET_NAME = r"(?i:password|passwd|secret|api[_-]?key|token)"
+_SECRET_VALUE = r"""(?:"[^"\r\n]{8,}+"|'[^'\r\n]{8,}+'|[^\s]{8,}+)"""
 
 
 @dataclass(frozen=True)
@@ -53,8 +56,9 @@ KINDS = (
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]",
          r"^\+[0-9]{1,3}[ .(-]", r"^\+(1|7|2[0-9]|3[0-9]|4[0-9]|5[0-9]|6[0-6]|8[1246]|9[0-58])", r"(?i)(phone|tel|call|mobile|fax)",
          "length(digits) BETWEEN 9 AND 15", True),
-    Kind("secret", r"(?<![A-Za-z0-9])(?:AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|(?:password|passwd|secret|api_key|token)=[^\s]{8,64})(?![A-Za-z0-9])", r"AKIA|gh[pousr]_|[a-z]=",
-         r"[0-9]", r"^(AKIA|gh[pousr]_|password=)", r"(?i)(key|login|secret|password)"),
+    Kind("secret", r"(?<![A-Za-z0-9])(?:(?:AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36})(?![A-Za-z0-9])|"
+         rf"""{_SECRET_NAME}["']?[ \t]*+[:=]++>?[ \t]*+{_SECRET_VALUE})""", rf"AKIA|gh[pousr]_|{_SECRET_NAME}",
+         r"[0-9]", r"""^(AKIA|gh[pousr]_|[A-Za-z_-]+["']?[ \t]*(=|:[ \t]*[^\s]*[0-9"']))""", r"(?i)(key|login|secret|password)"),
     Kind("local_phone", r"(?<![0-9+-] ?|[0-9] ?\()(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}(?![0-9-])", r"[0-9]{3}[.-][0-9]{4}",
          r"^\(", r"^\(?[2-9]", r"(?i)(phone|tel|call|mobile|fax)"),
 )
