@@ -19,12 +19,14 @@ RULES: list[tuple[str, str]] = [
     ("symbols", "n_symbols > n_words"),
     ("word_length", "n_words > 0 AND (word_chars < 2 * n_words OR word_chars > 20 * n_words)"),
     ("repeated_lines", "2 * n_dup_lines > n_lines"),
+    ("symbol_share", "10 * n_symbols > n_words"),
 ]
 
-#: Rules of each policy version.
+#: Rules of each policy version. Since v2, a text may have one symbol to ten words; v1 kept tables of words between bars.
 POLICIES: dict[str, tuple[str, ...]] = {
     "base": ("few_words", "repeated_words"),
     "v1": ("few_words", "repeated_words", "symbols", "word_length", "repeated_lines"),
+    "v2": ("few_words", "repeated_words", "symbol_share", "word_length", "repeated_lines"),
 }
 
 

@@ -50,7 +50,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Measurements of all documents, the rules they fail, and whether the current policy keeps them."""
     entries = quality.ledger(read_table(spark, folder, "documents"))
     return entries.select(F.col("id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                          (~quality.passes("base")).alias("base_failed"), quality.passes("v1").alias("kept"), "failed")
+                          (~quality.passes("base")).alias("base_failed"), quality.passes("v2").alias("kept"), "failed")
 
 
 def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
