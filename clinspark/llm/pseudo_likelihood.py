@@ -4,6 +4,9 @@ A small network sees two words to the left and two to the right of a hidden word
 predicts that word. The sum of the log-probabilities of all words of a document is its
 pseudo-log-likelihood.
 
+The network tells frequent words apart, and groups of rarer words. A rarer word has its
+group's probability times its own share of the group, from a table of all words' counts.
+
 Training uses every word of every document once. Each task starts from the shared
 weights, trains on its own texts, and returns its weights, which Spark averages by
 number of words. A first round over a tenth of the documents gives all tasks a
@@ -19,9 +22,10 @@ from math import prod
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, functions as F
 
-from clinspark.llm.common import by_size, split_words
+from clinspark.llm.common import by_size, materialise, split_words
 
 FREQUENT = 1024
 ENDINGS = 1024
@@ -47,12 +51,29 @@ class Units(dict):
         return unit
 
 
+class Keys(dict):
+    """The number that Spark's ``xxhash64`` gives each word."""
+
+    def __missing__(self, word: str) -> int:
+        key = xxhash.xxh64_intdigest(word.encode(), 42)
+        key -= (key >> 63) << 64
+        if len(self) < HELD_WORDS:
+            self[word] = key
+        return key
+
+
 @dataclass(frozen=True)
 class MaskedModel:
-    """The most frequent words with their units, and the network's weights."""
+    """The most frequent words with their units, the network's weights, and what rarer words' shares need.
+
+    ``group_logs`` has the log of each unit's number of rarer words, plus one for words never
+    seen; ``rarer`` is a table of ``key`` and ``count_log`` of all rarer words seen more than once.
+    """
 
     frequent: dict[str, int]
     weights: dict[str, np.ndarray]
+    group_logs: np.ndarray
+    rarer: DataFrame
 
 
 def _untrained() -> dict[str, np.ndarray]:
@@ -122,10 +143,16 @@ def _pass(weights: dict[str, np.ndarray], flat: np.ndarray, at: np.ndarray, lear
     return scores
 
 
-def frequent_words(docs: DataFrame, text_col: str = "text") -> dict[str, int]:
-    """The most frequent words of all documents, numbered by falling frequency."""
-    counted = docs.select(F.explode(split_words(F.lower(F.col(text_col)))).alias("word")).groupBy("word").count()
-    return {r["word"]: i for i, r in enumerate(counted.orderBy(F.desc("count"), "word").limit(FREQUENT).collect())}
+def count_words(docs: DataFrame, text_col: str = "text") -> tuple[dict[str, int], np.ndarray, DataFrame]:
+    """The most frequent words of all documents, numbered by falling frequency; ``group_logs`` and ``rarer`` of the others."""
+    counted = materialise(docs.select(F.explode(split_words(F.lower(F.col(text_col)))).alias("word")).groupBy("word").count())
+    frequent = {r["word"]: i for i, r in enumerate(counted.orderBy(F.desc("count"), "word").limit(FREQUENT).collect())}
+    others = counted.where(~F.col("word").isin(list(frequent)))
+    group = F.crc32(F.right("word", F.lit(3)).cast("binary")) % ENDINGS
+    sizes = np.zeros(UNITS)
+    for r in others.groupBy(group.alias("group")).agg(F.sum("count").alias("n")).collect():
+        sizes[FREQUENT + r["group"]] = r["n"]
+    return frequent, np.log(sizes + 1), others.where("count > 1").select(F.xxhash64("word").alias("key"), F.log("count").alias("count_log"))
 
 
 def train(docs: DataFrame, rounds: tuple[float, ...] = (0.1, 0.9), text_col: str = "text") -> MaskedModel:
@@ -133,7 +160,7 @@ def train(docs: DataFrame, rounds: tuple[float, ...] = (0.1, 0.9), text_col: str
 
     A hash of the text decides on the round. NULL and blank texts teach nothing.
     """
-    frequent, weights = frequent_words(docs, text_col), _untrained()
+    (frequent, group_logs, rarer), weights = count_words(docs, text_col), _untrained()
     slots = {name: prod(shape) for name, shape in SHAPES.items()}
     texts = docs.select(F.col(text_col).alias("text")).where("text IS NOT NULL")
     ends = [round(1e6 * sum(rounds[:i])) for i in range(len(rounds))] + [1_000_000]
@@ -160,7 +187,7 @@ def train(docs: DataFrame, rounds: tuple[float, ...] = (0.1, 0.9), text_col: str
         if len(averaged):
             parts = np.split(averaged["value"].to_numpy(dtype=np.float32), np.cumsum(list(slots.values()))[:-1])
             weights = {name: part.reshape(SHAPES[name]) for name, part in zip(slots, parts)}
-    return MaskedModel(frequent, weights)
+    return MaskedModel(frequent, weights, group_logs, rarer)
 
 
 def score(docs: DataFrame, model: MaskedModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -169,17 +196,26 @@ def score(docs: DataFrame, model: MaskedModel, id_col: str = "doc_id", text_col:
     A NULL or blank text has no words, a sum of 0 and a NULL mean. Repeated rows give
     repeated results; other columns are not read; an empty table gives an empty result.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast((model.frequent, model.weights, model.group_logs))
 
     def compute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        units = Units(shared.value.frequent)
+        frequent, weights, group_logs = shared.value
+        units, keys = Units(frequent), Keys()
         for batch in batches:
             for rows in by_size(batch, "text"):
-                flat, places, counts = _flat([t or "" for t in rows["text"]], units)
-                scores = [_pass(shared.value.weights, flat, places[at:at + BATCH]) for at in range(0, len(places), BATCH)]
-                sums = np.r_[0.0, np.cumsum(np.concatenate([*scores, np.zeros(0)]), dtype=np.float64)]
+                texts = [t or "" for t in rows["text"]]
+                flat, places, counts = _flat(texts, units)
+                scores = [_pass(weights, flat, places[at:at + BATCH]) for at in range(0, len(places), BATCH)]
+                sums = np.r_[0.0, np.cumsum(np.concatenate([*scores, np.zeros(0)]) - group_logs[flat[places]], dtype=np.float64)]
                 ends = np.cumsum(counts)
-                yield pd.DataFrame({"id": rows["id"], "n_words": counts, "log_likelihood": sums[ends] - sums[ends - counts]})
-
-    return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInPandas(compute, "id bigint, n_words bigint, log_likelihood double")
+                rarer = [[keys[word] for word in text.lower().split() if word not in frequent] for text in texts]
+                yield pd.DataFrame({"id": rows["id"], "n_words": counts, "by_group": sums[ends] - sums[ends - counts], "rarer": rarer})
+
+    scored = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+              .mapInPandas(compute, "id bigint, n_words bigint, by_group double, rarer array<bigint>").withColumn("row", F.monotonically_increasing_id()))
+    # Texts without rarer words are spread by their row, or all of them would meet in one task.
+    words = scored.select("row", "id", "n_words", "by_group", F.explode_outer("rarer").alias("word")).withColumn("key", F.coalesce("word", "row"))
+    own = F.when(F.col("word").isNotNull(), F.col("count_log"))
+    return (words.join(model.rarer, "key", "left").groupBy("row", "id", "n_words", "by_group").agg(F.coalesce(F.sum(own), F.lit(0.0)).alias("own"))
+            .select("id", "n_words", (F.col("by_group") + F.col("own")).alias("log_likelihood"))
             .withColumn("per_word", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words"))))

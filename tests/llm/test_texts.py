@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 
@@ -118,6 +119,14 @@ def test_fitting_words_score_higher_than_shuffled_ones(table):
     assert rows[47]["log_likelihood"] == pytest.approx(rows[48]["log_likelihood"], rel=1e-5)
 
 
+def test_rare_words_score_by_their_own_count(table):
+    # Invented words: over a thousand frequent ones, a rarer one, and one never seen that ends like it.
+    common = ["".join(chr(97 + i // 26**k % 26) for k in range(3)) for i in range(pseudo_likelihood.FREQUENT)]
+    model = pseudo_likelihood.train(table([" ".join(common)] * 6 + ["blorfing"] * 4))
+    seen, unseen = (r["log_likelihood"] for r in pseudo_likelihood.score(table(["aaa baa blorfing caa", "aaa baa zimeting caa"]), model).orderBy("id").collect())
+    assert seen - unseen == pytest.approx(math.log(4), abs=1e-4)
+
+
 def test_archive_records_keep_their_source(spark, importable_by_workers, tmp_path):
     # A made-up crawl: one page, one record without a type, one request, one empty block.
     head = "WARC/1.1\r\nWARC-Type: {}\r\nWARC-Record-ID: <urn:x:{}>\r\nWARC-Target-URI: http://a.example/\r\nWARC-Date: 2112-01-01T00:00:00Z\r\nWARC-Payload-Digest: sha1:ABC"
