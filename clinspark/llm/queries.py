@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from clinspark.llm import language, licences, mixing, personal_data, pseudo_likelihood, quality, simhash, trie_bpe, vectors
+from clinspark.llm import (language, licences, mixing, personal_data, pseudo_likelihood, quality, repeated_spans, resampling, simhash,
+                           spelling, trie_bpe, vectors)
 from clinspark.sources.tables import read_table
 
 
@@ -67,3 +68,21 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How well the words of all documents fit their surroundings, by a network trained on all of them."""
     docs = read_table(spark, folder, "documents")
     return pseudo_likelihood.score(docs, pseudo_likelihood.train(docs)).withColumnRenamed("id", "doc_id")
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The tenth of all documents whose words are most like those of the benchmark texts, drawn by importance."""
+    docs, target = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    return resampling.resample(docs, target, percent=10, longest=1).withColumnRenamed("id", "doc_id")
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of all documents lie in passages of 35 words or more that occur twice, and a digest of the others."""
+    done = repeated_spans.remove_repeated_spans(read_table(spark, folder, "documents"), window=35)
+    return done.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def word_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Spelling variants among the longer words of all documents; one in 31 words loses a letter first, as misspelt ones do."""
+    words = spelling.count_words(read_table(spark, folder, "documents"), drop_one_in=31)
+    return spelling.spelling_variants(words).select("word", "form", "root", "n", "n_near", "form_n")
