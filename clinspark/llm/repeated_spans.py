@@ -6,9 +6,9 @@ them without moving every edge through a shuffle,
 
 * each edge has an anchor, the smallest hash among the short word runs inside it. Equal
   edges have equal anchors, so an edge whose anchor occurs once is not repeated;
-* the edges of a document that follow each other and share an anchor form a path. A path
-  that never branches is the same wherever it occurs and is kept once, with its number of
-  places. Edges are only compared between different paths of one anchor;
+* the edges of a document that follow each other and share an anchor form a path. Equal
+  paths are compacted to one, with the number of its places; a path met twice is repeated
+  as a whole. Single edges are only compared for paths that branch off from others;
 * what is found is joined back to where each path occurs, and spans are cut out there.
 
 An edge is known by its anchor and its own hash, two independent numbers of 64 bits.
@@ -32,8 +32,6 @@ ANCHOR_WORDS = 8
 PATH_EDGES = 32
 #: Edges worked on at once.
 SLICE = 1 << 18
-#: Parts that the rows of one anchor or path are dealt to.
-SPREAD = 16
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -91,31 +89,60 @@ def _anchored(words: np.ndarray, row: np.ndarray, window: int) -> tuple[np.ndarr
     return whole, anchors[whole], short
 
 
-def repeated_anchors(docs: DataFrame, window: int, text_col: str = "text") -> DataFrame:
-    """The anchors that stand at more than one place."""
+class KeyFilter:
+    """Tells which 64-bit keys are surely not in a set; of others, few are let through by mistake.
+
+    Its size is fixed, so it may go to every task however many keys there are. The more keys,
+    the more it lets through: it only saves work, and nothing may depend on it.
+    """
+
+    BITS = 1 << 27
+
+    def __init__(self, keys: DataFrame):
+        at = F.pmod(F.col(keys.columns[0]), F.lit(self.BITS)) + 1
+        parts = keys.groupBy(F.bitmap_bucket_number(at).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits")).toPandas()
+        self.bits = np.zeros(self.BITS // 8, dtype=np.uint8)
+        for part, bits in zip(parts["part"], parts["bits"]):
+            self.bits[(part - 1) * len(bits):part * len(bits)] = np.frombuffer(bits, dtype=np.uint8)
+
+    def may_hold(self, keys: np.ndarray) -> np.ndarray:
+        """Whether each key may be in the set."""
+        at = keys.astype(np.uint64) & np.uint64(self.BITS - 1)
+        return (self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def repeated_anchors(docs: DataFrame, window: int) -> DataFrame:
+    """The anchors that stand at more than one place in the texts of ``docs``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words, row, _ in _slices(batch.column(0), window):
                 whole, anchors, short = _anchored(words, row, window)
                 reach = window - ANCHOR_WORDS + 1
-                # The places of an edge's anchor: short runs as small as the anchor of an edge around them.
+                # The places of anchors: short runs as small as the anchor of some edge around them.
                 of_edge = np.zeros(len(short) + reach - 1, dtype=np.uint64)
                 of_edge[whole + reach - 1] = anchors
                 largest = ~_smallest(~of_edge, reach)
-                found, n = np.unique(short[short == largest[:len(short)]], return_counts=True)
+                found, n = np.unique(short[short == largest], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n.astype(np.int64))], ["anchor", "n"])
 
-    return (docs.select(F.col(text_col).alias("text")).where("text IS NOT NULL").mapInArrow(count, "anchor bigint, n bigint")
+    return (docs.select("text").where("text IS NOT NULL").mapInArrow(count, "anchor bigint, n bigint")
             .groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").select("anchor"))
 
 
-def paths(docs: DataFrame, window: int) -> DataFrame:
-    """Runs of edges with one anchor in the texts of ``docs`` (``row``, ``text``): ``anchor``, ``row``, ``first`` place and ``edges``."""
+def paths(docs: DataFrame, window: int, anchors: KeyFilter) -> DataFrame:
+    """Runs of edges with one anchor in the texts of ``docs`` (``row``, ``text``), where ``anchors`` may hold it.
+
+    Returns ``anchor``, ``row``, the ``first`` edge's place and the hashes of all ``edges``.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(anchors)
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = batch.column(0).to_numpy(zero_copy_only=False)
             for words, row, place in _slices(batch.column(1), window):
                 at, anchors, _ = _anchored(words, row, window)
+                kept = shared.value.may_hold(anchors)
+                at, anchors = at[kept], anchors[kept]
                 if not len(at):
                     continue
                 edges = _run_hashes(words, window, 0xD6E8FEB86659FD93)[at]
@@ -131,26 +158,23 @@ def paths(docs: DataFrame, window: int) -> DataFrame:
     return docs.select("row", "text").where("text IS NOT NULL").mapInArrow(cut, "anchor bigint, row bigint, first int, edges array<bigint>")
 
 
-def _join_spread(many: DataFrame, few: DataFrame, keys: list[str], by: str) -> DataFrame:
-    """Join ``few``, with one row per key, to ``many``, whose rows of one key are dealt to several parts by another column."""
-    part = F.pmod(F.xxhash64(by), F.lit(SPREAD)).cast("int")
-    copies = few.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
-    return many.withColumn("part", part).join(copies, [*keys, "part"]).drop("part")
-
-
 def repeated_places(docs: DataFrame, window: int) -> DataFrame:
     """Where repeated edges start in the texts of ``docs`` (``row``, ``text``).
 
     ``places`` lists, for each ``row`` that has any, the first edge of each path and the bits
     of those edges from there on that stand at another place too.
     """
-    placed = materialise(_join_spread(paths(docs, window), materialise(repeated_anchors(docs, window)), ["anchor"], by="row").withColumn("path", F.xxhash64("edges")))
-    distinct = materialise(placed.groupBy("anchor", "path", "edges").agg(F.count("*").alias("n")))
+    placed = materialise(paths(docs, window, KeyFilter(repeated_anchors(docs, window))).withColumn("path", F.xxhash64("edges")))
+    distinct = placed.groupBy("anchor", "path", "edges").agg(F.count("*").alias("n"))
     edges = distinct.select("anchor", "path", "n", F.posexplode("edges").alias("offset", "edge"))
-    repeated = edges.groupBy("anchor", "edge").agg(F.sum("n").alias("n")).where("n > 1").select("anchor", "edge")
-    marked = (_join_spread(edges.drop("n"), repeated, ["anchor", "edge"], by="path")
-              .groupBy("anchor", "path").agg(F.bit_or(F.expr("shiftleft(1L, offset)")).alias("bits")))
-    return (_join_spread(placed.select("anchor", "path", "row", "first"), marked, ["anchor", "path"], by="row")
+    # A path met twice is repeated as a whole. The others branch off somewhere, or repeat within themselves.
+    common = materialise(edges.groupBy("anchor", "edge").agg(F.count("*").alias("paths")).where("paths > 1").select("anchor", "edge"))
+    branching = (edges.where("n = 1").join(common, ["anchor", "edge"])
+                 .groupBy("anchor", "path").agg(F.bit_or(F.expr("shiftleft(1L, offset)")).alias("bits")))
+    whole = distinct.where("n > 1").select("anchor", "path", F.expr("shiftleft(1L, size(edges)) - 1").alias("bits"))
+    # Stored first, so that the rows of a very common path can be split among tasks.
+    marked = materialise(branching.unionByName(whole))
+    return (placed.select("anchor", "path", "row", "first").join(marked, ["anchor", "path"])
             .groupBy("row").agg(F.collect_list(F.struct("first", "bits")).alias("places")))
 
 
@@ -180,6 +204,12 @@ def remove_repeated_spans(docs: DataFrame, window: int = 35, id_col: str = "doc_
     """
     # Rows alike in id and text get the same result, so they may share a number.
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).withColumn("row", F.xxhash64("id", "text"))
+    places = materialise(repeated_places(texts, window))
+    shared = docs.sparkSession.sparkContext.broadcast(KeyFilter(places.select("row")))
+
+    @F.pandas_udf("boolean")
+    def may_repeat(rows: pd.Series) -> pd.Series:
+        return pd.Series(shared.value.may_hold(rows.to_numpy()))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -187,5 +217,8 @@ def remove_repeated_spans(docs: DataFrame, window: int = 35, id_col: str = "doc_
                 done = [_cut(text, places, window) for text, places in zip(rows["text"], rows["places"])]
                 yield pd.DataFrame(done, columns=["n_words", "n_removed", "kept"], index=rows.index).assign(id=rows["id"])
 
-    return (texts.join(repeated_places(texts, window), "row", "left").select("id", "text", "places")
+    # Only texts that may have repeated edges go through the join.
+    whole = texts.where(~may_repeat("row")).withColumn("places", F.lit(None).cast(places.schema["places"].dataType))
+    joined = texts.where(may_repeat("row")).join(places, "row", "left")
+    return (whole.select("id", "text", "places").unionByName(joined.select("id", "text", "places"))
             .mapInPandas(cut, "id bigint, n_words bigint, n_removed bigint, kept string"))
