@@ -35,6 +35,12 @@ SLICE = 1 << 18
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+def _mixed(values: np.ndarray) -> np.ndarray:
+    """Spread the bits of each value over all of its bits."""
+    values = (values ^ (values >> np.uint64(29))) * _MIX
+    return values ^ (values >> np.uint64(32))
+
+
 def _run_hashes(words: np.ndarray, size: int, factor: int) -> np.ndarray:
     """One hash for each run of ``size`` word hashes, by doubling the length that is covered."""
     covered, done, at, width, power = words, None, 0, 1, np.array([factor], dtype=np.uint64)
@@ -46,9 +52,7 @@ def _run_hashes(words: np.ndarray, size: int, factor: int) -> np.ndarray:
         if 2 * width <= size:
             covered = covered[:len(covered) - width] * power + covered[width:]
         width, power = 2 * width, power * power
-    done = done[:max(0, len(words) - size + 1)]
-    done = (done ^ (done >> np.uint64(29))) * _MIX
-    return done ^ (done >> np.uint64(32))
+    return _mixed(done[:len(words) - size + 1])
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -129,19 +133,21 @@ def repeated_anchors(docs: DataFrame, window: int) -> DataFrame:
             .groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").select("anchor"))
 
 
-def paths(docs: DataFrame, window: int, anchors: KeyFilter) -> DataFrame:
+def paths(docs: DataFrame, window: int, anchors: KeyFilter, picks: KeyFilter | None = None) -> DataFrame:
     """Runs of edges with one anchor in the texts of ``docs`` (``row``, ``text``), where ``anchors`` may hold it.
 
-    Returns ``anchor``, ``row``, the ``first`` edge's place and the hashes of all ``edges``.
+    Returns ``anchor``, ``row``, the ``first`` edge's place, the ``size`` in edges, ``path``, which equal runs of one anchor share,
+    and ``pick``, a number of each single run. With ``picks``, only runs whose number it may hold are given, with their ``edges``.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(anchors)
+    shared = docs.sparkSession.sparkContext.broadcast((anchors, picks))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, picked = shared.value
         for batch in batches:
             rows = batch.column(0).to_numpy(zero_copy_only=False)
             for words, row, place in _slices(batch.column(1), window):
                 at, anchors, _ = _anchored(words, row, window)
-                kept = shared.value.may_hold(anchors)
+                kept = known.may_hold(anchors)
                 at, anchors = at[kept], anchors[kept]
                 if not len(at):
                     continue
@@ -150,12 +156,22 @@ def paths(docs: DataFrame, window: int, anchors: KeyFilter) -> DataFrame:
                 sizes = np.diff(np.r_[starts, len(at)])
                 if sizes.max() > PATH_EDGES:
                     starts = np.concatenate([np.arange(a, a + n, PATH_EDGES) for a, n in zip(starts, sizes)])
-                ends = np.r_[starts, len(at)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchors[starts].view(np.int64)), pa.array(rows[row[at[starts]]]), pa.array(place[at[starts]].astype(np.int32)),
-                     pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(edges.view(np.int64)))], ["anchor", "row", "first", "edges"])
-
-    return docs.select("row", "text").where("text IS NOT NULL").mapInArrow(cut, "anchor bigint, row bigint, first int, edges array<bigint>")
+                    sizes = np.diff(np.r_[starts, len(at)])
+                # The first and the last edge overlap, so together they hold all words of the path.
+                path = _mixed(edges[starts] * _MIX + edges[starts + sizes - 1] + sizes.astype(np.uint64))
+                of_row, first = rows[row[at[starts]]], place[at[starts]]
+                pick = _mixed(of_row.view(np.uint64) * _MIX + first.astype(np.uint64))
+                columns = [anchors[starts].view(np.int64), of_row, first.astype(np.int32), sizes.astype(np.int32), path.view(np.int64), pick.view(np.int64)]
+                if picked is not None:
+                    chosen = picked.may_hold(pick)
+                    columns = [c[chosen] for c in columns]
+                    edges, sizes = edges[np.repeat(chosen, sizes)], sizes[chosen]
+                    columns.append(pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)].astype(np.int32), edges.view(np.int64)))
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names[:len(columns)])
+
+    names = ["anchor", "row", "first", "size", "path", "pick", "edges"]
+    schema = "anchor bigint, row bigint, first int, size int, path bigint, pick bigint" + ", edges array<bigint>" * (picks is not None)
+    return docs.select("row", "text").where("text IS NOT NULL").mapInArrow(cut, schema)
 
 
 def repeated_places(docs: DataFrame, window: int) -> DataFrame:
@@ -164,16 +180,19 @@ def repeated_places(docs: DataFrame, window: int) -> DataFrame:
     ``places`` lists, for each ``row`` that has any, the first edge of each path and the bits
     of those edges from there on that stand at another place too.
     """
-    placed = materialise(paths(docs, window, KeyFilter(repeated_anchors(docs, window))).withColumn("path", F.xxhash64("edges")))
-    distinct = placed.groupBy("anchor", "path", "edges").agg(F.count("*").alias("n"))
-    edges = distinct.select("anchor", "path", "n", F.posexplode("edges").alias("offset", "edge"))
-    # A path met twice is repeated as a whole. The others branch off somewhere, or repeat within themselves.
-    common = materialise(edges.groupBy("anchor", "edge").agg(F.count("*").alias("paths")).where("paths > 1").select("anchor", "edge"))
-    branching = (edges.where("n = 1").join(common, ["anchor", "edge"])
-                 .groupBy("anchor", "path").agg(F.bit_or(F.expr("shiftleft(1L, offset)")).alias("bits")))
-    whole = distinct.where("n > 1").select("anchor", "path", F.expr("shiftleft(1L, size(edges)) - 1").alias("bits"))
+    anchors = KeyFilter(repeated_anchors(docs, window))
+    placed = materialise(paths(docs, window, anchors))
+    distinct = materialise(placed.groupBy("anchor", "path").agg(F.count("*").alias("n"), F.max("size").alias("size"), F.min("pick").alias("pick")))
+    # A path met twice is repeated as a whole. Edges are compared where an anchor has several paths, or one path that may repeat within itself.
+    branches = materialise(distinct.groupBy("anchor").agg(F.count("*").alias("paths"), F.sum("n").alias("n")).where("paths > 1 OR n = 1").select("anchor"))
+    picks = KeyFilter(distinct.join(branches, "anchor", "left_semi").select("pick"))
+    edges = (materialise(paths(docs, window, anchors, picks).select("anchor", "path", "edges").distinct())
+             .select("anchor", "path", F.posexplode("edges").alias("offset", "edge")))
+    common = materialise(edges.groupBy("anchor", "edge").count().where("count > 1").select("anchor", "edge"))
+    single = edges.join(common, ["anchor", "edge"]).select("anchor", "path", F.expr("shiftleft(1L, offset)").alias("bits"))
+    whole = distinct.where("n > 1").select("anchor", "path", F.expr("shiftleft(1L, size) - 1").alias("bits"))
     # Stored first, so that the rows of a very common path can be split among tasks.
-    marked = materialise(branching.unionByName(whole))
+    marked = materialise(single.unionByName(whole).groupBy("anchor", "path").agg(F.bit_or("bits").alias("bits")))
     return (placed.select("anchor", "path", "row", "first").join(marked, ["anchor", "path"])
             .groupBy("row").agg(F.collect_list(F.struct("first", "bits")).alias("places")))
 
