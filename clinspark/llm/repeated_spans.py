@@ -105,14 +105,15 @@ class KeyFilter:
     def __init__(self, keys: DataFrame):
         at = F.pmod(F.col(keys.columns[0]), F.lit(self.BITS)) + 1
         parts = keys.groupBy(F.bitmap_bucket_number(at).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits")).toPandas()
-        self.bits = np.zeros(self.BITS // 8, dtype=np.uint8)
+        held = np.zeros(self.BITS // 8, dtype=np.uint8)
         for part, bits in zip(parts["part"], parts["bits"]):
-            self.bits[(part - 1) * len(bits):part * len(bits)] = np.frombuffer(bits, dtype=np.uint8)
+            held[(part - 1) * len(bits):part * len(bits)] = np.frombuffer(bits, dtype=np.uint8)
+        self.bits = keys.sparkSession.sparkContext.broadcast(held)
 
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
         """Whether each key may be in the set."""
         at = keys.astype(np.uint64) & np.uint64(self.BITS - 1)
-        return (self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
+        return (self.bits.value[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
 def repeated_anchors(docs: DataFrame, window: int) -> DataFrame:
@@ -139,10 +140,9 @@ def paths(docs: DataFrame, window: int, anchors: KeyFilter, picks: KeyFilter | N
     Returns ``anchor``, ``row``, the ``first`` edge's place, the ``size`` in edges, ``path``, which equal runs of one anchor share,
     and ``pick``, a number of each single run. With ``picks``, only runs whose number it may hold are given, with their ``edges``.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((anchors, picks))
+    known = anchors
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, picked = shared.value
         for batch in batches:
             rows = batch.column(0).to_numpy(zero_copy_only=False)
             for words, row, place in _slices(batch.column(1), window):
@@ -162,8 +162,8 @@ def paths(docs: DataFrame, window: int, anchors: KeyFilter, picks: KeyFilter | N
                 of_row, first = rows[row[at[starts]]], place[at[starts]]
                 pick = _mixed(of_row.view(np.uint64) * _MIX + first.astype(np.uint64))
                 columns = [anchors[starts].view(np.int64), of_row, first.astype(np.int32), sizes.astype(np.int32), path.view(np.int64), pick.view(np.int64)]
-                if picked is not None:
-                    chosen = picked.may_hold(pick)
+                if picks is not None:
+                    chosen = picks.may_hold(pick)
                     columns = [c[chosen] for c in columns]
                     edges, sizes = edges[np.repeat(chosen, sizes)], sizes[chosen]
                     columns.append(pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)].astype(np.int32), edges.view(np.int64)))
@@ -224,11 +224,11 @@ def remove_repeated_spans(docs: DataFrame, window: int = 35, id_col: str = "doc_
     # Rows alike in id and text get the same result, so they may share a number.
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).withColumn("row", F.xxhash64("id", "text"))
     places = materialise(repeated_places(texts, window))
-    shared = docs.sparkSession.sparkContext.broadcast(KeyFilter(places.select("row")))
+    repeating = KeyFilter(places.select("row"))
 
     @F.pandas_udf("boolean")
     def may_repeat(rows: pd.Series) -> pd.Series:
-        return pd.Series(shared.value.may_hold(rows.to_numpy()))
+        return pd.Series(repeating.may_hold(rows.to_numpy()))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
