@@ -3,8 +3,8 @@
 Extract files are given as lines (``file_path``, ``line_no``, ``line``), as
 read from text files. A file whose name ends with ``.csv`` loads into the
 table named by the file name without the suffix. Line 1 is the header.
-Type guessing looks at the first data lines of each file; loading parses
-every data line with Spark's CSV parser in one distributed job per table.
+One pass over all lines stores them apart by table; type guessing and loading
+then read only the lines of their own table, and each line is parsed once.
 Only metadata (headers and guessed types, one row per file column) goes
 through the driver.
 """
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinspark.functions.types import SPARK_TYPES, cast_text, guessed_type, value_type_flags
+from clinspark.session import run_dir
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +37,12 @@ def csv_lines(lines: DataFrame) -> DataFrame:
                  .withColumn("table_name", F.expr("substring(file_name, 1, length(file_name) - 4)")))
 
 
+def staged_lines(lines: DataFrame, folder: str) -> DataFrame:
+    """The lines of all CSV files, stored in ``folder`` apart by table, so that a table's lines are found without reading others."""
+    csv_lines(lines).select("table_name", "file_path", F.col("line_no").cast("bigint").alias("line_no"), "line").write.partitionBy("table_name").parquet(folder)
+    return lines.sparkSession.read.schema("file_path string, line_no bigint, line string, table_name string").parquet(folder)
+
+
 def header_columns(lines: DataFrame) -> DataFrame:
     """(file_path, column_position, column_name) from line 1 split on commas."""
     return (csv_lines(lines).filter(F.col("line_no") == 1)
@@ -88,6 +95,7 @@ class TablePlan:
     """How one table is built from its files."""
     name: str
     files: int
+    width: int  # fields of its widest header
     first: list[tuple[str, str]]  # (name, guessed type) of the first file's columns
     added: list[tuple[str, str]]  # of those that later files bring
 
@@ -107,10 +115,11 @@ def plan_tables(types: DataFrame) -> dict[str, TablePlan]:
     named = types.withColumn("table_name", F.regexp_extract("file_path", r"([^/]*)\.csv$", 1))
     met = F.struct("file_path", "column_position", "column_name", "inferred_type")
     columns = named.groupBy("table_name", F.lower("column_name").alias("_key")).agg(F.min(met).alias("c"))
-    files = named.groupBy("table_name").agg(F.count_distinct("file_path").alias("files"), F.min("file_path").alias("first_file"))
+    files = named.groupBy("table_name").agg(F.count_distinct("file_path").alias("files"), F.min("file_path").alias("first_file"),
+                                            F.max("column_position").alias("width"))
     plans: dict[str, TablePlan] = {}
     for r in columns.join(files, "table_name").orderBy("table_name", "c").collect():
-        plan = plans.setdefault(r["table_name"], TablePlan(r["table_name"], r["files"], [], []))
+        plan = plans.setdefault(r["table_name"], TablePlan(r["table_name"], r["files"], r["width"], [], []))
         part = plan.first if r["c"]["file_path"] == r["first_file"] else plan.added
         part.append((r["c"]["column_name"], r["c"]["inferred_type"]))
     return plans
@@ -137,40 +146,35 @@ def named_field(name: str, fields: Column | str = "_fields") -> Column:
     return F.when(place > 0, F.get(fields, (place - 1).cast("int")))
 
 
-def table_rows(lines: DataFrame, plan: TablePlan, width: int) -> DataFrame:
-    """Typed rows of all data lines of a table's files, matched to columns by header name.
+def table_rows(lines: DataFrame, plan: TablePlan) -> DataFrame:
+    """Typed rows of a table's lines, matched to columns by header name: ``file_path``, ``line_no``, ``row`` and ``rejected``.
 
-    ``_rejected`` lists the cells (column and text) that their column's type can't hold.
+    ``rejected`` lists the cells (column and text) that their column's type can't hold.
     """
-    data = (with_headers(csv_lines(lines).filter(F.col("table_name") == plan.name))
-            .select("file_path", "line_no", "_header", csv_fields(F.col("line"), width).alias("_fields")))
+    data = (with_headers(lines.filter(F.col("table_name") == plan.name))
+            .select("file_path", "line_no", "_header", csv_fields(F.col("line"), plan.width).alias("_fields")))
     typed = {name: cast_text(named_field(name), kind).cast(SPARK_TYPES[kind]) for name, kind in plan.columns}
-    unfit = [F.when(typed[name].isNull() & (named_field(name) != ""), F.struct(F.lit(name).alias("column_name"), named_field(name).alias("value")))
-             for name in typed]
-    return data.select("file_path", "line_no", *[c.alias(name) for name, c in typed.items()],
-                       F.array_compact(F.array(*unfit)).alias("_rejected"))
+    unfit = [F.when(value.isNull() & (named_field(name) != ""), F.struct(F.lit(name).alias("column_name"), named_field(name).alias("value")))
+             for name, value in typed.items()]
+    return data.select("file_path", "line_no", F.struct(*[c.alias(name) for name, c in typed.items()]).alias("row"),
+                       F.array_compact(F.array(*unfit)).alias("rejected"))
 
 
-def load_table(spark: SparkSession, lines: DataFrame, plan: TablePlan, database: str, width: int) -> None:
+def load_table(lines: DataFrame, plan: TablePlan, database: str, folder: str) -> None:
     """Create the table if absent, add the columns its files bring, append the rows by name.
 
-    Cells that their column's type can't hold are NULL in the table and kept, as text, in
-    the table ``rejected_cells`` of the same database.
+    ``lines`` are staged lines. They are parsed once into ``folder``, from where the rows go to the table
+    and the cells that their column's type can't hold, as text, to ``rejected_cells`` of the same database.
     """
-    full = f"{database}.{plan.name}"
+    spark, full = lines.sparkSession, f"{database}.{plan.name}"
     spark.sql(f"CREATE TABLE IF NOT EXISTS {full} ({_ddl(plan.first)}) USING parquet")
-    existing = {c.lower() for c in spark.table(full).columns}
-    missing = [(c, t) for c, t in plan.columns if c.lower() not in existing]
-    if missing:
-        spark.sql(f"ALTER TABLE {full} ADD COLUMNS ({_ddl(missing)})")
-    target_cols = spark.table(full).columns
-    rows = table_rows(lines, plan, width)
-    lookup = {c.lower(): c for c in rows.columns}
-    aligned = rows.select(*[F.col(lookup[c.lower()]) if c.lower() in lookup
-                            else F.lit(None).alias(c) for c in target_cols])
-    aligned.write.insertInto(full)
-    rejected = (rows.select(F.lit(plan.name).alias("table_name"), "file_path", F.col("line_no").cast("bigint").alias("line_no"),
-                            F.explode("_rejected").alias("cell")).select("table_name", "file_path", "line_no", "cell.*"))
+    add_missing_columns(full, plan.columns)
+    parsed = table_rows(lines, plan)
+    parsed.write.parquet(folder)
+    rows = spark.read.schema(parsed.schema).parquet(folder)
+    append_by_name(rows.select("row.*"), full)
+    rejected = (rows.where(F.size("rejected") > 0)
+                .select(F.lit(plan.name).alias("table_name"), "file_path", "line_no", F.inline("rejected")))
     spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{REJECTED_CELLS} "
               "(table_name string, file_path string, line_no bigint, column_name string, value string) USING parquet")
     rejected.write.insertInto(f"{database}.{REJECTED_CELLS}")
@@ -182,16 +186,14 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, database: str, sample_ro
     Report columns: table_name, files, row_count (data lines loaded),
     column_count (columns after widening).
     """
-    types = infer_column_types(lines, sample_rows)
-    plans = plan_tables(types)
-    width = max([len(p.columns) for p in plans.values()] + [1])
-    width = max(width, _max_width(header_columns(lines)))
-    for plan in plans.values():
-        load_table(spark, lines, plan, database, width)
+    folder = run_dir(spark, "ingest")
+    staged = staged_lines(lines, f"{folder}/lines")
+    plans = plan_tables(infer_column_types(staged, sample_rows))
+    for number, plan in enumerate(plans.values()):
+        load_table(staged, plan, database, f"{folder}/rows-{number}")
         for f in spark.table(f"{database}.{plan.name}").schema.fields:
             log.info("table %s.%s: %s %s", database, plan.name, f.name, f.dataType.simpleString())
-    counts = (csv_lines(lines).filter(F.col("line_no") > 1).groupBy("table_name")
-                              .agg(F.count(F.lit(1)).alias("row_count")))
+    counts = staged.filter(F.col("line_no") > 1).groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count"))
     meta = spark.createDataFrame([(p.name, p.files, len(p.columns)) for p in plans.values()],
                                  "table_name string, files bigint, column_count int")
     return (meta.join(counts, "table_name", "left")
@@ -240,25 +242,26 @@ def create_inferred_table(df: DataFrame, name: str, types: dict[str, str]) -> No
     df.sparkSession.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(columns)}) USING parquet")
 
 
-def add_missing_columns(df: DataFrame, name: str, types: dict[str, str]) -> list[str]:
-    """Add, with guessed types, the columns the table lacks; never drops or retypes."""
-    spark = df.sparkSession
+def add_missing_columns(name: str, columns: list[tuple[str, str]]) -> list[str]:
+    """Add the (name, guessed type) columns the table lacks; never drops or retypes."""
+    spark = SparkSession.active()
     existing = {c.lower() for c in spark.table(name).columns}
-    missing = [(c, types.get(c, "TEXT")) for c in df.columns if c.lower() not in existing]
+    missing = [(c, t) for c, t in columns if c.lower() not in existing]
     if missing:
         spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({_ddl(missing)})")
     return [c for c, _ in missing]
 
 
+def append_by_name(rows: DataFrame, name: str) -> None:
+    """Append rows to a table by column name, whatever the letter case; columns they lack are NULL."""
+    lookup = {c.lower(): c for c in rows.columns}
+    target = rows.sparkSession.table(name).columns
+    rows.select(*[F.col(f"`{lookup[c.lower()]}`") if c.lower() in lookup else F.lit(None).alias(c) for c in target]).write.insertInto(name)
+
+
 def append_rows(df: DataFrame, name: str, types: dict[str, str]) -> None:
     """Append text rows by column name, converted to the guessed types; absent columns are NULL."""
-    spark = df.sparkSession
-    typed = df.select(*[cast_text(F.col(c), types.get(c, "TEXT")).cast(SPARK_TYPES[types.get(c, "TEXT")]).alias(c)
-                        for c in df.columns])
-    lookup = {c.lower(): c for c in typed.columns}
-    target = spark.table(name).columns
-    typed.select(*[F.col(lookup[c.lower()]) if c.lower() in lookup else F.lit(None).alias(c)
-                   for c in target]).write.insertInto(name)
+    append_by_name(df.select(*[cast_text(F.col(c), types.get(c, "TEXT")).cast(SPARK_TYPES[types.get(c, "TEXT")]).alias(c) for c in df.columns]), name)
 
 
 def bulk_load_csv(spark: SparkSession, path: str, table: str, rule: str = "all",
@@ -273,6 +276,6 @@ def bulk_load_csv(spark: SparkSession, path: str, table: str, rule: str = "all",
     types = {r["column_name"]: r["inferred_type"]
              for r in infer_dataframe_types(raw, sample_rows, rule=rule).collect()}
     create_inferred_table(raw, table, types)
-    add_missing_columns(raw, table, types)
+    add_missing_columns(table, [(c, types.get(c, "TEXT")) for c in raw.columns])
     append_rows(raw, table, types)
     return spark.table(table)

@@ -66,7 +66,8 @@ def decode_vitals(messages: DataFrame, value_col: str = "value", keep=("msg_offs
                          {"columnNameOfCorruptRecord": CORRUPT_COLUMN, "allowSingleQuotes": "false"})
     readable = F.coalesce(is_json_object(text), F.lit(False))
     kept = [F.col(k) for k in keep if k in messages.columns]
-    out = messages.select(*kept, readable.alias("readable"), parsed.alias("_m"))
+    # Filters on the fields can't pass a generator, so they don't repeat the parse below it.
+    out = messages.select(*kept, F.inline(F.array(F.struct(readable.alias("readable"), parsed.alias("_m")))))
     fields = {f: F.when(F.col("readable"), F.col(f"_m.{f}")) for f in MESSAGE_FIELDS}
     fields["valuenum"] = nan_to_null(fields["valuenum"])
     fields["charttime"] = parse_message_time(fields["charttime"])
