@@ -14,6 +14,7 @@ from pyspark.sql.types import StructField
 
 from clinspark.functions.times import parse_extract_time, parse_message_time
 from clinspark.functions.types import cast_text
+from clinspark.sources.csv_records import csv_records
 from clinspark.sources.schemas import TYPED_DDL, declared_schema_of
 
 LOADED_TABLES = ("patients", "admissions", "transfers", "labevents")
@@ -21,17 +22,24 @@ LOADED_TABLES = ("patients", "admissions", "transfers", "labevents")
 RECORD = r'(?:[^"\n]++|"[^"]*+(?:"|\z))++'
 
 
-def file_records(files: DataFrame, name: str) -> DataFrame:
-    """Records of the files of table ``name`` as text in its declared columns; empty and missing fields are NULL."""
+def _is_file_of(name: str) -> Column:
+    return F.substring_index("file_path", "/", -1) == f"{name.upper()}.csv"
+
+
+def declared_texts(records: DataFrame, name: str) -> DataFrame:
+    """Fields of each ``record`` as text in the declared columns of table ``name``; empty and missing fields are NULL."""
     schema = declared_schema_of(name)
     text = ", ".join(f"{column} string" for column in schema.names)
-    records = F.slice(F.regexp_extract_all("content", F.lit(RECORD), F.lit(0)), 2, F.lit(2**31 - 1))
-    return (files.where(F.substring_index("file_path", "/", -1) == f"{name.upper()}.csv")
-            .select(F.explode(records).alias("record"))
-            .select(F.from_csv(F.rtrim("record", F.lit("\r")), text, {"escape": '"', "multiLine": "true"}).alias("text"))
+    return (records.select(F.from_csv(F.rtrim("record", F.lit("\r")), text, {"escape": '"', "multiLine": "true"}).alias("text"))
             .select(*[F.nullif(f"text.{column}", F.lit("")).alias(column) for column in schema.names]))
 
 
+def file_records(files: DataFrame, name: str) -> DataFrame:
+    """Records of the files of table ``name``, each file in one ``content``, as text in its declared columns."""
+    records = F.slice(F.regexp_extract_all("content", F.lit(RECORD), F.lit(0)), 2, F.lit(2**31 - 1))
+    return declared_texts(files.where(_is_file_of(name)).select(F.explode(records).alias("record")), name)
+
+
 def typed_value(name: str, field: StructField) -> Column:
     """A text column of table ``name`` in its declared type; NULL where the text doesn't fit."""
     kind = field.dataType.simpleString()
@@ -42,9 +50,21 @@ def typed_value(name: str, field: StructField) -> Column:
     return cast_text(field.name, "REAL") if kind == "double" else F.col(field.name)
 
 
+def _typed(texts: DataFrame, name: str) -> DataFrame:
+    return texts.select(*[typed_value(name, f).alias(f.name) for f in declared_schema_of(name)])
+
+
 def typed_records(files: DataFrame, name: str) -> DataFrame:
     """Rows of table ``name`` with its declared types."""
-    return file_records(files, name).select(*[typed_value(name, f).alias(f.name) for f in declared_schema_of(name)])
+    return _typed(file_records(files, name), name)
+
+
+def scan_declared_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Rows of table ``name`` from the CSV files at ``path``, whose columns stand in declared order below a header.
+
+    A large file is read by several tasks, also if quoted fields hold line breaks.
+    """
+    return _typed(declared_texts(csv_records(spark, path).where("NOT header"), name), name)
 
 
 def column_report(files: DataFrame, name: str) -> DataFrame:
