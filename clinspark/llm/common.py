@@ -24,6 +24,18 @@ def materialise(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def with_row_key(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> tuple[DataFrame, str]:
+    """``docs`` with a number for each row, and that column's name, which no other column has.
+
+    Ids may be NULL or repeated, so joins use this number. It follows from id and text: rows alike
+    in both share it, and are treated alike.
+    """
+    name = "row_key"
+    while name in docs.columns:
+        name += "_"
+    return docs.withColumn(name, F.xxhash64(id_col, text_col)), name
+
+
 def by_size(batch: pd.DataFrame, text_col: str, chars: int = 2_000_000) -> Iterator[pd.DataFrame]:
     """Cut a batch into runs of rows of about ``chars`` characters, so memory does not follow its row count."""
     if len(batch):

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from clinspark.llm.common import materialise
 
@@ -35,14 +35,12 @@ class LanguageModel:
     gram_scores: np.ndarray
 
 
-def fit(labelled: DataFrame, docs_per_language: int = 10_000, known_words: int = 50_000, known_grams: int = 20_000,
-        text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
+def fit(labelled: DataFrame, docs_per_language: int = 2_500, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Learn word and n-gram frequencies from texts with a known language.
 
     About ``docs_per_language`` different texts of each language are read at most, chosen by a
-    hash; copies count once. The model holds at most ``known_words`` words and ``known_grams``
-    n-grams of each length for a language, which bounds its size. Rows without text or
-    language are left out, and so are languages whose texts have no letter. Without any
+    hash; copies count once. That bounds the model, which holds all their words and n-grams.
+    Rows without text or language are left out, and so are languages whose texts have no letter. Without any
     labelled row the model knows no language.
 
     A unit never seen in a language has the same small frequency in all languages, or the
@@ -72,10 +70,9 @@ def fit(labelled: DataFrame, docs_per_language: int = 10_000, known_words: int =
     languages = sorted({lang for _, lang in totals})
     if not languages:
         return nothing
-    by_frequency = Window.partitionBy("size", "lang").orderBy(F.desc("n"), "unit")
-    kept = (counts.withColumn("place", F.row_number().over(by_frequency)).groupBy("size", "unit")
-            .agg(F.min("place").alias("place"), *[F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).alias(f"n{i}") for i, lang in enumerate(languages)])
-            .where(F.col("place") <= F.when(F.col("size") == 0, known_words).otherwise(known_grams)).orderBy("size", "unit").toArrow())
+    kept = (counts.groupBy("size", "unit")
+            .agg(*[F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).alias(f"n{i}") for i, lang in enumerate(languages)])
+            .orderBy("size", "unit").toArrow())
     size = kept["size"].to_numpy()
     seen = np.column_stack([kept[f"n{i}"].to_numpy() for i in range(len(languages))])
     total = np.array([[totals.get((n, lang), 0) + different.get(n, 0) + 1 for lang in languages] for n in range(LONGEST_GRAM + 1)], dtype=float)
@@ -147,8 +144,8 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text", keep
 
     kept = [c for c in (keep or docs.columns) if c not in ("lang_pred", "score")]
     # Declared nondeterministic, or a later filter on the result would run the prediction twice.
-    found = docs.withColumn("_predicted", predicted.asNondeterministic()(F.col(text_col)))
-    return found.select(*kept, "_predicted.lang_pred", "_predicted.score")
+    found = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("doc"), predicted.asNondeterministic()(F.col(text_col)).alias("found"))
+    return found.select("doc.*", "found.lang_pred", "found.score")
 
 
 def is_held_out(id_col: Column) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from clinspark.llm.common import materialise, split_words
+from clinspark.llm.common import materialise, split_words, with_row_key
 
 ROWS_PER_RANGE = 2_000
 
@@ -83,16 +83,17 @@ def apply_mixture(docs: DataFrame, weights: dict[str | None, float] | None = Non
     """``docs`` as mixed: each document as often as it is taken, and the last copy cut where the budget ends.
 
     Texts taken whole stay as they are; ``n_chars`` of a cut text is its new length.
-    Documents that the mixture leaves out go.
+    Documents that the mixture leaves out go. Ids may be NULL or repeated.
     """
-    words = (mix(docs, weights).groupBy("id").agg(F.sum("taken").alias("taken"), F.sum("size").alias("size"), F.count("*").alias("rows"))
+    keyed, key = with_row_key(docs)
+    words = (mix(keyed, weights, id_col=key).groupBy("id").agg(F.sum("taken").alias("taken"), F.sum("size").alias("size"), F.count("*").alias("rows"))
              .where("taken > 0"))
     left = F.col("taken") - (F.col("copy") - 1) * F.col("size")
     copies = (words.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.ceil(F.col("taken") / F.col("size")))))
-              .select(F.col("id").alias("_mixed_id"), F.when(left < F.col("size"), F.ceil(left / F.col("rows"))).alias("_cut_to")))
-    cut = F.array_join(F.slice(split_words(F.col("text")), F.lit(1), F.col("_cut_to").cast("int")), " ")
-    joined = (docs.join(copies, F.col("doc_id") == F.col("_mixed_id"))
-              .withColumn("text", F.when(F.col("_cut_to").isNull(), F.col("text")).otherwise(cut)))
-    if "n_chars" in docs.columns:
-        joined = joined.withColumn("n_chars", F.when(F.col("_cut_to").isNull(), F.col("n_chars")).otherwise(F.length("text")))
-    return joined.select(*docs.columns)
+              .select(F.col("id").alias(key), F.when(left < F.col("size"), F.ceil(left / F.col("rows"))).cast("int").alias("cut_to")))
+    # All columns of the documents in one, so that none can clash with those used here.
+    joined = keyed.select(key, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")).join(copies, key)
+    cut = F.array_join(F.slice(split_words(F.col("doc.text")), F.lit(1), F.col("cut_to")), " ")
+    mixed = joined.select("doc", "cut_to", F.when(F.col("cut_to").isNull(), F.col("doc.text")).otherwise(cut).alias("mixed"))
+    changed = {"text": F.col("mixed"), "n_chars": F.when(F.col("cut_to").isNull(), F.col("doc.n_chars")).otherwise(F.length("mixed"))}
+    return mixed.select(*[(changed[c] if c in changed else F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])

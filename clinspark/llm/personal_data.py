@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from clinspark.llm.common import materialise
+from clinspark.llm.common import materialise, with_row_key
 
 _LOCAL = "[A-Za-z0-9._%+-]"
 #: What a secret value is assigned to, and the value: between quotes, or up to the next blank.
@@ -187,16 +187,17 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with every span of personal data replaced by its kind in brackets; other texts stay as they are.
 
-    Overlapping spans become one, named after the first. ``n_chars`` follows the text.
+    Overlapping spans become one, named after the first. ``n_chars`` follows the text. Ids may be NULL or repeated.
     """
-    found = (find_personal_data(docs).where(F.size("spans") > 0).groupBy(F.col("id").alias("_span_id")).agg(F.first("spans").alias("_spans")))
-    between = lambda s: F.substring(F.col("text"), (s["covered"] + 1).cast("int"), (s["start"] - s["covered"]).cast("int"))
-    pieces = F.transform("_spans", lambda s: F.when(s["start"] < s["covered"], "").otherwise(
+    keyed, key = with_row_key(docs)
+    found = find_personal_data(keyed, key).where(F.size("spans") > 0).groupBy(F.col("id").alias(key)).agg(F.first("spans").alias("spans"))
+    # All columns of the documents in one, so that none can clash with those used here.
+    joined = keyed.select(key, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")).join(found, key, "left")
+    text, spans = F.col("doc.text"), F.col("spans")
+    between = lambda s: F.substring(text, (s["covered"] + 1).cast("int"), (s["start"] - s["covered"]).cast("int"))
+    pieces = F.transform(spans, lambda s: F.when(s["start"] < s["covered"], "").otherwise(
         F.concat(between(s), F.lit("["), F.upper(s["kind"]), F.lit("]"))))
-    rest = F.substring(F.col("text"), (F.array_max(F.transform("_spans", lambda s: s["end"])) + 1).cast("int"), F.length("text"))
-    joined = docs.join(found, F.col("doc_id") == F.col("_span_id"), "left")
-    clean = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.concat(F.array_join(pieces, ""), rest))
-    joined = joined.withColumn("text", clean)
-    if "n_chars" in docs.columns:
-        joined = joined.withColumn("n_chars", F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(F.length("text")))
-    return joined.select(*docs.columns)
+    rest = F.substring(text, (F.array_max(F.transform(spans, lambda s: s["end"])) + 1).cast("int"), F.length(text))
+    clean = joined.select("doc", F.when(spans.isNull(), text).otherwise(F.concat(F.array_join(pieces, ""), rest)).alias("clean"), spans.isNull().alias("same"))
+    changed = {"text": F.col("clean"), "n_chars": F.when(F.col("same"), F.col("doc.n_chars")).otherwise(F.length("clean"))}
+    return clean.select(*[(changed[c] if c in changed else F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])

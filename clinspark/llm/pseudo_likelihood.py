@@ -16,8 +16,10 @@ common start; the second round takes the others.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 from math import prod
 
 import numpy as np
@@ -33,7 +35,9 @@ CLASSES = 64
 WIDTH = 8
 AROUND = (-2, -1, 1, 2)
 BATCH = 16_384
-HELD_WORDS = 500_000
+HELD_WORDS = 400_000
+#: Rarer words at most whose counts go to every task.
+COMMON = 100_000
 #: One unit per frequent word, per group of rarer words with like endings, and for text borders.
 UNITS = FREQUENT + ENDINGS
 BORDER = UNITS
@@ -41,25 +45,46 @@ SHAPES = {"around": (len(AROUND), UNITS + 1, WIDTH), "hidden": (WIDTH,), "classe
           "words": (CLASSES, WIDTH, UNITS // CLASSES), "word_bias": (CLASSES, UNITS // CLASSES)}
 
 
-class Units(dict):
-    """The unit of each word; rarer words share one with others of like ending."""
+class Words(dict):
+    """The place of each word in ``units``, ``logs`` and ``keys``; words are entered when they are first met.
 
-    def __missing__(self, word: str) -> int:
-        unit = FREQUENT + zlib.crc32(word[-3:].encode()) % ENDINGS
-        if len(self) < HELD_WORDS:
-            self[word] = unit
-        return unit
-
-
-class Keys(dict):
-    """The number that Spark's ``xxhash64`` gives each word."""
+    ``units`` tells words apart for the network: rarer ones share a unit with others of like ending. ``logs`` holds
+    the log count of common words, and ``keys``, for words whose count is not at hand, the number that Spark's ``xxhash64`` gives them.
+    """
 
-    def __missing__(self, word: str) -> int:
-        key = xxhash.xxh64_intdigest(word.encode(), 42)
-        key -= (key >> 63) << 64
-        if len(self) < HELD_WORDS:
-            self[word] = key
-        return key
+    def __init__(self, frequent: dict[str, int], common: dict[str, float] | None = None):
+        self.frequent, self.common = frequent, common or {}
+        self.empty()
+
+    def empty(self) -> None:
+        """Forget all words; place 0 is a text's border."""
+        self.clear()
+        self.units, self.logs, self.keys = array("i", [BORDER]), array("d", [0.0]), array("q", [0])
+
+    def __missing__(self, word: bytes) -> int:
+        text = word.decode()
+        unit, log, key = self.frequent.get(text), 0.0, 0
+        if unit is None:
+            unit, log = FREQUENT + zlib.crc32(text[-3:].encode()) % ENDINGS, self.common.get(text)
+            if log is None:
+                log, key = 0.0, xxhash.xxh64_intdigest(word, 42)
+                key -= (key >> 63) << 64
+        self.units.append(unit)
+        self.logs.append(log)
+        self.keys.append(key)
+        self[word] = len(self.units) - 1
+        return len(self.units) - 1
+
+    def flat(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All texts in one row of word places with borders between them; where words stand in it, and words per text."""
+        if len(self) > HELD_WORDS:
+            self.empty()
+        rows = [list(map(self.__getitem__, text.lower().encode().split())) for text in texts]
+        counts = np.array([len(row) for row in rows], dtype=np.int64)
+        flat = np.zeros(counts.sum() + 2 * len(rows) + 2, dtype=np.int32)
+        at = np.arange(counts.sum()) + np.repeat(2 * np.arange(1, len(rows) + 1), counts)
+        flat[at] = np.fromiter(chain.from_iterable(rows), dtype=np.int32, count=counts.sum())
+        return flat, at, counts
 
 
 @dataclass(frozen=True)
@@ -67,12 +92,14 @@ class MaskedModel:
     """The most frequent words with their units, the network's weights, and what rarer words' shares need.
 
     ``group_logs`` has the log of each unit's number of rarer words, plus one for words never
-    seen; ``rarer`` is a table of ``key`` and ``count_log`` of all rarer words seen more than once.
+    seen. The log counts of the rarer words themselves are in ``common`` for about ``COMMON`` of them, so that most words
+    need no join, and in the table ``rarer`` (``key`` and ``count_log``) for all others seen more than once.
     """
 
     frequent: dict[str, int]
     weights: dict[str, np.ndarray]
     group_logs: np.ndarray
+    common: dict[str, float]
     rarer: DataFrame
 
 
@@ -81,16 +108,6 @@ def _untrained() -> dict[str, np.ndarray]:
     return {name: (random.normal(0, 0.1, shape) if len(shape) > 1 else np.zeros(shape)).astype(np.float32) for name, shape in SHAPES.items()}
 
 
-def _flat(texts: list[str], units: Units) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All texts in one row of units with borders between them; places of words, and words per text."""
-    rows = [list(map(units.__getitem__, text.lower().split())) for text in texts]
-    counts = np.array([len(row) for row in rows], dtype=np.int64)
-    flat = np.full(counts.sum() + 2 * len(rows) + 2, BORDER, dtype=np.int32)
-    places = np.arange(counts.sum()) + np.repeat(2 * np.arange(1, len(rows) + 1), counts)
-    flat[places] = np.fromiter((unit for row in rows for unit in row), dtype=np.int32, count=counts.sum())
-    return flat, places, counts
-
-
 def _log_softmax(logits: np.ndarray) -> np.ndarray:
     logits -= logits.max(axis=1, keepdims=True)
     return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
@@ -143,8 +160,8 @@ def _pass(weights: dict[str, np.ndarray], flat: np.ndarray, at: np.ndarray, lear
     return scores
 
 
-def count_words(docs: DataFrame, text_col: str = "text") -> tuple[dict[str, int], np.ndarray, DataFrame]:
-    """The most frequent words of all documents, numbered by falling frequency; ``group_logs`` and ``rarer`` of the others."""
+def count_words(docs: DataFrame, text_col: str = "text") -> tuple[dict[str, int], np.ndarray, dict[str, float], DataFrame]:
+    """The most frequent words of all documents, numbered by falling frequency; ``group_logs``, ``common`` and ``rarer`` of the others."""
     counted = materialise(docs.select(F.explode(split_words(F.lower(F.col(text_col)))).alias("word")).groupBy("word").count())
     frequent = {r["word"]: i for i, r in enumerate(counted.orderBy(F.desc("count"), "word").limit(FREQUENT).collect())}
     others = counted.where(~F.col("word").isin(list(frequent)))
@@ -152,7 +169,17 @@ def count_words(docs: DataFrame, text_col: str = "text") -> tuple[dict[str, int]
     sizes = np.zeros(UNITS)
     for r in others.groupBy(group.alias("group")).agg(F.sum("count").alias("n")).collect():
         sizes[FREQUENT + r["group"]] = r["n"]
-    return frequent, np.log(sizes + 1), others.where("count > 1").select(F.xxhash64("word").alias("key"), F.log("count").alias("count_log"))
+    # Words fall into a few hundred bands by their count; whole bands are common as long as there is room.
+    band = F.floor(8 * F.log2("count"))
+    least, room = 8, COMMON
+    for r in sorted(others.groupBy(band.alias("band")).agg(F.count("*").alias("words")).collect(), reverse=True):
+        room -= r["words"]
+        if room < 0 or r["band"] < 8:
+            least = max(least, r["band"] + (room < 0))
+            break
+    common = {r["word"]: r["log"] for r in others.where(band >= least).select("word", F.log("count").alias("log")).collect()}
+    rarer = others.where((F.col("count") > 1) & (band < least)).select(F.xxhash64("word").alias("key"), F.log("count").alias("count_log"))
+    return frequent, np.log(sizes + 1), common, rarer
 
 
 def train(docs: DataFrame, rounds: tuple[float, ...] = (0.1, 0.9), text_col: str = "text") -> MaskedModel:
@@ -160,7 +187,7 @@ def train(docs: DataFrame, rounds: tuple[float, ...] = (0.1, 0.9), text_col: str
 
     A hash of the text decides on the round. NULL and blank texts teach nothing.
     """
-    (frequent, group_logs, rarer), weights = count_words(docs, text_col), _untrained()
+    (frequent, group_logs, common, rarer), weights = count_words(docs, text_col), _untrained()
     slots = {name: prod(shape) for name, shape in SHAPES.items()}
     texts = docs.select(F.col(text_col).alias("text")).where("text IS NOT NULL")
     ends = [round(1e6 * sum(rounds[:i])) for i in range(len(rounds))] + [1_000_000]
@@ -168,11 +195,12 @@ def train(docs: DataFrame, rounds: tuple[float, ...] = (0.1, 0.9), text_col: str
         shared = docs.sparkSession.sparkContext.broadcast((frequent, weights))
 
         def improve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            units, own = Units(shared.value[0]), {name: w.copy() for name, w in shared.value[1].items()}
+            known, own = Words(shared.value[0]), {name: w.copy() for name, w in shared.value[1].items()}
             learnt, words = {name: np.zeros_like(w) for name, w in own.items()}, 0
             for batch in batches:
                 for rows in by_size(batch, "text"):
-                    flat, places, _ = _flat(list(rows["text"]), units)
+                    flat, places, _ = known.flat(list(rows["text"]))
+                    flat = np.array(known.units)[flat]
                     places = np.random.default_rng(len(places)).permutation(places)
                     for at in range(0, len(places), BATCH):
                         _pass(own, flat, places[at:at + BATCH], learnt)
@@ -187,7 +215,7 @@ def train(docs: DataFrame, rounds: tuple[float, ...] = (0.1, 0.9), text_col: str
         if len(averaged):
             parts = np.split(averaged["value"].to_numpy(dtype=np.float32), np.cumsum(list(slots.values()))[:-1])
             weights = {name: part.reshape(SHAPES[name]) for name, part in zip(slots, parts)}
-    return MaskedModel(frequent, weights, group_logs, rarer)
+    return MaskedModel(frequent, weights, group_logs, common, rarer)
 
 
 def score(docs: DataFrame, model: MaskedModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -196,19 +224,19 @@ def score(docs: DataFrame, model: MaskedModel, id_col: str = "doc_id", text_col:
     A NULL or blank text has no words, a sum of 0 and a NULL mean. Repeated rows give
     repeated results; other columns are not read; an empty table gives an empty result.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.frequent, model.weights, model.group_logs))
+    shared = docs.sparkSession.sparkContext.broadcast((model.frequent, model.common, model.weights, model.group_logs))
 
     def compute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frequent, weights, group_logs = shared.value
-        units, keys = Units(frequent), Keys()
+        frequent, common, weights, group_logs = shared.value
+        known = Words(frequent, common)
         for batch in batches:
             for rows in by_size(batch, "text"):
-                texts = [t or "" for t in rows["text"]]
-                flat, places, counts = _flat(texts, units)
+                words, places, counts = known.flat([t or "" for t in rows["text"]])
+                flat, keys, words = np.array(known.units)[words], np.array(known.keys), words[places]
                 scores = [_pass(weights, flat, places[at:at + BATCH]) for at in range(0, len(places), BATCH)]
-                sums = np.r_[0.0, np.cumsum(np.concatenate([*scores, np.zeros(0)]) - group_logs[flat[places]], dtype=np.float64)]
-                ends = np.cumsum(counts)
-                rarer = [[keys[word] for word in text.lower().split() if word not in frequent] for text in texts]
+                by_word = np.concatenate([*scores, np.zeros(0)]) - group_logs[flat[places]] + np.array(known.logs)[words]
+                sums, ends = np.r_[0.0, np.cumsum(by_word, dtype=np.float64)], np.cumsum(counts)
+                rarer = [(own := keys[words[end - n:end]])[own != 0] for end, n in zip(ends, counts)]
                 yield pd.DataFrame({"id": rows["id"], "n_words": counts, "by_group": sums[ends] - sums[ends - counts], "rarer": rarer})
 
     scored = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))

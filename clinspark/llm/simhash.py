@@ -19,7 +19,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
-from clinspark.llm.common import materialise
+from clinspark.llm.common import materialise, with_row_key
 from clinspark.llm.components import connected_components
 
 SEED = 42
@@ -142,6 +142,13 @@ def near_links(nodes: DataFrame, max_bits: int, shared_blocks: int = 2, group_ro
             .mapInPandas(search, "node bigint, other bigint"))
 
 
+def _grouped(prints: DataFrame, max_bits: int) -> DataFrame:
+    """``fingerprint`` and ``component``, the smallest ``id`` of its group, of all fingerprints in ``prints``."""
+    nodes = materialise(prints.groupBy("fingerprint").agg(F.min("id").alias("node")))
+    roots = connected_components(near_links(nodes.where("node IS NOT NULL"), max_bits))
+    return nodes.join(roots, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id``, ``fingerprint`` and ``component`` of every row of ``docs``.
@@ -153,17 +160,23 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,
     empty result.
     """
     prints = materialise(fingerprints(docs, shingle_words, id_col, text_col))
-    nodes = materialise(prints.groupBy("fingerprint").agg(F.min("id").alias("node")))
-    roots = connected_components(near_links(nodes.where("node IS NOT NULL"), max_bits))
-    named = nodes.join(roots, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component"))
-    return prints.join(named, "fingerprint").select("id", "fingerprint", "component")
+    return prints.join(_grouped(prints, max_bits), "fingerprint").select("id", "fingerprint", "component")
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """``docs`` with only the smallest ``doc_id`` of each group of near duplicates."""
-    found = near_duplicates(docs, shingle_words, max_bits)
-    kept = found.where("id <=> component").groupBy("id").count().withColumnRenamed("id", "_kept_id")
-    kept = materialise(kept)
-    out = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept_id")), "left_semi")
-    # A repeated id means a row stored twice; one of its copies stays.
-    return out if kept.where("count > 1").isEmpty() else out.dropDuplicates(["doc_id"])
+    """``docs`` with only the smallest ``doc_id`` of each group of near duplicates.
+
+    Documents with a NULL or repeated ``doc_id`` are told apart by their texts; one with a NULL id stays only
+    if its group has no other. Of rows alike in id and text, one stays.
+    """
+    keyed, key = with_row_key(docs)
+    prints = materialise(fingerprints(keyed, shingle_words, key))
+    ids = keyed.select(F.col(key).alias("id"), F.col("doc_id").cast("bigint").alias("doc_id"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "id"))
+    kept = (prints.join(_grouped(prints, max_bits), "fingerprint").select("id", "component").distinct().join(ids, "id")
+            .groupBy("component").agg(first.alias("first"), F.count("*").alias("rows")))
+    kept = materialise(kept.select(F.col("first.id").alias(key), "rows"))
+    out = keyed.join(kept.select(key), key, "left_semi")
+    # Only a group of several rows can have rows alike.
+    alike = out.join(kept.where("rows > 1"), key).groupBy(key).count().where("count > 1")
+    return (out if alike.isEmpty() else out.dropDuplicates([key])).drop(key)

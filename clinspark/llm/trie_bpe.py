@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -18,6 +19,7 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, functions as F
 
 from clinspark.llm.common import by_size
@@ -148,6 +150,16 @@ class Encoder:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist())).decode("utf-8", "replace")
 
 
+_latest: list = [None, None]
+
+
+def _kept_encoder(name: str, vocabulary: Broadcast) -> Encoder:
+    """The encoder of this Python worker process, so that words learnt in one task serve the next."""
+    if _latest[0] != name:
+        _latest[:] = name, Encoder(vocabulary.value)
+    return _latest[1]
+
+
 def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text",
                       with_decoded: bool = True) -> DataFrame:
     """``id``, ``n_tokens``, packed ``ids`` and the ``decoded`` text of every row of ``docs``.
@@ -157,12 +169,12 @@ def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "do
     A NULL text counts as empty and has no tokens. A special token's string in a text
     becomes that token. Repeated rows give repeated results; other columns are not
     read; an empty table gives an empty result. Words of a batch are encoded
-    once; at most ``HELD_WORDS`` encodings are kept between batches.
+    once; at most ``HELD_WORDS`` encodings are kept between batches and tasks.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared, name = docs.sparkSession.sparkContext.broadcast(vocabulary), uuid.uuid4().hex
 
     def compute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = Encoder(shared.value)
+        encoder = _kept_encoder(name, shared)
         for batch in batches:
             for rows in by_size(batch, "text"):
                 ids = list(encoder.encode([t or "" for t in rows["text"]]))
