@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from clinspark.session import run_dir
+from clinspark.session import fresh_database, run_dir
 from clinspark.sources.changelog import read_current
 from clinspark.streaming import jobs
 from clinspark.streaming.messages import decode_vitals, read_message_stream
@@ -75,12 +75,27 @@ def vital_alerts_hourly_stream(spark: SparkSession, folder: str) -> DataFrame:
     return read_current(spark, f"{run}/table", ["icustay_id", "itemid", "window_start"], jobs.HOURLY_SCHEMA)
 
 
-def latest_vitals_per_stay(spark: SparkSession, folder: str) -> DataFrame:
-    """Each ICU stay's latest reading per item, merged per micro-batch."""
-    run = run_dir(spark, "latest-vitals")
-    _drain(jobs.latest_vitals_per_stay(message_stream(spark, folder), f"{run}/table",
-                                       f"{run}/checkpoint", available_now=True))
-    return read_current(spark, f"{run}/table", ["icustay_id", "itemid"], jobs.LATEST_SCHEMA)
+def latest_vitals_per_stay(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """Each ICU stay's latest reading per item, a table merged per micro-batch."""
+    run, table = run_dir(spark, "latest-vitals"), f"{database or fresh_database(spark)}.latest_vitals"
+    _drain(jobs.latest_vitals_per_stay(message_stream(spark, folder), table, f"{run}/table", f"{run}/checkpoint", available_now=True))
+    columns = ["icustay_id", "itemid", "charttime", "valuenum", "row_id"]
+    if not spark.catalog.tableExists(table):  # no message has come yet
+        return decode_vital_messages(spark, folder).select(*columns).limit(0)
+    return spark.table(table).select(*columns)
+
+
+def archived_topic(messages: DataFrame, deliveries: int = 1) -> DataFrame:
+    """Archive a message stream, read ``deliveries`` times from its beginning, and log offsets that are missing."""
+    spark = messages.sparkSession
+    run = run_dir(spark, "topic-archive")
+    for number in range(deliveries):
+        _drain(jobs.archive_topic(messages, f"{run}/messages", f"{run}/checkpoint-{number}", available_now=True))
+    archive = jobs.read_archive(spark, f"{run}/messages")
+    gaps = jobs.missing_offsets(archive).groupBy("msg_partition").agg(F.count("*").alias("gaps"), F.sum(F.expr("last_missing - first_missing + 1")).alias("missing"))
+    for r in gaps.collect():
+        log.warning("topic partition %s lacks %s messages in %s gaps", r["msg_partition"], r["missing"], r["gaps"])
+    return archive
 
 
 def vital_message_publish(spark: SparkSession, folder: str, record_limit: int | None = None) -> DataFrame:

@@ -54,10 +54,13 @@ def replace_table_rows(df: DataFrame, name: str, location_root: str | None = Non
     return spark.table(name)
 
 
-def _gathered(df: DataFrame, keys: list[str], buckets: int, files_per_bucket: int = 16) -> DataFrame:
-    """``df`` dealt so that each bucket is written by ``files_per_bucket`` tasks at most, not by every task."""
-    bucket = F.pmod(F.hash(*keys), F.lit(buckets))
-    return df.repartition(bucket, F.pmod(F.xxhash64(*df.columns), F.lit(files_per_bucket)))
+def _gathered(df: DataFrame, keys: list[str], buckets: int) -> DataFrame:
+    """``df`` dealt bucket by bucket to as many tasks as its measured size needs.
+
+    Adaptive execution gives a task about ``spark.sql.adaptive.advisoryPartitionSizeInBytes``: it
+    splits a large bucket among several tasks and lets one task write several small buckets.
+    """
+    return df.withColumn("_bucket", F.pmod(F.hash(*keys), F.lit(buckets))).hint("rebalance", "_bucket").drop("_bucket")
 
 
 def bucketed_table(df: DataFrame, name: str, key: str, buckets: int = 10,
@@ -66,7 +69,7 @@ def bucketed_table(df: DataFrame, name: str, key: str, buckets: int = 10,
 
     Not partitioned and not sorted. Two tables bucketed the same way on a
     join key are joined without an exchange on either side. One shuffle before
-    the write bounds the number of files per bucket, whatever the input's size.
+    the write gives files of about the advised size, whatever the input's size.
     Rewriting an existing table keeps its layout (see ``replace_table_rows``).
     """
     spark = df.sparkSession
@@ -102,28 +105,45 @@ def latest_by_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in values])
 
 
-def merge_into(df: DataFrame, name: str, keys: list[str], order: list[str], location_root: str) -> DataFrame:
+KEY_PART = "key_part"
+
+
+def merge_into(df: DataFrame, name: str, keys: list[str], order: list[str], location_root: str, parts: int = 16) -> DataFrame:
     """Merge rows into a keyed table: matching keys are updated, new keys inserted.
 
     Per key the row with the greatest ``order`` wins, among the table's row
     and the incoming ones, so merging the same rows again, or any split of
-    them in any order, gives the same table. The merged rows are written to
-    a new folder below ``location_root`` and the table is then pointed at it,
-    so readers see either the old or the new version, never a partial one.
+    them in any order, gives the same table, with one row per key.
+
+    The table is partitioned by a hash of the key into ``parts`` (fixed when it is created). Only partitions
+    that incoming keys fall into are rewritten: to a new folder below ``location_root``, to which the
+    partition is then pointed. Readers see the old or the new version of a partition, never half of one.
+    Returns the table without its partition column.
     """
     import uuid
 
-    spark = df.sparkSession
-    target = f"{location_root.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
-    columns = df.columns
-    if table_exists(spark, name):
-        current = spark.table(name).select(*columns)
-        merged = latest_by_key(current.unionByName(df), keys, order)
-        merged.write.parquet(target)
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{target}'")
-        spark.catalog.refreshTable(name)
-    else:
-        latest_by_key(df, keys, order).write.parquet(target)
-        schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.select(*columns).schema.fields)
-        spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet LOCATION '{target}'")
-    return spark.table(name)
+    spark, columns = df.sparkSession, df.columns
+    if not table_exists(spark, name):
+        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+        spark.sql(f"CREATE TABLE {name} ({schema}, {KEY_PART} int) USING parquet PARTITIONED BY ({KEY_PART}) "
+                  f"LOCATION '{location_root.rstrip('/')}/table' TBLPROPERTIES ('key_parts' = '{parts}')")
+    parts = int(spark.sql(f"SHOW TBLPROPERTIES {name} ('key_parts')").first()["value"])
+    updates = latest_by_key(df, keys, order).withColumn(KEY_PART, F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int")).persist()
+    try:
+        touched = [r[0] for r in updates.select(KEY_PART).distinct().collect()]
+        if touched:
+            target = f"{location_root.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
+            current = spark.table(name).where(F.col(KEY_PART).isin(touched)).select(*columns, KEY_PART)
+            merged = latest_by_key(current.unionByName(updates.select(*columns, KEY_PART)), [*keys, KEY_PART], order)
+            merged.repartition(KEY_PART).write.partitionBy(KEY_PART).parquet(target)
+            known = {r[0] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+            for part in touched:
+                place = f"PARTITION ({KEY_PART} = {part})"
+                if f"{KEY_PART}={part}" in known:
+                    spark.sql(f"ALTER TABLE {name} {place} SET LOCATION '{target}/{KEY_PART}={part}'")
+                else:
+                    spark.sql(f"ALTER TABLE {name} ADD {place} LOCATION '{target}/{KEY_PART}={part}'")
+            spark.catalog.refreshTable(name)
+    finally:
+        updates.unpersist()
+    return spark.table(name).select(*columns)

@@ -15,13 +15,15 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clinspark.functions.times import utc_hour_start
+from clinspark.functions.times import utc_date, utc_hour_start
 from clinspark.operators.vitals import ALERT_RULES, POINT_MEASUREMENT, alert_label, is_alert
 from clinspark.sources.changelog import merge_batch
+from clinspark.sources.warehouse import merge_into
 from clinspark.streaming.messages import decode_vitals
 
 log = logging.getLogger(__name__)
@@ -32,7 +34,6 @@ DEFAULT_TRIGGER = "10 seconds"
 DEDUP_SCHEMA = "row_id bigint, msg_offset bigint, copies bigint"
 HOURLY_SCHEMA = ("icustay_id bigint, itemid int, window_start timestamp, readings bigint, alerts bigint, "
                  "min_value double, max_value double")
-LATEST_SCHEMA = "icustay_id bigint, itemid int, charttime timestamp, valuenum double, row_id bigint"
 RISK_SCHEMA = ("icustay_id bigint, subject_id bigint, hadm_id bigint, readings bigint, hr_mean double, hr_min double, "
                "hr_max double, sbp_mean double, sbp_min double, sbp_max double, alert_share double, "
                "risk_probability double, risk_level string")
@@ -144,25 +145,73 @@ def vital_alerts_hourly_stream(messages: DataFrame, sink: str, checkpoint: str,
     return _trigger(writer, trigger, available_now).start()
 
 
-def latest_vitals_per_stay(messages: DataFrame, sink: str, checkpoint: str,
+def latest_vitals_per_stay(messages: DataFrame, table: str, location_root: str, checkpoint: str,
                            trigger: str | None = DEFAULT_TRIGGER,
                            available_now: bool = False) -> StreamingQuery:
-    """Current table of each ICU stay's latest reading per item, merged per micro-batch.
+    """Keep ``table`` at one row per ICU stay and item, its latest reading, by merging each micro-batch.
 
     Latest = greatest charttime, then larger row_id, then smaller offset; a
-    late message with an older charttime never replaces a newer reading.
+    late message with an older charttime never replaces a newer reading. The table itself is the
+    only state, and merging a micro-batch again changes nothing. ``earlier_offset`` is minus the message's offset.
     """
-    decoded = decode_vitals(messages)
-    kept = decoded.filter(F.col("icustay_id").isNotNull() & F.col("itemid").isNotNull()
-                          & F.col("charttime").isNotNull() & F.col("valuenum").isNotNull())
-    best = F.max(F.struct(F.col("charttime"), F.col("row_id"), (-F.col("msg_offset")).alias("neg_offset"),
-                          F.col("valuenum"))).alias("best")
-    agg = (kept.groupBy("icustay_id", "itemid").agg(best)
-               .select("icustay_id", "itemid", F.col("best.charttime").alias("charttime"),
-                       F.col("best.valuenum").alias("valuenum"), F.col("best.row_id").alias("row_id")))
-    writer = (agg.writeStream.outputMode("update").foreachBatch(_merge_updates(sink))
-              .option("checkpointLocation", checkpoint))
-    return _trigger(writer, trigger, available_now).start()
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_into(batch, table, ["icustay_id", "itemid"], ["charttime", "row_id", "earlier_offset"], location_root)
+
+    kept = (decode_vitals(messages).where("icustay_id IS NOT NULL AND itemid IS NOT NULL AND charttime IS NOT NULL AND valuenum IS NOT NULL")
+            .select("icustay_id", "itemid", "charttime", "valuenum", "row_id", (-F.col("msg_offset")).alias("earlier_offset")))
+    return _trigger(kept.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint), trigger, available_now).start()
+
+
+ARCHIVE_SCHEMA = "msg_partition int, msg_offset bigint, msg_ts timestamp, value string, arrival_date date"
+
+
+def archive_topic(messages: DataFrame, sink: str, checkpoint: str, trigger: str | None = DEFAULT_TRIGGER,
+                  available_now: bool = False) -> StreamingQuery:
+    """Keep every raw message of a topic exactly once, in files divided by the UTC date of arrival.
+
+    Offsets repeat across the partitions of a topic, so a message is known by ``msg_partition`` and ``msg_offset``
+    together. What the archive already has is left out of each micro-batch, so a batch that is replayed, or
+    a topic that is delivered again after its checkpoint was lost, adds nothing. Only the archive's days that
+    a micro-batch has messages of are looked at.
+    """
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            days = [r[0] for r in batch.select("arrival_date").distinct().collect()]
+            kept = read_archive(batch.sparkSession, sink).where(F.col("arrival_date").isin(days)).select("msg_partition", "msg_offset")
+            new = batch.dropDuplicates(["msg_partition", "msg_offset"]).join(kept, ["msg_partition", "msg_offset"], "left_anti")
+            new.write.mode("append").partitionBy("arrival_date").parquet(sink)
+        finally:
+            batch.unpersist()
+
+    rows = messages.select("msg_partition", "msg_offset", "msg_ts", F.col("value").cast("string").alias("value"), utc_date("msg_ts").alias("arrival_date"))
+    return _trigger(rows.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint), trigger, available_now).start()
+
+
+def read_archive(spark: SparkSession, sink: str) -> DataFrame:
+    """The messages kept by ``archive_topic``; none before its first micro-batch."""
+    try:
+        return spark.read.schema(ARCHIVE_SCHEMA).parquet(sink)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], ARCHIVE_SCHEMA)
+
+
+def missing_offsets(archive: DataFrame) -> DataFrame:
+    """Gaps between the first and last offset of each topic partition: ``msg_partition``, ``first_missing`` and ``last_missing``.
+
+    Only the edges of gaps are put in order, not all messages.
+    """
+    offsets = archive.select("msg_partition", "msg_offset").distinct()
+    shifted = lambda by: offsets.select("msg_partition", (F.col("msg_offset") + by).alias("msg_offset"))
+    before = offsets.join(shifted(-1), ["msg_partition", "msg_offset"], "left_anti").select("msg_partition", "msg_offset", F.lit("before").alias("edge"))
+    after = offsets.join(shifted(1), ["msg_partition", "msg_offset"], "left_anti").select("msg_partition", "msg_offset", F.lit("after").alias("edge"))
+    # A message without neighbours is the end of one gap and the beginning of the next.
+    order = Window.partitionBy("msg_partition").orderBy("msg_offset", "edge")
+    edges = before.unionByName(after).withColumn("next", F.lead("msg_offset").over(order))
+    return (edges.where("edge = 'before' AND next IS NOT NULL")
+            .select("msg_partition", (F.col("msg_offset") + 1).alias("first_missing"), (F.col("next") - 1).alias("last_missing")))
 
 
 def buffered(rows, size: int):

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from clinspark.operators import ingest
 from clinspark.plans import diagnoses, icu, warehouse
-from clinspark.session import fresh_database
-from clinspark.sources.warehouse import materialize, merge_into
+from clinspark.session import fresh_database, run_dir
+from clinspark.sources.warehouse import bucketed_table, materialize, merge_into
 from tests.oracle import spark_rows
 
 
@@ -80,13 +80,46 @@ def test_merge_is_idempotent_and_order_free(spark):
     df = spark.createDataFrame(rows, "k long, row_id long, v string")
     one = f"{db}.one"
     merge_into(df, one, ["k"], ["row_id"], f"{root}/one")
-    first = sorted(spark_rows(spark.table(one)))
+    first = sorted(spark_rows(spark.table(one).drop("key_part")))
     merge_into(df, one, ["k"], ["row_id"], f"{root}/one")
-    assert sorted(spark_rows(spark.table(one))) == first == [(1, 12, "b"), (2, 5, "c"), (3, 7, "d")]
+    assert sorted(spark_rows(spark.table(one).drop("key_part"))) == first == [(1, 12, "b"), (2, 5, "c"), (3, 7, "d")]
     two = f"{db}.two"
     merge_into(df.filter("row_id >= 10"), two, ["k"], ["row_id"], f"{root}/two")
     merge_into(df.filter("row_id < 10"), two, ["k"], ["row_id"], f"{root}/two")
-    assert sorted(spark_rows(spark.table(two))) == first
+    assert sorted(spark_rows(spark.table(two).drop("key_part"))) == first
+
+
+def test_merge_rewrites_only_the_parts_it_changes(spark):
+    table, root = f"{fresh_database(spark)}.parts", run_dir(spark, "parts")
+    first = spark.range(200).selectExpr("id AS k", "id AS row_id", "'old' AS v")
+    merge_into(first, table, ["k"], ["row_id"], root)
+    files = set(spark.table(table).inputFiles())
+    merged = merge_into(spark.createDataFrame([(3, 900, "new"), (3, 2, "late")], "k long, row_id long, v string"), table, ["k"], ["row_id"], root)
+    assert len(files - set(spark.table(table).inputFiles())) == 1
+    assert merged.count() == 200 and [tuple(r) for r in merged.where("v != 'old'").collect()] == [(3, 900, "new")]
+
+
+def test_bucket_files_follow_the_size_of_the_table(spark):
+    old = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "200k")
+    try:
+        files = {}
+        for rows in (2_000, 200_000):
+            name = f"{fresh_database(spark)}.sized"
+            table = bucketed_table(spark.range(0, rows, 1, 8).selectExpr("id % 1000 AS k", "uuid() AS v"), name, "k", buckets=4)
+            assert table.count() == rows
+            files[rows] = len(table.inputFiles())
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", old)
+    assert files[2_000] == 4 and 20 <= files[200_000] <= 80
+
+
+def test_lines_are_scanned_once_for_all_tables(spark, sf001, monkeypatch):
+    scans = []
+    original = ingest.csv_lines
+    monkeypatch.setattr(ingest, "csv_lines", lambda lines: scans.append(lines.inputFiles()) or original(lines))
+    ingest.ingest_lines(spark, spark.read.parquet(f"{sf001}/extract_lines.parquet"), fresh_database(spark))
+    assert sum(any("extract_lines.parquet" in f for f in files) for files in scans) == 1
 
 
 def test_bucketed_reports_equal_plain_and_skip_the_join_shuffle(spark, sf001):

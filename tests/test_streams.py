@@ -8,6 +8,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from clinspark.plans import streams
+from clinspark.session import fresh_database
 from clinspark.sources.changelog import merge_batch, read_current
 from clinspark.streaming import jobs
 from clinspark.streaming.messages import (decode_vitals, encode_messages, publish_messages,
@@ -122,10 +124,17 @@ def test_dedup_stream_equals_batch_across_restart(spark, messages):
 
 
 def test_latest_vitals_equals_batch_across_restart(spark, messages):
+    table = f"{fresh_database(spark)}.latest"
     got = _run_in_two_parts(
         spark, messages,
-        lambda s, sink, ck: jobs.latest_vitals_per_stay(s, sink, ck, available_now=True),
-        lambda sink: read_current(spark, sink, ["icustay_id", "itemid"], jobs.LATEST_SCHEMA))
+        lambda s, sink, ck: jobs.latest_vitals_per_stay(s, table, sink, ck, available_now=True),
+        lambda sink: spark.table(table).select("icustay_id", "itemid", "charttime", "valuenum", "row_id"))
+    # The table holds one row per key itself, also after all messages came a second time.
+    again = read_message_stream(spark, os.path.dirname(messages.inputFiles()[0].replace("file://", "")), file_name="vital_messages.parquet")
+    query = jobs.latest_vitals_per_stay(again, table, tempfile.mkdtemp(prefix="latest-"), tempfile.mkdtemp(prefix="latest-ck-"), available_now=True)
+    query.awaitTermination()
+    assert query.exception() is None
+    assert spark.table(table).count() == spark.table(table).select("icustay_id", "itemid").distinct().count() == len(got)
     d = decode_vitals(messages).filter("icustay_id is not null and itemid is not null and charttime is not null "
                                        "and valuenum is not null")
     pdf = d.toPandas().sort_values(["charttime", "row_id", "msg_offset"], ascending=[False, False, True])
@@ -137,6 +146,27 @@ def test_latest_vitals_equals_batch_across_restart(spark, messages):
     assert got == want
 
 
+def test_archive_keeps_each_message_once_and_reports_gaps(spark, tmp_path):
+    # A made-up topic: equal offsets in two partitions, equal values, a value that isn't JSON, offsets 2, 5 and 6 missing.
+    day = "2112-06-0{} 23:59:59"
+    rows = [(o, p, f"{day.format(1 + o % 2)}", "vitals", "same" if o == 1 else f"{{{p}:{o}") for p in (0, 1) for o in (0, 1, 3, 4, 7) if (p, o) != (1, 3)]
+    topic = spark.createDataFrame(rows, "msg_offset bigint, msg_partition int, msg_ts string, topic string, value string").withColumn("msg_ts", F.to_timestamp("msg_ts"))
+    for part in range(3):
+        topic.where(F.col("msg_offset") % 3 == part).coalesce(1).write.mode("append").parquet(str(tmp_path / "topic"))
+    stream = read_message_stream(spark, str(tmp_path / "topic"), max_files_per_trigger=1)
+    archive = streams.archived_topic(stream, deliveries=2)
+    assert _sorted(archive.select("msg_offset", "msg_partition", "msg_ts", F.lit("vitals"), "value")) == _sorted(topic)
+    assert {str(r[0]) for r in archive.select("arrival_date").collect()} == {"2112-06-01", "2112-06-02"}
+    assert _sorted(jobs.missing_offsets(archive)) == [(0, 2, 2), (0, 5, 6), (1, 2, 3), (1, 5, 6)]
+
+
+def test_each_message_is_parsed_once(spark, messages):
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    parses = plan(decode_vitals(messages)).count("from_json")
+    assert parses and plan(jobs.quarantine_reasons(decode_vitals(messages)).select("msg_offset", "reason")).count("from_json") <= parses
+    assert plan(jobs.alert_points_from_messages(decode_vitals(messages))).count("from_json") <= parses
+
+
 def test_hourly_stream_equals_batch_across_restart(spark, messages):
     got = _run_in_two_parts(
         spark, messages,
@@ -206,7 +236,6 @@ def test_published_folder_streams_back_to_the_same_points(spark, sf0001):
 
 
 def test_stream_jobs_on_an_empty_message_table(spark, sf0001):
-    from clinspark.plans import streams
     folder = tempfile.mkdtemp(prefix="empty-msgs-")
     msgs = spark.read.parquet(os.path.join(sf0001, "vital_messages.parquet"))
     msgs.limit(0).write.parquet(os.path.join(folder, "vital_messages.parquet"))
@@ -216,7 +245,6 @@ def test_stream_jobs_on_an_empty_message_table(spark, sf0001):
 
 
 def test_stream_jobs_read_a_table_stored_as_a_folder(spark, sf0001):
-    from clinspark.plans import streams
     folder = tempfile.mkdtemp(prefix="folder-msgs-")
     msgs = spark.read.parquet(os.path.join(sf0001, "vital_messages.parquet"))
     msgs.repartition(3).write.parquet(os.path.join(folder, "vital_messages.parquet"))
