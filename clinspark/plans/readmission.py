@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinspark.functions.numeric import rounded_percentage
-from clinspark.operators import cohorts, model, readmission
+from clinspark.operators import cohorts, declared, discharge_model, model, readmission
 from clinspark.plans._io import tables
 from clinspark.plans.admissions import sql_round_ratio, sql_time
 from clinspark.session import shared_dir
@@ -154,6 +154,21 @@ def readmission_model_from_extracts(spark: SparkSession, admissions_csv: str, pa
     return predictions
 
 
+def discharge_model_from_files(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
+    """Learn at discharge who is readmitted within 30 days, from delivered CSV files; returns the scored admissions of held-out patients.
+
+    ``folders`` names where the files of ``admissions``, ``transfers`` and ``labevents`` lie: a header, then columns in
+    declared order, quoted fields with line breaks included. Each file is read by as many tasks as its size
+    needs. Logs the area under the ROC curve.
+    """
+    loaded = (declared.scan_declared_csv(spark, folders[name], name) for name in ("admissions", "transfers", "labevents"))
+    rows = _materialized(discharge_model.discharge_features(*loaded))
+    train, test = model.train_test_split(rows, key="subject_id")
+    predictions = _materialized(discharge_model.predict_at_discharge(discharge_model.fit_discharge_model(train), test))
+    model.report(predictions)
+    return predictions
+
+
 def readmission_model_patient_split(spark: SparkSession, folder: str) -> DataFrame:
     """The model fitted on train-side patients and scored on held-out patients."""
     predictions = _patient_split_predictions(spark, folder)
