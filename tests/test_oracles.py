@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from clinspark.plans import admissions, diagnoses, extracts, icu, ingest, readmission, vitals, warehouse
+from clinspark.plans import admissions, diagnoses, extracts, icu, ingest, outcomes, readmission, vitals, warehouse
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -64,6 +64,9 @@ CASES = [
     (readmission, "readmission_rate_by_age_band", "READMISSION_RATE_BY_AGE_BAND_SQL"),
     (ingest, "service_transfers", "SERVICE_TRANSFERS_SQL"),
     (icu, "careunit_occupancy_hourly", "CAREUNIT_OCCUPANCY_HOURLY_SQL"),
+    (outcomes, "charlson_comorbidity", "CHARLSON_COMORBIDITY_SQL"),
+    (outcomes, "careunit_adjusted_mortality", "CAREUNIT_ADJUSTED_MORTALITY_SQL"),
+    (outcomes, "readmission_free_curve", "READMISSION_FREE_CURVE_SQL"),
 ]
 
 # Jobs whose statement lives with another job of the same result.
