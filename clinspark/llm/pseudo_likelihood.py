@@ -108,9 +108,16 @@ def _untrained() -> dict[str, np.ndarray]:
     return {name: (random.normal(0, 0.1, shape) if len(shape) > 1 else np.zeros(shape)).astype(np.float32) for name, shape in SHAPES.items()}
 
 
-def _log_softmax(logits: np.ndarray) -> np.ndarray:
+def _softmax(logits: np.ndarray, target: np.ndarray, learn: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The log-probability of each row's target, and, to ``learn``, how far all probabilities are off. Works within ``logits``."""
+    rows = np.arange(len(target))
     logits -= logits.max(axis=1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+    picked = logits[rows, target]
+    total = np.exp(logits, out=logits).sum(axis=1)
+    if learn:
+        logits /= total[:, None]
+        logits[rows, target] -= 1
+    return picked - np.log(total), logits
 
 
 def _pass(weights: dict[str, np.ndarray], flat: np.ndarray, at: np.ndarray, learn: dict[str, np.ndarray] | None = None, rate: float = 0.1) -> np.ndarray:
@@ -126,23 +133,17 @@ def _pass(weights: dict[str, np.ndarray], flat: np.ndarray, at: np.ndarray, lear
     of_class, within = target % CLASSES, target // CLASSES
     near = [flat[at + offset] for offset in AROUND]
     hidden = np.tanh(sum(weights["around"][i].take(unit, axis=0) for i, unit in enumerate(near)) + weights["hidden"])
-    rows = np.arange(len(at))
-    by_class = _log_softmax(hidden @ weights["classes"] + weights["class_bias"])
-    score = by_class[rows, of_class]
+    score, wrong = _softmax(hidden @ weights["classes"] + weights["class_bias"], of_class, learn is not None)
     ends = np.searchsorted(of_class, np.arange(CLASSES + 1))
     grads = {name: np.zeros_like(w) for name, w in weights.items()} if learn is not None else {}
     if learn is not None:
-        wrong = np.exp(by_class)
-        wrong[rows, of_class] -= 1
         grads["classes"], grads["class_bias"], back = hidden.T @ wrong, wrong.sum(axis=0), wrong @ weights["classes"].T
     for c, (start, end) in enumerate(zip(ends, ends[1:])):
         if start < end:
             part, word = hidden[start:end], within[start:end]
-            by_word = _log_softmax(part @ weights["words"][c] + weights["word_bias"][c])
-            score[start:end] += by_word[rows[:end - start], word]
+            by_word, wrong = _softmax(part @ weights["words"][c] + weights["word_bias"][c], word, learn is not None)
+            score[start:end] += by_word
             if learn is not None:
-                wrong = np.exp(by_word)
-                wrong[rows[:end - start], word] -= 1
                 grads["words"][c], grads["word_bias"][c] = part.T @ wrong, wrong.sum(axis=0)
                 back[start:end] += wrong @ weights["words"][c].T
     if learn is not None:
