@@ -111,9 +111,11 @@ def _untrained() -> dict[str, np.ndarray]:
 def _softmax(logits: np.ndarray, target: np.ndarray, learn: bool) -> tuple[np.ndarray, np.ndarray]:
     """The log-probability of each row's target, and, to ``learn``, how far all probabilities are off. Works within ``logits``."""
     rows = np.arange(len(target))
-    logits -= logits.max(axis=1, keepdims=True)
+    # One shift for all rows is enough, unless their logits lie so far apart that a row could vanish.
+    top = logits.max(initial=0)
+    logits -= top if top - logits.min(initial=0) < 60 else logits.max(axis=1, keepdims=True)
     picked = logits[rows, target]
-    total = np.exp(logits, out=logits).sum(axis=1)
+    total = np.exp(logits, out=logits) @ np.ones(logits.shape[1], dtype=logits.dtype)
     if learn:
         logits /= total[:, None]
         logits[rows, target] -= 1
