@@ -13,6 +13,7 @@ import html
 import json
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -29,10 +30,46 @@ SCHEMA = ("record_id string, warc_type string, refers_to string, target_uri stri
           "block_digest string, headers string, block string")
 
 
-def header_fields(lines: str) -> dict[str, str]:
+class Fields(dict):
+    """Header fields by name, whatever the letter case; a repeated field holds all its values in a list."""
+
+    def get(self, name: str, default: str | None = None) -> str | None:
+        """The first value of a field."""
+        value = next((v for k, v in self.items() if k.lower() == name.lower()), default)
+        return value[0] if isinstance(value, list) else value
+
+
+def header_fields(lines: str) -> Fields:
     """Named fields of a header, first line left out; a folded line continues the one before."""
-    fields = re.sub(r"\r?\n[ \t]+", " ", lines).splitlines()[1:]
-    return {name.strip(): value.strip() for name, colon, value in (f.partition(":") for f in fields) if colon}
+    fields, names = Fields(), {}
+    for line in re.sub(r"\r?\n[ \t]+", " ", lines).splitlines()[1:]:
+        name, colon, value = line.partition(":")
+        if colon:
+            name, value = names.setdefault(name.strip().lower(), name.strip()), value.strip()
+            held = fields[name] if name in fields else []
+            values = [*(held if isinstance(held, list) else [held]), value]
+            fields[name] = values if len(values) > 1 else value
+    return fields
+
+
+def stored_body(body: bytes, http: Fields) -> bytes:
+    """A response's body without the chunks and the compression that its headers name; as it stands where they don't fit it."""
+    if "chunked" in (http.get("Transfer-Encoding") or "").lower():
+        parts, at = [], 0
+        while found := re.compile(rb"([0-9A-Fa-f]+)[^\r\n]*\r\n").match(body, at):
+            size = int(found[1], 16)
+            parts.append(body[found.end():found.end() + size])
+            at = found.end() + size + 2
+            if not size:
+                break
+        body = b"".join(parts) if parts else body
+    if (http.get("Content-Encoding") or "").lower() in ("gzip", "x-gzip", "deflate"):
+        for bits in (47, -15):  # with a header of either kind, or without one
+            try:
+                return zlib.decompressobj(bits).decompress(body)
+            except zlib.error:
+                continue
+    return body
 
 
 def digest(block: bytes) -> str:
@@ -66,12 +103,13 @@ def derive(headers: str, block: bytes) -> list[dict[str, str | None]]:
     if not found:
         head, body = b"", block
     http = header_fields(head.decode("latin-1"))
-    kind = next((v for k, v in http.items() if k.lower() == "content-type"), "")
+    kind = http.get("Content-Type") or ""
+    content = stored_body(body, http)
     charset = re.search(r"charset=[\"']?([\w-]+)", kind, re.I)
     try:
-        page = body.decode(charset[1] if charset else "utf-8", "replace")
+        page = content.decode(charset[1] if charset else "utf-8", "replace")
     except LookupError:
-        page = body.decode("utf-8", "replace")
+        page = content.decode("utf-8", "replace")
     is_page = "html" in kind.lower() or not kind
     conversion = _record("conversion", source, "text/plain; charset=utf-8", plain_text(page) if is_page else page, {})
     title = TITLE.search(page) if is_page else None

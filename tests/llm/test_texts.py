@@ -148,6 +148,21 @@ def test_archive_records_keep_their_source(spark, importable_by_workers, tmp_pat
     assert stored.count(b"WARC/1.1\r\n") == 4 and text["block"].encode() + b"\r\n\r\n" in stored
 
 
+@pytest.mark.parametrize("encoding", ["gzip", "deflate", ""])
+def test_archived_bodies_are_unpacked(encoding):
+    # A made-up response as real archives hold them: lower-case and repeated headers, chunks, compression.
+    import json
+    import zlib
+    packer = zlib.compressobj(wbits={"gzip": 31, "deflate": -15, "": 15}[encoding])
+    page = "<p>Caf\u00e9 au lait</p>".encode()
+    body = packer.compress(page) + packer.flush() if encoding else page
+    chunks = b"".join(b"%x;x=1\r\n%s\r\n" % (len(part), part) for part in (body[:7], body[7:])) + b"0\r\n\r\n"
+    head = f"HTTP/1.1 200 OK\r\ncontent-type: text/html\r\nset-cookie: a=1\r\nSet-Cookie: b=2\r\ntransfer-encoding: chunked\r\ncontent-encoding: {encoding}\r\n\r\n"
+    about, text = warc_derivatives.derive("WARC/1.0\r\nwarc-type:\r\n response\r\nwarc-record-id: <urn:x:1>", head.encode() + chunks)
+    assert text["block"] == "Café au lait" and text["refers_to"] == "<urn:x:1>"
+    assert json.loads(about["block"])["http"]["headers"]["set-cookie"] == ["a=1", "b=2"]
+
+
 def test_empty_tables_give_empty_results(table):
     none = table([])
     assert trie_bpe.encode_and_decode(none, trie_bpe.load_vocabulary()).isEmpty()
