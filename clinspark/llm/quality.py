@@ -36,17 +36,22 @@ def policy_mask(rules: tuple[str, ...]) -> int:
     return sum(1 << places[name] for name in rules)
 
 
-def _sorted_windows(words: Column) -> tuple[Column, Column]:
-    """The text's windows of three words as sorted numbers, and the mask of their lower bits.
+def _window_hashes(words: Column) -> Column:
+    """A hash of every window of three words, in order."""
+    starts = F.slice(words, F.lit(1), F.greatest(F.lit(0), F.size(words) - WINDOW + 1))
+    return F.transform(starts, lambda _, i: F.xxhash64(*[F.get(words, i + k) for k in range(WINDOW)]))
 
-    A number holds the window's hash in its upper bits and its place in the lower ones,
-    as many as the text's length needs. Sorted, equal windows stand side by side.
+
+def _sorted_windows(hashes: Column) -> Column:
+    """The windows as sorted ``numbers``, and ``below``, the mask of the bits that hold their places.
+
+    A number holds the window's place in its lower bits, as many as the text's length needs, and
+    its hash in the others. Sorted, equal windows stand side by side. In very long texts
+    little is left of the hashes, so different windows can meet, too.
     """
-    size = F.size(words).cast("bigint")
-    below = F.pow(F.lit(2.0), F.length(F.bin(size))).cast("bigint") - 1
-    window = lambda _, i: (F.xxhash64(*[F.get(words, i + k) for k in range(WINDOW)])
-                           .bitwiseAND(F.bitwise_not(below)).bitwiseOR(i.cast("bigint")))
-    return F.sort_array(F.transform(F.slice(words, F.lit(1), F.greatest(F.lit(0), F.size(words) - WINDOW + 1)), window)), below
+    below = F.pow(F.lit(2.0), F.length(F.bin(F.size(hashes).cast("bigint")))).cast("bigint") - 1
+    numbers = F.sort_array(F.transform(hashes, lambda h, i: h.bitwiseAND(F.bitwise_not(below)).bitwiseOR(i.cast("bigint"))))
+    return F.struct(numbers.alias("numbers"), below.alias("below"))
 
 
 def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -59,15 +64,16 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.btrim(line, F.lit(BLANKS))) > 0)
     split = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn("words", split_words(F.col("text")))
-    windows, below = _sorted_windows(F.col("words"))
-    sized = split.select(
+    sized = split.withColumn("hashes", _window_hashes(F.col("words"))).select(
         "id", F.size("words").cast("bigint").alias("n_words"), F.length(F.array_join("words", "")).cast("bigint").alias("word_chars"),
         F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("bigint").alias("n_symbols"),
-        lines.alias("lines"), windows.alias("windows"), below.alias("below"))
-    # Windows are equal if they differ in the bits of their places only.
-    equal = lambda a, i: a.bitwiseXOR(F.get("windows", i)).between(F.lit(0), F.col("below"))
-    repeated = F.filter("windows", lambda a, i: equal(a, i + 1) | equal(a, i - 1))
-    placed = sized.withColumn("places", F.sort_array(F.transform(repeated, lambda a: a.bitwiseAND(F.col("below")))))
+        lines.alias("lines"), "hashes", _sorted_windows(F.col("hashes")).alias("sorted"))
+    # Numbers that differ in the bits of their places only may be equal windows; whole hashes then tell.
+    close = lambda a, i: a.bitwiseXOR(F.get("sorted.numbers", i)).between(F.lit(0), F.col("sorted.below"))
+    likely = F.transform(F.filter("sorted.numbers", lambda a, i: close(a, i + 1) | close(a, i - 1)), lambda a: a.bitwiseAND(F.col("sorted.below")))
+    checked = sized.withColumn("likely", F.sort_array(F.transform(likely, lambda at: F.struct(F.get("hashes", at.cast("int")).alias("hash"), at.alias("at")))))
+    same = lambda x, i: F.coalesce(x["hash"] == F.get("likely", i)["hash"], F.lit(False))
+    placed = checked.withColumn("places", F.sort_array(F.transform(F.filter("likely", lambda x, i: same(x, i + 1) | same(x, i - 1)), lambda x: x["at"])))
     covered = F.transform("places", lambda at, i: F.least(F.lit(WINDOW).cast("bigint"), F.coalesce(F.get("places", i + 1) - at, F.lit(WINDOW).cast("bigint"))))
     return placed.select(
         "id", "n_words", "word_chars", "n_symbols", F.size("lines").cast("bigint").alias("n_lines"),
