@@ -59,6 +59,12 @@ def typed_records(files: DataFrame, name: str) -> DataFrame:
     return _typed(file_records(files, name), name)
 
 
+def typed_lines(lines: DataFrame, name: str) -> DataFrame:
+    """Rows of table ``name`` from extract lines (``file_path``, ``line_no``, ``line``), one record to a line below a header."""
+    data = lines.where(_is_file_of(name) & ~F.col("line_no").eqNullSafe(1))
+    return _typed(declared_texts(data.select(F.col("line").alias("record")), name), name)
+
+
 def scan_declared_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Rows of table ``name`` from the CSV files at ``path``, whose columns stand in declared order below a header.
 
@@ -78,15 +84,22 @@ def column_report(files: DataFrame, name: str) -> DataFrame:
     return file_records(files, name).agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
 
 
+def append_declared(rows: DataFrame, database: str, name: str) -> DataFrame:
+    """Append typed rows to table ``name`` of a database, declared with its fixed schema if absent; returns the table."""
+    spark = rows.sparkSession
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in declared_schema_of(name))
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({columns}) USING parquet")
+    rows.write.insertInto(f"{database}.{name}")
+    return spark.table(f"{database}.{name}")
+
+
 def load_declared(spark: SparkSession, files: DataFrame, database: str, names=LOADED_TABLES) -> DataFrame:
     """Append the files' records to their tables, declared if absent, and report what each column got.
 
     Texts that don't fit their column's type are stored as NULL and counted in the report.
     """
     for name in names:
-        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in declared_schema_of(name))
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({columns}) USING parquet")
-        typed_records(files, name).write.insertInto(f"{database}.{name}")
+        append_declared(typed_records(files, name), database, name)
     return reduce(DataFrame.unionAll, [column_report(files, name) for name in names])
 
 

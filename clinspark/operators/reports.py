@@ -174,10 +174,10 @@ def icu_los_by_careunit(icu: DataFrame) -> DataFrame:
     """ICU stays and mean stored ICU length of stay per first care unit."""
     return (icu.groupBy("first_careunit")
                .agg(F.count(F.lit(1)).alias("stays"),
-                    F.sum(F.col("los").cast("decimal(20,4)")).alias("_total"),
+                    F.sum(F.col("los").cast("decimal(25,9)")).alias("_total"),
                     F.count("los").alias("_n"))
                .select("first_careunit", "stays",
-                       rounded_mean("_total", "_n", scale=4).alias("avg_los_days")))
+                       rounded_mean("_total", "_n", scale=9).alias("avg_los_days")))
 
 
 def careunit_changes(icu: DataFrame) -> DataFrame:

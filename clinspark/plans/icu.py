@@ -46,10 +46,10 @@ def icu_los_by_careunit(spark: SparkSession, folder: str) -> DataFrame:
 
 ICU_LOS_BY_CAREUNIT_SQL = f"""
 WITH g AS (SELECT first_careunit, count(*) AS stays,
-                  sum(CAST(round(los * 10000) AS BIGINT)) AS s, count(los) AS n
+                  sum(CAST(round(los * 1000000000) AS HUGEINT)) AS s, count(los) AS n
            FROM icustays GROUP BY first_careunit)
 SELECT first_careunit, stays,
-       (CASE WHEN n <> 0 THEN CAST(sign(s) * ((2 * abs(s) + 100 * n) // (200 * n)) AS DOUBLE) / 100 END) AS avg_los_days
+       (CASE WHEN n <> 0 THEN CAST(sign(s) * ((2 * abs(s) + 10000000 * n) // (20000000 * n)) AS DOUBLE) / 100 END) AS avg_los_days
 FROM g
 """
 
