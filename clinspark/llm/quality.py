@@ -42,8 +42,8 @@ def _window_hashes(words: Column) -> Column:
     return F.transform(starts, lambda _, i: F.xxhash64(*[F.get(words, i + k) for k in range(WINDOW)]))
 
 
-def _sorted_windows(hashes: Column) -> Column:
-    """The windows as sorted ``numbers``, and ``below``, the mask of the bits that hold their places.
+def _sorted_windows(hashes: Column) -> tuple[Column, Column]:
+    """The windows as sorted numbers, and the mask of the bits that hold their places.
 
     A number holds the window's place in its lower bits, as many as the text's length needs, and
     its hash in the others. Sorted, equal windows stand side by side. In very long texts
@@ -51,7 +51,7 @@ def _sorted_windows(hashes: Column) -> Column:
     """
     below = F.pow(F.lit(2.0), F.length(F.bin(F.size(hashes).cast("bigint")))).cast("bigint") - 1
     numbers = F.sort_array(F.transform(hashes, lambda h, i: h.bitwiseAND(F.bitwise_not(below)).bitwiseOR(i.cast("bigint"))))
-    return F.struct(numbers.alias("numbers"), below.alias("below"))
+    return numbers, below
 
 
 def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -64,13 +64,14 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.btrim(line, F.lit(BLANKS))) > 0)
     split = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn("words", split_words(F.col("text")))
+    numbers, below = _sorted_windows(F.col("hashes"))
     sized = split.withColumn("hashes", _window_hashes(F.col("words"))).select(
         "id", F.size("words").cast("bigint").alias("n_words"), F.length(F.array_join("words", "")).cast("bigint").alias("word_chars"),
         F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("bigint").alias("n_symbols"),
-        lines.alias("lines"), "hashes", _sorted_windows(F.col("hashes")).alias("sorted"))
+        lines.alias("lines"), "hashes", numbers.alias("numbers"), below.alias("below"))
     # Numbers that differ in the bits of their places only may be equal windows; whole hashes then tell.
-    close = lambda a, i: a.bitwiseXOR(F.get("sorted.numbers", i)).between(F.lit(0), F.col("sorted.below"))
-    likely = F.transform(F.filter("sorted.numbers", lambda a, i: close(a, i + 1) | close(a, i - 1)), lambda a: a.bitwiseAND(F.col("sorted.below")))
+    close = lambda a, i: a.bitwiseXOR(F.get("numbers", i)).between(F.lit(0), F.col("below"))
+    likely = F.transform(F.filter("numbers", lambda a, i: close(a, i + 1) | close(a, i - 1)), lambda a: a.bitwiseAND(F.col("below")))
     checked = sized.withColumn("likely", F.sort_array(F.transform(likely, lambda at: F.struct(F.get("hashes", at.cast("int")).alias("hash"), at.alias("at")))))
     same = lambda x, i: F.coalesce(x["hash"] == F.get("likely", i)["hash"], F.lit(False))
     placed = checked.withColumn("places", F.sort_array(F.transform(F.filter("likely", lambda x, i: same(x, i + 1) | same(x, i - 1)), lambda x: x["at"])))
