@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinspark.functions.numeric import floor_div
 from clinspark.functions.times import micros_between, parse_extract_time, seconds_between, utc_day_number
 from clinspark.operators.cohorts import distinct_rows
 from clinspark.sources.schemas import TEXT_TIME_COLUMNS
@@ -69,14 +70,16 @@ def record_consistency_checks(adm: DataFrame, pat: DataFrame, icu: DataFrame, ch
     """One row per rule and record whose times contradict those of another record or its own.
 
     Where several records could contradict one, only their extreme times are kept, so
-    large tables meet one row per admission, patient or stay. Only overlapping
-    admissions are compared with each other, patient by patient.
+    large tables meet one row per admission, patient or stay. An admission is compared only with
+    the patient's admissions that cover some of the same 30 days, so that a patient may have very many.
     """
+    month = lambda time: floor_div(utc_day_number(time), F.lit(30))
     a = distinct_rows(adm.select("row_id", "subject_id", "hadm_id", parse_extract_time("admittime").alias("admittime"),
                                  parse_extract_time("dischtime").alias("dischtime")))
     other = a.select(F.col("subject_id").alias("_subject"), F.col("hadm_id").alias("_hadm"),
                      F.col("admittime").alias("_from"), F.col("dischtime").alias("_to")).filter("_from < _to")
-    overlaps = a.join(other, (F.col("subject_id") == F.col("_subject")) & (F.col("hadm_id") != F.col("_hadm"))
+    other = other.withColumn("_month", F.explode(F.sequence(month("_from"), month("_to"))))
+    overlaps = a.join(other, (F.col("subject_id") == F.col("_subject")) & (month("admittime") == F.col("_month")) & (F.col("hadm_id") != F.col("_hadm"))
                       & (F.col("admittime") >= F.col("_from")) & (F.col("admittime") < F.col("_to")), "left_semi")
     deaths = pat.groupBy("subject_id").agg(F.min(utc_day_number(parse_extract_time("dod"))).alias("_died"))
     late = a.join(deaths, "subject_id").filter(utc_day_number("admittime") > F.col("_died"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinspark.operators import declared, references, timeline
+from clinspark.operators import declared, exposure, references, timeline
 from clinspark.plans._io import tables
 from clinspark.session import fresh_database
 from clinspark.sources.warehouse import materialize
@@ -22,6 +22,12 @@ def discharge_labs(spark: SparkSession, folder: str) -> DataFrame:
     return declared.last_results_before_discharge(declared.typed_records(files, "labevents"), adm)
 
 
+def ward_infection_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """Ward stays shared with a patient who had tested positive, from the transfer and lab extract files."""
+    (files,) = tables(spark, folder, "extract_files")
+    return exposure.ward_infection_exposure(declared.typed_records(files, "transfers"), declared.typed_records(files, "labevents"))
+
+
 def patient_timeline(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
     """All events of every patient in order, stored as table ``patient_timeline`` (of a new database unless one is named)."""
     pat, adm, icu, chart, files = tables(spark, folder, "patients", "admissions", "icustays", "chartevents", "extract_files")

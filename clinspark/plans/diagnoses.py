@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinspark.operators import cooccurrence, quality, reports
+from clinspark.operators import cooccurrence, pathways, quality, reports
 from clinspark.plans._io import tables
 from clinspark.plans.admissions import sql_round_ratio, sql_time
 
@@ -74,6 +74,12 @@ FROM p ORDER BY rank LIMIT 100
 """
 
 
+def diagnosis_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Diagnoses that many patients get in the same order over their admissions."""
+    adm, dx = tables(spark, folder, "admissions", "diagnoses_icd")
+    return pathways.diagnosis_sequences(adm, dx)
+
+
 def orphan_diagnoses(spark: SparkSession, folder: str) -> DataFrame:
     """Diagnosis rows whose admission is missing from the admissions extract."""
     dx, adm = tables(spark, folder, "diagnoses_icd", "admissions")

@@ -85,6 +85,13 @@ def latest_vitals_per_stay(spark: SparkSession, folder: str, database: str | Non
     return spark.table(table).select(*columns)
 
 
+def vital_alert_changes_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """One row when an ICU patient's vital sign leaves its limits and one when it returns."""
+    run = run_dir(spark, "alert-changes")
+    _drain(jobs.vital_alert_changes_stream(message_stream(spark, folder), f"{run}/changes", f"{run}/checkpoint", available_now=True))
+    return spark.read.schema(jobs.ALERT_CHANGE_SCHEMA).parquet(f"{run}/changes")
+
+
 def archived_topic(messages: DataFrame, deliveries: int = 1) -> DataFrame:
     """Archive a message stream, read ``deliveries`` times from its beginning, and log offsets that are missing."""
     spark = messages.sparkSession

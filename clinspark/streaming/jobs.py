@@ -14,14 +14,18 @@ rather than in memory.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clinspark.functions.times import utc_date, utc_hour_start
-from clinspark.operators.vitals import ALERT_RULES, POINT_MEASUREMENT, alert_label, is_alert
+from clinspark.operators.vitals import ALERT_RULES, OK_LABEL, POINT_MEASUREMENT, alert_label, is_alert
 from clinspark.sources.changelog import merge_batch
 from clinspark.sources.warehouse import merge_into
 from clinspark.streaming.messages import decode_vitals
@@ -162,6 +166,46 @@ def latest_vitals_per_stay(messages: DataFrame, table: str, location_root: str,
     return _trigger(kept.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint), trigger, available_now).start()
 
 
+ALERT_CHANGE_SCHEMA = ("msg_offset bigint, icustay_id bigint, itemid int, charttime timestamp, valuenum double, alert string, "
+                       "previous_change timestamp")
+
+
+def _changes_of_series(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Changes of alert in one stay's messages of one item; times are microseconds.
+
+    The state is the latest time seen, its alert and the time of the last change.
+    """
+    latest, alert, changed = state.get if state.exists else (np.iinfo(np.int64).min, OK_LABEL, None)
+    rows = pd.concat(chunks).sort_values("msg_offset")
+    before = np.maximum.accumulate(np.concatenate([[latest], rows["charttime"].to_numpy()]))
+    rows = rows[rows["charttime"].to_numpy() > before[:-1]]
+    if rows.empty:
+        return
+    changes = rows[rows["alert"] != rows["alert"].shift(fill_value=alert)]
+    times = changes["charttime"].astype("Int64")
+    state.update((int(before[-1]), rows["alert"].iloc[-1], changed if changes.empty else int(times.iloc[-1])))
+    yield changes.assign(previous_change=times.shift(fill_value=pd.NA if changed is None else changed))
+
+
+def vital_alert_changes_stream(messages: DataFrame, sink: str, checkpoint: str, trigger: str | None = DEFAULT_TRIGGER,
+                               available_now: bool = False, rules=ALERT_RULES) -> StreamingQuery:
+    """Append a row to ``sink`` when a vital sign of an ICU stay leaves its limits, and one when it returns.
+
+    Messages count in order of their offset, and only if their charttime is later than all before of the same stay and item; late
+    and resent ones are ignored. The state is one row per stay and item. A task holds
+    one stay's readings of an item of one micro-batch, so limit the size of micro-batches where a backlog is large.
+    """
+    kept = (decode_vitals(messages).where(F.col("itemid").isin([rule[0] for rule in rules]))
+            .where("icustay_id IS NOT NULL AND charttime IS NOT NULL AND valuenum IS NOT NULL")
+            .select("msg_offset", "icustay_id", "itemid", F.unix_micros("charttime").alias("charttime"), "valuenum", alert_label(rules=rules).alias("alert")))
+    found = kept.groupBy("icustay_id", "itemid").applyInPandasWithState(
+        _changes_of_series, "msg_offset bigint, icustay_id bigint, itemid int, charttime bigint, valuenum double, alert string, previous_change bigint",
+        "latest bigint, alert string, changed bigint", "append", GroupStateTimeout.NoTimeout)
+    rows = found.withColumns({name: F.timestamp_micros(name) for name in ("charttime", "previous_change")})
+    writer = rows.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint).outputMode("append")
+    return _trigger(writer, trigger, available_now).start()
+
+
 ARCHIVE_SCHEMA = "msg_partition int, msg_offset bigint, msg_ts timestamp, value string, arrival_date date"
 
 

@@ -295,3 +295,24 @@ def test_decode_equals_plain_python_on_the_message_table(spark, folder_name):
         want = _python_decode(r["value"])
         have = {k: v for k, v in got[r["msg_offset"]].items() if k != "msg_offset"}
         assert have == want, (r["value"], have)
+
+
+def test_alert_changes_survive_a_restart(spark, messages):
+    found = _run_in_two_parts(
+        spark, messages, lambda stream, sink, ck: jobs.vital_alert_changes_stream(stream, sink, ck, available_now=True),
+        lambda sink: spark.read.schema(jobs.ALERT_CHANGE_SCHEMA).parquet(sink))
+    limits = {220045: (40, 120, "Heart Rate Alert"), 220179: (90, 180, "Systolic BP Alert")}
+    latest, alerts, changed, expected = {}, {}, {}, []
+    for r in decode_vitals(messages).orderBy("msg_offset").collect():
+        series = (r.icustay_id, r.itemid)
+        if r.itemid not in limits or None in (r.icustay_id, r.charttime, r.valuenum) or series in latest and r.charttime <= latest[series]:
+            continue
+        low, high, name = limits[r.itemid]
+        alert = "OK" if low <= r.valuenum <= high else name
+        if alert != alerts.get(series, "OK"):
+            expected.append((r.msg_offset, *series, r.charttime, r.valuenum, alert, changed.get(series)))
+            changed[series] = r.charttime
+        latest[series], alerts[series] = r.charttime, alert
+    plain = _sorted(spark.createDataFrame(expected, jobs.ALERT_CHANGE_SCHEMA))
+    assert found == plain and len(found) > 100
+    assert _sorted(streams.vital_alert_changes_stream(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))) == plain
