@@ -7,19 +7,30 @@ from pyspark.sql import DataFrame, functions as F
 from clinspark.llm.common import materialise
 
 
+def _beside_least(edges: DataFrame, parts: int = 64) -> DataFrame:
+    """``edges`` with ``least``, the smallest ``other`` of their node.
+
+    The links of a node are spread over up to ``parts`` join keys, as one node may have a large share of all.
+    """
+    spread = edges.withColumn("part", F.pmod("other", F.lit(parts)))
+    least = (spread.groupBy("node", "part").agg(F.min("other").alias("least"))
+             .groupBy("node").agg(F.min("least").alias("least"), F.collect_list("part").alias("part"))
+             .select("node", "least", F.explode("part").alias("part")))
+    return spread.join(least, ["node", "part"]).drop("part")
+
+
 def _towards_smaller_neighbours(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the smallest node around it."""
     both = edges.select("node", "other").unionByName(edges.select(F.col("other").alias("node"), F.col("node").alias("other")))
-    least = both.groupBy("node").agg(F.min("other").alias("least"))
-    return (both.join(least, "node").where("other > node")
+    return (_beside_least(both).where("other > node")
             .select(F.col("other").alias("node"), F.least("node", "least").alias("other")).distinct())
 
 
 def _towards_least(edges: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
-    least = edges.groupBy("node").agg(F.min("other").alias("least"))
-    moved = edges.join(least, "node").where("other > least").select(F.col("other").alias("node"), F.col("least").alias("other"))
-    return moved.unionByName(least.withColumnRenamed("least", "other")).distinct()
+    # The smallest itself is linked from the node.
+    moved = F.when(F.col("other") > F.col("least"), F.col("other")).otherwise(F.col("node"))
+    return _beside_least(edges).select(moved.alias("node"), F.col("least").alias("other")).distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
