@@ -107,7 +107,8 @@ def last_results_before_discharge(labs: DataFrame, adm: DataFrame, parts: int =
     """The last result of each admission and lab item up to the admission's latest discharge time.
 
     An admission's results are spread over ``parts`` join keys, so that one with very many is
-    no single task's work; the latest of each part are then merged.
+    no single task's work; the latest of each part are then merged. The discharge times, repeated for each
+    part, are shuffled: Spark takes them for as few as the admissions and would broadcast too many.
     """
     left = (adm.select("hadm_id", parse_extract_time("dischtime").alias("discharged")).where("hadm_id IS NOT NULL AND discharged IS NOT NULL")
             .groupBy("hadm_id").agg(F.max("discharged").alias("discharged"))
@@ -115,6 +116,6 @@ def last_results_before_discharge(labs: DataFrame, adm: DataFrame, parts: int =
     known = (labs.where("hadm_id IS NOT NULL AND itemid IS NOT NULL AND charttime IS NOT NULL")
              .withColumn("part", F.pmod(F.xxhash64("row_id", "charttime"), F.lit(parts)).cast("int")))
     result = F.struct("row_id", "charttime", "value", "valuenum", "flag")
-    return (known.join(left, ["hadm_id", "part"]).where("charttime <= discharged")
+    return (known.join(left.hint("merge"), ["hadm_id", "part"]).where("charttime <= discharged")
             .groupBy("hadm_id", "itemid").agg(F.max_by(result, F.struct("charttime", "row_id")).alias("last"))
             .select("hadm_id", "itemid", "last.*"))

@@ -26,7 +26,7 @@ def _until_discharge(events: DataFrame, time_col: str, left: DataFrame, counts:
     known = (distinct_rows(events.where(f"hadm_id IS NOT NULL AND {time_col} IS NOT NULL"))
              .withColumn("part", F.pmod(F.xxhash64("row_id"), F.lit(parts)).cast("int")))
     ends = left.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    return (known.join(ends, ["hadm_id", "part"]).where(F.col("discharged").isNull() | (F.col(time_col) <= F.col("discharged")))
+    return (known.join(ends.hint("merge"), ["hadm_id", "part"]).where(F.col("discharged").isNull() | (F.col(time_col) <= F.col("discharged")))
             .groupBy("hadm_id").agg(*[value.alias(name) for name, value in counts.items()]))
 
 

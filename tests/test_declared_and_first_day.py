@@ -76,6 +76,12 @@ def test_last_results_before_discharge(spark):
     assert found == {50: (2, " Low ", None, None), 51: (None, None, None, None)} and len(got) == 2
 
 
+def test_discharge_times_are_not_broadcast(spark):
+    adm = spark.createDataFrame([(7, "1/1/2101 9:00")], "hadm_id long, dischtime string")
+    got = declared.last_results_before_discharge(declared.typed_records(_lab_files(spark), "labevents"), adm)
+    assert "Broadcast" not in got._jdf.queryExecution().executedPlan().toString()
+
+
 def test_discharge_labs_equal_a_plain_search(spark, sf001):
     def time(text, pattern):
         try:
