@@ -1,7 +1,7 @@
 """Prepare a training corpus from a table of documents, in five stages.
 
 Each stage reads what the one before it wrote and returns documents again; the last
-returns them encoded.
+returns them encoded, with the text that the token ids decode to.
 """
 
 from __future__ import annotations
@@ -42,9 +42,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of all documents, packed as little-endian unsigned 32-bit integers."""
-    done = trie_bpe.encode_and_decode(docs, trie_bpe.load_vocabulary(), with_decoded=False)
-    return done.withColumnRenamed("id", "doc_id")
+    """Token ids of all documents, packed as little-endian unsigned 32-bit integers, and the text they decode to."""
+    return trie_bpe.encode_and_decode(docs, trie_bpe.load_vocabulary()).withColumnRenamed("id", "doc_id")
 
 
 STAGES = [
