@@ -170,37 +170,55 @@ ALERT_CHANGE_SCHEMA = ("msg_offset bigint, icustay_id bigint, itemid int, chartt
                        "previous_change timestamp")
 
 
-def _changes_of_series(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Changes of alert in one stay's messages of one item; times are microseconds.
+SERIES = ["icustay_id", "itemid"]
+NEVER = np.iinfo(np.int64).min
 
-    The state is the latest time seen, its alert and the time of the last change.
+
+def _changes_of_bucket(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Changes of alert in a bucket of series, a series being one stay's messages of one item; times are microseconds.
+
+    The state has, for each series, the latest time seen, its alert and the time of the last change.
+    It stands before the series' new messages as if it were one.
     """
-    latest, alert, changed = state.get if state.exists else (np.iinfo(np.int64).min, OK_LABEL, None)
-    rows = pd.concat(chunks).sort_values("msg_offset")
-    before = np.maximum.accumulate(np.concatenate([[latest], rows["charttime"].to_numpy()]))
-    rows = rows[rows["charttime"].to_numpy() > before[:-1]]
-    if rows.empty:
-        return
-    changes = rows[rows["alert"] != rows["alert"].shift(fill_value=alert)]
-    times = changes["charttime"].astype("Int64")
-    state.update((int(before[-1]), rows["alert"].iloc[-1], changed if changes.empty else int(times.iloc[-1])))
-    yield changes.assign(previous_change=times.shift(fill_value=pd.NA if changed is None else changed))
+    new = pd.concat(chunks).sort_values("msg_offset")
+    *known, known_changes = state.get if state.exists else [[]] * 5
+    columns = [np.concatenate([np.array(old, new[name].dtype), new[name]]) for name, old in zip([*SERIES, "charttime", "alert"], known)]
+    order = np.lexsort((columns[1], columns[0]))
+    stay, item, time, _ = [column[order] for column in columns]
+    begins = np.append(True, (stay[1:] != stay[:-1]) | (item[1:] != item[:-1]))
+    # Grows with the time in a series, and from each series to the next.
+    place = np.cumsum(begins) * len(time) + np.unique(time, return_inverse=True)[1]
+    counts = place > np.append(-1, np.maximum.accumulate(place)[:-1])
+    order, begins = order[counts], begins[counts]
+    stay, item, time, alert = [column[order] for column in columns]
+
+    is_known = order < len(known_changes)
+    is_change = ~is_known & (alert != np.where(begins, OK_LABEL, np.roll(alert, 1)))
+    changed = np.where(is_change, time, NEVER)
+    changed[is_known] = np.array(known_changes, np.int64)[order[is_known]]
+    changed = changed[np.maximum.accumulate(np.where(begins | is_change, np.arange(len(order)), 0))]
+    state.update(tuple(column[np.append(begins[1:], True)].tolist() for column in (stay, item, time, alert, changed)))
+    if is_change.any():
+        previous = np.where(begins, NEVER, np.roll(changed, 1))[is_change]
+        changes = new.iloc[order[is_change] - len(known_changes)].drop(columns="bucket")
+        yield changes.assign(previous_change=pd.arrays.IntegerArray(previous, previous == NEVER))
 
 
 def vital_alert_changes_stream(messages: DataFrame, sink: str, checkpoint: str, trigger: str | None = DEFAULT_TRIGGER,
-                               available_now: bool = False, rules=ALERT_RULES) -> StreamingQuery:
+                               available_now: bool = False, rules=ALERT_RULES, buckets: int = 4096) -> StreamingQuery:
     """Append a row to ``sink`` when a vital sign of an ICU stay leaves its limits, and one when it returns.
 
     Messages count in order of their offset, and only if their charttime is later than all before of the same stay and item; late
-    and resent ones are ignored. The state is one row per stay and item. A task holds
-    one stay's readings of an item of one micro-batch, so limit the size of micro-batches where a backlog is large.
+    and resent ones are ignored. Stays and items are dealt to ``buckets``, as handing over a group costs far more than the few
+    messages most of them have; a checkpoint keeps to the number it began with. The state is one row per bucket. A task holds
+    one bucket's readings of one micro-batch, so limit the size of micro-batches where a backlog is large.
     """
     kept = (decode_vitals(messages).where(F.col("itemid").isin([rule[0] for rule in rules]))
             .where("icustay_id IS NOT NULL AND charttime IS NOT NULL AND valuenum IS NOT NULL")
             .select("msg_offset", "icustay_id", "itemid", F.unix_micros("charttime").alias("charttime"), "valuenum", alert_label(rules=rules).alias("alert")))
-    found = kept.groupBy("icustay_id", "itemid").applyInPandasWithState(
-        _changes_of_series, "msg_offset bigint, icustay_id bigint, itemid int, charttime bigint, valuenum double, alert string, previous_change bigint",
-        "latest bigint, alert string, changed bigint", "append", GroupStateTimeout.NoTimeout)
+    found = kept.withColumn("bucket", F.pmod(F.xxhash64(*SERIES), F.lit(buckets))).groupBy("bucket").applyInPandasWithState(
+        _changes_of_bucket, "msg_offset bigint, icustay_id bigint, itemid int, charttime bigint, valuenum double, alert string, previous_change bigint",
+        "icustay_id array<bigint>, itemid array<int>, charttime array<bigint>, alert array<string>, changed array<bigint>", "append", GroupStateTimeout.NoTimeout)
     rows = found.withColumns({name: F.timestamp_micros(name) for name in ("charttime", "previous_change")})
     writer = rows.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint).outputMode("append")
     return _trigger(writer, trigger, available_now).start()

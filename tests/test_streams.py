@@ -316,3 +316,15 @@ def test_alert_changes_survive_a_restart(spark, messages):
     plain = _sorted(spark.createDataFrame(expected, jobs.ALERT_CHANGE_SCHEMA))
     assert found == plain and len(found) > 100
     assert _sorted(streams.vital_alert_changes_stream(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))) == plain
+
+
+def test_alert_changes_keep_one_state_for_many_stays(spark, messages):
+    started = []
+
+    def start(stream, sink, ck):
+        started.append(jobs.vital_alert_changes_stream(stream, sink, ck, available_now=True, buckets=7))
+        return started[-1]
+
+    found = _run_in_two_parts(spark, messages, start, lambda sink: spark.read.schema(jobs.ALERT_CHANGE_SCHEMA).parquet(sink))
+    assert started[1].lastProgress["stateOperators"][0]["numRowsTotal"] == 7
+    assert found == _sorted(streams.vital_alert_changes_stream(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")))
